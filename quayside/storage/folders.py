@@ -76,7 +76,10 @@ class Folder:
         return [self / name for name in sorted(e.getPath().getName() for e in self._entries() if e.isDirectory())]
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._location.suffix(f"/{name}"))
+        return (self / name).text()
+
+    def text(self) -> str:
+        stream = self._fs.open(self._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -129,8 +132,7 @@ def folder_name(name: str) -> str:
 
 def read_text_file(spark: SparkSession, path: str) -> str:
     """The text of one small file, such as a mapping or a job's settings."""
-    folder, _, name = path.rpartition("/")
-    return Folder(spark, f"{folder}/." if "/" in path else ".").read_text(name)
+    return Folder(spark, path).text()
 
 
 class DocumentLog:
