@@ -1,10 +1,14 @@
-"""The errors that the library raises on purpose."""
+"""The errors that the library raises on purpose, and how any error is put into words."""
 
 
 class QuaysideError(Exception):
     """Base class of all errors below."""
 
 
+class SettingsError(QuaysideError):
+    """A deployment's settings are incomplete, or don't allow what was asked for."""
+
+
 class MappingError(QuaysideError):
     """A table mapping can't be used, or selects nothing."""
 
@@ -27,3 +31,9 @@ class ForeignFolder(QuaysideError):
 
 class WriteConflict(QuaysideError):
     """Another writer changed a table or log first."""
+
+
+def without_stack_frames(error: Exception) -> str:
+    """The error's type and message, less the JVM stack frames that Spark's messages carry."""
+    lines = f"{type(error).__name__}: {error}".splitlines()
+    return "\n".join(line for line in lines if line and not line.startswith("\t"))

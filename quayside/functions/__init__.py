@@ -1 +1,4 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions.
+
+A parameter of type `str` that stands for a column is its name, or any other expression, in Spark SQL.
+"""

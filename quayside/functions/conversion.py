@@ -11,31 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WHOLE = "-?[0-9]+"
+_FLOATING = rf"{_WHOLE}(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN|-?Infinity"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_OFFSET = "(?:Z|[-+][0-9]{2}(?::[0-9]{2}){1,2})"
 
 _SHAPES = {
     T.ByteType: _WHOLE,
     T.ShortType: _WHOLE,
     T.IntegerType: _WHOLE,
     T.LongType: _WHOLE,
-    T.FloatType: rf"{_WHOLE}(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN|-?Infinity",
-    T.DoubleType: rf"{_WHOLE}(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN|-?Infinity",
+    T.FloatType: _FLOATING,
+    T.DoubleType: _FLOATING,
     T.BooleanType: "true|false|0|1",
     T.DateType: _DATE,
     T.TimestampNTZType: f"{_DATE} {_TIME}",
-    T.TimestampType: f"{_DATE} {_TIME}(?:Z|[-+][0-9]{{2}}(?::[0-9]{{2}}){{1,2}})",
+    T.TimestampType: f"{_DATE} {_TIME}{_OFFSET}",
 }
 
 
-def _cast_if_shaped(text: Column, shape: str, data_type: T.DataType) -> Column:
-    return F.when(text.rlike(rf"\A(?:{shape})\z"), text.try_cast(data_type.simpleString()))
+def _cast_if_shaped(text: str, shape: str, data_type: T.DataType) -> str:
+    return rf"IF({text} RLIKE r'\A(?:{shape})\z', try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
-def from_text(text: Column, data_type: T.DataType) -> Column:
-    """The value that `text` spells, or null if it doesn't fit the type. Nothing is trimmed or cut."""
+def _converted(text: str, data_type: T.DataType) -> str:
     if isinstance(data_type, (T.VarcharType, T.CharType)):
-        return F.when(F.length(text) <= data_type.length, text)
+        return f"IF(length({text}) <= {data_type.length}, {text}, NULL)"
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.DecimalType):
@@ -45,13 +46,19 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
     return _cast_if_shaped(text, _SHAPES[type(data_type)], data_type)
 
 
-def from_iso_stamp(text: Column) -> Column:
-    """A zone-less `yyyy-MM-ddTHH:mm:ss` with an optional fraction, or null."""
-    return _cast_if_shaped(text, f"{_DATE}[T ]{_TIME}", T.TimestampNTZType())
+def from_text(text: str, data_type: T.DataType) -> Column:
+    """The value that `text` spells, or null if it doesn't fit the type. Nothing is trimmed or cut."""
+    return F.expr(_converted(text, data_type))
+
+
+def from_iso_stamp(text: str) -> Column:
+    """A zone-less `yyyy-MM-ddTHH:mm:ss` with an optional fraction, or null. A blank may stand for the T."""
+    return F.expr(_cast_if_shaped(text, f"{_DATE}[T ]{_TIME}", T.TimestampNTZType()))
 
 
-def kind_of(text: Column) -> Column:
+def kind_of(text: str) -> Column:
     """The name of the narrowest type that holds `text`: bigint, date, timestamp_ntz or string."""
     kinds = (T.LongType(), T.DateType(), T.TimestampNTZType())
-    fitting = [F.when(from_text(text, kind).isNotNull(), kind.simpleString()) for kind in kinds]
-    return F.coalesce(*fitting, F.lit("string"))
+    tests = " ".join(f"WHEN {_converted(text, kind)} IS NOT NULL THEN '{kind.simpleString()}'" for kind in kinds)
+    # Digits and the minus sign sort before the colon, so most words need no pattern matching.
+    return F.expr(f"CASE WHEN {text} >= ':' THEN 'string' {tests} ELSE 'string' END")

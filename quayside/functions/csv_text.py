@@ -10,35 +10,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_LINE = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_LINE = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)\n'
+_FIELD = r'([^",]*+(?:"[^"]*+"[^",]*+)*+),'
 
 
 def is_cut(text: str) -> Column:
-    """Whether the file in column `text` ends inside a line or inside quotes."""
-    return F.expr(
-        f"""NOT endswith({text}, chr(10))
-            OR (octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
-    )
+    """Whether a file ends inside a line or inside quotes."""
+    quotes = f"""octet_length({text}) - octet_length(replace({text}, '"'))"""
+    return F.expr(f"NOT endswith({text}, chr(10)) OR ({quotes}) & 1 = 1")
 
 
-def lines(text: Column) -> Column:
+def lines(text: str) -> Column:
     """The lines of a complete file without their line feeds; a line feed inside quotes ends no line."""
-    return F.regexp_extract_all(text, F.lit(_LINE))
+    return F.expr(f"regexp_extract_all({text}, r'{_LINE}')")
 
 
-def fields(line: Column) -> Column:
+def fields(line: str) -> Column:
     """The fields of a line, still quoted as they were written."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.expr(_fields(line))
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> Column:
     """What a field says: null if it is empty and unquoted, else its text without the quoting."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    return F.expr(_field_text(field))
 
 
-def header_names(line: Column) -> Column:
+def header_names(line: str) -> Column:
     """The column names in a header line, in lower case."""
-    return F.transform(fields(line), lambda field: F.lower(F.coalesce(field_text(field), F.lit(""))))
+    return F.expr(f"transform({_fields(line)}, name -> lower(coalesce({_field_text('name')}, '')))")
+
+
+def _fields(line: str) -> str:
+    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', r'{_FIELD}'), split({line}, ','))"""
+
+
+def _field_text(field: str) -> str:
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} != '' THEN {field} END"""

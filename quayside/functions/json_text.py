@@ -1,12 +1,14 @@
-"""Strict reading of JSON documents that are stored as text."""
+"""Strict reading of JSON documents that are stored as text.
+
+Nested parts are read as JSON text first and parsed one by one, so that a part of the wrong shape
+spoils only itself. With one nested schema, Spark would drop the whole list or map that holds it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # Spark's defaults drop null fields and cut timestamps to milliseconds.
 EXACT_JSON = {
     "ignoreNullFields": "false",
@@ -14,35 +16,46 @@ EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OBJECT = "map<string, variant>"
+
 
-def whole_object(text: Column) -> Column:
-    """`text` if all of it is one valid JSON object, else null.
+def members(text: str, schema: str) -> Column:
+    """The named members of a JSON object.
 
-    Spark's parsers stop after the first value and overlook whatever follows it. So the text is read
-    as the first element of a list that ends with the text's own digest: the list has exactly these
-    two elements only if nothing was cut off or left over.
+    Where the schema asks for a string, any other value gives its compact JSON text.
     """
-    seal = F.md5(text)
-    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", STRICT_JSON)
-    return F.when(text.rlike(r"\A\s*\{") & (F.slice(sealed, 2, 2) == F.array(seal)), text)
+    return F.expr(f"from_json({text}, '{schema}', {_STRICT})")
 
 
-def members(text: Column, schema: str) -> Column:
-    """The named members of a JSON object.
+def document_members(text: str, schema: str) -> Column:
+    """Like `members`, but null unless all of `text` is one valid JSON object.
 
-    Where the schema asks for a string, any other value gives its compact JSON text.
+    Spark's parsers stop after the first value and overlook whatever follows it. So the text is first
+    skimmed as the start of a list that ends with the text's own hash: that hash is the second element
+    only if nothing was cut off or left over.
     """
-    return F.from_json(text, schema, STRICT_JSON)
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""'[' || {text} || ',{{"seal":' || {seal} || '}}]'"""
+    found = f"get(from_json({sealed}, 'array<struct<seal: string>>', {_STRICT}), 1).seal"
+    return members(f"IF({found} = {seal}, {text}, NULL)", schema)
 
 
-def is_object_at(document: Column, path: str, key: Column, container: str) -> Column:
-    """Whether an element of the array or map at `path` is an object, and not a string that spells one.
+def non_object_elements(document: str, member: str) -> Column:
+    """For the list in a document's `member`, whether each element is something other than an object.
 
-    `members` returns both as the same text. `container` is `array` or `map`.
+    `members` returns an object and a string that spells one as the same text. Such a string needs
+    escaped quotes, so a document without a backslash isn't parsed again, and gives null.
     """
-    element = "map<string, variant>"
-    as_type = f"array<{element}>" if container == "array" else f"map<string, {element}>"
-    parsed = F.try_parse_json(document)
-    found = F.try_element_at(F.try_variant_get(parsed, path, as_type), key)
-    # A string can only spell an object with members by escaping quotes.
-    return ~document.contains("\\") | found.isNotNull() | parsed.isNull()
+    return F.expr(f"transform({_objects_in(document, member, f'array<{_OBJECT}>')}, part -> part IS NULL)")
+
+
+def non_object_values(document: str, member: str) -> Column:
+    """Like `non_object_elements`, for the values of the object in `member`."""
+    parts = _objects_in(document, member, f"map<string, {_OBJECT}>")
+    return F.expr(f"transform_values({parts}, (name, part) -> part IS NULL)")
+
+
+def _objects_in(document: str, member: str, container: str) -> str:
+    parts = f"try_variant_get(try_parse_json({document}), '$.{member}', '{container}')"
+    return f"IF(contains({document}, chr(92)), {parts}, NULL)"

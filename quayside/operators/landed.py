@@ -1,54 +1,53 @@
 """Reading and checking CSV files that another writer has landed.
 
 `files` has one row per object: object_key, modified_at and file_text. Headers differ from file to
-file, and files may be cut off or written twice. Records are parsed inside the JVM, where they lie.
+file, and files may be cut off or written twice. Records are parsed inside the JVM by the task that
+scans their file, so no text is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions import csv_text
 from quayside.functions.conversion import from_text, kind_of
+from quayside.functions.names import quoted, sql_text
 from quayside.operators.skew import HotKeys, fill_cores
-from quayside.storage.folders import materialize
+from quayside.storage.scratch import materialize
 
 IS_CSV = "endswith(object_key, '.csv')"
-LINES_PER_CHUNK = 1000
 REJECT_TYPE = "STRUCT<reason: STRING, bad_column: STRING, record_text: STRING>"
 
 
-def _chunks(files: DataFrame) -> DataFrame:
-    """The CSV files' lines in chunks, each with its file's header, so that a large file can be shared.
-
-    A cut file has no header, and its whole text as the only line.
-    """
-    text, cut = F.col("file_text"), F.col("cut")
-    chunks = (
-        files.where(IS_CSV)
+def _split_files(files: DataFrame) -> DataFrame:
+    """The CSV files with their `lines` and `header`. A cut file has no header, and its text as the only line."""
+    whole = ~F.col("cut")
+    return (
+        fill_cores(files.where(IS_CSV), "object_key")
         .withColumn("cut", csv_text.is_cut("file_text"))
-        .withColumn("lines", F.when(cut, F.array(text)).otherwise(csv_text.lines(text)))
-        .withColumn("header", F.when(~cut, csv_text.header_names(F.expr("lines[0]"))))
-        .selectExpr(
-            "object_key",
-            "modified_at",
-            "header",
-            f"""inline(transform(
-                    sequence(0, size(lines) - 1, {LINES_PER_CHUNK}),
-                    n -> struct(n, slice(lines, n + 1, {LINES_PER_CHUNK})))) AS (first_no, chunk)""",
-        )
+        .withColumn("lines", F.when(whole, csv_text.lines("file_text")).otherwise(F.array("file_text")))
+        .select("object_key", "modified_at", "lines", F.when(whole, csv_text.header_names("lines[0]")).alias("header"))
     )
-    return fill_cores(chunks, "object_key", "first_no", like=files)
 
 
-def _split_lines(chunks: DataFrame) -> DataFrame:
+def _split_lines(split_files: DataFrame) -> DataFrame:
     """One row per line, with `record_no` (0 for the header) and, for records, `fields`."""
+    lines = split_files.selectExpr("*", "posexplode_outer(lines) AS (record_no, line)")
+    return lines.withColumn("fields", F.when(F.expr("record_no > 0"), csv_text.fields("line")))
+
+
+def _converted_lines(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """The split lines with `value_N` for the schema's Nth column, and `misfit`, the first that doesn't fit."""
+    columns = list(enumerate(schema))
+    places = [f"int(array_position(header, {sql_text(c.name.lower())})) - 1 AS place_{n}" for n, c in columns]
+    misfits = [f"WHEN text_{n} IS NOT NULL AND value_{n} IS NULL THEN {sql_text(c.name)}" for n, c in columns]
     return (
-        chunks.selectExpr("*", "posexplode(chunk) AS (offset, line)")
-        .withColumn("record_no", F.expr("bigint(first_no + offset)"))
-        .withColumn("fields", F.when(F.col("record_no") > 0, csv_text.fields(F.col("line"))))
+        _split_lines(_split_files(files).selectExpr("*", *places))
+        .withColumns({f"text_{n}": csv_text.field_text(f"get(fields, place_{n})") for n, _ in columns})
+        .withColumns({f"value_{n}": from_text(f"text_{n}", column.dataType) for n, column in columns})
+        .selectExpr("*", f"CASE {' '.join(misfits)} END AS misfit")
     )
 
 
@@ -58,34 +57,17 @@ def checked_lines(files: DataFrame, schema: T.StructType) -> DataFrame:
     Fields are matched to the schema by header name, ignoring case; absent columns are null. Each
     file also gives one row with record_no 0, which is a reject if the file is cut.
     """
-    numbered = list(enumerate(schema))
-    places = {f"place_{i}": F.array_position("header", field.name.lower()) for i, field in numbered}
-    raw = {f"raw_{i}": F.expr(f"get(fields, int(place_{i}) - 1)") for i, _ in numbered}
-    texts = {f"text_{i}": csv_text.field_text(F.col(f"raw_{i}")) for i, _ in numbered}
-    values = {f"value_{i}": from_text(F.col(f"text_{i}"), field.dataType) for i, field in numbered}
-    misfits = [F.when(F.expr(f"text_{i} IS NOT NULL AND value_{i} IS NULL"), field.name) for i, field in numbered]
-    record = F.struct(*[F.col(f"value_{i}").alias(field.name) for i, field in numbered])
-    reject = F.expr(
-        f"""CASE WHEN header IS NULL THEN CAST(('cut', NULL, line) AS {REJECT_TYPE})
-                 WHEN record_no = 0 THEN NULL
-                 WHEN size(fields) != size(header) THEN CAST(('field_count', NULL, line) AS {REJECT_TYPE})
-                 WHEN misfit IS NOT NULL THEN CAST(('bad_value', misfit, line) AS {REJECT_TYPE}) END"""
-    )
-    return (
-        _split_lines(_chunks(files).withColumns(places))
-        .withColumns(raw)
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("misfit", F.coalesce(*misfits))
-        .withColumn("reject", reject)
-        .withColumn("record", F.when(F.expr("record_no > 0 AND reject IS NULL"), record))
-        .select("object_key", "modified_at", "record_no", _computed_once("record", "reject"))
-    )
-
-
-def _computed_once(*columns: str) -> Column:
-    """The columns as a generator's output, so that a filter on them doesn't repeat the parsing."""
-    return F.inline(F.array(F.struct(*columns)))
+    reject = f"""CASE WHEN header IS NULL THEN CAST(('cut', NULL, line) AS {REJECT_TYPE})
+                      WHEN record_no = 0 THEN NULL
+                      WHEN size(fields) != size(header) THEN CAST(('field_count', NULL, line) AS {REJECT_TYPE})
+                      WHEN misfit IS NOT NULL THEN CAST(('bad_value', misfit, line) AS {REJECT_TYPE})
+                 END AS reject"""
+    values = ", ".join(f"value_{n} AS {quoted(name)}" for n, name in enumerate(schema.names))
+    record = f"IF(record_no > 0 AND reject IS NULL, struct({values}), NULL) AS record"
+    # Spark pushes no filter through a generator, so filtering on its output doesn't repeat the parsing.
+    both = f"inline(array(struct({record}, reject)))"
+    converted = _converted_lines(files, schema).selectExpr("*", reject)
+    return converted.selectExpr("object_key", "modified_at", "bigint(record_no) AS record_no", both)
 
 
 def sound_records(files: DataFrame, schema: T.StructType) -> DataFrame:
@@ -99,18 +81,19 @@ def rejected_records(files: DataFrame, schema: T.StructType) -> DataFrame:
     return rejects.select("object_key", "record_no", "reject.*")
 
 
-def _with_originals(digests: DataFrame) -> DataFrame:
-    """Add `copy_of`: the smallest other key with the same `digest`, unless a row's own is smaller."""
+def _with_originals(facts: DataFrame) -> DataFrame:
+    """Add `copy_of`: the smallest key with the same `digest`, unless that is the row's own."""
+    compared, others = facts.where("digest IS NOT NULL"), facts.where("digest IS NULL")
     originals = (
-        digests.where("digest IS NOT NULL")
-        .groupBy("digest")
+        compared.groupBy("digest")
         .agg(F.expr("min(object_key) AS original"), F.expr("count(1) AS copies"))
         .where("copies > 1")
     )
     return (
-        HotKeys(digests, ["digest"])
-        .join(digests, originals, ["digest"], "left")
+        HotKeys(compared, ["digest"])
+        .join(compared, originals, ["digest"], "left")
         .withColumn("copy_of", F.expr("nullif(original, object_key)"))
+        .unionByName(others, allowMissingColumns=True)
         .drop("digest", "original", "copies")
     )
 
@@ -119,9 +102,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Each object's size, verdict (not_csv, cut, header_only, ok), shape, and the file it repeats."""
     whole = F.expr(IS_CSV) & ~csv_text.is_cut("file_text")
     facts = (
-        fill_cores(files.select("object_key", "file_text"), "object_key", like=files)
-        .withColumn("lines", F.when(whole, csv_text.lines(F.col("file_text"))))
-        .withColumn("column_count", F.array_size(csv_text.fields(F.expr("lines[0]"))))
+        fill_cores(files, "object_key")
+        .withColumn("lines", F.when(whole, csv_text.lines("file_text")))
+        .withColumn("column_count", F.array_size(csv_text.fields("lines[0]")))
         .selectExpr(
             "object_key",
             "bigint(octet_length(file_text)) AS size_bytes",
@@ -134,33 +117,30 @@ def audit_files(files: DataFrame) -> DataFrame:
             "IF(array_size(lines) > 1, sha2(file_text, 256), NULL) AS digest",
         )
     )
-    # The facts are used twice; the texts are read once.
+    # The facts are used several times; the texts are read once.
     return _with_originals(materialize(facts, "file-facts"))
 
 
 def without_repeated_files(files: DataFrame) -> DataFrame:
     """The CSV files, those with exactly the same text only once. Digests are compared, not texts."""
     csv_files = files.where(IS_CSV)
-    digests = materialize(csv_files.selectExpr("object_key", "sha2(file_text, 256) AS digest"), "file-digests")
+    digest = F.sha2("file_text", 256).alias("digest")
+    originals = csv_files.groupBy(digest).agg(F.expr("min(object_key) AS object_key")).select("object_key")
     # Once written, the list has a known size, and while it is small the texts need no shuffle.
-    repeats = materialize(_with_originals(digests).where("copy_of IS NOT NULL").select("object_key"), "repeated-files")
+    repeats = materialize(csv_files.select("object_key").join(originals, "object_key", "left_anti"), "repeated-files")
     return csv_files.join(repeats, "object_key", "left_anti")
 
 
 def infer_columns(files: DataFrame) -> DataFrame:
     """Every column named in a header, with the type that most of its non-empty values have."""
     # A header line counts its file for each name; a record counts one value of some kind for each field.
+    names = "CASE WHEN record_no = 0 THEN array_distinct(header) WHEN size(fields) = size(header) THEN header END"
     cells = (
-        _split_lines(_chunks(files))
-        .selectExpr(
-            "record_no = 0 AS is_header",
-            """inline(CASE WHEN record_no = 0 THEN zip_with(array_distinct(header), array(''), (n, f) -> (n, f))
-                           WHEN size(fields) = size(header) THEN zip_with(header, fields, (n, f) -> (n, f)) END)
-               AS (column_name, field)""",
-        )
-        .withColumn("text", csv_text.field_text(F.col("field")))
+        _split_lines(_split_files(files))
+        .selectExpr("record_no = 0 AS is_header", "fields", f"posexplode({names}) AS (place, column_name)")
+        .withColumn("text", csv_text.field_text("get(fields, place)"))
     )
-    kind = F.when(F.col("text") != "", kind_of(F.col("text"))).alias("kind")
+    kind = F.when(F.expr("text != ''"), kind_of("text")).alias("kind")
     return (
         cells.groupBy("column_name", kind)
         .agg(F.expr("count_if(is_header) AS files"), F.expr("count_if(text != '') AS cells"))

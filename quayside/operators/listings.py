@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import HotKeys, earlier_sum, greatest_per_key, with_earlier
+from quayside.operators.skew import HotKeys, greatest_per_key
 from quayside.operators.task_logs import EVENT_ORDER
+from quayside.operators.windows import SlicedWindow, earlier_sum
 from quayside.vocabulary import BASE_FOLDER, MARKER_FILE
 
 OBJECT = ["bucket_name", "object_key"]
@@ -24,7 +25,8 @@ def folder_totals(objects: DataFrame, base: str = BASE_FOLDER) -> DataFrame:
     """Objects and bytes directly in each folder at or below the base folder."""
     return (
         objects.where(F.col("object_key").startswith(f"{base}/"))
-        .dropDuplicates(OBJECT)
+        .select(*OBJECT, "size_bytes", "modified_at")
+        .distinct()
         .groupBy("bucket_name", F.regexp_extract("object_key", "(?s).*/", 0).alias("folder"))
         .agg(
             F.expr("count(1) AS object_count"),
@@ -59,9 +61,9 @@ def probe_buckets(tasks: DataFrame, objects: DataFrame, base: str = BASE_FOLDER)
 
 def delete_batches(objects: DataFrame, batch_size: int = DELETE_BATCH_SIZE) -> DataFrame:
     """Each bucket's keys in byte order, cut into full delete requests and one last, smaller one."""
-    listed = objects.select(*OBJECT, "size_bytes").dropDuplicates(OBJECT)
+    by_key = SlicedWindow(objects, ["bucket_name"], ["object_key"])
     batches = (
-        with_earlier(listed, ["bucket_name"], ["object_key"], like=objects, before=earlier_sum(F.lit(1)))
+        by_key.with_earlier(by_key.distinct(objects.select(*OBJECT, "size_bytes")), before=earlier_sum(F.lit(1)))
         .groupBy("bucket_name", F.expr(f"int(coalesce(before, 0) DIV {batch_size} + 1) AS batch_no"))
         .agg(
             F.expr("count(1) AS object_count"),
@@ -83,7 +85,8 @@ def data_files(objects: DataFrame, base: str = BASE_FOLDER) -> DataFrame:
     return (
         objects.where(F.col("object_key").startswith(f"{base}/"))
         .where("task_id IS NOT NULL AND run_no IS NOT NULL")
-        .dropDuplicates(OBJECT)
+        .select(*OBJECT, "task_id", "run_no", "size_bytes")
+        .distinct()
         .withColumn("steps", F.expr(f"split(substring(object_key, {len(base) + 2}), '/')"))
         .where("size(steps) = 3")
         .selectExpr(*OBJECT, "task_id", "run_no", "size_bytes", "get(steps, 0) schema_name", "get(steps, 1) table_name")

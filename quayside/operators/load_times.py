@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from quayside.functions.stamps import seconds_between
 from quayside.operators.scans import SOURCE_TABLE
-from quayside.operators.skew import as_of_join, earlier_max, with_earlier
-from quayside.operators.task_logs import EVENT_ORDER, RUN_TABLE
-from quayside.storage.folders import materialize
+from quayside.operators.skew import HotKeys
+from quayside.operators.task_logs import EVENT_ORDER, RUN, RUN_TABLE, table_states
+from quayside.operators.windows import SlicedWindow, as_of_join, earlier_max
+from quayside.storage.scratch import materialize
 
 # A load has a fixed cost plus one per byte, so on log scales its time bends upwards with its size.
-_ROWS = "ln(1D + greatest(scan.row_estimate, 0))"
-_WIDTH = "ln(1D + greatest(scan.column_count, 0))"
-_LONG_TEXTS = "ln(1D + greatest(scan.unlimited_columns, 0))"
+_ROWS = "ln(1D + greatest(row_estimate, 0))"
+_WIDTH = "ln(1D + greatest(column_count, 0))"
+_LONG_TEXTS = "ln(1D + greatest(unlimited_columns, 0))"
 FEATURES = {
     "size": _ROWS,
     "size_squared": f"pow({_ROWS}, 2)",
@@ -26,10 +27,10 @@ FEATURES = {
     "width": _WIDTH,
     "size_by_width": f"{_ROWS} * {_WIDTH}",
     "size_by_long_texts": f"{_ROWS} * {_LONG_TEXTS}",
-    "size_unknown": "double(scan.row_estimate IS NULL)",
-    "width_unknown": "double(scan.column_count IS NULL)",
-    "size_at_unknown_width": f"IF(scan.column_count IS NULL, {_ROWS}, 0)",
-    "machine": "task.instance_name",
+    "size_unknown": "double(row_estimate IS NULL)",
+    "width_unknown": "double(column_count IS NULL)",
+    "size_at_unknown_width": f"IF(column_count IS NULL, {_ROWS}, 0)",
+    "machine": "instance_name",
 }
 # Machine names are hashed, so the model's size doesn't depend on how many there are.
 FEATURE_SLOTS = 256
@@ -40,29 +41,37 @@ def timed_loads(events: DataFrame) -> DataFrame:
     """Each 'loaded' event with `began_at`, the latest 'loading' before it, and `actual_seconds`."""
     changes = events.where("table_state IN ('loading', 'loaded')").select(*RUN_TABLE, *EVENT_ORDER, "table_state")
     last_start = earlier_max(F.expr("IF(table_state = 'loading', event_at, NULL)"))
+    in_time = SlicedWindow(changes, RUN_TABLE, EVENT_ORDER)
     return (
-        with_earlier(changes.distinct(), RUN_TABLE, EVENT_ORDER, like=changes, began_at=last_start)
+        in_time.with_earlier(in_time.distinct(changes), began_at=last_start)
         .where("table_state = 'loaded' AND began_at IS NOT NULL")
         .withColumn("actual_seconds", seconds_between("began_at", "event_at").cast("double"))
         .drop("table_state")
     )
 
 
+def queued_tables(events: DataFrame) -> DataFrame:
+    """The tables that each task's last run has left queued, with the time of queueing as `began_at`."""
+    last_runs = events.groupBy("task_id").agg(F.expr("max(run_no) AS run_no"))
+    changes = events.select(*RUN_TABLE, *EVENT_ORDER, "table_state")
+    states = table_states(HotKeys(events, RUN).join(changes, last_runs, RUN, "left_semi"))
+    return states.where("table_state = 'queued'").selectExpr(*RUN_TABLE, "event_at AS began_at")
+
+
 def with_known_facts(loads: DataFrame, tasks: DataFrame, scans: DataFrame) -> DataFrame:
-    """Add the `task` settings and the `scan` of the table as they were at `began_at`, null if unknown.
+    """Add the task's settings and the table's size as they were known at `began_at`, null if they weren't.
 
-    `loads` needs task_id, schema_name, table_name and began_at; for a queued table that is now.
+    `loads` needs task_id, schema_name, table_name and began_at.
     """
-    loads = materialize(loads, "loads")
-    settings = F.struct("revision", "source_id", "instance_name")
-    with_task = as_of_join(loads, tasks, ["task_id"], "began_at", "saved_at", settings, "task")
-    with_source = materialize(with_task.withColumn("source_id", F.col("task.source_id")), "loads-with-task")
-    shape = F.expr(
-        """struct(row_estimate,
-                  array_size(table_columns) AS column_count,
-                  array_size(filter(table_columns, c -> c.max_length = -1)) AS unlimited_columns)"""
-    )
-    return as_of_join(with_source, scans, SOURCE_TABLE, "began_at", "scanned_at", shape, "scan")
+    # Each as-of join reads its input more than once, so that input is stored first.
+    settings = {name: F.col(name) for name in ("revision", "source_id", "instance_name")}
+    with_task = as_of_join(materialize(loads, "loads"), tasks, ["task_id"], "began_at", "saved_at", **settings)
+    size = {
+        "row_estimate": F.col("row_estimate"),
+        "column_count": F.array_size("table_columns.max_length"),
+        "unlimited_columns": F.expr("array_size(filter(table_columns.max_length, length -> length = -1))"),
+    }
+    return as_of_join(materialize(with_task, "loads-with-task"), scans, SOURCE_TABLE, "began_at", "scanned_at", **size)
 
 
 def _with_features(loads: DataFrame) -> DataFrame:
@@ -105,3 +114,11 @@ class LoadTimeModel:
             "avg(abs(log1p(actual_seconds) - log1p(predicted_seconds))) AS model_error",
             f"avg(abs(log1p(actual_seconds) - log1p({self.median_seconds}D))) AS median_error",
         )
+
+
+def expected_load_times(events: DataFrame, tasks: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each of the `queued_tables` with `predicted_seconds`, from a model of all finished loads."""
+    both = timed_loads(events).unionByName(queued_tables(events), allowMissingColumns=True)
+    loads = materialize(with_known_facts(both, tasks, scans), "load-facts")
+    model = LoadTimeModel.train(loads.where("actual_seconds IS NOT NULL"))
+    return model.predict(loads.where("actual_seconds IS NULL")).select(*RUN_TABLE, "predicted_seconds")

@@ -6,13 +6,14 @@ document. For the mapping of the one task that is being run, see `quayside.plans
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_text import is_object_at, members, whole_object
+from quayside.functions.json_text import document_members, members, non_object_elements
 from quayside.functions.patterns import matches, name_anchors, pattern_anchor
-from quayside.operators.scans import SIGHTING, current_tables
+from quayside.operators.scans import current_tables
 from quayside.operators.skew import HotKeys, greatest_per_key
+from quayside.storage.scratch import materialize
 from quayside.vocabulary import EXCLUDE, INCLUDE, SELECTION
 
 # The members of a rule in a mapping document.
@@ -23,86 +24,71 @@ RULE_MEMBERS = """
     `rule-action` string"""
 
 
-def _checked(rule: Column) -> Column:
-    kind, action, locator = rule["rule-type"], rule["rule-action"], rule["object-locator"]
-    schema, table = locator["schema-name"], locator["table-name"]
-    problem = (
-        F.when(~kind.eqNullSafe(SELECTION), "bad_type")
-        .when(schema.isNull() | table.isNull(), "bad_locator")
-        .when(action.isNull() | ~action.isin(INCLUDE, EXCLUDE), "bad_action")
+def _rules(revisions: DataFrame) -> DataFrame:
+    """The revisions with one row per rule in place of table_mappings."""
+    texts = document_members("table_mappings", "rules array<string>")["rules"]
+    not_objects = F.coalesce(non_object_elements("table_mappings", "rules"), F.array())
+    objects = F.zip_with(texts, not_objects, lambda text, no_object: F.when(no_object, None).otherwise(text))
+    kept = [name for name in revisions.columns if name != "table_mappings"]
+    return (
+        revisions.select(*kept, F.posexplode_outer(objects).alias("position", "text"))
+        .withColumn("rule", members("text", RULE_MEMBERS))
+        .selectExpr(
+            *kept,
+            "coalesce(position + 1, 0) AS rule_no",
+            "rule.`rule-id` AS rule_id",
+            "rule.`rule-type` AS rule_type",
+            "rule.`rule-action` AS rule_action",
+            "rule.`object-locator`.`schema-name` AS schema_pattern",
+            "rule.`object-locator`.`table-name` AS table_pattern",
+            f"""CASE WHEN position IS NULL THEN 'no_rules'
+                     WHEN NOT rule_type <=> '{SELECTION}' THEN 'bad_type'
+                     WHEN schema_pattern IS NULL OR table_pattern IS NULL THEN 'bad_locator'
+                     WHEN rule_action IS NULL OR rule_action NOT IN ('{INCLUDE}', '{EXCLUDE}') THEN 'bad_action'
+                END AS problem""",
+        )
     )
-    return F.struct(
-        rule["rule-id"].alias("rule_id"),
-        kind.alias("rule_type"),
-        action.alias("rule_action"),
-        schema.alias("schema_pattern"),
-        table.alias("table_pattern"),
-        problem.alias("problem"),
-    )
-
-
-def rules_of(document: Column) -> Column:
-    """A mapping's rules, each with its problem if it has one; null if there is no list of rules."""
-    texts = members(whole_object(document), "rules array<string>")["rules"]
-
-    def parse(text: Column, index: Column) -> Column:
-        return members(F.when(is_object_at(document, "$.rules", index + 1, "array"), text), RULE_MEMBERS)
-
-    return F.transform(F.transform(texts, parse), _checked)
 
 
 def saved_rules(tasks: DataFrame) -> DataFrame:
-    """One row per rule of every revision; a mapping without rules gives one row, numbered 0."""
-    revisions = tasks.select("task_id", "revision", "table_mappings").dropDuplicates(["task_id", "revision"])
-    rules = F.posexplode_outer(rules_of(F.col("table_mappings"))).alias("position", "rule")
-    return revisions.select("task_id", "revision", rules).selectExpr(
-        "task_id",
-        "revision",
-        "coalesce(position + 1, 0) AS rule_no",
-        "rule.rule_id",
-        "rule.rule_type",
-        "rule.rule_action",
-        "rule.schema_pattern",
-        "rule.table_pattern",
-        "IF(position IS NULL, 'no_rules', rule.problem) AS problem",
-    )
+    """One row per rule of every revision, with its `problem` if it can't be used.
+
+    A mapping that is missing, isn't valid JSON or has no rules gives one row, numbered 0.
+    """
+    return _rules(tasks.select("task_id", "revision", "table_mappings").distinct())
 
 
 def selected_tables(tasks: DataFrame, scans: DataFrame) -> DataFrame:
     """The tables that each task's current mapping selects from its source's latest scan.
 
-    A task that selects nothing gives one row that says why: `bad_mapping` or `no_match`.
+    A table is selected if some rule includes it and none excludes it. A task that selects nothing
+    gives one row that says why: `bad_mapping` or `no_match`.
     """
     revisions = tasks.select("task_id", "revision", "source_id", "table_mappings")
-    # Exploding a list of one keeps later filters from parsing the document again.
-    parsed = F.explode(F.array(rules_of(F.col("table_mappings")))).alias("rules")
-    mappings = (
-        greatest_per_key(revisions, ["task_id"], ["revision"])
-        .select("task_id", "source_id", parsed)
-        .selectExpr("*", "array_size(rules) > 0 AND forall(rules, rule -> rule.problem IS NULL) AS usable")
-    )
-    rules = mappings.where("usable").selectExpr("task_id", "source_id", "inline(rules)")
+    current = _rules(greatest_per_key(revisions, ["task_id"], ["revision"]))
+    # The window holds the rules of one document. The rules are used three times and parsed once.
+    rules = materialize(current.selectExpr("*", "count(problem) OVER (PARTITION BY task_id) = 0 AS usable"), "rules")
     selected = (
-        _matching_pairs(rules, scans, HotKeys(tasks, ["source_id"]))
+        _matching_pairs(rules.where("usable AND task_id IS NOT NULL"), scans)
         .groupBy("task_id", "schema_name", "table_name", "row_estimate")
         .agg(F.expr(f"bool_and(rule_action = '{INCLUDE}') AS only_included"))
         .where("only_included")
         .selectExpr("task_id", "schema_name", "table_name", "'selected' AS outcome", "row_estimate")
     )
-    idle = mappings.join(selected.select("task_id").distinct(), "task_id", "left_anti")
+    idle = rules.where("rule_no <= 1").join(selected.select("task_id").distinct(), "task_id", "left_anti")
     reasons = idle.selectExpr("task_id", "IF(usable, 'no_match', 'bad_mapping') AS outcome")
     return selected.unionByName(reasons, allowMissingColumns=True)
 
 
-def _matching_pairs(rules: DataFrame, scans: DataFrame, many_tasks: HotKeys) -> DataFrame:
+def _matching_pairs(rules: DataFrame, scans: DataFrame) -> DataFrame:
     """Each rule with the current tables of its source that it names.
 
     A rule meets only the tables that share its literal parts. A source with very many tables, very
-    many tasks or both is spread over a grid of Spark tasks.
+    many rules or both is spread over a grid of Spark tasks.
     """
-    many_tables = HotKeys(scans, ["source_id"])
+    many_tables, many_rules = HotKeys(scans, ["source_id"]), HotKeys(rules, ["source_id"])
     tables = (
-        current_tables(scans.select(*SIGHTING, "row_estimate"), many_tables)
+        current_tables(scans, "row_estimate", large_sources=many_tables)
         .withColumn("schema_anchor", F.expr("explode(array('=' || schema_name, '*'))"))
         .withColumn("table_anchor", F.explode(name_anchors("table_name")))
     )
@@ -116,7 +102,7 @@ def _matching_pairs(rules: DataFrame, scans: DataFrame, many_tasks: HotKeys) ->
         pattern_anchor("table_pattern").alias("table_anchor"),
     )
     tables, rules, on = many_tables.salt(tables, rules, ["source_id", "schema_anchor", "table_anchor"])
-    rules, tables, on = many_tasks.salt(rules, tables, on)
+    rules, tables, on = many_rules.salt(rules, tables, on)
     return tables.join(rules, on).where(
         matches(F.col("schema_name"), F.col("schema_pattern")) & matches(F.col("table_name"), F.col("table_pattern"))
     )

@@ -21,21 +21,22 @@ def _both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _fingerprints(source: DataFrame, target: DataFrame, *keep: Column) -> DataFrame:
+    """`_both_sides` with a 128-bit fingerprint in place of the values, so that a shuffle moves little."""
     rows = _both_sides(source, target)
     high, low = row_fingerprint(rows.drop("_in_source").schema)
-    return rows.select(*keep, "_in_source", high.alias("high"), low.alias("low"))
+    return rows.select(*keep, "_in_source", high.alias("_high"), low.alias("_low"))
 
 
-def _row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
-    rows = _both_sides(source, target)
-    return rows.groupBy(*map(quoted, rows.columns[:-1])).agg(
+def _counted(rows: DataFrame) -> DataFrame:
+    """Each distinct row of `_both_sides`, with how often either side holds it."""
+    return rows.groupBy(*[quoted(name) for name in rows.columns if name != "_in_source"]).agg(
         F.expr("count_if(_in_source) AS source_count"), F.expr("count_if(NOT _in_source) AS target_count")
     )
 
 
 def differing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Each distinct row that the sides hold unequally often, with source_count and target_count."""
-    return _row_counts(source, target).where("source_count != target_count")
+    return _counted(_both_sides(source, target)).where("source_count != target_count")
 
 
 def compare_totals(source: DataFrame, target: DataFrame, **groups: Column) -> DataFrame:
@@ -46,7 +47,7 @@ def compare_totals(source: DataFrame, target: DataFrame, **groups: Column) -> Da
     sides = {"source": "_in_source", "target": "NOT _in_source"}
 
     def checksum(side: str) -> str:
-        sums = [f"coalesce(sum(CAST({half} AS DECIMAL(28))) FILTER (WHERE {side}), 0)" for half in ("high", "low")]
+        sums = [f"coalesce(sum(CAST({half} AS DECIMAL(28))) FILTER (WHERE {side}), 0)" for half in ("_high", "_low")]
         return f"md5(concat_ws(':', count_if({side}), {', '.join(sums)}))"
 
     return (
@@ -100,7 +101,7 @@ def changes_by_key(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The values of `key` whose rows differ between two loads: inserted, deleted or changed."""
     counts = ["rows_before", "rows_after", "rows_removed", "rows_added"]
     return (
-        _row_counts(before, after)
+        _counted(_fingerprints(before, after, F.col(quoted(key))))
         .groupBy(quoted(key))
         .agg(
             F.expr("sum(source_count) AS rows_before"),
@@ -141,7 +142,7 @@ def estimate_missing_share(source: DataFrame, copy: DataFrame, fraction: float =
     """
     looked_up = (
         _fingerprints(source.sample(fraction, seed), copy)
-        .groupBy("high", "low")
+        .groupBy("_high", "_low")
         .agg(F.expr("count_if(_in_source) AS sampled"), F.expr("bool_and(_in_source) AS missing"))
         .agg(
             F.expr("coalesce(sum(sampled), 0) AS sample_rows"),

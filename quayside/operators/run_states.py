@@ -10,30 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conversion import from_iso_stamp
-from quayside.functions.json_text import is_object_at, members, whole_object
-from quayside.operators.skew import HotKeys, greatest_per_key
+from quayside.functions.json_text import document_members, members, non_object_values
+from quayside.operators.skew import HotKeys, fill_cores, greatest_per_key
 
 ENTRY = ["deployment_id", "resource_type", "entry_key"]
 
 
 def _documents(states: DataFrame) -> DataFrame:
     """The states with `readable`, `last_run`, and `resources` as a map from type to JSON text."""
-    document = members(whole_object(F.col("state_json")), "last_run string, resources map<string, string>")
+    document = document_members("state_json", "last_run string, resources map<string, string>")
+    odd_types = non_object_values("state_json", "resources").alias("no_object")
+    # Spark pushes no filter through a generator, so later filters don't parse the document again.
+    parsed = fill_cores(states, "deployment_id").select("deployment_id", odd_types, F.inline(F.array(document)))
     readable = F.col("resources").isNotNull()
-    return states.select("deployment_id", "state_json", F.inline(F.array(document))).withColumns(
-        {"readable": readable, "last_run": F.when(readable, from_iso_stamp(F.col("last_run")))}
-    )
+    return parsed.withColumns({"readable": readable, "last_run": F.when(readable, from_iso_stamp("last_run"))})
 
 
-def _section(resource_type: Column, text: Column) -> Column:
+def _section(resource_type: str, text: str) -> Column:
     """The keys and values saved under one type; null unless they are an object."""
-    is_object = is_object_at(F.col("state_json"), "$.resources", resource_type, "map")
-    return members(F.when(is_object, text), "map<string, string>")
+    return members(f"IF(no_object[{resource_type}], NULL, {text})", "map<string, string>")
 
 
 def reusable_resources(states: DataFrame) -> DataFrame:
     """The source database and bucket that each deployment can reuse at a restart."""
-    sections = {name: _section(F.lit(name), F.col("resources")[name]) for name in ("database", "storage")}
+    sections = {name: _section(f"'{name}'", f"resources.{name}") for name in ("database", "storage")}
     return (
         _documents(states)
         .withColumns(sections)
@@ -58,9 +58,9 @@ def saved_entries(states: DataFrame) -> DataFrame:
     sections = _documents(states).selectExpr(
         "*", "inline(array_append(map_entries(resources), NULL)) AS (resource_type, section)"
     )
-    keys = F.posexplode_outer(_section(F.col("resource_type"), F.col("section")))
+    keys = F.posexplode_outer(_section("resource_type", "section")).alias("position", "entry_key", "entry_value")
     return (
-        sections.select("deployment_id", "resource_type", "last_run", keys.alias("position", "entry_key", "entry_value"))
+        sections.select("deployment_id", "resource_type", "last_run", keys)
         .where("resource_type IS NULL OR entry_key IS NOT NULL")
         .selectExpr(
             *ENTRY,

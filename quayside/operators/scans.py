@@ -1,7 +1,8 @@
 """What repeated scans of the source databases say about their tables.
 
 `scans` has one row per scan and table: source_id, scanned_at, db_name, schema_name, table_name,
-row_estimate and table_columns. A scan is one (source_id, scanned_at); rows may be repeated.
+row_estimate and table_columns. A scan is one (source_id, scanned_at); rows may be repeated. A null
+table_columns means that the scan wasn't allowed to see the columns.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.patterns import matches, name_anchors, pattern_anchor
-from quayside.operators.skew import HotKeys, earlier_max, with_earlier
+from quayside.operators.skew import HotKeys
+from quayside.operators.windows import SlicedWindow, earlier_max
 
 SCAN = ["source_id", "scanned_at"]
 SOURCE_TABLE = ["source_id", "schema_name", "table_name"]
@@ -20,35 +22,39 @@ SIGHTING = [*SOURCE_TABLE, "scanned_at"]
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DATE": "date", "DATETIME": "timestamp_ntz"}
 
 
-def current_tables(scans: DataFrame, hot_sources: HotKeys | None = None) -> DataFrame:
-    """The rows of each source's latest scan, each table once."""
-    hot_sources = hot_sources or HotKeys(scans, ["source_id"])
+def current_tables(scans: DataFrame, *details: str, large_sources: HotKeys | None = None) -> DataFrame:
+    """The tables of each source's latest scan, each once, with more columns of that scan."""
+    large_sources = large_sources or HotKeys(scans, ["source_id"])
     latest = scans.groupBy("source_id").agg(F.expr("max(scanned_at) AS scanned_at"))
-    return hot_sources.join(scans, latest, SCAN, "left_semi").dropDuplicates(SOURCE_TABLE)
+    return large_sources.join(scans.select(*SIGHTING, *details), latest, SCAN, "left_semi").drop("scanned_at").distinct()
 
 
 def scan_steps(scans: DataFrame) -> DataFrame:
     """One row for each scan that has a predecessor: source_id, earlier_scan, later_scan."""
-    distinct = scans.select(*SCAN).distinct()
-    previous = earlier_max(F.col("scanned_at"))
-    steps = with_earlier(distinct, ["source_id"], ["scanned_at"], like=scans, earlier_scan=previous)
+    in_time = SlicedWindow(scans, ["source_id"], ["scanned_at"])
+    steps = in_time.with_earlier(scans.select(*SCAN).distinct(), earlier_scan=earlier_max(F.col("scanned_at")))
     return steps.where("earlier_scan IS NOT NULL").withColumnRenamed("scanned_at", "later_scan")
 
 
+def _under_anchors(tables: DataFrame) -> DataFrame:
+    with_path = tables.selectExpr("*", "db_name || '/' || table_name AS path")
+    return with_path.withColumn("anchor", F.explode(name_anchors("path")))
+
+
 def published_columns(crawlers: DataFrame, scans: DataFrame) -> DataFrame:
     """The columns that each crawler publishes from the sources' current tables.
 
     A crawler takes a table if `db_name/table_name` matches its include_path and none of its
-    exclusions. Crawlers and tables meet through the patterns' literal parts in an equi-join.
+    exclusions. Crawlers and tables meet in an equi-join on the patterns' literal parts.
     """
-    tables = current_tables(scans.select(*SIGHTING, "db_name", "table_columns"))
-    tables = tables.withColumn("path", F.expr("db_name || '/' || table_name"))
+    tables = _under_anchors(current_tables(scans, "db_name", "table_columns"))
+    anchored = crawlers.withColumn("anchor", pattern_anchor("include_path"))
     path = F.col("path")
     excluded = F.coalesce(F.exists("exclusions", lambda pattern: matches(path, pattern)), F.lit(False))
     spark_type = " ".join(f"WHEN '{source}' THEN '{target}'" for source, target in SPARK_TYPES.items())
     return (
-        tables.withColumn("anchor", F.explode(name_anchors("path")))
-        .join(crawlers.withColumn("anchor", pattern_anchor("include_path")), "anchor")
+        HotKeys(_under_anchors(scans), ["anchor"])
+        .join(tables, anchored, ["anchor"])
         .where(matches(path, F.col("include_path")) & ~excluded)
         .selectExpr("crawler_name", *SOURCE_TABLE, "catalog_db", "posexplode(table_columns) AS (position, c)")
         .selectExpr(
@@ -64,44 +70,38 @@ def published_columns(crawlers: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
-def table_histories(scans: DataFrame) -> DataFrame:
-    """One row per table ever seen: when, since when it is gone, and its last known columns.
+def sightings_of(scans: DataFrame) -> DataFrame:
+    """The scans' rows with `columns_digest` in place of the column list, which makes them narrow."""
+    return scans.selectExpr(*SIGHTING, "unhex(sha2(to_json(table_columns), 256)) AS columns_digest")
+
 
-    `versions` counts the column lists that differ from the previous known one. A null list means
-    that the scan couldn't see the columns, and is skipped.
+def table_histories(sightings: DataFrame) -> DataFrame:
+    """One row per table ever seen: first_seen, last_seen, and deprecated_at, its source's next scan after that.
+
+    `versions` counts the column lists that differ from the previous known one.
     """
-    sightings = scans.select(*SIGHTING, "table_columns").dropDuplicates(SIGHTING)
-    known = F.expr("IF(table_columns IS NULL, NULL, struct(scanned_at, table_columns))")
+    in_time = SlicedWindow(sightings, SOURCE_TABLE, ["scanned_at"])
+    known = F.expr("IF(columns_digest IS NULL, NULL, struct(scanned_at, columns_digest))")
+    changed = "columns_digest IS NOT NULL AND NOT columns_digest <=> before.columns_digest"
     tables = (
-        with_earlier(sightings, SOURCE_TABLE, ["scanned_at"], like=scans, before=earlier_max(known))
+        in_time.with_earlier(in_time.distinct(sightings), before=earlier_max(known))
         .groupBy(*SOURCE_TABLE)
         .agg(
             F.expr("min(scanned_at) AS first_seen"),
             F.expr("max(scanned_at) AS last_seen"),
-            F.expr("count_if(table_columns IS NOT NULL AND NOT table_columns <=> before.table_columns) AS versions"),
-            F.max(known).alias("last_known"),
-        )
-    )
-    following = scan_steps(scans).selectExpr("source_id", "earlier_scan AS last_seen", "later_scan AS deprecated_at")
-    return (
-        HotKeys(scans, ["source_id"])
-        .join(tables, following, ["source_id", "last_seen"], "left")
-        .selectExpr(
-            *SOURCE_TABLE,
-            "first_seen",
-            "last_seen",
-            "deprecated_at IS NOT NULL AS deprecated",
-            "deprecated_at",
-            "int(versions) AS versions",
-            "last_known.table_columns",
+            F.expr(f"int(count_if({changed})) AS versions"),
         )
     )
+    following = scan_steps(sightings).selectExpr("source_id", "earlier_scan last_seen", "later_scan deprecated_at")
+    histories = HotKeys(sightings, ["source_id"]).join(tables, following, ["source_id", "last_seen"], "left")
+    return histories.select(*SOURCE_TABLE, "first_seen", "last_seen", "deprecated_at", "versions")
 
 
 def changes_between_scans(scans: DataFrame) -> DataFrame:
     """Tables and columns added, dropped or altered from each scan to the next of its source.
 
-    Columns are matched by name, and only where both scans could see them.
+    Every row takes part in two comparisons, as the earlier and as the later side, so a group never
+    has more than two distinct rows. Columns are matched by name, where both scans could see them.
     """
     roles = scan_steps(scans).selectExpr(
         "source_id", "later_scan", "stack(2, earlier_scan, false, later_scan, true) AS (scanned_at, is_later)"

@@ -1,82 +1,96 @@
-"""Joins and running aggregates that stay parallel when one key holds a large share of the rows.
+"""Joins and aggregates that stay parallel when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which rules
-out joining rows to their own group's aggregate, and it never splits a window. These helpers find
-the large groups in a bounded sample and spread just those. The sample only decides where rows are
-processed; results are exact whatever it holds.
+out joining rows to their own group's aggregate. `HotKeys` finds the large groups in a sample of
+bounded size and salts just those. The sample only decides where rows are processed; results are
+exact whatever it holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.json_text import EXACT_JSON
 from quayside.functions.names import quoted
 
-# Groups below this many rows aren't worth splitting.
+# A slice is the share of a table that one task should get. Smaller ones than this aren't worth a task.
 MIN_SLICE_ROWS_SETTING = "spark.quayside.minSliceRows"
 MIN_SLICE_ROWS = 25_000
+MIN_SLICE_BYTES_SETTING = "spark.quayside.minSliceBytes"
+MIN_SLICE_BYTES = 256 * 1024
+
+# Together these bound a sample at about 260,000 rows, whatever the size of the table.
 MAX_SLICES = 8192
 SAMPLED_PER_SLICE = 32
 
-MIN_TASK_BYTES = 256 * 1024
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
+# From this many bytes per core on, Spark's own file splits keep every core busy.
+SCAN_BYTES_PER_CORE = 8 * 1024 * 1024
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate; for a file scan that is the size of the files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _setting(table: DataFrame, name: str, default: int) -> int:
+    return int(table.sparkSession.conf.get(name, str(default)))
 
 
-def fill_cores(rows: DataFrame, *by: Column | str, like: DataFrame | None = None) -> DataFrame:
+def fill_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a small input, which a task or two would scan, over the idle cores; a large one stays put.
 
     `by` must be the same for a row whenever it is computed, so that a retried task sends it to the
-    same place. `like` is the file scan that `rows` derives from, if it isn't that scan itself.
+    same place.
     """
-    if rows.isStreaming:
-        return rows
-    scan = rows if like is None else like
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
+    if scan.isStreaming:
+        return scan
+    size, cores = _estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _setting(scan, MIN_SLICE_BYTES_SETTING, MIN_SLICE_BYTES))
+    return scan.repartition(tasks, *by) if tasks > 1 and size < cores * SCAN_BYTES_PER_CORE else scan
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's greatest row by `order`, nulls lowest. Unlike a window, it reduces before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*map(quoted, others)), F.struct(*order)).alias("_row"))
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    best = rows.groupBy(*map(quoted, keys)).agg(F.max_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_row"))
     return best.selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns])
 
 
-def _sample(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLED_PER_SLICE` rows for each task's fair share; None if one task can take all."""
-    spark = rows.sparkSession
-    total = rows.count()
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys. They are hashed as text, so that an int and its bigint partner agree."""
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+
+
+def planning_sample(table: DataFrame) -> DataFrame | None:
+    """About `SAMPLED_PER_SLICE` rows for each slice of the table; None if one task can take all of it."""
+    if _estimated_bytes(table) < 2 * _setting(table, MIN_SLICE_BYTES_SETTING, MIN_SLICE_BYTES):
+        return None
+    spark, total = table.sparkSession, table.count()
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = min(total // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), 4 * tasks, MAX_SLICES)
+    slices = min(total // _setting(table, MIN_SLICE_ROWS_SETTING, MIN_SLICE_ROWS), 4 * tasks, MAX_SLICES)
     if slices < 2:
         return None
-    return rows.sample(min(1.0, slices * SAMPLED_PER_SLICE / total), seed=0)
+    return table.sample(min(1.0, slices * SAMPLED_PER_SLICE / total), seed=0)
 
 
 class HotKeys:
-    """The values of `keys` that hold more than one task's share of a table's rows."""
+    """The values of `keys` that hold more than one slice of a table's rows.
+
+    `table` should be cheap to scan. The rows that are joined later may be derived from it.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
+        self._key_hash = key_hash(keys)
         self._salts: dict[int, int] = {}
-        sample = _sample(table.select(*keys))
+        sample = planning_sample(table)
         if sample is not None:
             # At most about MAX_SLICES keys can each fill a slice of the sample.
-            hot = sample.groupBy(self._key_hash()).count().where(f"count >= {SAMPLED_PER_SLICE}").collect()
-            self._salts = {key_hash: math.ceil(2 * count / SAMPLED_PER_SLICE) for key_hash, count in hot}
-
-    def _key_hash(self) -> Column:
-        # As text, so that an int key and its bigint partner agree.
-        return F.expr(f"xxhash64({', '.join(f'string({key})' for key in self._keys)})")
+            hot = sample.groupBy(F.expr(self._key_hash)).count().where(f"count >= {SAMPLED_PER_SLICE}").collect()
+            self._salts = {hashed: math.ceil(2 * count / SAMPLED_PER_SLICE) for hashed, count in hot}
 
     def salt(self, rows: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
         """Deal out the hot keys' `rows` and copy their rows of `other` to each share.
@@ -85,12 +99,13 @@ class HotKeys:
         """
         if not self._salts:
             return rows, other, list(on)
-        column = f"_salt{len(on)}"
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self._salts)
-        counts = ", ".join(map(str, self._salts.values()))
-        salts = F.coalesce(F.expr(f"map_from_arrays(array({hashes}), array({counts}))")[self._key_hash()], F.lit(1))
+        hashes = ", ".join(f"{hashed}L" for hashed in self._salts)
+        counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, self._salts.values()))}))"
+        salts = F.expr(f"IF({self._key_hash} IN ({hashes}), {counts}[{self._key_hash}], 1)")
         # The partition parts exact copies; unlike a random number it is the same when a task is retried.
-        dealt = rows.withColumn(column, F.pmod(F.hash("*", F.spark_partition_id()), salts))
+        values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+        column = f"_salt{len(on)}"
+        dealt = rows.withColumn(column, F.pmod(F.hash(*values, F.spark_partition_id()), salts))
         copied = other.withColumn(column, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt, copied, [*on, column]
 
@@ -98,115 +113,3 @@ class HotKeys:
         """An inner, left, semi or anti join on columns that include the keys."""
         dealt, copied, salted_on = self.salt(rows, other, on)
         return dealt.join(copied, salted_on, how).drop(*salted_on[len(on) :])
-
-
-class Earlier(NamedTuple):
-    """An aggregate over the earlier rows of a group, and how two partial results combine."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def earlier_max(value: Column) -> Earlier:
-    """With a struct that starts with the order columns, this is the last non-null value before."""
-    return Earlier(value, F.max, F.greatest)
-
-
-def earlier_min(value: Column) -> Earlier:
-    return Earlier(value, F.min, F.least)
-
-
-def earlier_sum(value: Column) -> Earlier:
-    return Earlier(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
-
-
-def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None, **wanted: Earlier
-) -> DataFrame:
-    """Add aggregates over each row's predecessors in its group; they are null for the first row.
-
-    The range of (keys, order) is cut into slices of about equal size. Each slice gets its own
-    window, and a group that crosses a cut carries the totals of its earlier slices over.
-    `like` is a cheaper table with the same key and order columns to take the sample from.
-    """
-    position = F.struct(F.struct(*keys).alias("key"), *order)
-    cuts = _cuts((rows if like is None else like).select(position.alias("position")), rows.select(position))
-    if cuts is None:
-        before = _rows_before(keys, order)
-        return rows.withColumns({name: w.aggregate(w.value).over(before) for name, w in wanted.items()})
-
-    sliced = rows.withColumns({"_key": F.struct(*keys), "_slice": _cuts_up_to(cuts, position)})
-    # A slice has two ends, so there are at most 2 * MAX_SLICES totals.
-    at_a_cut = [F.get(cuts, F.col("_slice") - end)["key"] == F.col("_key") for end in (0, 1)]
-    totals = (
-        sliced.where(at_a_cut[0] | at_a_cut[1])
-        .groupBy("_key", "_slice")
-        .agg(*[w.aggregate(w.value).alias(name) for name, w in wanted.items()])
-    )
-    slices_before = _rows_before(["_key"], ["_slice"])
-    carried = F.struct(*[w.aggregate(F.col(name)).over(slices_before).alias(name) for name, w in wanted.items()])
-    before = _rows_before(["_key", "_slice"], order)
-    return (
-        sliced.withColumns({name: w.aggregate(w.value).over(before) for name, w in wanted.items()})
-        .join(totals.select("_key", "_slice", carried.alias("_carried")), ["_key", "_slice"], "left")
-        .withColumns({name: w.combine(F.col(name), F.col(f"_carried.{name}")) for name, w in wanted.items()})
-        .drop("_key", "_slice", "_carried")
-    )
-
-
-def as_of_join(
-    rows: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    since: str,
-    value: Column,
-    name: str,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Add as `name` the `value` of the key's latest history row with `since` at or before `at`.
-
-    Among equally late history rows the greatest value wins. Both sides are merged into one timeline
-    per key, so no row is ever paired with more than one other. `like` is as for `with_earlier`.
-    """
-    order = ["_time", "_turn"]
-    changes = history.select(
-        *keys,
-        F.col(since).alias("_time"),
-        F.lit(-1).alias("_turn"),
-        F.struct(F.col(since).alias("since"), value.alias("value")).alias("_change"),
-    ).where("_time IS NOT NULL")
-
-    def on_timeline(table: DataFrame, turn: Column) -> DataFrame:
-        # Rows of one moment follow that moment's changes, in an order that lets a cut part them.
-        placed = table.withColumns({"_time": F.col(at), "_turn": F.pmod(turn, F.lit(1 << 30))})
-        return placed.unionByName(changes, allowMissingColumns=True)
-
-    stand_in = None if like is None else on_timeline(like.select(*keys, at), F.hash(F.rand(0)))
-    timeline = with_earlier(on_timeline(rows, F.hash("*")), keys, order, stand_in, _last=earlier_max(F.col("_change")))
-    return timeline.where("_turn >= 0").withColumn(name, F.col("_last.value")).drop(*order, "_change", "_last")
-
-
-def _rows_before(keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _cuts(positions: DataFrame, typed_like: DataFrame) -> Column | None:
-    """Evenly spaced positions as a sorted constant array, so that every task and retry cuts alike."""
-    sample = _sample(positions)
-    if sample is None:
-        return None
-    spaced = F.expr(f"filter(sort_array(collect_list(position)), (p, i) -> i % {SAMPLED_PER_SLICE} = 1)")
-    text = sample.agg(F.to_json(spaced, EXACT_JSON)).first()[0]
-    return F.from_json(F.lit(text), T.ArrayType(typed_like.schema[0].dataType), EXACT_JSON)
-
-
-def _cuts_up_to(cuts: Column, position: Column) -> Column:
-    """How many cuts lie at or before the position, by binary search."""
-    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in range(MAX_SLICES.bit_length(), -1, -1))})")
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -1,4 +1,7 @@
-"""Turning rows of text into rows of a typed table."""
+"""Turning rows of text into rows of a typed table.
+
+`staged` has batch_id, row_no and the table's columns as strings. A batch may be sent more than once.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +10,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.conversion import from_text
-from quayside.functions.names import quoted
+from quayside.functions.names import quoted, sql_text
 
 STAGED_ROW = ["batch_id", "row_no"]
 
 
+def _converted(staged: DataFrame, schema: T.StructType) -> DataFrame:
+    values = [from_text(quoted(field.name), field.dataType).alias(field.name) for field in schema]
+    misfits = [
+        f"IF({quoted(name)} IS NULL AND as_sent.{quoted(name)} IS NOT NULL, {sql_text(name)}, NULL)"
+        for name in schema.names
+    ]
+    rows = staged.select(*STAGED_ROW, *values, F.struct(*map(quoted, schema.names)).alias("as_sent"))
+    return rows.selectExpr("*", f"nullif(concat_ws(',', {', '.join(misfits)}), '') AS bad_columns")
+
+
 def convert_rows(staged: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each (batch_id, row_no) once, with the schema's columns converted from text.
+    """Each staged row once, with the schema's columns converted from text.
 
     A value that doesn't fit its type or length becomes null, and `bad_columns` names such columns.
     `as_sent` keeps the original texts.
     """
-    texts = [F.col(quoted(field.name)) for field in schema]
-    values = [from_text(text, field.dataType) for text, field in zip(texts, schema)]
-    misfits = [F.when(text.isNotNull() & value.isNull(), name) for text, value, name in zip(texts, values, schema.names)]
-    return staged.dropDuplicates(STAGED_ROW).select(
-        *STAGED_ROW,
-        *[value.alias(name) for value, name in zip(values, schema.names)],
-        F.nullif(F.concat_ws(",", *misfits), F.lit("")).alias("bad_columns"),
-        F.struct(*texts).alias("as_sent"),
-    )
+    return _converted(staged.selectExpr(*STAGED_ROW, *map(quoted, schema.names)).distinct(), schema)
 
 
 def fitting_rows(staged: DataFrame, schema: T.StructType) -> DataFrame:
     """The typed rows whose every value fits."""
     return convert_rows(staged, schema).where("bad_columns IS NULL").selectExpr(*map(quoted, schema.names))
+
+
+def unfit_batches(staged: DataFrame, schema: T.StructType) -> DataFrame:
+    """The batch_id of every batch with a value that doesn't fit. Only these ids are shuffled."""
+    return _converted(staged, schema).where("bad_columns IS NOT NULL").select("batch_id").distinct()

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.stamps import whole_seconds_between
-from quayside.operators.skew import HotKeys, as_of_join, earlier_max, greatest_per_key, with_earlier
-from quayside.vocabulary import FINISHED_MARK, RELOAD, RESUME, START, TABLE_STATES
+from quayside.operators.skew import HotKeys, greatest_per_key
+from quayside.operators.windows import SlicedWindow, as_of_join, earlier_max
+from quayside.vocabulary import ACTIVE_STATUSES, FINISHED_MARK, RELOAD, RESUME, START, TABLE_STATES
 
+REVISION = ["task_id", "revision"]
 RUN = ["task_id", "run_no"]
 RUN_TABLE = [*RUN, "schema_name", "table_name"]
 EVENT_ORDER = ["event_at", "event_id"]
@@ -66,27 +68,41 @@ def revision_actions(tasks: DataFrame, polls: DataFrame) -> DataFrame:
 
     A new mapping can be applied to the existing task; another source, target or machine can't.
     """
-    revisions = tasks.dropDuplicates(["task_id", "revision"]).selectExpr(
-        "task_id", "revision", "saved_at", "struct(source_id, target_bucket, instance_name) AS ends", "table_mappings"
-    )
+    saves = SlicedWindow(tasks, ["task_id"], ["revision"])
+    settings = tasks.selectExpr(*REVISION, "struct(source_id, target_bucket, instance_name) AS ends", "table_mappings")
     previous = earlier_max(F.struct("revision", "ends", "table_mappings"))
-    actions = with_earlier(revisions, ["task_id"], ["revision"], like=tasks, stored=previous).selectExpr(
-        "task_id",
-        "revision",
-        "saved_at",
+    actions = saves.with_earlier(saves.distinct(settings), stored=previous).selectExpr(
+        *REVISION,
         """CASE WHEN stored IS NULL THEN 'create'
                 WHEN ends != stored.ends THEN 'recreate'
                 WHEN table_mappings <=> stored.table_mappings THEN 'keep'
                 ELSE 'modify' END AS action""",
     )
-    reading = F.struct("run_no", "task_status")
-    polled = as_of_join(actions, tidy_polls(polls), ["task_id"], "saved_at", "polled_at", reading, "poll", like=tasks)
-    return polled.selectExpr(
-        "task_id",
-        "revision",
+    saved = tasks.select(*REVISION, "saved_at").distinct()
+    reading = {"run_no": F.col("run_no"), "status_then": F.lower("task_status")}
+    statuses = as_of_join(saved, polls, ["task_id"], "saved_at", "polled_at", **reading)
+    return actions.join(statuses, REVISION).selectExpr(
+        *REVISION,
         "action",
-        "poll.task_status AS status_then",
-        "(action IN ('recreate', 'modify') AND poll.task_status IN ('running', 'starting')) IS TRUE AS stop_first",
+        "status_then",
+        f"(action IN ('recreate', 'modify') AND status_then IN {ACTIVE_STATUSES}) IS TRUE AS stop_first",
+    )
+
+
+def tasks_to_replace(tasks: DataFrame, polls: DataFrame) -> DataFrame:
+    """The tasks that copy the same source to the same bucket as one that was saved later, and should go.
+
+    `replaced_by` is the last saved of these tasks. A task that is starting or running must be stopped first.
+    """
+    route = ["source_id", "target_bucket"]
+    current = greatest_per_key(tasks.select(*REVISION, "saved_at", *route), ["task_id"], ["revision"])
+    newest = current.groupBy(*route).agg(F.expr("max_by(task_id, struct(saved_at, task_id)) AS replaced_by"))
+    return (
+        HotKeys(tasks, route)
+        .join(current, newest, route)
+        .where("task_id != replaced_by")
+        .join(next_starts(polls), "task_id", "left")
+        .selectExpr("task_id", *route, "replaced_by", f"(task_status IN {ACTIVE_STATUSES}) IS TRUE AS stop_first")
     )
 
 

@@ -1,4 +1,4 @@
-"""Keeping catalogs of source tables: changed tables are updated, vanished ones marked but never dropped."""
+"""Publishing a source's tables in Spark's catalog, so that their copies can be queried by name."""
 
 from __future__ import annotations
 
@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame
 from quayside.errors import WriteConflict
 from quayside.functions.names import TableName, plain_schema, quoted, schema_from_json, sql_text
 from quayside.functions.patterns import name_matches
-from quayside.operators.scans import SIGHTING, SOURCE_TABLE, table_histories
-from quayside.operators.skew import HotKeys, greatest_per_key
 from quayside.plans.target import Target
 from quayside.session import run_concurrently
 from quayside.sources.base import DEFAULT_SCHEMA, Source
-from quayside.storage.folders import Folder, materialize
 from quayside.storage.formats import PARQUET
-from quayside.storage.tables import MergedTable, StoredTable
 
 # Table properties: the copy that a table is registered over, and the mark of a vanished table.
 LOAD = "quayside.load"
@@ -102,31 +98,3 @@ class Crawler:
                 LOCATION {sql_text(copy.location(load).uri)} TBLPROPERTIES ('{LOAD}' = '{load.folder}')"""
         )
         return "updated" if known else "created"
-
-
-class ScanCatalog:
-    """One row for every table that the scans of many sources have ever found.
-
-    The sightings are kept too, because a scan that arrives late changes its source's history in the
-    middle. A merge recomputes only the sources that it brings scans of.
-    """
-
-    def __init__(self, folder: Folder, deferred: int = 8):
-        self._sightings = StoredTable(folder / "sightings")
-        self._tables = MergedTable(folder / "tables", self._last_merged, deferred)
-
-    @staticmethod
-    def _last_merged(tables: DataFrame) -> DataFrame:
-        return greatest_per_key(tables, SOURCE_TABLE, ["merge_no"])
-
-    def merge(self, scans: DataFrame) -> None:
-        """Apply scans in any order; applying one again changes nothing in the catalog."""
-        stored = self._sightings.append(scans.select(*SIGHTING, "table_columns"))
-        history = self._sightings.read_loads(stored.loads)
-        if len(stored.loads) > 1:
-            sources = self._sightings.read_loads(stored.loads[-1:]).select("source_id").distinct()
-            history = materialize(HotKeys(history, ["source_id"]).join(history, sources, ["source_id"], "semi"), "scans")
-        self._tables.upsert(table_histories(history).selectExpr("*", f"{stored.number} AS merge_no"))
-
-    def tables(self) -> DataFrame:
-        return self._tables.read().drop("merge_no")

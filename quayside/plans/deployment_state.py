@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from quayside.operators.run_states import current_values, newest_entries, saved_entries, updated_entries
-from quayside.storage.folders import DocumentLog, Folder
+from quayside.storage.documents import DocumentLog
+from quayside.storage.folders import Folder
 from quayside.storage.tables import MergedTable
 
 

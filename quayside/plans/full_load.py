@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from quayside.errors import StartRefused
+from quayside.errors import StartRefused, without_stack_frames
 from quayside.functions.names import TableName
 from quayside.functions.stamps import stamp, utc_now
 from quayside.plans.journal import Run, RunRecorder, TableStatus
@@ -75,7 +75,7 @@ class LoadTask:
         run = Run(last.run_no + 1 if last else 1, start_type, (started_at or utc_now()).isoformat(), self.settings)
         if start_type == RESUME:
             run.load_stamp = last.load_stamp
-            run.tables = {name: last.tables[name] for name in set(last.in_state("loaded")) & set(selected)}
+            run.update({name: last.tables[name] for name in set(last.in_state("loaded")) & set(selected)})
 
         self.target.prepare()
         recorder = self.target.journal.begin(run, [name for name in selected if name not in run.tables])
@@ -92,6 +92,12 @@ class LoadTask:
         log.info("run %d (%s) ended at %d%%: %s", run.run_no, start_type, run.progress_percent, run.stop_reason)
         return run
 
+    def transformed(self, rows: DataFrame) -> DataFrame:
+        return self.transform(rows) if self.transform else rows
+
+    def stamped(self, rows: DataFrame, load_stamp: str) -> DataFrame:
+        return rows.withColumn(self.stamp_column, stamp(load_stamp)) if self.stamp_column else rows
+
     def _start_type(self, wanted: str | None, last: Run | None, selected: list[TableName]) -> str:
         resumable = last is not None and not last.succeeded and last.settings == self.settings
         start_type = wanted or (START if last is None else RESUME if resumable else RELOAD)
@@ -117,7 +123,7 @@ class LoadTask:
             except Exception as error:
                 if stop_when(run):
                     return
-                status = TableStatus("errored", error_text=self.source.redact(_without_stack_frames(error)))
+                status = TableStatus("errored", error_text=self.source.redact(without_stack_frames(error)))
             recorder.table_changed(name, status)
             log.info("%s %s, run at %d%%", name, status.table_state, run.progress_percent)
 
@@ -133,10 +139,7 @@ class LoadTask:
         table = self.target.table(name, self.file_format, self.partition_by)
         table.discard_leftovers()
         with self.source.opened(name) as rows:
-            if self.transform:
-                rows = self.transform(rows)
-            if self.stamp_column:
-                rows = rows.withColumn(self.stamp_column, stamp(run.load_stamp))
+            rows = self.stamped(self.transformed(rows), run.load_stamp)
             return table.replace(rows, loaded_in_run=run.run_no).row_count
 
     def _withdraw_all_but(self, selected: list[TableName]) -> None:
@@ -148,8 +151,3 @@ class LoadTask:
                 table.clear()
 
         run_concurrently(self.target.folder.spark, withdraw, set(self.target.tables()) - set(selected))
-
-
-def _without_stack_frames(error: Exception) -> str:
-    lines = f"{type(error).__name__}: {error}".splitlines()
-    return "\n".join(line for line in lines if line and not line.startswith("\t"))

@@ -1,29 +1,26 @@
-"""A whole ingestion from one settings document: set up the source, prepare the target, load, record."""
+"""A deployment's jobs, from one settings document: set up the source, prepare the target, load, record."""
 
 from __future__ import annotations
 
-import json
 import logging
-from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from quayside.errors import QuaysideError
+from quayside.errors import SettingsError, without_stack_frames
 from quayside.functions.names import TableName, plain_schema
 from quayside.functions.stamps import stamp, utc_now
+from quayside.plans.crawling import Crawler
 from quayside.plans.deployment_state import DeploymentState
 from quayside.plans.full_load import LoadTask, StopCondition
+from quayside.plans.incremental import IncrementalLoad, IncrementalRun
 from quayside.plans.mapping import TableMapping
 from quayside.plans.seeding import set_up_table
 from quayside.plans.target import Target
-from quayside.session import CONCURRENT_JOBS
-from quayside.sources.base import DEFAULT_SCHEMA, Database, Source
-from quayside.sources.catalog import CatalogDatabase
-from quayside.sources.jdbc import JdbcDatabase
-from quayside.sources.parquet_folder import ParquetFolder
-from quayside.storage.folders import Folder, read_text_file
+from quayside.session import run_concurrently
+from quayside.settings import Seed, Settings
+from quayside.sources.base import Database
+from quayside.storage.folders import Folder
 from quayside.storage.formats import FORMATS
 
 log = logging.getLogger(__name__)
@@ -32,58 +29,13 @@ SUCCESS = 0
 FAILURE = 1
 
 
-@dataclass(frozen=True)
-class Seed:
-    """A source table to create, and the Parquet `rows` to fill it with if it is empty."""
-
-    table: str
-    rows: str
-    stamp_column: str | None = None
-    schema: str = DEFAULT_SCHEMA
-
-    @property
-    def name(self) -> TableName:
-        return TableName(self.schema, self.table)
-
-
-@dataclass(frozen=True)
-class Settings:
-    """`source` holds its `kind` and that kind's arguments; `mapping`, `target` and `state` are paths."""
-
-    source: dict[str, Any]
-    mapping: str
-    target: str
-    state: str
-    seed: Seed | None = None
-    file_format: str = "csv"
-    stamp_column: str | None = None
-    concurrent_tables: int = CONCURRENT_JOBS
-
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> Settings:
-        document = json.loads(read_text_file(spark, path))
-        seed = document.pop("seed", None)
-        return cls(**document, seed=Seed(**seed) if seed else None)
-
-
-def open_source(spark: SparkSession, description: dict[str, Any]) -> Source:
-    match description:
-        case {"kind": "jdbc", **arguments}:
-            return JdbcDatabase(spark, **arguments)
-        case {"kind": "parquet", "path": path, **arguments}:
-            return ParquetFolder(Folder(spark, path), **arguments)
-        case {"kind": "catalog", "database": database, "path": path, **arguments}:
-            return CatalogDatabase(database, Folder(spark, path), **arguments)
-    raise QuaysideError("a source is of kind jdbc (with url), parquet (with path) or catalog (with database and path)")
-
-
 class Ingestion:
     """One deployment. Every stage can be repeated, so the cure for a failed run is another run."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self.settings = settings
-        self.source = open_source(spark, settings.source)
+        self.source = settings.open_source(spark)
         self.target = Target(Folder(spark, settings.target))
         self.state = DeploymentState(Folder(spark, settings.state))
 
@@ -100,7 +52,7 @@ class Ingestion:
     def run(
         self, start_type: str | None = None, started_at: datetime | None = None, stop_when: StopCondition | None = None
     ) -> int:
-        """Go through the stages until one fails; returns the exit code."""
+        """Go through the stages until one fails, recording each in the state; returns the exit code."""
         now = started_at or utc_now()
         try:
             self.set_up_source(now)
@@ -111,29 +63,60 @@ class Ingestion:
             self.state.merge(now, "replication", run_no=str(run.run_no), stop_reason=run.stop_reason)
             run.raise_unless_succeeded()
         except Exception as error:
-            log.error("the ingestion failed: %s", self.source.redact(str(error)))
+            log.error("the ingestion failed: %s", self.source.redact(without_stack_frames(error)))
             return FAILURE
         return SUCCESS
 
     def set_up_source(self, now: datetime) -> None:
+        """Create the seeded table if it is missing, and fill it if it is empty."""
         seed = self.settings.seed
-        if seed is None:
-            return
-        rows = self._spark.read.parquet(seed.rows)
-        if seed.stamp_column:
-            rows = rows.withColumn(seed.stamp_column, stamp(now))
-        filled = set_up_table(self._database(), seed.name, plain_schema(rows.schema), rows)
-        log.info("%s %s", seed.name, "was filled" if filled else "has rows already")
+        if seed is not None:
+            rows = self._seed_rows(seed, now)
+            filled = set_up_table(self._database(), seed.name, plain_schema(rows.schema), rows)
+            log.info("%s %s", seed.name, "was filled" if filled else "has rows already")
+
+    def declare_source(self) -> None:
+        """Create the seeded table without filling it; a catalog that has no metastore then finds its rows again."""
+        seed = self.settings.seed
+        if seed is not None:
+            self._database().create_if_missing(seed.name, plain_schema(self._seed_rows(seed, utc_now()).schema))
 
     def clear_source(self) -> None:
         """Empty the seeded table, so that the next run fills it again."""
-        seed = self.settings.seed
-        if seed is None:
-            raise QuaysideError("only a seeded source table can be cleared")
-        self._database().create_if_missing(seed.name, plain_schema(self._spark.read.parquet(seed.rows).schema))
-        self._database().clear(seed.name)
+        if self.settings.seed is None:
+            raise SettingsError("only a seeded source table can be cleared")
+        self.declare_source()
+        self._database().clear(self.settings.seed.name)
+
+    def load_new_rows(self) -> dict[TableName, IncrementalRun]:
+        """Add to each selected table's copy the rows that are stamped after its bookmark."""
+        column, task = self.settings.bookmark_column, self.task()
+        if column is None:
+            raise SettingsError("an incremental load needs a bookmark_column")
+        self.target.prepare()
+        load_stamp = utc_now().isoformat()
+
+        def load(name: TableName) -> IncrementalRun:
+            rows = task.stamped(self.source.read(name), load_stamp)
+            return IncrementalLoad(self.target.table(name, task.file_format), column).run(rows)
+
+        selected = task.mapping.select(self.source.tables())
+        return dict(zip(selected, run_concurrently(self._spark, load, selected, task.concurrent_tables)))
+
+    def crawl(self, refresh: bool = False) -> dict[str, str]:
+        """Publish the source's tables in the catalog; see `Crawler.crawl`."""
+        crawl = self.settings.crawl
+        if crawl is None:
+            raise SettingsError("the settings have no crawl section")
+        copies = Target(Folder(self._spark, crawl.folder))
+        crawler = Crawler(crawl.catalog_db, copies, crawl.include_path, crawl.exclusions)
+        return crawler.crawl(crawl.database, self.source, refresh)
+
+    def _seed_rows(self, seed: Seed, now: datetime) -> DataFrame:
+        rows = self._spark.read.parquet(seed.rows)
+        return rows.withColumn(seed.stamp_column, stamp(now)) if seed.stamp_column else rows
 
     def _database(self) -> Database:
         if not isinstance(self.source, Database):
-            raise QuaysideError("this kind of source can only be read")
+            raise SettingsError("this kind of source can only be read")
         return self.source

@@ -1,8 +1,13 @@
-"""What a task has done, stored in its target so that any later process can go on from there."""
+"""What a task has done, stored in its target so that any later process can go on from there.
+
+Every change of a table's state is one small numbered record. The first and the last record of a run
+list all its tables, so only the run of a killed process has to be pieced together from its records.
+"""
 
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -12,7 +17,8 @@ from pyspark.sql import DataFrame
 from quayside.errors import LoadFailed
 from quayside.functions.names import TableName
 from quayside.functions.stamps import utc_now
-from quayside.storage.folders import DocumentLog, Folder, RenewableFolder
+from quayside.storage.documents import DocumentLog, RenewableFolder
+from quayside.storage.folders import Folder
 from quayside.vocabulary import FINISHED_MARK, TABLE_STATES
 
 RECORD_SCHEMA = """
@@ -37,26 +43,40 @@ class Run:
     start_type: str
     load_stamp: str
     settings: dict[str, Any]
-    tables: dict[TableName, TableStatus] = field(default_factory=dict)
     task_status: str = "running"
     stop_reason: str | None = None
+    tables: dict[TableName, TableStatus] = field(default_factory=dict, init=False)
+    counts: Counter[str] = field(default_factory=Counter, init=False)
+
+    def update(self, changes: Mapping[TableName, TableStatus]) -> None:
+        for name, status in changes.items():
+            if name in self.tables:
+                self.counts[self.tables[name].table_state] -= 1
+            self.tables[name] = status
+            self.counts[status.table_state] += 1
 
     def in_state(self, *states: str) -> list[TableName]:
         return [name for name, status in self.tables.items() if status.table_state in states]
 
     @property
     def progress_percent(self) -> int:
-        return 100 * len(self.in_state("loaded")) // len(self.tables)
+        """Loaded tables over selected ones."""
+        return 100 * self.counts["loaded"] // len(self.tables)
+
+    @property
+    def statistics(self) -> dict[str, int]:
+        """The number of tables in each state, and the progress."""
+        counters = {f"tables_{state}": self.counts[state] for state in TABLE_STATES}
+        return {**counters, "progress_percent": self.progress_percent}
 
     @property
     def succeeded(self) -> bool:
         return self.task_status == "stopped" and FINISHED_MARK in (self.stop_reason or "")
 
-    def raise_unless_succeeded(self) -> Run:
+    def raise_unless_succeeded(self) -> None:
         if not self.succeeded:
             errors = [f"{name}: {self.tables[name].error_text}" for name in self.in_state("errored")]
             raise LoadFailed("\n".join([f"run {self.run_no} {self.task_status}: {self.stop_reason}", *errors]))
-        return self
 
 
 def _as_entries(tables: Mapping[TableName, TableStatus]) -> list[dict[str, Any]]:
@@ -71,39 +91,42 @@ def _from_entries(entries: Iterable[dict[str, Any]]) -> dict[TableName, TableSta
 
 
 class RunRecorder:
-    """Keeps a `Run` up to date and stores each change; safe to use from several threads."""
+    """Keeps a `Run` up to date and stores each change; safe to use from several threads.
+
+    If another process begins a run of the same task, this one's next record fails with `WriteConflict`.
+    """
 
     def __init__(self, records: DocumentLog, run: Run, queued: Iterable[TableName]):
         self.run = run
         self._records = records
         self._lock = threading.Lock()
-        self._first = self._next = records.last_number() + 1
-        start = {"start_type": run.start_type, "load_stamp": run.load_stamp, "settings": run.settings}
-        self._store(dict.fromkeys(queued, TableStatus("queued")), start=start, taken_over=_as_entries(run.tables))
+        self._next = records.last_number() + 1
+        self._store(dict.fromkeys(queued, TableStatus("queued")), whole=True)
 
     def table_changed(self, name: TableName, status: TableStatus) -> None:
         self._store({name: status})
 
     def ended(self, task_status: str, stop_reason: str) -> None:
         self.run.task_status, self.run.stop_reason = task_status, stop_reason
-        self._store({})
+        self._store({}, whole=True)
 
-    def _store(self, changes: Mapping[TableName, TableStatus], **more: Any) -> None:
+    def _store(self, changes: Mapping[TableName, TableStatus], whole: bool = False) -> None:
         run = self.run
         with self._lock:
-            run.tables.update(changes)
-            counters = {f"tables_{state}": len(run.in_state(state)) for state in TABLE_STATES}
+            run.update(changes)
             record = {
                 "position": self._next,
-                "run_begins": self._first,
                 "run_no": run.run_no,
                 "recorded_at": utc_now().isoformat(),
                 "task_status": run.task_status,
                 "stop_reason": run.stop_reason,
-                "task_stats": {"progress_percent": run.progress_percent, **counters},
+                "task_stats": run.statistics,
                 "changes": _as_entries(changes),
             }
-            self._records.write(self._next, {**record, **more})
+            if whole:
+                start = {"start_type": run.start_type, "load_stamp": run.load_stamp, "settings": run.settings}
+                record |= {"start": start, "tables": _as_entries(run.tables)}
+            self._records.write(self._next, record)
             self._next += 1
 
 
@@ -123,15 +146,13 @@ class TaskJournal:
         last = log.latest()
         if last is None:
             return None
-        records = [*map(log.read, range(last["run_begins"], last["position"])), last]
-        changes = [*records[0]["taken_over"], *(change for record in records for change in record["changes"])]
-        return Run(
-            last["run_no"],
-            **records[0]["start"],
-            tables=_from_entries(changes),
-            task_status=last["task_status"],
-            stop_reason=last["stop_reason"],
-        )
+        records = [last]
+        while "tables" not in records[-1]:
+            records.append(log.read(records[-1]["position"] - 1))
+        whole, *later = reversed(records)
+        run = Run(last["run_no"], **whole["start"], task_status=last["task_status"], stop_reason=last["stop_reason"])
+        run.update(_from_entries([*whole["tables"], *(change for record in later for change in record["changes"])]))
+        return run
 
     def begin(self, run: Run, queued: Iterable[TableName]) -> RunRecorder:
         return RunRecorder(DocumentLog(self._current.find_or_create()), run, queued)
@@ -142,6 +163,7 @@ class TaskJournal:
             self._current.renew()
 
     def leftovers(self) -> list[Folder]:
+        """The records of forgotten tasks that another process wrote."""
         return self._current.leftovers()
 
     def polls(self, task_id: int = 0) -> DataFrame:
@@ -151,5 +173,6 @@ class TaskJournal:
 
     def events(self, task_id: int = 0) -> DataFrame:
         """Every table's changes of state, shaped for `quayside.operators.task_logs`."""
-        columns = [f"{task_id}L AS task_id", "run_no", "recorded_at AS event_at", "inline(changes)"]
-        return self._records().to_frame(RECORD_SCHEMA).selectExpr("position AS event_id", *columns)
+        changes = self._records().to_frame(RECORD_SCHEMA).selectExpr("*", "posexplode(changes) AS (place, change)")
+        event_id = "shiftleft(position, 32) + place AS event_id"
+        return changes.selectExpr(event_id, f"{task_id}L AS task_id", "run_no", "recorded_at AS event_at", "change.*")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import listings
 from quayside.plans.clearing import write_delete_list
 from quayside.queries.inputs import read_table, read_tables
-from quayside.storage.folders import scratch_folder
+from quayside.storage.scratch import scratch_folder
 from quayside.storage.tables import StoredTable
 
 

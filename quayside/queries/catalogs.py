@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.stamps import stamp
 from quayside.operators.scans import changes_between_scans, published_columns
-from quayside.plans.crawling import ScanCatalog
+from quayside.plans.scan_catalog import ScanCatalog
 from quayside.queries.inputs import read_table, read_tables
-from quayside.storage.folders import scratch_folder
+from quayside.storage.scratch import scratch_folder
 from quayside.storage.tables import StoredTable
 
 FIRST_CRAWL_AT = datetime(2024, 4, 1)

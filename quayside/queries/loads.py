@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import replace
 from typing import Any
@@ -16,56 +14,36 @@ from quayside.functions.names import TableName
 from quayside.functions.stamps import month_of
 from quayside.operators.profiling import table_figures
 from quayside.plans.clearing import clear_target
-from quayside.plans.full_load import LoadTask, StopCondition
+from quayside.plans.full_load import StopCondition
 from quayside.plans.incremental import IncrementalLoad
-from quayside.plans.ingestion import SUCCESS, Ingestion, Seed, Settings
+from quayside.plans.ingestion import SUCCESS, Ingestion
 from quayside.plans.mapping import TableMapping
 from quayside.plans.target import Target
+from quayside.plans.verification import verify_copies
 from quayside.queries.inputs import EMPLOYEE_COLUMNS, EMPLOYEES, FIRST_RUN_AT, SECOND_RUN_AT, read_table, table_path
+from quayside.queries.workspace import (
+    in_default_schema,
+    new_target,
+    new_task,
+    run_to_success,
+    source_of,
+    union_by_table,
+    unique_name,
+)
 from quayside.session import run_concurrently, small_frame
-from quayside.sources.base import DEFAULT_SCHEMA, Source
-from quayside.sources.parquet_folder import ParquetFolder
-from quayside.storage.folders import Folder, scratch_folder
+from quayside.settings import Seed, Settings
 from quayside.storage.formats import PARQUET
 from quayside.storage.objects import folder_statistics
-from quayside.storage.tables import union_all
+from quayside.storage.scratch import scratch_folder
 from quayside.vocabulary import BASE_FOLDER, START
 
 
-def named(table: str) -> TableName:
-    return TableName(DEFAULT_SCHEMA, table)
-
-
-def source_of(spark: SparkSession, data_dir: str, *tables: str, **stored_as: str) -> ParquetFolder:
-    """Tables of the data folder as a source; a keyword offers a file under another table's name."""
-    return ParquetFolder(Folder(spark, data_dir), {**dict(zip(tables, tables)), **stored_as})
-
-
-def new_target(spark: SparkSession) -> Target:
-    return Target(scratch_folder(spark, "target") / BASE_FOLDER)
-
-
-def new_task(spark: SparkSession, source: Source, **options: Any) -> LoadTask:
-    """A task with one include rule for each of the source's tables, and a new target."""
-    return LoadTask(source, TableMapping.of(*[name.table for name in source.tables()]), new_target(spark), **options)
-
-
-def loaded(task: LoadTask, **run_options: Any) -> Target:
-    """Run the task to success, and open its target as a new reader would."""
-    task.run(**run_options).raise_unless_succeeded()
-    return Target(task.target.folder)
-
-
-def by_table(frames: Mapping[TableName, DataFrame]) -> DataFrame:
-    return union_all([frame.select(F.lit(name.table).alias("table_name"), "*") for name, frame in frames.items()])
-
-
 def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole ingestion of the employee table twice; the second run must neither reseed nor double it."""
     home = scratch_folder(spark, "deployment")
     home.write_text("mapping.json", TableMapping.of(EMPLOYEES.table).text)
     settings = Settings(
-        source={"kind": "catalog", "database": f"source_{uuid.uuid4().hex}", "path": (home / "source").path},
+        source={"kind": "catalog", "database": unique_name("source"), "path": (home / "source").path},
         seed=Seed(EMPLOYEES.table, table_path(data_dir, "raw_src"), stamp_column="src_dts"),
         mapping=(home / "mapping.json").path,
         target=(home / BASE_FOLDER).path,
@@ -81,7 +59,7 @@ def full_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the first CSV copy of the employee table. A second first start is refused and changes nothing."""
     task = new_task(spark, source_of(spark, data_dir, "raw_src"))
     task.target.prepare()
-    target = loaded(task, start_type=START)
+    target = run_to_success(task, start_type=START)
     with suppress(StartRefused):
         task.run(START)
         raise LoadFailed("a loaded target accepted another first start")
@@ -91,19 +69,20 @@ def full_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_load_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the newer employee table to Parquet, and read it with the names and types in the files alone."""
     task = new_task(spark, source_of(spark, data_dir, raw_src="raw_src_next"), file_format=PARQUET)
-    copy = loaded(task).table(EMPLOYEES)
+    copy = run_to_success(task).table(EMPLOYEES)
     return spark.read.parquet(*[copy.location(load).path for load in copy.version().loads])
 
 
 def reload_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a finished task again after its table has changed: it reloads and replaces the copy."""
     task = new_task(spark, source_of(spark, data_dir, "raw_src"))
-    loaded(task)
-    return loaded(replace(task, source=source_of(spark, data_dir, raw_src="raw_src_next"))).read(EMPLOYEES)
+    run_to_success(task)
+    changed = source_of(spark, data_dir, raw_src="raw_src_next")
+    return run_to_success(replace(task, source=changed)).read(EMPLOYEES)
 
 
 def _after_tables(count: int) -> StopCondition:
-    return lambda run: len(run.in_state("loaded")) >= count
+    return lambda run: run.counts["loaded"] >= count
 
 
 def mapping_change_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +93,7 @@ def mapping_change_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = new_task(spark, source_of(spark, data_dir, "customer", "orders", "raw_src"), concurrent_tables=1)
     replace(wide, mapping=TableMapping.of("customer", "orders")).run(stop_when=_after_tables(1))
     wide.run(stop_when=_after_tables(2))
-    target = loaded(wide)
+    target = run_to_success(wide)
     live = [{"table_name": name.table, **target.table(name).version().notes} for name in target.tables()]
     return (
         target.journal.events()
@@ -136,16 +115,16 @@ def clear_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
                 "table_name": name.table,
                 "source_rows": read_table(spark, data_dir, name.table).count(),
                 "target_rows": copy.read().count() if copy.exists() else 0,
-                "has_files": copy.exists() or bool(copy.leftovers()),
+                "has_files": copy.has_files(),
             }
 
         return run_concurrently(spark, counts, task.source.tables())
 
-    loaded(task, start_type=START)
+    run_to_success(task, start_type=START)
     findings = observe("loaded")
     clear_target(task.target)
     findings += observe("cleared")
-    loaded(task, start_type=START)
+    run_to_success(task, start_type=START)
     findings += observe("rerun")
     columns = "stage string, table_name string, source_rows bigint, target_rows bigint, has_files boolean"
     return small_frame(spark, findings, columns)
@@ -159,31 +138,32 @@ def _by_site(employees: DataFrame) -> DataFrame:
 def transformed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the employees to Parquet without their gender, with a tidied site and with the year of their date."""
     task = new_task(spark, source_of(spark, data_dir, "raw_src"), file_format=PARQUET, transform=_by_site)
-    return loaded(task).read(EMPLOYEES)
+    return run_to_success(task).read(EMPLOYEES)
 
 
 def stamped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy three tables with the run's start time on every row, and summarise the stamps in the files."""
     task = new_task(spark, source_of(spark, data_dir, "lineitem", "orders", "raw_src"), stamp_column="load_dts")
-    target = loaded(task, started_at=FIRST_RUN_AT)
+    target = run_to_success(task, started_at=FIRST_RUN_AT)
     stamps = ["count(load_dts) AS stamped_rows", "min(load_dts) AS min_load_dts", "max(load_dts) AS max_load_dts"]
     figures = {name: table_figures(target.read(name), *stamps) for name in target.tables()}
-    return by_table(figures).drop("null_cells", "text_chars")
+    return union_by_table(figures).drop("null_cells", "text_chars")
 
 
 def long_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy documents and web pages to CSV and read their texts back, character for character."""
-    target = loaded(new_task(spark, source_of(spark, data_dir, "documents", "pages")))
-    columns = {named("documents"): ["doc_id", "source", "text"], named("pages"): ["page_id", "url", "html"]}
-    return by_table({n: target.read(n).select(*kept).toDF("row_id", "origin", "body") for n, kept in columns.items()})
+    target = run_to_success(new_task(spark, source_of(spark, data_dir, "documents", "pages")))
+    kept = {"documents": ["doc_id", "source", "text"], "pages": ["page_id", "url", "html"]}
+    texts = {name: target.read(name).select(kept[name.table]) for name in target.tables()}
+    return union_by_table({name: rows.toDF("row_id", "origin", "body") for name, rows in texts.items()})
 
 
 def nested_columns_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the source scans to CSV, their column lists as JSON, and list the restored elements."""
-    target = loaded(new_task(spark, source_of(spark, data_dir, "source_tables")))
+    target = run_to_success(new_task(spark, source_of(spark, data_dir, "source_tables")))
     table = ["source_id", "scanned_at", "schema_name", "table_name"]
     return (
-        target.read(named("source_tables"))
+        target.read(in_default_schema("source_tables"))
         .selectExpr(*table, "array_size(table_columns) AS list_length", "posexplode_outer(table_columns)")
         .selectExpr(*table, "list_length", "pos + 1 AS ordinal", "col.*")
     )
@@ -198,7 +178,7 @@ def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     source = source_of(spark, data_dir, raw_src="raw_src_next")
     task = new_task(spark, source, file_format=PARQUET, transform=_with_stamp_month, partition_by=["stamp_month"])
     columns = ["empid", "emp_date", "src_dts"]
-    statistics = folder_statistics(loaded(task).table(EMPLOYEES, PARQUET, task.partition_by), columns)
+    statistics = folder_statistics(run_to_success(task).table(EMPLOYEES, PARQUET, task.partition_by), columns)
     ranges = [f"{end}_{name}" for name in columns for end in ("min", "max")]
     return statistics.selectExpr("stamp_month", "row_count", "null_empid AS null_empids", *ranges, "file_count")
 
@@ -207,7 +187,14 @@ def bookmark_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the employees incrementally: all at first, then what is stamped later, then nothing."""
     target = new_target(spark)
     for state_of_table in ("raw_src", "raw_src_next", "raw_src_next"):
-        job = IncrementalLoad(target.table(EMPLOYEES, PARQUET), "src_dts")
+        job = IncrementalLoad(target.table(EMPLOYEES, PARQUET), "src_dts", run_column="run_no")
         if not job.run(read_table(spark, data_dir, state_of_table)).succeeded:
             raise LoadFailed(f"the incremental load of {state_of_table} failed")
     return target.read(EMPLOYEES).select(*EMPLOYEE_COLUMNS.names, "dept_code", "run_no")
+
+
+def verify_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy four tables to CSV, then prove by counts and checksums that the files hold exactly their rows."""
+    task = new_task(spark, source_of(spark, data_dir, "raw_src", "orders", "events", "customer"))
+    run_to_success(task)
+    return verify_copies(task)

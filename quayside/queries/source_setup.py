@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,14 @@ from pyspark.sql import functions as F
 from quayside.operators.staging import convert_rows
 from quayside.plans.seeding import BatchTable, set_up_from_text, set_up_table
 from quayside.queries.inputs import EMPLOYEE_DEFINITION, EMPLOYEES, FIRST_RUN_AT, SECOND_RUN_AT, read_table, read_tables
+from quayside.queries.workspace import unique_name
 from quayside.session import small_frame
 from quayside.sources.catalog import CatalogDatabase
-from quayside.storage.folders import scratch_folder
+from quayside.storage.scratch import scratch_folder
 
 
 def _new_database(spark: SparkSession) -> CatalogDatabase:
-    return CatalogDatabase(f"source_{uuid.uuid4().hex}", scratch_folder(spark, "source"))
+    return CatalogDatabase(unique_name("source"), scratch_folder(spark, "source"))
 
 
 def source_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def clear_source_and_refill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def observe(stage: str) -> dict[str, Any]:
         table = database.read(EMPLOYEES)
-        figures = table.selectExpr("count(1) AS row_count", "string(max(src_dts)) AS newest_dts").first().asDict()
+        figures = table.selectExpr("count(1) AS row_count", "max(src_dts) AS newest_dts").first().asDict()
         exists = database.has_table(EMPLOYEES)
         return {"stage": stage, "table_exists": exists, "column_count": len(table.columns), **figures}
 

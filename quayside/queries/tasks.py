@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.stamps import stamp
 from quayside.operators import mappings, task_logs
-from quayside.operators.load_times import LoadTimeModel, timed_loads, with_known_facts
+from quayside.operators.load_times import LoadTimeModel, expected_load_times, timed_loads, with_known_facts
 from quayside.operators.run_states import reusable_resources
 from quayside.plans.deployment_state import StateTable
 from quayside.queries.inputs import read_table, read_tables
-from quayside.storage.folders import materialize, scratch_folder
+from quayside.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,11 @@ def start_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_logs.choose_start_types(*read_tables(spark, data_dir, "load_tasks", "task_polls"))
 
 
+def superseded_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tasks to delete because a newer one copies the same source to the same bucket."""
+    return task_logs.tasks_to_replace(*read_tables(spark, data_dir, "load_tasks", "task_polls"))
+
+
 def resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables that the tasks which were stopped early still have to load."""
     return task_logs.tables_to_resume(*read_tables(spark, data_dir, "task_polls", "table_events"))
@@ -83,3 +88,9 @@ def load_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = model.predict(loads.where(~earlier)).select("event_id", "actual_seconds", "predicted_seconds")
     log.info("trained on %d loads; on the later ones: %s", model.training_loads, model.errors(predictions).first())
     return predictions
+
+
+def queued_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all finished loads how long each table will take that a task's last run left queued."""
+    events, tasks, scans = read_tables(spark, data_dir, "table_events", "load_tasks", "source_tables")
+    return expected_load_times(events, tasks, scans)

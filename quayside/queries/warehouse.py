@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from quayside.operators.landed import audit_files, infer_columns, rejected_records
 from quayside.plans.warehouse import NewestRowTable, WarehouseTable, compact_files
 from quayside.queries.inputs import EMPLOYEE_COLUMNS, read_table, read_tables
-from quayside.storage.folders import scratch_folder
+from quayside.storage.scratch import scratch_folder
 from quayside.storage.tables import StoredTable
 
 # Up to when each nightly run takes files; the last two runs take whatever is there.

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-import json
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Streaming state on the executors' disks rather than on their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Small tables of a load must not queue behind a large one.
@@ -26,10 +35,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default, INT96, carries no minimum and maximum.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task that writes to a few partition folders then needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -39,11 +46,23 @@ def build_session(name: str = "quayside", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
-    """A handful of rows, such as a job's findings, as a constant that needs no Python worker to read."""
+    """A handful of rows, such as a job's findings. They go through Arrow, so reading them needs no Python worker."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = F.lit(json.dumps(list(rows), default=str))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, ArrayType(row_type), {"mode": "FAILFAST"})))
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(row_type)), row_type)
 
 
 def in_own_pool(spark: SparkSession, job: Callable[[Item], Result]) -> Callable[[Item], Result]:

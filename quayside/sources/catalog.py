@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from quayside.functions.names import TableName, quoted, sql_text
 from quayside.sources.base import DEFAULT_SCHEMA, Database
-from quayside.storage.folders import Folder, RenewableFolder, folder_name
+from quayside.storage.documents import RenewableFolder
+from quayside.storage.folders import Folder, folder_name
 
 
 class CatalogDatabase(Database):

@@ -1,4 +1,4 @@
-"""Folders on any Hadoop file system, and the small documents that are kept in them.
+"""Folders on any Hadoop file system.
 
 Deleting is deliberately narrow: only a folder that this process created under a fresh, unique name
 can be removed. A wrong path in a setting or a stored document can therefore never destroy data.
@@ -6,25 +6,21 @@ can be removed. A wrong path in a setting or a stored document can therefore nev
 
 from __future__ import annotations
 
-import json
-import tempfile
 import uuid
+from contextlib import closing
 from functools import cached_property
-from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
-from quayside.errors import QuaysideError, WriteConflict
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from quayside.errors import WriteConflict
 
 _made_here: dict[str, Folder] = {}
-_scratch: list[Folder] = []
 
 
 class Folder:
-    """A location that need not exist yet."""
+    """A location that need not exist yet. `folder / name` is a location inside it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,15 +41,12 @@ class Folder:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._location).toString()
 
-    def _hadoop_path(self, path: str):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-
     @cached_property
-    def _location(self):
-        return self._hadoop_path(self.path)
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _fs(self):
+    def _fs(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -62,10 +55,14 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._location).isFile()
 
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or has nothing in it; a full folder isn't listed to its end."""
+        return not (self.exists() and self._fs.listStatusIterator(self._location).hasNext())
+
     def holds(self, name: str) -> bool:
-        return self._fs.exists(self._location.suffix(f"/{name}"))
+        return self._fs.exists((self / name)._location)
 
-    def _entries(self) -> list:
+    def _entries(self) -> list[JavaObject]:
         return list(self._fs.listStatus(self._location)) if self.exists() else []
 
     def names(self) -> list[str]:
@@ -73,27 +70,17 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._entries())
 
     def subfolders(self) -> list[Folder]:
-        return [self / name for name in sorted(e.getPath().getName() for e in self._entries() if e.isDirectory())]
+        names = [entry.getPath().getName() for entry in self._entries() if entry.isDirectory()]
+        return [self / name for name in sorted(names)]
 
     def read_text(self, name: str) -> str:
-        return (self / name).text()
-
-    def text(self) -> str:
-        stream = self._fs.open(self._location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return read_text_file(self.spark, (self / name).path)
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        final = self._location.suffix(f"/{name}")
-        draft = self._location.suffix(f"/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        final, draft = (self / name)._location, (self / f".draft-{uuid.uuid4().hex}")._location
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             self._fs.delete(draft, False)
             raise WriteConflict(f"{self.path}/{name} was created by another writer")
@@ -132,104 +119,6 @@ def folder_name(name: str) -> str:
 
 def read_text_file(spark: SparkSession, path: str) -> str:
     """The text of one small file, such as a mapping or a job's settings."""
-    return Folder(spark, path).text()
-
-
-class DocumentLog:
-    """JSON documents numbered from 1, each written once."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self._known = 0
-
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:010d}.json"
-
-    def last_number(self) -> int:
-        """0 for an empty log. Numbers have no gaps, so a few probes replace a listing."""
-        last, step = self._known, 1
-        while step:
-            if self.folder.holds(self._name(last + step)):
-                last, step = last + step, step * 2
-            else:
-                step //= 2
-        self._known = last
-        return last
-
-    def read(self, number: int) -> dict[str, Any]:
-        return json.loads(self.folder.read_text(self._name(number)))
-
-    def latest(self) -> dict[str, Any] | None:
-        number = self.last_number()
-        return self.read(number) if number else None
-
-    def write(self, number: int, document: dict[str, Any]) -> None:
-        """Raises `WriteConflict` if the number is taken."""
-        self.folder.write_text(self._name(number), json.dumps(document))
-
-    def append(self, document: dict[str, Any]) -> None:
-        self.write(self.last_number() + 1, document)
-
-    def to_frame(self, schema: str) -> DataFrame:
-        """All documents, one row each."""
-        if not self.last_number():
-            return self.folder.spark.createDataFrame([], schema)
-        return self.folder.spark.read.schema(schema).json(self.folder.path)
-
-
-class RenewableFolder:
-    """A working folder that can be exchanged for an empty one in a single step."""
-
-    PREFIX = "generation-"
-
-    def __init__(self, home: Folder):
-        self._home = home
-        self._generations = DocumentLog(home / "_generations")
-
-    def find(self) -> Folder | None:
-        latest = self._generations.latest()
-        return self._home / latest["folder"] if latest else None
-
-    def find_or_create(self) -> Folder:
-        return self.find() or self.renew()
-
-    def renew(self) -> Folder:
-        old, new = self.find(), self._home.new_folder(self.PREFIX)
-        self._generations.append({"folder": new.name})
-        if old:
-            old.discard()
-        return new
-
-    def leftovers(self) -> list[Folder]:
-        """Earlier generations that are still there because another process made them."""
-        current = self.find()
-        generations = [folder for folder in self._home.subfolders() if folder.name.startswith(self.PREFIX)]
-        return [folder for folder in generations if current and folder.name != current.name]
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder inside the shared folder that the cluster names in `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise QuaysideError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-        shared = context.getCheckpointDir()
-    folder = Folder(spark, shared).new_folder(f"{purpose}-")
-    _scratch.append(folder)
-    return folder
-
-
-def release_scratch() -> None:
-    """Remove this process's scratch folders. DataFrames that read from them become invalid."""
-    while _scratch:
-        _scratch.pop().discard()
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a shared Parquet table, which survives the loss of executors."""
-    path = (scratch_folder(rows.sparkSession, purpose) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    file = Folder(spark, path)
+    with closing(file._fs.open(file._location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from quayside.errors import ForeignFolder
 from quayside.functions.names import quoted
 from quayside.storage import file_tasks
-from quayside.storage.folders import Folder, materialize
+from quayside.storage.folders import Folder
+from quayside.storage.scratch import materialize
 from quayside.storage.tables import StoredTable, union_all
 
 FOLDERS_PER_VISIT = 64
@@ -32,6 +33,11 @@ def _run_for_each(rows: DataFrame, task: Callable) -> None:
     rows.mapInArrow(task, "object_key string").write.format("noop").mode("append").save()
 
 
+def key_below(folder: Folder, path: str) -> Column:
+    """As `object_key`, the part below `folder` of a column of paths from Spark's binaryFile source."""
+    return F.expr(f"substring({path}, {len(folder.uri) + 2}) AS object_key")
+
+
 def list_files(folder: Folder, below: Sequence[str] = ("",), folders_per_visit: int = FOLDERS_PER_VISIT) -> DataFrame:
     """Every file at any depth as of now: object_key (relative to `folder`), size_bytes and modified_at.
 
@@ -91,10 +97,11 @@ def folder_statistics(table: StoredTable, columns: Sequence[str]) -> DataFrame:
         ranges.add(name, T.StructType().add("nulls", T.LongType()).add("min", types[name]).add("max", types[name]))
     schema = T.StructType().add("object_key", T.StringType()).add("row_count", T.LongType()).add("ranges", ranges)
 
-    files = list_files(table.folder, [load.folder for load in loads])
-    keys = files.where("endswith(object_key, '.parquet') AND NOT contains(object_key, '/_temporary/')")
+    # This scan opens no file: it only lists them, in parallel, and shares them out among the tasks.
+    scan = table.folder.spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
+    files = scan.load([table.location(load).path for load in loads], format="binaryFile")
     read = partial(file_tasks.read_footers, table.folder.uri, list(columns), to_arrow_schema(schema))
-    row_groups = _shared_out(keys.select("object_key")).mapInArrow(read, schema)
+    row_groups = files.select(key_below(table.folder, "path")).mapInArrow(read, schema)
 
     figures = [F.expr("sum(row_count) AS row_count"), F.expr("count(DISTINCT object_key) AS file_count")]
     for name in columns:

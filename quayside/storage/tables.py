@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from quayside.errors import NoCopy
 from quayside.functions.names import plain_schema, schema_from_json
-from quayside.storage.folders import DocumentLog, Folder
+from quayside.storage.documents import DocumentLog
+from quayside.storage.folders import Folder
 from quayside.storage.formats import FORMATS, PARQUET, FileFormat
 
 # The name=value form lets Spark read several partitioned loads in one scan.
@@ -133,10 +134,17 @@ class StoredTable:
             self.commit(base, [])
         self.discard_leftovers()
 
+    def _load_folders(self) -> list[Folder]:
+        return [folder for folder in self.folder.subfolders() if folder.name.startswith(LOAD_PREFIX)]
+
+    def has_files(self) -> bool:
+        """Whether the storage holds any data of this table, live or not."""
+        return not all(folder.is_empty() for folder in self._load_folders())
+
     def leftovers(self) -> list[Folder]:
         """Folders of replaced, unfinished or still running writes."""
         live = {load.folder for load in self.version().loads}
-        return [f for f in self.folder.subfolders() if f.name.startswith(LOAD_PREFIX) and f.name not in live]
+        return [folder for folder in self._load_folders() if folder.name not in live]
 
     def discard_leftovers(self) -> None:
         """Remove those leftovers that this process wrote."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.stamps import hour_of, whole_seconds_between
 from quayside.operators.skew import greatest_per_key
 from quayside.operators.task_logs import tidy_polls
+from quayside.session import STATE_ON_DISK, with_defaults
 from quayside.storage.folders import Folder
 from quayside.storage.tables import MergedTable
 from quayside.streaming.triggers import resumable
@@ -29,10 +30,11 @@ class TaskBoard:
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
+        greatest_of_run = ("last", "peak_progress", "finished")
         return rows.groupBy("task_id").agg(
             F.expr("max(run_no) AS run_no"),
             F.expr("min(struct(-bigint(run_no), first_polled_at)).first_polled_at AS first_polled_at"),
-            *[F.expr(f"max(struct(run_no, {name})).{name} AS {name}") for name in ("last", "peak_progress", "finished")],
+            *[F.expr(f"max(struct(run_no, {name})).{name} AS {name}") for name in greatest_of_run],
         )
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,7 +65,7 @@ class HourlyThroughput:
     """Tables loaded, tables errored and rows loaded in each clock hour, every event counted once.
 
     Repeats may be any time apart, so the state keeps every event id. It is spread over the executors
-    by id, and sessions from `build_session` keep it in RocksDB rather than on the heap.
+    by id and kept in RocksDB, unless the session names another state store.
     """
 
     def __init__(self, folder: Folder):
@@ -90,7 +92,8 @@ class HourlyThroughput:
         def store(changed_hours: DataFrame, batch_no: int) -> None:
             self._hours.upsert(changed_hours.selectExpr("*", f"{batch_no}L AS batch_no"))
 
-        return resumable(totals.writeStream.outputMode("update").foreachBatch(store), self._folder, every).start()
+        with with_defaults(events.sparkSession, STATE_ON_DISK):
+            return resumable(totals.writeStream.outputMode("update").foreachBatch(store), self._folder, every).start()
 
     def read(self) -> DataFrame:
         return self._hours.read().drop("batch_no")

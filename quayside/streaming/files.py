@@ -10,6 +10,7 @@ from quayside.functions.names import plain_schema, schema_from_json
 from quayside.plans.warehouse import SECTION, in_sections, quarantine_of, rows_of
 from quayside.storage.folders import Folder
 from quayside.storage.formats import CSV, PARQUET, FileFormat
+from quayside.storage.objects import key_below
 from quayside.streaming.triggers import resumable
 
 SCHEMA_FILE = "schema.json"
@@ -69,8 +70,8 @@ def arriving_objects(folder: Folder, bytes_per_batch: int = 100 * 2**30) -> Data
         .options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
         .load(folder.path)
     )
-    return files.selectExpr(
-        f"substring(path, {len(folder.uri) + 2}) AS object_key",
-        "convert_timezone(current_timezone(), 'UTC', modificationTime) AS modified_at",
-        "make_valid_utf8(string(content)) AS file_text",
+    return files.select(
+        key_below(folder, "path"),
+        F.expr("convert_timezone(current_timezone(), 'UTC', modificationTime) AS modified_at"),
+        F.expr("make_valid_utf8(string(content)) AS file_text"),
     )

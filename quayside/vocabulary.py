@@ -9,6 +9,9 @@ START_TYPES = (START, RELOAD, RESUME)
 # What a stop reason contains when the run stopped because its full load was done.
 FINISHED_MARK = "FULL_LOAD_ONLY_FINISHED"
 
+# The statuses in which a task has to be stopped before it can be changed or deleted.
+ACTIVE_STATUSES = ("running", "starting")
+
 # The states of a table within a run.
 TABLE_STATES = ("loaded", "loading", "queued", "errored")
 
