@@ -21,12 +21,23 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_type(data_type: T.DataType) -> T.DataType:
+    """The type without constraints: nullable at every depth, and strings without a length limit."""
+    match data_type:
+        case T.VarcharType() | T.CharType():
+            return T.StringType()
+        case T.MapType():
+            return T.MapType(plain_type(data_type.keyType), plain_type(data_type.valueType))
+        case T.ArrayType():
+            return T.ArrayType(plain_type(data_type.elementType))
+        case T.StructType():
+            return plain_schema(data_type)
+    return data_type
+
+
 def plain_schema(schema: T.StructType) -> T.StructType:
-    """Names and types alone: nullable, without metadata, and strings without a length limit."""
-    limited = (T.VarcharType, T.CharType)
-    return T.StructType(
-        [T.StructField(f.name, T.StringType() if isinstance(f.dataType, limited) else f.dataType) for f in schema]
-    )
+    """Names and plain types alone, so that two schemas of the same table compare equal."""
+    return T.StructType([T.StructField(field.name, plain_type(field.dataType)) for field in schema])
 
 
 def schema_from_json(text: str) -> T.StructType:

@@ -26,7 +26,8 @@ def current_tables(scans: DataFrame, *details: str, large_sources: HotKeys | Non
     """The tables of each source's latest scan, each once, with more columns of that scan."""
     large_sources = large_sources or HotKeys(scans, ["source_id"])
     latest = scans.groupBy("source_id").agg(F.expr("max(scanned_at) AS scanned_at"))
-    return large_sources.join(scans.select(*SIGHTING, *details), latest, SCAN, "left_semi").drop("scanned_at").distinct()
+    current = large_sources.join(scans.select(*SIGHTING, *details), latest, SCAN, "left_semi")
+    return current.drop("scanned_at").distinct()
 
 
 def scan_steps(scans: DataFrame) -> DataFrame:

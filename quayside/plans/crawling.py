@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quayside.errors import WriteConflict
-from quayside.functions.names import TableName, plain_schema, quoted, schema_from_json, sql_text
+from quayside.functions.names import TableName, quoted, schema_from_json, sql_text
 from quayside.functions.patterns import name_matches
 from quayside.plans.target import Target
 from quayside.session import run_concurrently
@@ -81,7 +81,7 @@ class Crawler:
     def _publish(self, source: Source, name: TableName, known: bool, refresh: bool) -> str:
         table, copy = catalog_name(name), self.target.table(name, PARQUET)
         version = copy.version()
-        if refresh or not version.loads or version.loads[0].schema_json != plain_schema(source.schema(name)).json():
+        if refresh or not version.loads or not version.loads[0].has_schema(source.schema(name)):
             with source.opened(name) as rows:
                 version = copy.replace(rows)
         [load] = version.loads

@@ -26,8 +26,11 @@ class DeploymentState:
             latest = self._saved.latest()
         except (json.JSONDecodeError, UnicodeDecodeError):
             latest = None
-        readable = isinstance(latest, dict) and isinstance(latest.get("resources"), dict)
-        return latest if readable else {"last_run": None, "resources": {}}
+        match latest:
+            case {"resources": dict(resources)}:
+                sections = {name: section for name, section in resources.items() if isinstance(section, dict)}
+                return {"last_run": latest.get("last_run"), "resources": sections}
+        return {"last_run": None, "resources": {}}
 
     def get(self, resource_type: str, key: str, default: str | None = None) -> str | None:
         value = self.document()["resources"].get(resource_type, {}).get(key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -79,7 +80,7 @@ class LoadTask:
 
         self.target.prepare()
         recorder = self.target.journal.begin(run, [name for name in selected if name not in run.tables])
-        self._load_queued(recorder, stop_when or (lambda _: False))
+        self._load_queued(recorder, stop_when)
 
         if errored := run.in_state("errored"):
             recorder.ended("failed", f"{len(errored)} of {len(selected)} tables errored")
@@ -109,19 +110,24 @@ class LoadTask:
             raise StartRefused(f"{self.target.folder.path} is loaded already; reload or clear it")
         return start_type
 
-    def _load_queued(self, recorder: RunRecorder, stop_when: StopCondition) -> None:
+    def _load_queued(self, recorder: RunRecorder, stop_when: StopCondition | None) -> None:
         spark, run = self.target.folder.spark, recorder.run
-        tag = f"quayside-{uuid.uuid4().hex}"
+        tag, stop = f"quayside-{uuid.uuid4().hex}", threading.Event()
+
+        def stopping() -> bool:
+            if stop_when and stop_when(run):
+                stop.set()
+            return stop.is_set()
 
         def load(name: TableName) -> None:
-            if stop_when(run):
+            if stopping():
                 return
             spark.sparkContext.addJobTag(tag)
             recorder.table_changed(name, TableStatus("loading"))
             try:
                 status = TableStatus("loaded", self._copy(name, run))
             except Exception as error:
-                if stop_when(run):
+                if stopping():
                     return
                 status = TableStatus("errored", error_text=self.source.redact(without_stack_frames(error)))
             recorder.table_changed(name, status)
@@ -130,7 +136,7 @@ class LoadTask:
         with ThreadPoolExecutor(self.concurrent_tables, thread_name_prefix="quayside") as pool:
             loads = [pool.submit(in_own_pool(spark, load), name) for name in run.in_state("queued")]
             while wait(loads, STOP_CHECK_SECONDS).not_done:
-                if stop_when(run):
+                if stopping():
                     spark.sparkContext.cancelJobsWithTag(tag)
         for finished in loads:
             finished.result()

@@ -34,7 +34,7 @@ def _compare(task: LoadTask, name: TableName) -> dict[str, Any]:
     if not task.target.table(name).exists():
         return {"source_rows": source.count(), "target_rows": 0, "verdict": "no_copy"}
     copy = task.target.read(name).drop(*stamps)
-    if plain_schema(source.schema).simpleString() != plain_schema(copy.schema).simpleString():
+    if plain_schema(source.schema) != plain_schema(copy.schema):
         return {"source_rows": source.count(), "target_rows": copy.count(), "verdict": "columns_differ"}
     totals = compare_totals(source, copy).first()
     verdict = "matches" if totals.matches else "rows_differ"

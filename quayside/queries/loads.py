@@ -178,7 +178,7 @@ def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     source = source_of(spark, data_dir, raw_src="raw_src_next")
     task = new_task(spark, source, file_format=PARQUET, transform=_with_stamp_month, partition_by=["stamp_month"])
     columns = ["empid", "emp_date", "src_dts"]
-    statistics = folder_statistics(run_to_success(task).table(EMPLOYEES, PARQUET, task.partition_by), columns)
+    statistics = folder_statistics(run_to_success(task).table(EMPLOYEES), columns)
     ranges = [f"{end}_{name}" for name in columns for end in ("min", "max")]
     return statistics.selectExpr("stamp_month", "row_count", "null_empid AS null_empids", *ranges, "file_count")
 

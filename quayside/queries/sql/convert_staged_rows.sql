@@ -7,7 +7,8 @@ WITH converted AS (
            if(length(emp_location) <= 50, emp_location, NULL) AS emp_location,
            if(regexp_full_match(emp_date, '\d{4}-\d\d-\d\d') AND emp_date >= '0001',
               try_cast(emp_date AS DATE), NULL) AS emp_date,
-           if(regexp_full_match(src_dts, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?') AND src_dts >= '0001',
+           if(regexp_full_match(src_dts, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?')
+              AND src_dts >= '0001',
               try_cast(src_dts AS TIMESTAMP), NULL) AS src_dts
     FROM staged_rows AS sent
 )

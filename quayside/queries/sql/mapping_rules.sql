@@ -1,5 +1,6 @@
 WITH revisions AS (
-    SELECT DISTINCT task_id, revision, if(json_valid(table_mappings), table_mappings, NULL) AS valid_text FROM load_tasks
+    SELECT DISTINCT task_id, revision, if(json_valid(table_mappings), table_mappings, NULL) AS valid_text
+    FROM load_tasks
 ), lists AS (
     SELECT *, if(json_type(valid_text, '$.rules') = 'ARRAY', json_extract(valid_text, '$.rules[*]'), []) AS entries
     FROM revisions

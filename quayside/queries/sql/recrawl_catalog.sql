@@ -13,10 +13,12 @@ WITH seen AS (
     WHERE table_columns IS NOT NULL
 ), described AS (
     SELECT source_id, schema_name, table_name, count(*) FILTER (differs) AS changes,
-           arg_max(coalesce(array_to_string([c.column_name FOR c IN table_columns], ','), ''), scanned_at) AS column_names
+           arg_max(coalesce(array_to_string([c.column_name FOR c IN table_columns], ','), ''),
+                   scanned_at) AS column_names
     FROM known
     GROUP BY source_id, schema_name, table_name
 )
-SELECT source_id, schema_name, table_name, first_seen, last_seen, deprecated_at IS NOT NULL AS deprecated, deprecated_at,
+SELECT source_id, schema_name, table_name, first_seen, last_seen,
+       deprecated_at IS NOT NULL AS deprecated, deprecated_at,
        coalesce(changes, 0)::INTEGER AS "versions", column_names
 FROM dated LEFT JOIN described USING (source_id, schema_name, table_name)

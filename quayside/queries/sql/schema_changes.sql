@@ -12,9 +12,11 @@ WITH scans AS (
                FROM sightings WHERE previous_scan IS NOT NULL)
     USING (source_id, scanned_at, schema_name, table_name)
 ), old_columns AS (
-    SELECT source_id, scanned_at, schema_name, table_name, unnest(olds, recursive := true) FROM pairs WHERE news IS NOT NULL
+    SELECT source_id, scanned_at, schema_name, table_name, unnest(olds, recursive := true)
+    FROM pairs WHERE news IS NOT NULL
 ), new_columns AS (
-    SELECT source_id, scanned_at, schema_name, table_name, unnest(news, recursive := true) FROM pairs WHERE olds IS NOT NULL
+    SELECT source_id, scanned_at, schema_name, table_name, unnest(news, recursive := true)
+    FROM pairs WHERE olds IS NOT NULL
 )
 SELECT source_id, scanned_at, schema_name, table_name, column_name,
        CASE WHEN o.column_name IS NULL THEN 'column_added'

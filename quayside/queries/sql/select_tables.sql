@@ -1,6 +1,7 @@
 WITH rules AS (
     SELECT *, count(problem) OVER (PARTITION BY task_id) = 0 AS usable
-    FROM (SELECT task_id, max(revision) AS revision, arg_max(source_id, revision) AS source_id FROM load_tasks GROUP BY ALL)
+    FROM (SELECT task_id, max(revision) AS revision, arg_max(source_id, revision) AS source_id
+          FROM load_tasks GROUP BY ALL)
     JOIN {{mapping_rules}} USING (task_id, revision)
 ), named AS (
     SELECT task_id, schema_name, table_name, 'selected' AS outcome, row_estimate, rule_action

@@ -11,7 +11,8 @@ WITH later AS (
     FROM tagged
     GROUP BY empid
 )
-SELECT empid, CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'deleted' ELSE 'changed' END AS change_type,
+SELECT empid,
+       CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'deleted' ELSE 'changed' END AS change_type,
        rows_before, rows_after, rows_removed, rows_added
 FROM counted
 WHERE rows_removed > 0 OR rows_added > 0

@@ -67,10 +67,10 @@ class Settings:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Settings:
         """Read a JSON document with the fields of this class."""
+        sections = {"seed": Seed, "crawl": Crawl}
         try:
             document = json.loads(read_text_file(spark, path))
-            sections = {key: kind(**document[key]) for key, kind in (("seed", Seed), ("crawl", Crawl)) if key in document}
-            return cls(**document | sections)
+            return cls(**document | {key: kind(**document[key]) for key, kind in sections.items() if key in document})
         except (json.JSONDecodeError, TypeError) as error:
             raise SettingsError(f"{path} can't be used: {error}") from error
 

@@ -47,8 +47,8 @@ class CatalogDatabase(Database):
     def create_if_missing(self, name: TableName, schema: T.StructType) -> None:
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {sql_text(self._location.uri)}")
         if not self.has_table(name):
-            location = sql_text(self._files(name).find_or_create().uri)
-            self._spark.sql(f"CREATE TABLE {self._identifier(name)} ({schema.toDDL()}) USING parquet LOCATION {location}")
+            table, location = self._identifier(name), sql_text(self._files(name).find_or_create().uri)
+            self._spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
     def is_empty(self, name: TableName) -> bool:
         return self.read(name).isEmpty()

@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.json_text import EXACT_JSON
-from quayside.functions.names import quoted
+from quayside.functions.names import plain_type, quoted
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 _WRITTEN_AS_TEXT = (*_NESTED, T.BinaryType)
 
 
+def _with_text_keys(data_type: T.DataType) -> T.DataType:
+    """The type as JSON can hold it, where the keys of every map are strings."""
+    match data_type:
+        case T.MapType():
+            return T.MapType(T.StringType(), _with_text_keys(data_type.valueType))
+        case T.ArrayType():
+            return T.ArrayType(_with_text_keys(data_type.elementType))
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _with_text_keys(field.dataType)) for field in data_type])
+    return data_type
+
+
 class FileFormat:
     """A Spark file format with the options and column encodings that make it lossless."""
 
@@ -115,7 +127,8 @@ class Csv(FileFormat):
         for field in self._fields_as_text(schema):
             text = F.col(quoted(field.name))
             if isinstance(field.dataType, _NESTED):
-                value = F.from_json(text, field.dataType, {**EXACT_JSON, "mode": "FAILFAST"})
+                parsed = F.from_json(text, _with_text_keys(field.dataType), {**EXACT_JSON, "mode": "FAILFAST"})
+                value = parsed.cast(plain_type(field.dataType))
             else:
                 value = F.unbase64(text)
             rows = rows.withColumn(field.name, value)

@@ -111,7 +111,8 @@ def folder_statistics(table: StoredTable, columns: Sequence[str]) -> DataFrame:
             F.min(stored["min"]).alias(f"min_{name}"),
             F.max(stored["max"]).alias(f"max_{name}"),
         ]
-    folders = [_partition_value(depth).cast(types[n]).alias(n) for depth, n in enumerate(table.partition_by, start=1)]
+    levels = enumerate(loads[0].partition_by, start=1)
+    folders = [_partition_value(depth).cast(types[name]).alias(name) for depth, name in levels]
     return row_groups.groupBy(*folders).agg(*figures)
 
 

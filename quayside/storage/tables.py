@@ -19,6 +19,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.errors import NoCopy
 from quayside.functions.names import plain_schema, schema_from_json
@@ -38,6 +39,11 @@ class Load:
     row_count: int
     file_format: str
     schema_json: str
+    partition_by: tuple[str, ...]
+
+    def has_schema(self, schema: StructType) -> bool:
+        """Whether the load has these columns and types, in this order."""
+        return schema_from_json(self.schema_json) == plain_schema(schema)
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,8 @@ class StoredTable:
         if not number:
             return Version()
         document = self._versions.read(number)
-        return Version(number, tuple(Load(**load) for load in document["loads"]), document["notes"])
+        loads = [Load(**load | {"partition_by": tuple(load["partition_by"])}) for load in document["loads"]]
+        return Version(number, tuple(loads), document["notes"])
 
     def exists(self) -> bool:
         """Whether there is a copy to read; a copy may have no rows."""
@@ -87,11 +94,11 @@ class StoredTable:
             raise NoCopy(f"{self.folder.path} holds no complete copy")
         paths = defaultdict(list)
         for load in loads:
-            paths[load.file_format, load.schema_json].append(self.location(load).path)
+            paths[load.file_format, load.schema_json, load.partition_by].append(self.location(load).path)
         return union_all(
             [
                 FORMATS[name].read(self.folder.spark, group, schema_from_json(schema), basePath=self.folder.path)
-                for (name, schema), group in paths.items()
+                for (name, schema, _), group in paths.items()
             ]
         )
 
@@ -108,7 +115,8 @@ class StoredTable:
         except Exception:
             folder.discard()
             raise
-        return Load(folder.name, written.get["row_count"], self.file_format.name, plain_schema(rows.schema).json())
+        schema_json = plain_schema(rows.schema).json()
+        return Load(folder.name, written.get["row_count"], self.file_format.name, schema_json, self.partition_by)
 
     def commit(self, base: Version, loads: Sequence[Load], **notes: Any) -> Version:
         """Make `loads` the table's contents. Fails if the table has moved on from `base`."""
