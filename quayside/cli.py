@@ -14,11 +14,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import without_stack_frames
 from quayside.operators.listings import folder_totals
 from quayside.plans.clearing import DELETE_LIST, clear_target, list_leftovers
 from quayside.plans.ingestion import FAILURE, SUCCESS, Ingestion
 from quayside.plans.verification import verify_copies
+from quayside.redaction import describe_error
 from quayside.session import build_session
 from quayside.settings import Settings
 from quayside.storage.objects import list_files
@@ -135,13 +135,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     spark = spark or build_session()
-    ingestion = None
+    secrets = []
     try:
         ingestion = Ingestion(spark, Settings.read(spark, arguments.settings))
+        secrets = ingestion.source.secrets
         return arguments.command(ingestion, arguments)
     except Exception as error:
-        reason = without_stack_frames(error)
-        log.error("%s failed: %s", arguments.command.__name__, ingestion.source.redact(reason) if ingestion else reason)
+        log.error("%s failed: %s", arguments.command.__name__, describe_error(error, secrets))
         return FAILURE
     finally:
         release_scratch()

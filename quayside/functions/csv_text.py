@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_LINE = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)\n'
-_FIELD = r'([^",]*+(?:"[^"]*+"[^",]*+)*+),'
+# The possessive quantifier keeps matching off the stack, however many quotes a field has.
+_LINE = r'([^"\n]*(?:"[^"]*"[^"\n]*)*+)\n'
+_FIELD = r'([^",]*(?:"[^"]*"[^",]*)*+),'
 
 
 def is_cut(text: str) -> Column:

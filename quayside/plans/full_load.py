@@ -13,12 +13,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from quayside.errors import StartRefused, without_stack_frames
+from quayside.errors import StartRefused
 from quayside.functions.names import TableName
 from quayside.functions.stamps import stamp, utc_now
 from quayside.plans.journal import Run, RunRecorder, TableStatus
 from quayside.plans.mapping import TableMapping
 from quayside.plans.target import Target
+from quayside.redaction import describe_error
 from quayside.session import CONCURRENT_JOBS, in_own_pool, run_concurrently
 from quayside.sources.base import Source
 from quayside.storage.formats import CSV, FileFormat
@@ -129,7 +130,7 @@ class LoadTask:
             except Exception as error:
                 if stopping():
                     return
-                status = TableStatus("errored", error_text=self.source.redact(without_stack_frames(error)))
+                status = TableStatus("errored", error_text=describe_error(error, self.source.secrets))
             recorder.table_changed(name, status)
             log.info("%s %s, run at %d%%", name, status.table_state, run.progress_percent)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.errors import SettingsError, without_stack_frames
+from quayside.errors import SettingsError
 from quayside.functions.names import TableName, plain_schema
 from quayside.functions.stamps import stamp, utc_now
 from quayside.plans.crawling import Crawler
@@ -17,6 +17,7 @@ from quayside.plans.incremental import IncrementalLoad, IncrementalRun
 from quayside.plans.mapping import TableMapping
 from quayside.plans.seeding import set_up_table
 from quayside.plans.target import Target
+from quayside.redaction import describe_error
 from quayside.session import run_concurrently
 from quayside.settings import Seed, Settings
 from quayside.sources.base import Database
@@ -63,7 +64,7 @@ class Ingestion:
             self.state.merge(now, "replication", run_no=str(run.run_no), stop_reason=run.stop_reason)
             run.raise_unless_succeeded()
         except Exception as error:
-            log.error("the ingestion failed: %s", self.source.redact(without_stack_frames(error)))
+            log.error("the ingestion failed: %s", describe_error(error, self.source.secrets))
             return FAILURE
         return SUCCESS
 

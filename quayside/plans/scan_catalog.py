@@ -17,9 +17,10 @@ class ScanCatalog:
 
     A narrow record of every sighting is kept too, because a scan that arrives late changes its
     source's history in the middle. A merge recomputes only the sources that it brings scans of.
+    For `deferred` see `MergedTable`.
     """
 
-    def __init__(self, folder: Folder, deferred: int = 8):
+    def __init__(self, folder: Folder, deferred: int = 0):
         self._sightings = StoredTable(folder / "sightings")
         self._tables = MergedTable(folder / "tables", self._newest_parts, deferred)
 

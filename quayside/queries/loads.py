@@ -22,7 +22,9 @@ from quayside.plans.target import Target
 from quayside.plans.verification import verify_copies
 from quayside.queries.inputs import EMPLOYEE_COLUMNS, EMPLOYEES, FIRST_RUN_AT, SECOND_RUN_AT, read_table, table_path
 from quayside.queries.workspace import (
+    MAPPING_FILE,
     in_default_schema,
+    new_deployment,
     new_target,
     new_task,
     run_to_success,
@@ -33,19 +35,17 @@ from quayside.queries.workspace import (
 from quayside.session import run_concurrently, small_frame
 from quayside.settings import Seed, Settings
 from quayside.storage.formats import PARQUET
-from quayside.storage.objects import folder_statistics
-from quayside.storage.scratch import scratch_folder
+from quayside.storage.statistics import folder_statistics
 from quayside.vocabulary import BASE_FOLDER, START
 
 
 def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole ingestion of the employee table twice; the second run must neither reseed nor double it."""
-    home = scratch_folder(spark, "deployment")
-    home.write_text("mapping.json", TableMapping.of(EMPLOYEES.table).text)
+    home = new_deployment(spark, TableMapping.of(EMPLOYEES.table))
     settings = Settings(
         source={"kind": "catalog", "database": unique_name("source"), "path": (home / "source").path},
         seed=Seed(EMPLOYEES.table, table_path(data_dir, "raw_src"), stamp_column="src_dts"),
-        mapping=(home / "mapping.json").path,
+        mapping=(home / MAPPING_FILE).path,
         target=(home / BASE_FOLDER).path,
         state=(home / "state").path,
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.operators.landed import audit_files, infer_columns, rejected_records
-from quayside.plans.warehouse import NewestRowTable, WarehouseTable, compact_files
+from quayside.plans.upserts import NewestRowTable
+from quayside.plans.warehouse import WarehouseTable, compact_files
 from quayside.queries.inputs import EMPLOYEE_COLUMNS, read_table, read_tables
 from quayside.storage.scratch import scratch_folder
 from quayside.storage.tables import StoredTable

@@ -12,7 +12,6 @@ from quayside.functions.names import TableName, sql_text
 from quayside.plans.full_load import LoadTask
 from quayside.plans.mapping import TableMapping
 from quayside.plans.target import Target
-from quayside.queries.inputs import SCHEMAS
 from quayside.sources.base import DEFAULT_SCHEMA, Source
 from quayside.sources.parquet_folder import ParquetFolder
 from quayside.storage.folders import Folder
@@ -20,6 +19,8 @@ from quayside.storage.scratch import scratch_folder
 from quayside.storage.tables import union_all
 from quayside.vocabulary import BASE_FOLDER
 
+MAPPING_FILE = "mapping.json"
+
 
 def in_default_schema(table: str) -> TableName:
     return TableName(DEFAULT_SCHEMA, table)
@@ -32,16 +33,24 @@ def unique_name(prefix: str) -> str:
 
 def source_of(spark: SparkSession, data_dir: str, *tables: str, **stored_as: str) -> ParquetFolder:
     """Tables of the data folder as a source; a keyword offers a file under another table's name."""
-    return ParquetFolder(Folder(spark, data_dir), {**dict(zip(tables, tables)), **stored_as}, declared=SCHEMAS)
+    return ParquetFolder(Folder(spark, data_dir), {**dict(zip(tables, tables)), **stored_as})
 
 
 def new_target(spark: SparkSession) -> Target:
     return Target(scratch_folder(spark, "target") / BASE_FOLDER)
 
 
-def new_task(spark: SparkSession, source: Source, **options: Any) -> LoadTask:
-    """A task with one include rule for each of the source's tables, and a new target."""
-    return LoadTask(source, TableMapping.of(*[name.table for name in source.tables()]), new_target(spark), **options)
+def new_deployment(spark: SparkSession, mapping: TableMapping) -> Folder:
+    """A new folder with the mapping document in it; the target is to be its `BASE_FOLDER`."""
+    home = scratch_folder(spark, "deployment")
+    home.write_text(MAPPING_FILE, mapping.text)
+    return home
+
+
+def new_task(spark: SparkSession, source: Source, mapping: TableMapping | None = None, **options: Any) -> LoadTask:
+    """The task of a new deployment. Its mapping is by default one include rule for each of the source's tables."""
+    home = new_deployment(spark, mapping or TableMapping.of(*[name.table for name in source.tables()]))
+    return LoadTask(source, TableMapping.read(spark, (home / MAPPING_FILE).path), Target(home / BASE_FOLDER), **options)
 
 
 def run_to_success(task: LoadTask, **run_options: Any) -> Target:

@@ -38,9 +38,10 @@ class Source(ABC):
         """The rows to load, valid until the block ends."""
         yield self.read(name)
 
-    def redact(self, text: str) -> str:
-        """`text` without this source's secrets."""
-        return text
+    @property
+    def secrets(self) -> list[str]:
+        """Texts that must not show in logs or run records."""
+        return []
 
 
 class Database(Source):

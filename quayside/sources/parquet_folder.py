@@ -16,22 +16,12 @@ SUFFIX = ".parquet"
 
 
 class ParquetFolder(Source):
-    """`stored_as` names the tables to offer and the NAME of each; by default every NAME is a table.
-
-    `declared` gives the schemas of some NAMEs, which saves the job that would read their footers.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        stored_as: Mapping[str, str] | None = None,
-        schema_name: str = DEFAULT_SCHEMA,
-        declared: Mapping[str, str] | None = None,
-    ):
+    """`stored_as` names the tables to offer and the NAME of each; by default every NAME is a table."""
+
+    def __init__(self, folder: Folder, stored_as: Mapping[str, str] | None = None, schema_name: str = DEFAULT_SCHEMA):
         self._folder = folder
         self._stored_as = dict(stored_as or {})
         self._schema_name = schema_name
-        self._declared = dict(declared or {})
 
     @property
     def identity(self) -> str:
@@ -42,9 +32,8 @@ class ParquetFolder(Source):
         return [TableName(self._schema_name, table) for table in tables]
 
     def read(self, name: TableName) -> DataFrame:
-        stored = self._stored_as.get(name.table, name.table)
-        location = self._folder / (stored + SUFFIX)
-        rows = self._folder.spark.read.load(location.path, "parquet", self._declared.get(stored))
+        location = self._folder / (self._stored_as.get(name.table, name.table) + SUFFIX)
+        rows = self._folder.spark.read.parquet(location.path)
         if not location.is_file():
             return rows
         # A small table in a single file would be formatted, and later read back, by one core.

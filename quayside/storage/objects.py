@@ -11,15 +11,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.errors import ForeignFolder
-from quayside.functions.names import quoted
 from quayside.storage import file_tasks
 from quayside.storage.folders import Folder
 from quayside.storage.scratch import materialize
-from quayside.storage.tables import StoredTable, union_all
+from quayside.storage.tables import union_all
 
 FOLDERS_PER_VISIT = 64
 
@@ -83,40 +81,3 @@ def clear_folder(folder: Folder) -> DataFrame:
     _run_for_each(_shared_out(files.select("object_key")), partial(file_tasks.delete_files, folder.uri))
     folder.discard_contents()
     return files
-
-
-def folder_statistics(table: StoredTable, columns: Sequence[str]) -> DataFrame:
-    """Rows, files and value ranges of each partition folder of a Parquet table, from the footers alone.
-
-    Each column `c` gives `null_c`, `min_c` and `max_c`.
-    """
-    loads = table.version().loads
-    types = {field.name: field.dataType for field in table.read_loads(loads).schema}
-    ranges = T.StructType()
-    for name in columns:
-        ranges.add(name, T.StructType().add("nulls", T.LongType()).add("min", types[name]).add("max", types[name]))
-    schema = T.StructType().add("object_key", T.StringType()).add("row_count", T.LongType()).add("ranges", ranges)
-
-    # This scan opens no file: it only lists them, in parallel, and shares them out among the tasks.
-    scan = table.folder.spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
-    files = scan.load([table.location(load).path for load in loads], format="binaryFile")
-    read = partial(file_tasks.read_footers, table.folder.uri, list(columns), to_arrow_schema(schema))
-    row_groups = files.select(key_below(table.folder, "path")).mapInArrow(read, schema)
-
-    figures = [F.expr("sum(row_count) AS row_count"), F.expr("count(DISTINCT object_key) AS file_count")]
-    for name in columns:
-        stored = F.col(f"ranges.{quoted(name)}")
-        figures += [
-            F.sum(stored["nulls"]).alias(f"null_{name}"),
-            F.min(stored["min"]).alias(f"min_{name}"),
-            F.max(stored["max"]).alias(f"max_{name}"),
-        ]
-    levels = enumerate(loads[0].partition_by, start=1)
-    folders = [_partition_value(depth).cast(types[name]).alias(name) for depth, name in levels]
-    return row_groups.groupBy(*folders).agg(*figures)
-
-
-def _partition_value(depth: int) -> Column:
-    """The value in the `name=value` folder at the given depth of `object_key`."""
-    escaped = f"substring_index(split(object_key, '/')[{depth}], '=', -1)"
-    return F.expr(f"url_decode(replace(nullif({escaped}, '__HIVE_DEFAULT_PARTITION__'), '+', '%2B'))")

@@ -135,6 +135,11 @@ class StoredTable:
         base = self.version()
         return self.commit(base, [self.stage(rows)], **notes)
 
+    def compact(self) -> Version:
+        """Rewrite the loads that appends have piled up as one; rows and notes stay the same."""
+        base = self.version()
+        return self.commit(base, [self.stage(self.read_loads(base.loads))], **base.notes)
+
     def clear(self) -> None:
         """Withdraw the copy from readers and forget the notes."""
         base = self.version()
@@ -163,8 +168,8 @@ class StoredTable:
 class MergedTable:
     """A table that takes upserts, such as one with the newest row of every key.
 
-    `merge` reduces any mix of stored and new rows to the table's rows. Its result must not depend
-    on their order or on repeats; then a replayed upsert is harmless.
+    `merge` reduces any mix of stored and new rows to the table's rows, whatever their order. If
+    repeats don't matter to it either, a replayed upsert is harmless.
 
     Up to `deferred` upserts are only appended and merged when read, so that a stream's small
     batches don't each rewrite the table. The next one folds them all into a single load.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.stamps import hour_of, whole_seconds_between
-from quayside.operators.skew import greatest_per_key
 from quayside.operators.task_logs import tidy_polls
 from quayside.session import STATE_ON_DISK, with_defaults
 from quayside.storage.folders import Folder
@@ -20,8 +19,8 @@ BATCHES_BETWEEN_REWRITES = 16
 class TaskBoard:
     """The status of each task's latest run.
 
-    A poll is a board row of its own, and board rows combine by maxima. So the board is the stream's
-    only state, one row per task, and repeated polls or a replayed batch change nothing.
+    A poll is a board row of its own, and board rows combine by minima and maxima. So the board is the
+    stream's only state, one row per task, and repeated polls or a replayed batch change nothing.
     """
 
     def __init__(self, folder: Folder):
@@ -30,7 +29,8 @@ class TaskBoard:
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        greatest_of_run = ("last", "peak_progress", "finished")
+        # Each struct starts with the run, so that only rows of the task's latest run can win.
+        greatest_of_run = ("last_poll", "peak_progress", "finished")
         return rows.groupBy("task_id").agg(
             F.expr("max(run_no) AS run_no"),
             F.expr("min(struct(-bigint(run_no), first_polled_at)).first_polled_at AS first_polled_at"),
@@ -38,11 +38,12 @@ class TaskBoard:
         )
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from where the last start stopped; see `resumable` for `every`."""
         rows = tidy_polls(polls).selectExpr(
             "task_id",
             "run_no",
             "polled_at AS first_polled_at",
-            "struct(polled_at, task_status) AS last",
+            "struct(polled_at, task_status) AS last_poll",
             "progress_percent AS peak_progress",
             "finished",
         )
@@ -53,9 +54,9 @@ class TaskBoard:
         return self._board.read().select(
             "task_id",
             "run_no",
-            F.expr("last.polled_at AS last_polled_at"),
-            "last.task_status",
-            whole_seconds_between("first_polled_at", "last.polled_at").alias("elapsed_seconds"),
+            F.expr("last_poll.polled_at AS last_polled_at"),
+            "last_poll.task_status",
+            whole_seconds_between("first_polled_at", "last_poll.polled_at").alias("elapsed_seconds"),
             "peak_progress",
             "finished",
         )
@@ -64,36 +65,48 @@ class TaskBoard:
 class HourlyThroughput:
     """Tables loaded, tables errored and rows loaded in each clock hour, every event counted once.
 
-    Repeats may be any time apart, so the state keeps every event id. It is spread over the executors
-    by id and kept in RocksDB, unless the session names another state store.
+    Repeats may be any time apart, so the state keeps every event. It is spread over the executors by
+    event and kept in RocksDB, unless the session names another state store.
     """
 
+    TOTALS = ("tables_loaded", "tables_errored", "rows_loaded")
+
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._hours = MergedTable(folder / "hours", self._latest_totals, BATCHES_BETWEEN_REWRITES)
+        self._hours = MergedTable(folder / "hours", self._summed, BATCHES_BETWEEN_REWRITES)
 
-    @staticmethod
-    def _latest_totals(hours: DataFrame) -> DataFrame:
-        return greatest_per_key(hours, ["hour_start"], ["batch_no"])
+    @classmethod
+    def _summed(cls, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in cls.TOTALS])
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        totals = (
-            events.where("table_state IN ('loaded', 'errored')")
-            .select("event_id", hour_of("event_at").alias("hour_start"), "table_state", "rows_loaded")
-            .dropDuplicates(["event_id"])
-            .groupBy("hour_start")
-            .agg(
-                F.expr("count_if(table_state = 'loaded') AS tables_loaded"),
-                F.expr("count_if(table_state = 'errored') AS tables_errored"),
-                F.expr("coalesce(sum(IF(table_state = 'loaded', rows_loaded, 0)), 0) AS rows_loaded"),
-            )
+        """Go on from where the last start stopped; see `resumable` for `every`."""
+        outcomes = events.where("table_state IN ('loaded', 'errored')").select(
+            "event_id",
+            hour_of("event_at").alias("hour_start"),
+            F.expr("bigint(table_state = 'loaded') AS tables_loaded"),
+            F.expr("bigint(table_state = 'errored') AS tables_errored"),
+            F.expr("IF(table_state = 'loaded', coalesce(rows_loaded, 0), 0) AS rows_loaded"),
         )
-
-        def store(changed_hours: DataFrame, batch_no: int) -> None:
-            self._hours.upsert(changed_hours.selectExpr("*", f"{batch_no}L AS batch_no"))
-
+        # Unlike dropDuplicates, an aggregate reduces a mass of repeats before the shuffle. An event is new
+        # while all its copies carry one batch's time, which a replay of that batch gets again.
+        new_outcomes = (
+            outcomes.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*outcomes.columns)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+            .drop("event_id", "is_new")
+        )
+        writer = new_outcomes.writeStream.outputMode("update").foreachBatch(self._add)
         with with_defaults(events.sparkSession, STATE_ON_DISK):
-            return resumable(totals.writeStream.outputMode("update").foreachBatch(store), self._folder, every).start()
+            return resumable(writer, self._folder, every).start()
+
+    def _add(self, new_outcomes: DataFrame, batch_no: int) -> None:
+        if batch_no > self._hours.stored.version().notes.get("batch_no", -1):
+            self._hours.upsert(new_outcomes, batch_no=batch_no)
+        else:
+            # The table has this batch already, but its state is saved only if it is computed.
+            new_outcomes.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop("batch_no")
+        return self._hours.read()

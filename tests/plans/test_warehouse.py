@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
-from quayside.plans.warehouse import NewestRowTable, WarehouseTable, compact_files
+from quayside.plans.warehouse import WarehouseTable, compact_files
 from quayside.queries.inputs import SCHEMAS
 from quayside.storage.tables import StoredTable
 from tests.helpers import bag, breaking_off, files_in, frame
@@ -49,14 +49,3 @@ def test_compaction_makes_fewer_files_and_skips_copies(spark, folder):
     compact_files(landed(spark, **texts).coalesce(2), COLUMNS, StoredTable(folder))
     assert bag(StoredTable(folder).read()) == bag([(number % 50, None) for number in range(100)])
     assert len(files_in(folder, "*.parquet")) <= 2
-
-
-def test_only_a_strictly_newer_row_replaces_the_stored_one(spark, folder):
-    table = NewestRowTable(folder, "id", "stamp", ["note"])
-    table.merge(frame(spark, "id int, stamp int", [(1, 5), (2, 5), (3, None), (4, 5), (None, 1)]), 1)
-    rows = [(1, 5, "tie"), (2, 6, "a"), (2, 6, "b"), (3, None, "tie"), (5, None, "new"), (None, 2, "keyless")]
-    for _ in range(2):
-        table.merge(frame(spark, "id int, stamp int, note string", rows), 2)
-    expected = [(1, 5, None, 1), (2, 6, "b", 2), (3, None, None, 1), (4, 5, None, 1), (5, None, "new", 2)]
-    assert bag(table.rows().select("id", "stamp", "note", "delivery_no")) == bag(expected)
-    assert table.rows_without_key().count() == 2

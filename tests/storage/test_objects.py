@@ -1,12 +1,10 @@
-from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from quayside.errors import ForeignFolder
-from quayside.storage.objects import clear_folder, folder_statistics, list_files, read_objects, write_objects
-from quayside.storage.tables import StoredTable
+from quayside.storage.objects import clear_folder, list_files, read_objects, write_objects
 from tests.helpers import bag, frame
 
 OBJECTS = [("empty.txt", ""), ("_hidden/.x", "\u00e9"), ("a b/%20/[1]*.csv.gz", "a\r\n"), (".lone.crc", "no checksum")]
@@ -53,12 +51,3 @@ def test_a_foreign_folder_is_not_cleared(folder):
 def test_a_key_cannot_leave_its_folder(spark, folder, key):
     with pytest.raises(PySparkException, match="inside its folder"):
         write_objects(frame(spark, "object_key string, file_text string", [(key, "")]), folder)
-
-
-def test_footers_tell_each_folder_s_ranges(spark, folder):
-    rows = [("a=b +%", 3, None), ("a=b +%", -1, None), ("a=b +%", None, None), (None, 7, date(1900, 1, 1))]
-    table = StoredTable(folder / "a %41 b", partition_by=["part"])
-    table.replace(frame(spark, "part string, id long, day date", rows))
-    found = folder_statistics(StoredTable(table.folder), ["id", "day"]).drop("file_count")
-    expected = [("a=b +%", 3, 1, -1, 3, 3, None, None), (None, 1, 0, 7, 7, 0, date(1900, 1, 1), date(1900, 1, 1))]
-    assert bag(found) == bag(expected)

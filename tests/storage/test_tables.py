@@ -62,6 +62,15 @@ def test_loads_of_different_shapes_read_as_one_table(spark, folder):
     assert bag(StoredTable(folder).read()) == bag(expected)
 
 
+def test_compacting_keeps_rows_and_notes(spark, folder):
+    table = StoredTable(folder)
+    for number in range(3):
+        table.append(spark.range(number, number + 1), last=number)
+    version = table.compact()
+    assert (len(version.loads), version.notes, table.leftovers()) == (1, {"last": 2}, [])
+    assert bag(table.read()) == bag(spark.range(3))
+
+
 def test_another_process_s_files_are_withdrawn_but_not_deleted(spark, folder, restart_process):
     [old] = StoredTable(folder).replace(spark.range(3)).loads
     restart_process()
