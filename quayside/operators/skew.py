@@ -29,6 +29,8 @@ SAMPLED_PER_SLICE = 32
 
 # From this many bytes per core on, Spark's own file splits keep every core busy.
 SCAN_BYTES_PER_CORE = 8 * 1024 * 1024
+# Spreading a small input over more cores than this would only make many tiny files.
+MOST_CORES_TO_FILL = 32
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -48,7 +50,8 @@ def fill_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
     """
     if scan.isStreaming:
         return scan
-    size, cores = _estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    size = _estimated_bytes(scan)
+    cores = min(scan.sparkSession.sparkContext.defaultParallelism, MOST_CORES_TO_FILL)
     tasks = min(cores, size // _setting(scan, MIN_SLICE_BYTES_SETTING, MIN_SLICE_BYTES))
     return scan.repartition(tasks, *by) if tasks > 1 and size < cores * SCAN_BYTES_PER_CORE else scan
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.functions.evaluation import computed_once
 from quayside.functions.json_text import EXACT_JSON
 from quayside.operators.skew import SAMPLED_PER_SLICE, key_hash, planning_sample
 
@@ -107,11 +108,12 @@ class SlicedWindow:
         """Add `_slice`, the number of cuts up to the row, and `_key`, a struct so that null keys join too."""
         rows = rows.selectExpr("*", f"struct({', '.join(self._keys)}) _key", f"{self._position} _position", "0 _slice")
         cuts = F.from_json(F.lit(self._cuts_json), T.ArrayType(rows.schema["_position"].dataType), EXACT_JSON)
-        # A binary search with one projection per step; a lambda would leave generated code.
+        # A binary search, unrolled because a lambda would leave generated code. Each step uses the one before
+        # three times, so inlining them would make the plan grow exponentially.
         for bit in reversed(range(len(self._cut_keys).bit_length())):
             further = F.col("_slice") + (1 << bit)
             passed = F.get(cuts, further - 1) <= F.col("_position")
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+            rows = rows.withColumn("_slice", computed_once(F.when(passed, further).otherwise(F.col("_slice"))))
         return rows.drop("_position")
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import StartRefused
 from quayside.operators.listings import delete_batches
 from quayside.plans.target import Target
 from quayside.session import run_concurrently
@@ -41,11 +40,9 @@ def clear_target(target: Target) -> DataFrame | None:
 def list_leftovers(target: Target) -> DataFrame | None:
     """Write a delete list of the files of replaced, broken and cleared loads; None if there are none.
 
-    The list's bucket_name is the target's base folder, and its keys are relative to that.
+    No file of a live copy or of a running write is ever on it. The list's bucket_name is the target's
+    base folder, and its keys are relative to that.
     """
-    last = target.journal.last_run()
-    if last and last.task_status == "running":
-        raise StartRefused(f"run {last.run_no} hasn't ended, so its files can't be told from leftovers")
     per_table = run_concurrently(target.folder.spark, lambda name: target.table(name).leftovers(), target.tables())
     folders = [*target.journal.leftovers(), *(folder for found in per_table for folder in found)]
     if not folders:

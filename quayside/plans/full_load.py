@@ -55,7 +55,7 @@ class LoadTask:
         return {
             "mapping": self.mapping.text,
             "source": self.source.identity,
-            "target": self.target.folder.path,
+            "target": self.target.folder.uri,
             "file_format": self.file_format.name,
             "transform": getattr(self.transform, "__qualname__", None),
             "stamp_column": self.stamp_column,
@@ -144,10 +144,10 @@ class LoadTask:
 
     def _copy(self, name: TableName, run: Run) -> int:
         table = self.target.table(name, self.file_format, self.partition_by)
-        table.discard_leftovers()
         with self.source.opened(name) as rows:
-            rows = self.stamped(self.transformed(rows), run.load_stamp)
-            return table.replace(rows, loaded_in_run=run.run_no).row_count
+            copy = table.replace(self.stamped(self.transformed(rows), run.load_stamp), loaded_in_run=run.run_no)
+        table.discard_leftovers()
+        return copy.row_count
 
     def _withdraw_all_but(self, selected: list[TableName]) -> None:
         """Take away the copies that earlier runs made of tables which are no longer selected."""

@@ -95,7 +95,8 @@ class WarehouseTable:
         new_files, oldest = files.selectExpr("count(1)", "string(min(modified_at))").first()
         loads = list(stored.loads)
         if new_files or not loads:
-            loads.append(self._stored.stage(self._numbered(files.where(F.col("modified_at") >= stamp(oldest)), run_no)))
+            recent = files.where(F.col("modified_at") >= stamp(oldest))
+            loads.append(self._stored.stage(stored, self._numbered(recent, run_no)))
         self._stored.commit(stored, loads, run_no=run_no)
         return new_files
 

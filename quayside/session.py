@@ -29,10 +29,13 @@ STATE_ON_DISK = {
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Small tables of a load must not queue behind a large one.
     "spark.scheduler.mode": "FAIR",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JDBC passes zone-less stamps through the JVM's time zone.
+    "spark.executorEnv.TZ": "UTC",
     # The default, INT96, carries no minimum and maximum.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to a few partition folders then needn't sort its rows first.

@@ -120,5 +120,7 @@ def folder_name(name: str) -> str:
 def read_text_file(spark: SparkSession, path: str) -> str:
     """The text of one small file, such as a mapping or a job's settings."""
     file = Folder(spark, path)
+    if not file.exists():
+        raise FileNotFoundError(path)
     with closing(file._fs.open(file._location)) as stream:
         return bytes(stream.readAllBytes()).decode()

@@ -3,8 +3,8 @@
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a
 new folder, and a small document then names the folders that make up the table:
 
-    TABLE/quayside_load=<unique>/part-*   written once by a Spark job
-    TABLE/_versions/<number>.json         the highest number is what readers get
+    TABLE/quayside_load=v<number>-<unique>/part-*   written once by a Spark job, for that version
+    TABLE/_versions/<number>.json                   the highest number is what readers get
 
 A job that dies leaves at worst a folder that no version names.
 """
@@ -28,7 +28,7 @@ from quayside.storage.folders import Folder
 from quayside.storage.formats import FORMATS, PARQUET, FileFormat
 
 # The name=value form lets Spark read several partitioned loads in one scan.
-LOAD_PREFIX = "quayside_load=id"
+LOAD_PREFIX = "quayside_load=v"
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,17 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _written_for(load_folder: Folder) -> int:
+    """The number of the version that was to make the folder live."""
+    return int(load_folder.name.removeprefix(LOAD_PREFIX).partition("-")[0])
+
+
 class StoredTable:
-    """A table with any number of readers and one writer at a time."""
+    """A table with any number of readers and one writer at a time.
+
+    `file_format` and `partition_by` apply to what is written from now on; a load remembers its own.
+    As always in Spark, empty text in a partition column is read back as null.
+    """
 
     def __init__(self, folder: Folder, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()):
         self.folder = folder
@@ -105,9 +114,9 @@ class StoredTable:
     def location(self, load: Load) -> Folder:
         return self.folder / load.folder
 
-    def stage(self, rows: DataFrame) -> Load:
-        """Write the rows where no reader sees them yet, counting them on the way."""
-        folder = self.folder.new_folder(LOAD_PREFIX)
+    def stage(self, base: Version, rows: DataFrame) -> Load:
+        """Write rows for the version after `base`, where no reader sees them yet, counting them on the way."""
+        folder = self.folder.new_folder(f"{LOAD_PREFIX}{base.number + 1}-")
         written = Observation()
         try:
             counted = rows.observe(written, F.expr("count(1) AS row_count"))
@@ -119,7 +128,7 @@ class StoredTable:
         return Load(folder.name, written.get["row_count"], self.file_format.name, schema_json, self.partition_by)
 
     def commit(self, base: Version, loads: Sequence[Load], **notes: Any) -> Version:
-        """Make `loads` the table's contents. Fails if the table has moved on from `base`."""
+        """Make `loads`, kept from `base` or staged on it, the table's contents. Fails if the table has moved on."""
         version = Version(base.number + 1, tuple(loads), notes)
         self._versions.write(version.number, {"loads": [asdict(load) for load in loads], "notes": notes})
         for replaced in set(base.loads) - set(loads):
@@ -128,42 +137,44 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         base = self.version()
-        return self.commit(base, [*base.loads, self.stage(rows)], **notes)
+        return self.commit(base, [*base.loads, self.stage(base, rows)], **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Exchange all rows. `rows` may read this very table."""
         base = self.version()
-        return self.commit(base, [self.stage(rows)], **notes)
+        return self.commit(base, [self.stage(base, rows)], **notes)
 
     def compact(self) -> Version:
         """Rewrite the loads that appends have piled up as one; rows and notes stay the same."""
         base = self.version()
-        return self.commit(base, [self.stage(self.read_loads(base.loads))], **base.notes)
+        return self.commit(base, [self.stage(base, self.read_loads(base.loads))], **base.notes)
 
     def clear(self) -> None:
-        """Withdraw the copy from readers and forget the notes."""
-        base = self.version()
-        if base.loads or base.notes:
-            self.commit(base, [])
+        """Withdraw the copy from readers and forget the notes. A write that is under way can't commit after this."""
+        self.commit(self.version(), [])
         self.discard_leftovers()
 
-    def _load_folders(self) -> list[Folder]:
-        return [folder for folder in self.folder.subfolders() if folder.name.startswith(LOAD_PREFIX)]
-
     def has_files(self) -> bool:
         """Whether the storage holds any data of this table, live or not."""
         return not all(folder.is_empty() for folder in self._load_folders())
 
     def leftovers(self) -> list[Folder]:
-        """Folders of replaced, unfinished or still running writes."""
-        live = {load.folder for load in self.version().loads}
-        return [folder for folder in self._load_folders() if folder.name not in live]
+        """The folders of replaced and broken loads, which no version can ever name again.
+
+        A folder for the next version isn't among them: its write may still be running.
+        """
+        current = self.version()
+        live = {load.folder for load in current.loads}
+        return [f for f in self._load_folders() if f.name not in live and _written_for(f) <= current.number]
 
     def discard_leftovers(self) -> None:
         """Remove those leftovers that this process wrote."""
         for folder in self.leftovers():
             folder.discard()
 
+    def _load_folders(self) -> list[Folder]:
+        return [folder for folder in self.folder.subfolders() if folder.name.startswith(LOAD_PREFIX)]
+
 
 class MergedTable:
     """A table that takes upserts, such as one with the newest row of every key.
@@ -185,7 +196,7 @@ class MergedTable:
         kept = base.loads
         if len(kept) > self._deferred:
             rows, kept = union_all([self.stored.read_loads(kept), rows]), ()
-        return self.stored.commit(base, [*kept, self.stored.stage(self._merge(rows))], **notes)
+        return self.stored.commit(base, [*kept, self.stored.stage(base, self._merge(rows))], **notes)
 
     def read(self) -> DataFrame:
         loads = self.stored.version().loads

@@ -22,13 +22,12 @@ def spark(tmp_path_factory):
             # A failed task is tried once more, as it would be on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=UTC",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time shows any zone-less stamp that is treated as a zoned one.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
     )

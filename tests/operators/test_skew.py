@@ -32,6 +32,13 @@ def test_a_hot_key_is_dealt_out_and_other_keys_are_not_copied(as_if_large, rows)
     assert copied.where("key >= 500").count() == 400
 
 
+def test_thousands_of_hot_keys_are_joined_exactly(spark, as_if_large):
+    rows = spark.range(250_000).selectExpr("id % 5000 AS key", "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": MAX_SLICES}):
+        hot = HotKeys(rows, ["key"])
+    assert hot.join(rows, spark.range(5000).toDF("key"), ["key"]).count() == 250_000
+
+
 def test_the_sample_is_bounded_on_any_cluster(spark, as_if_large):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 100_000}):
         sample = planning_sample(spark.range(20_000_000))

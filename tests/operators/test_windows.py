@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import MAX_SLICES
 from quayside.operators.windows import SlicedWindow, as_of_join, earlier_max, earlier_sum
 from tests.helpers import bag, frame, session_settings
 
@@ -42,6 +43,14 @@ def test_a_single_group_is_shared_among_tasks(spark, as_if_large):
         assert tasks.agg(F.max("rows")).first()[0] < 4000 / 3
 
 
+def test_a_group_with_thousands_of_cuts_is_numbered_without_gaps(spark, as_if_large):
+    table = spark.range(300_000).selectExpr("1 AS key", "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": MAX_SLICES}):
+        window = SlicedWindow(table, ["key"], ["id"])
+    numbered = window.with_earlier(table, before=earlier_sum(F.lit(1)))
+    assert numbered.where("coalesce(before, 0) = id").count() == 300_000
+
+
 def test_small_groups_are_not_cut(spark, as_if_large):
     assert not SlicedWindow(spark.range(4000).selectExpr("id DIV 4 AS key", "id"), ["key"], ["id"]).has_cuts
 

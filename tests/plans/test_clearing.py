@@ -2,10 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from quayside.errors import StartRefused
+from quayside.errors import WriteConflict
 from quayside.functions.names import TableName
 from quayside.plans.clearing import clear_target, list_leftovers
-from quayside.plans.journal import Run
 from quayside.vocabulary import MARKER_FILE, START
 from tests.helpers import files_in
 
@@ -46,8 +45,14 @@ def test_the_live_copy_is_never_a_leftover(spark, task_over, restart_process):
     assert {file for file in listed if file.suffix == ".csv"} == replaced
 
 
-def test_leftovers_are_not_listed_during_a_run(spark, task_over):
+def test_a_write_is_no_leftover_while_it_can_still_commit(spark, task_over, restart_process):
     task = task_over(a=spark.range(1))
-    task.target.journal.begin(Run(1, START, "2024-01-01T00:00:00", task.settings), [A])
-    with pytest.raises(StartRefused):
-        list_leftovers(task.target)
+    task.run()
+    table = task.target.table(A)
+    base = table.version()
+    staged = table.stage(base, spark.range(5))
+    restart_process()
+    assert list_leftovers(task.target) is None
+    assert set(files_in(table.location(staged), "*.csv")) <= listed_files(task.target, clear_target(task.target))
+    with pytest.raises(WriteConflict):
+        table.commit(base, [staged])

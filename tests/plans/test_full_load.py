@@ -9,6 +9,7 @@ from quayside.operators.task_logs import audit_run_statistics, progress_highs, r
 from quayside.plans.journal import Run, TableStatus
 from quayside.plans.mapping import TableMapping
 from quayside.storage.formats import PARQUET
+from quayside.storage.tables import Version
 from quayside.vocabulary import RELOAD, RESUME, START
 from tests.helpers import bag, breaking_off, files_in
 
@@ -104,12 +105,13 @@ def test_the_run_of_a_killed_process_is_resumed(spark, task_over, restart_proces
     task.target.table(A).replace(spark.range(1), loaded_in_run=1)
     recorder.table_changed(A, TableStatus("loaded", 1))
     recorder.table_changed(B, TableStatus("loading"))
-    task.target.table(B).stage(spark.range(2))
+    half_written = task.target.table(B).stage(Version(), spark.range(2))
     restart_process()
 
     assert task.target.journal.last_run() == recorder.run
     assert task.run().start_type == RESUME
     assert bag(task.target.read(B)) == bag(spark.range(5))
+    assert [leftover.name for leftover in task.target.table(B).leftovers()] == [half_written.folder]
     with pytest.raises(WriteConflict):
         recorder.table_changed(B, TableStatus("loaded", 2))
 

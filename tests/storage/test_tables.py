@@ -46,7 +46,8 @@ def test_a_retried_task_writes_and_counts_its_rows_once(spark, folder):
 
 def test_staged_rows_stay_hidden_and_a_stale_commit_fails(spark, folder):
     table = StoredTable(folder)
-    base, staged = table.version(), table.stage(spark.range(3))
+    base = table.version()
+    staged = table.stage(base, spark.range(3))
     assert not table.exists() and table.has_files()
     StoredTable(folder).replace(spark.range(1))
     with pytest.raises(WriteConflict):
