@@ -19,7 +19,7 @@ from quayside.plans.clearing import DELETE_LIST, clear_target, list_leftovers
 from quayside.plans.ingestion import FAILURE, SUCCESS, Ingestion
 from quayside.plans.verification import verify_copies
 from quayside.redaction import describe_error
-from quayside.session import build_session
+from quayside.session import build_session, log_to_console
 from quayside.settings import Settings
 from quayside.storage.objects import list_files
 from quayside.storage.scratch import release_scratch
@@ -84,6 +84,13 @@ def crawl(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def publish(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
+    """Load the copies into a SQL warehouse, replacing the rows of its tables."""
+    for name, row_count in ingestion.publish(arguments.append).items():
+        _report({"table": str(name), "rows_inserted": row_count})
+    return SUCCESS
+
+
 def clear(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
     """Forget the task and take away all copies, so that the next run is a first start."""
     if arguments.source:
@@ -119,12 +126,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Copy database tables to files with Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (ingest, increment, status, verify, files, crawl, clear, leftovers):
+    for command in (ingest, increment, status, verify, files, crawl, publish, clear, leftovers):
         commands[command] = choices.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("settings", help="the path of the deployment's JSON settings")
         commands[command].set_defaults(command=command)
     commands[ingest].add_argument("--start-type", choices=START_TYPES, help="by default it follows from the last run")
     commands[crawl].add_argument("--refresh", action="store_true", help="copy unchanged tables again too")
+    commands[publish].add_argument("--append", action="store_true", help="keep the rows that the tables have")
     commands[clear].add_argument("--source", action="store_true", help="empty the seeded source table too")
     return parser
 
@@ -132,13 +140,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Findings go to standard output as JSON lines, and progress to the log."""
     arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("quayside").setLevel(logging.INFO)
+    log_to_console()
     spark = spark or build_session()
     secrets = []
     try:
         ingestion = Ingestion(spark, Settings.read(spark, arguments.settings))
-        secrets = ingestion.source.secrets
+        secrets = ingestion.secrets
         return arguments.command(ingestion, arguments)
     except Exception as error:
         log.error("%s failed: %s", arguments.command.__name__, describe_error(error, secrets))

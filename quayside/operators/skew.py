@@ -27,8 +27,8 @@ MIN_SLICE_BYTES = 256 * 1024
 MAX_SLICES = 8192
 SAMPLED_PER_SLICE = 32
 
-# From this many bytes per core on, Spark's own file splits keep every core busy.
-SCAN_BYTES_PER_CORE = 8 * 1024 * 1024
+# From this many bytes per core on, Spark's own file splits of 4 MB keep at least half the cores busy.
+SCAN_BYTES_PER_CORE = 2 * 1024 * 1024
 # Spreading a small input over more cores than this would only make many tiny files.
 MOST_CORES_TO_FILL = 32
 

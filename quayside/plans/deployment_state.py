@@ -36,11 +36,17 @@ class DeploymentState:
         value = self.document()["resources"].get(resource_type, {}).get(key)
         return default if value is None else value
 
+    def stamp(self, last_run: datetime) -> None:
+        """Note that a run has begun."""
+        self._save(last_run, self.document()["resources"])
+
     def merge(self, last_run: datetime, resource_type: str, **entries: str | None) -> None:
         """Set some keys of one type, keep all others, and stamp the time of the run."""
         resources = self.document()["resources"]
-        merged = resources | {resource_type: resources.get(resource_type, {}) | entries}
-        self._saved.append({"last_run": last_run.isoformat(timespec="microseconds"), "resources": merged})
+        self._save(last_run, resources | {resource_type: resources.get(resource_type, {}) | entries})
+
+    def _save(self, last_run: datetime, resources: dict[str, Any]) -> None:
+        self._saved.append({"last_run": last_run.isoformat(timespec="microseconds"), "resources": resources})
 
 
 class StateTable:

@@ -15,12 +15,14 @@ from quayside.plans.deployment_state import DeploymentState
 from quayside.plans.full_load import LoadTask, StopCondition
 from quayside.plans.incremental import IncrementalLoad, IncrementalRun
 from quayside.plans.mapping import TableMapping
+from quayside.plans.publishing import publish_copies
 from quayside.plans.seeding import set_up_table
 from quayside.plans.target import Target
 from quayside.redaction import describe_error
 from quayside.session import run_concurrently
 from quayside.settings import Seed, Settings
 from quayside.sources.base import Database
+from quayside.sources.jdbc import JdbcDatabase
 from quayside.storage.folders import Folder
 from quayside.storage.formats import FORMATS
 
@@ -39,13 +41,15 @@ class Ingestion:
         self.source = settings.open_source(spark)
         self.target = Target(Folder(spark, settings.target))
         self.state = DeploymentState(Folder(spark, settings.state))
+        self.warehouse = JdbcDatabase(spark, **settings.warehouse) if settings.warehouse else None
+        self.secrets = [*self.source.secrets, *(self.warehouse.secrets if self.warehouse else [])]
 
     def task(self) -> LoadTask:
         return LoadTask(
             self.source,
             TableMapping.read(self._spark, self.settings.mapping),
             self.target,
-            FORMATS[self.settings.file_format],
+            FORMATS[self.settings.file_format](self.settings.rows_per_file),
             stamp_column=self.settings.stamp_column,
             concurrent_tables=self.settings.concurrent_tables,
         )
@@ -56,6 +60,7 @@ class Ingestion:
         """Go through the stages until one fails, recording each in the state; returns the exit code."""
         now = started_at or utc_now()
         try:
+            self.state.stamp(now)
             self.set_up_source(now)
             self.state.merge(now, "database", endpoint=self.source.identity)
             self.target.prepare()
@@ -64,7 +69,7 @@ class Ingestion:
             self.state.merge(now, "replication", run_no=str(run.run_no), stop_reason=run.stop_reason)
             run.raise_unless_succeeded()
         except Exception as error:
-            log.error("the ingestion failed: %s", describe_error(error, self.source.secrets))
+            log.error("the ingestion failed: %s", describe_error(error, self.secrets))
             return FAILURE
         return SUCCESS
 
@@ -113,6 +118,12 @@ class Ingestion:
         crawler = Crawler(crawl.catalog_db, copies, crawl.include_path, crawl.exclusions)
         return crawler.crawl(crawl.database, self.source, refresh)
 
+    def publish(self, append: bool = False) -> dict[TableName, int]:
+        """Load the copies into the warehouse; see `publish_copies`."""
+        if self.warehouse is None:
+            raise SettingsError("the settings have no warehouse section")
+        return publish_copies(self.target, self.warehouse, append, self.settings.concurrent_tables)
+
     def _seed_rows(self, seed: Seed, now: datetime) -> DataFrame:
         rows = self._spark.read.parquet(seed.rows)
         return rows.withColumn(seed.stamp_column, stamp(now)) if seed.stamp_column else rows

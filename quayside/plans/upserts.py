@@ -37,7 +37,7 @@ class NewestRowTable:
 
     def merge(self, delivery: DataFrame, delivery_no: int) -> None:
         """Merging a delivery again, as after a crash, changes nothing."""
-        rows = delivery.withColumn("delivery_no", F.lit(delivery_no))
+        rows = delivery.select("*", F.lit(delivery_no).alias("delivery_no"))
         key = quoted(self._key)
 
         def upsert() -> None:

@@ -101,7 +101,7 @@ class WarehouseTable:
         return new_files
 
     def _numbered(self, files: DataFrame, run_no: int) -> DataFrame:
-        return in_sections(files, self._schema).withColumn("run_no", F.lit(run_no))
+        return in_sections(files, self._schema).selectExpr("*", f"{run_no} AS run_no")
 
 
 def compact_files(files: DataFrame, schema: T.StructType, table: StoredTable) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -38,8 +39,6 @@ SESSION_SETTINGS = {
     "spark.executorEnv.TZ": "UTC",
     # The default, INT96, carries no minimum and maximum.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that writes to a few partition folders then needn't sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -49,6 +48,12 @@ def build_session(name: str = "quayside", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+def log_to_console() -> None:
+    """Show the library's progress on standard error, as the command lines do."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings for which the session has no value of its own."""

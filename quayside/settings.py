@@ -47,18 +47,23 @@ class Crawl:
 
 @dataclass(frozen=True)
 class Settings:
-    """`source` holds its `kind` and that kind's arguments; `mapping`, `target` and `state` are paths."""
+    """`mapping`, `target` and `state` are paths.
+
+    `source` holds its `kind` and that kind's arguments, and `warehouse` those of a `JdbcDatabase`.
+    """
 
     source: dict[str, Any] = field(repr=False)
     mapping: str
     target: str
     state: str
     file_format: str = "csv"
+    rows_per_file: int | None = None
     stamp_column: str | None = None
     concurrent_tables: int = CONCURRENT_JOBS
     bookmark_column: str | None = None
     seed: Seed | None = None
     crawl: Crawl | None = None
+    warehouse: dict[str, Any] | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:

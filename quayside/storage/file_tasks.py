@@ -24,6 +24,9 @@ ENTRY = pa.schema(
     {"object_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "unvisited": pa.bool_()}
 )
 
+# Object stores answer a listing in pages of this size.
+ENTRIES_PER_REQUEST = 1000
+
 # Hadoop's names for URI schemes that Arrow calls differently.
 ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -39,25 +42,39 @@ def _inside(root: str, key: str) -> str:
     return f"{root}/{key}"
 
 
+def _list_folder(store: pyarrow.fs.FileSystem, root: str, folder: str) -> tuple[list[dict], list[str]]:
+    """The files directly in a folder as `ENTRY` rows, and the keys of its subfolders.
+
+    On a local disk, Hadoop's checksum files are left out, and a link counts as a file so that it isn't followed.
+    """
+    local = store.type_name == "local"
+    entries = store.get_file_info(pyarrow.fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+    checksum_files = {f".{entry.base_name}.crc" for entry in entries} if local else set()
+    files, subfolders = [], []
+    for entry in entries:
+        key = entry.path[len(root) :].lstrip("/")
+        if entry.type == pyarrow.fs.FileType.Directory and not (local and os.path.islink(entry.path)):
+            subfolders.append(key)
+        elif entry.base_name not in checksum_files:
+            modified_at = (entry.mtime_ns or 0) // 1000
+            files.append({"object_key": key, "size_bytes": entry.size or 0, "modified_at": modified_at})
+    return files, subfolders
+
+
 def walk(uri: str, budget: int, batches: Batches) -> Batches:
-    """List the folders in column `object_key` and those below; past `budget`, hand the rest back."""
+    """List the folders in column `object_key`, and go deeper while fewer than `budget` requests were made.
+
+    The subfolders that aren't reached are handed back as `unvisited`.
+    """
     store, root = _open(uri)
-    local = store.type_name == "local"
-    pending = [key for batch in batches for key in batch["object_key"].to_pylist()]
-    for _ in range(len(pending) * budget):
-        if not pending:
-            break
-        entries = store.get_file_info(pyarrow.fs.FileSelector(f"{root}/{pending.pop()}", allow_not_found=True))
-        checksum_files = {f".{entry.base_name}.crc" for entry in entries} if local else set()
-        files = []
-        for entry in entries:
-            key = entry.path[len(root) :].lstrip("/")
-            if entry.type == pyarrow.fs.FileType.Directory and not (local and os.path.islink(entry.path)):
-                pending.append(key)
-            elif entry.base_name not in checksum_files:
-                files.append(dict(zip(ENTRY.names, (key, entry.size or 0, (entry.mtime_ns or 0) // 1000, False))))
+    assigned = [key for batch in batches for key in batch["object_key"].to_pylist()]
+    deeper: list[str] = []
+    while assigned or (deeper and budget > 0):
+        files, subfolders = _list_folder(store, root, (assigned or deeper).pop())
+        deeper += subfolders
+        budget -= 1 + len(files) // ENTRIES_PER_REQUEST
         yield pa.RecordBatch.from_pylist(files, ENTRY)
-    yield pa.RecordBatch.from_pylist([{"object_key": key, "unvisited": True} for key in pending], ENTRY)
+    yield pa.RecordBatch.from_pylist([{"object_key": key, "unvisited": True} for key in deeper], ENTRY)
 
 
 def write_texts(uri: str, batches: Batches) -> Batches:

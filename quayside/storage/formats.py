@@ -31,9 +31,14 @@ class FileFormat:
     """A Spark file format with the options and column encodings that make it lossless."""
 
     name: str
+    rows_per_file: int
+
+    def __init__(self, rows_per_file: int | None = None):
+        """A task starts a new file after `rows_per_file` rows; lower it for tables with very long rows."""
+        self.rows_per_file = rows_per_file or self.rows_per_file
 
     def write_options(self, schema: T.StructType) -> dict[str, str]:
-        return {}
+        return {"maxRecordsPerFile": str(self.rows_per_file)}
 
     def read_options(self) -> dict[str, str]:
         return {}
@@ -68,9 +73,10 @@ class Parquet(FileFormat):
     """Typed files that carry each column's minimum, maximum and null count."""
 
     name = "parquet"
+    rows_per_file = 20_000_000
 
     def write_options(self, schema: T.StructType) -> dict[str, str]:
-        return {"parquet.column.statistics.enabled": "true", "maxRecordsPerFile": "20000000"}
+        return {**super().write_options(schema), "parquet.column.statistics.enabled": "true"}
 
 
 class Csv(FileFormat):
@@ -81,6 +87,8 @@ class Csv(FileFormat):
     """
 
     name = "csv"
+    # A file with line breaks inside fields is read by a single task.
+    rows_per_file = 1_000_000
 
     # Spark turns unquoted empty fields into this text, and then this text into null. With the
     # default, the empty string, quoted empty fields would become null as well.
@@ -99,14 +107,13 @@ class Csv(FileFormat):
 
     def write_options(self, schema: T.StructType) -> dict[str, str]:
         return {
+            **super().write_options(schema),
             **self.DIALECT,
             "compression": "none",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
             # In a table of one column an empty field would be a blank line, which is skipped.
             "nullValue": self.NULL_STAND_IN if len(schema) == 1 else "",
-            # A file with line breaks inside fields is read by a single task.
-            "maxRecordsPerFile": "1000000",
         }
 
     def read_options(self) -> dict[str, str]:
@@ -141,4 +148,4 @@ class Csv(FileFormat):
 
 CSV = Csv()
 PARQUET = Parquet()
-FORMATS = {file_format.name: file_format for file_format in (CSV, PARQUET)}
+FORMATS = {file_format.name: file_format for file_format in (Csv, Parquet)}

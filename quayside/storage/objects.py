@@ -19,7 +19,8 @@ from quayside.storage.folders import Folder
 from quayside.storage.scratch import materialize
 from quayside.storage.tables import union_all
 
-FOLDERS_PER_VISIT = 64
+# After this many list requests, a task leaves deeper folders to others.
+REQUESTS_PER_TASK = 32
 
 
 def _shared_out(keys: DataFrame) -> DataFrame:
@@ -36,13 +37,13 @@ def key_below(folder: Folder, path: str) -> Column:
     return F.expr(f"substring({path}, {len(folder.uri) + 2}) AS object_key")
 
 
-def list_files(folder: Folder, below: Sequence[str] = ("",), folders_per_visit: int = FOLDERS_PER_VISIT) -> DataFrame:
+def list_files(folder: Folder, below: Sequence[str] = ("",), requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
     """Every file at any depth as of now: object_key (relative to `folder`), size_bytes and modified_at.
 
-    A task walks a limited number of folders and returns those it didn't reach, which the next job
-    shares out. So a small tree takes one job and a wide one soon occupies the cluster.
+    A task walks only so far and returns the folders that it didn't reach, which the next job shares
+    out. So a small tree takes one job, and a large one at most one job per level.
     """
-    walk = partial(file_tasks.walk, folder.uri, folders_per_visit)
+    walk = partial(file_tasks.walk, folder.uri, requests_per_task)
     schema = from_arrow_schema(file_tasks.ENTRY, prefer_timestamp_ntz=True)
     starts = F.explode(F.lit(list(below)).cast("array<string>")).alias("object_key")
     pending = folder.spark.range(1, numPartitions=1).select(starts)
@@ -54,7 +55,7 @@ def list_files(folder: Folder, below: Sequence[str] = ("",), folders_per_visit:
         entries = pending.mapInArrow(walk, schema).observe(left, F.expr("count_if(unvisited) AS folders"))
         levels.append(materialize(entries, "listing"))
         if not left.get["folders"]:
-            return union_all(levels).where("NOT unvisited").drop("unvisited")
+            return union_all(levels).where("unvisited IS NULL").drop("unvisited")
         pending = _shared_out(levels[-1].where("unvisited").select("object_key"))
 
 

@@ -106,7 +106,7 @@ class StoredTable:
             paths[load.file_format, load.schema_json, load.partition_by].append(self.location(load).path)
         return union_all(
             [
-                FORMATS[name].read(self.folder.spark, group, schema_from_json(schema), basePath=self.folder.path)
+                FORMATS[name]().read(self.folder.spark, group, schema_from_json(schema), basePath=self.folder.path)
                 for (name, schema, _), group in paths.items()
             ]
         )

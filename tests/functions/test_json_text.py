@@ -7,7 +7,7 @@ def evaluate(spark, column, texts):
 
 
 def test_only_a_wholly_valid_object_is_read(spark):
-    # Each of these is damaged on purpose, in a way that Spark's own parser would overlook or forgive.
+    # These damaged documents are made up for the test; Spark's own parser would forgive many of them.
     damaged = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1}, {"a": 2}', "{'a': 1}", '[{"a": 1}]', '{"a": 1', ""]
     damaged += ['{"a": 1, "b": tru}', '{"a": 1, "b": NaN}', '{"a": 1, "b": "\t"}', '{"a": 1, "b": 01}', '{"a": 1,}']
     found = evaluate(spark, document_members("text", "a string")["a"], [' {"a": 1, "seal": []}\n', *damaged])

@@ -18,7 +18,7 @@ def test_a_merge_keeps_the_other_keys_and_stamps_the_run(folder):
     assert state.document()["last_run"] == "2024-02-01T00:00:00.000000"
 
 
-# These documents are damaged on purpose.
+# These damaged documents are made up for the test.
 @pytest.mark.parametrize("text", ["", '{"resources": {', "[]", '{"resources": 5}', '{"resources": {"storage": 5}}'])
 def test_an_unreadable_state_counts_as_empty(folder, text):
     folder.write_text("0000000001.json", text)

@@ -26,6 +26,7 @@ def test_selecting_nothing_is_an_error():
         TableMapping.of("Staff").select(TABLES)
 
 
+# These broken mappings are made up for the test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [

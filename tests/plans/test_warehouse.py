@@ -18,7 +18,7 @@ def landed(spark, day=1, **texts):
 
 def test_bad_input_goes_to_quarantine_with_its_place_and_text(spark, folder):
     table = WarehouseTable(folder, COLUMNS)
-    # Both files are damaged on purpose.
+    # Both damaged files are made up for the test.
     table.replace(landed(spark, a='NAME,id\n"x\ny",1\nz\nz,""\n"",\n', b="id\n1"))
     assert bag(table.rows().drop("run_no")) == bag([("a.csv", 1, 1, "x\ny"), ("a.csv", 4, None, "")])
     rejects = [("a.csv", 2, "field_count", None, "z"), ("a.csv", 3, "bad_value", "id", 'z,""')]

@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from quayside.storage.formats import CSV, PARQUET
+from quayside.storage.formats import CSV, PARQUET, Csv
 from tests.awkward_tables import TEXTS
 from tests.helpers import bag, files_in, frame
 
@@ -39,6 +39,11 @@ def test_csv_files_are_plain_text_with_a_header(spark, folder):
     assert file.read_bytes() == b'id,name,at\n1,"a ""b""",2024-03-10 02:30:00.000000\n,"",\n'
 
 
+def test_no_file_gets_more_rows_than_asked_for(spark, folder):
+    assert read_back(spark.range(0, 25, numPartitions=1), folder, Csv(rows_per_file=10)).count() == 25
+    assert [file.read_text().count("\n") for file in files_in(folder, "*.csv")] == [11, 11, 6]
+
+
 def test_another_csv_reader_gets_the_same_texts(spark, folder):
     rows = [(str(number), text) for number, text in enumerate(TRICKY_TEXTS) if text is not None]
     CSV.write(frame(spark, "id string, text string", rows), folder.path)

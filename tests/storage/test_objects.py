@@ -19,7 +19,7 @@ def stored(spark, folder):
 def test_every_file_is_listed_however_the_walk_is_shared_out(stored):
     expected = bag([(key, len(text.encode())) for key, text in OBJECTS])
     assert bag(list_files(stored).select("object_key", "size_bytes")) == expected
-    assert bag(list_files(stored, folders_per_visit=2).select("object_key", "size_bytes")) == expected
+    assert bag(list_files(stored, requests_per_task=2).select("object_key", "size_bytes")) == expected
 
 
 def test_objects_read_back_unchanged(stored):

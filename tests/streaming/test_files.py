@@ -31,7 +31,7 @@ def test_real_files_are_picked_up_once_however_old(folder):
         table.start(arriving_objects(inbox)).awaitTermination()
         return table
 
-    # The second record and the third file are damaged on purpose.
+    # The bad record and the cut file are made up for the test.
     (inbox / "deep").write_text("a 1.csv", "id\n1\nx\n")
     take()
     inbox.write_text("old.csv", "ID\n2\n")

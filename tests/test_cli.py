@@ -1,5 +1,6 @@
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,8 @@ from quayside.plans.deployment_state import DeploymentState
 from quayside.plans.mapping import TableMapping
 from quayside.plans.target import Target
 from quayside.queries.workspace import unique_name
+from quayside.settings import Settings
+from quayside.sources.jdbc import JdbcDatabase
 from tests.helpers import bag, files_in, frame
 
 STAFF = TableName("dbo", "staff")
@@ -102,6 +105,24 @@ def test_a_database_run_is_recorded_without_its_credentials(quayside, settings,
     assert not any("made-up" in file.read_text() for file in records)
 
 
+def test_publish_creates_appends_and_replaces(spark, quayside, settings, tmp_path):
+    names = [f"staff_{number}" for number in range(6)]
+    settings["source"]["stored_as"] = dict.fromkeys(names, "staff")
+    settings["warehouse"] = {"url": f"jdbc:derby:memory:{unique_name('warehouse')};create=true"}
+    (tmp_path / "mapping.json").write_text(TableMapping.of("%").text)
+    warehouse = JdbcDatabase(spark, **settings["warehouse"])
+    quayside("ingest")
+    for options, row_count in (([], 2), (["--append"], 4), ([], 2)):
+        assert quayside("publish", *options) == (0, [{"table": f"dbo.{name}", "rows_inserted": 2} for name in names])
+        assert [warehouse.count(name) for name in warehouse.tables()] == [row_count] * len(names)
+
+
+def test_the_examples_are_usable(spark):
+    examples = Path(__file__).parents[1] / "examples"
+    assert Settings.read(spark, str(examples / "settings.json")).open_source(spark).identity.startswith("jdbc:")
+    assert TableMapping.read(spark, str(examples / "mapping.json")).select([STAFF]) == [STAFF]
+
+
 def test_crawl(spark, quayside, settings, folder):
     settings["crawl"] = {"database": "hr", "catalog_db": unique_name("catalog"), "folder": (folder / "crawled").path}
     assert quayside("crawl") == (0, [{"staff": "created"}])
