@@ -1,7 +1,9 @@
-"""Row fingerprints whose sums compare two sets of rows without sorting or moving them."""
+"""Hashes of keys, and row fingerprints whose sums compare two sets of rows without moving them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,11 @@ from quayside.functions.json_text import EXACT_JSON
 from quayside.functions.names import quoted
 
 
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys. They are hashed as text, so that an int and its bigint partner agree."""
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+
+
 def row_fingerprint(schema: T.StructType) -> tuple[Column, Column]:
     """128 bits over the schema's columns, as two differently seeded 64-bit hashes.
 

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.functions.checksums import key_hash
 from quayside.functions.names import quoted
 
 # A slice is the share of a table that one task should get. Smaller ones than this aren't worth a task.
 MIN_SLICE_ROWS_SETTING = "spark.quayside.minSliceRows"
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 2_500
 MIN_SLICE_BYTES_SETTING = "spark.quayside.minSliceBytes"
 MIN_SLICE_BYTES = 256 * 1024
 
@@ -63,11 +64,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return best.selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns])
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for a hash of the keys. They are hashed as text, so that an int and its bigint partner agree."""
-    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
-
-
 def planning_sample(table: DataFrame) -> DataFrame | None:
     """About `SAMPLED_PER_SLICE` rows for each slice of the table; None if one task can take all of it."""
     if _estimated_bytes(table) < 2 * _setting(table, MIN_SLICE_BYTES_SETTING, MIN_SLICE_BYTES):

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.functions.checksums import key_hash
 from quayside.functions.evaluation import computed_once
 from quayside.functions.json_text import EXACT_JSON
-from quayside.operators.skew import SAMPLED_PER_SLICE, key_hash, planning_sample
+from quayside.operators.skew import SAMPLED_PER_SLICE, planning_sample
 
 
 class Earlier(NamedTuple):

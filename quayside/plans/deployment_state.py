@@ -8,10 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from quayside.operators.run_states import current_values, newest_entries, saved_entries, updated_entries
+from quayside.operators.run_states import ENTRY, current_values, newest_entries, saved_entries, updated_entries
 from quayside.storage.documents import DocumentLog
 from quayside.storage.folders import Folder
-from quayside.storage.tables import MergedTable
+from quayside.storage.merged import MergedTable
 
 
 class DeploymentState:
@@ -50,10 +50,13 @@ class DeploymentState:
 
 
 class StateTable:
-    """The states of all deployments, one row per key. Documents and updates may come in any order."""
+    """The states of all deployments, one row per key. Documents and updates may come in any order.
 
-    def __init__(self, folder: Folder):
-        self._entries = MergedTable(folder, newest_entries)
+    For `deferred` see `MergedTable`.
+    """
+
+    def __init__(self, folder: Folder, deferred: int = 0):
+        self._entries = MergedTable(folder, ENTRY, newest_entries, deferred)
 
     def take_documents(self, states: DataFrame) -> None:
         self._entries.upsert(saved_entries(states))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quayside.operators.scans import SOURCE_TABLE, sightings_of, table_histories
 from quayside.operators.skew import HotKeys
 from quayside.storage.folders import Folder
+from quayside.storage.merged import MergedTable
 from quayside.storage.scratch import materialize
-from quayside.storage.tables import MergedTable, StoredTable, union_all
+from quayside.storage.tables import StoredTable, union_all
 
 
 class ScanCatalog:
@@ -22,7 +23,7 @@ class ScanCatalog:
 
     def __init__(self, folder: Folder, deferred: int = 0):
         self._sightings = StoredTable(folder / "sightings")
-        self._tables = MergedTable(folder / "tables", self._newest_parts, deferred)
+        self._tables = MergedTable(folder / "tables", SOURCE_TABLE, self._newest_parts, deferred)
 
     @staticmethod
     def _newest_parts(parts: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from quayside.functions.names import quoted
 from quayside.operators.skew import greatest_per_key
 from quayside.session import run_concurrently
 from quayside.storage.folders import Folder
-from quayside.storage.tables import MergedTable, StoredTable
+from quayside.storage.merged import MergedTable
+from quayside.storage.tables import StoredTable
 
 
 class NewestRowTable:
@@ -28,7 +29,7 @@ class NewestRowTable:
         self._key = key
         self._stamp_column = stamp_column
         self._tie_breakers = tie_breakers
-        self._merged = MergedTable(folder / "rows", self._newest, deferred)
+        self._merged = MergedTable(folder / "rows", [key], self._newest, deferred)
         self._keyless = StoredTable(folder / "without_key")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quayside.functions.stamps import hour_of, whole_seconds_between
 from quayside.operators.task_logs import tidy_polls
 from quayside.session import STATE_ON_DISK, with_defaults
 from quayside.storage.folders import Folder
-from quayside.storage.tables import MergedTable
+from quayside.storage.merged import MergedTable
 from quayside.streaming.triggers import resumable
 
 BATCHES_BETWEEN_REWRITES = 16
@@ -25,7 +25,7 @@ class TaskBoard:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._board = MergedTable(folder / "board", self._combine, BATCHES_BETWEEN_REWRITES)
+        self._board = MergedTable(folder / "board", ["task_id"], self._combine, BATCHES_BETWEEN_REWRITES)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class HourlyThroughput:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._hours = MergedTable(folder / "hours", self._summed, BATCHES_BETWEEN_REWRITES)
+        self._hours = MergedTable(folder / "hours", ["hour_start"], self._summed, BATCHES_BETWEEN_REWRITES)
 
     @classmethod
     def _summed(cls, rows: DataFrame) -> DataFrame:
