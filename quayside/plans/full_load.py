@@ -67,9 +67,9 @@ class LoadTask:
     ) -> Run:
         """Load the tables. One that fails is recorded as errored, and the others go on.
 
-        Without a `start_type`, a new task makes a first start, an unfinished one resumes, and one that
-        has finished or whose settings have changed reloads. Once `stop_when` holds, running writes
-        are cancelled and no further table begins.
+        Without a `start_type`, a new task makes a first start, one that was stopped or killed resumes, and
+        one that has finished, failed or changed its settings reloads. Once `stop_when` holds, running
+        writes are cancelled and no further table begins.
         """
         selected = self.mapping.select(self.source.tables())
         last = self.target.journal.last_run()
@@ -83,10 +83,10 @@ class LoadTask:
         recorder = self.target.journal.begin(run, [name for name in selected if name not in run.tables])
         self._load_queued(recorder, stop_when)
 
-        if errored := run.in_state("errored"):
-            recorder.ended("failed", f"{len(errored)} of {len(selected)} tables errored")
-        elif run.in_state("queued", "loading"):
+        if run.in_state("queued", "loading"):
             recorder.ended("stopped", "stopped on request")
+        elif errored := run.in_state("errored"):
+            recorder.ended("failed", f"{len(errored)} of {len(selected)} tables errored")
         else:
             if last:
                 self._withdraw_all_but(selected)
@@ -102,7 +102,9 @@ class LoadTask:
 
     def _start_type(self, wanted: str | None, last: Run | None, selected: list[TableName]) -> str:
         resumable = last is not None and not last.succeeded and last.settings == self.settings
-        start_type = wanted or (START if last is None else RESUME if resumable else RELOAD)
+        # If failed runs resumed by themselves, one table that keeps failing would leave all others stale.
+        interrupted = resumable and last.task_status != "failed"
+        start_type = wanted or (START if last is None else RESUME if interrupted else RELOAD)
         if start_type not in START_TYPES:
             raise StartRefused(f"{start_type!r} is none of {', '.join(START_TYPES)}")
         if start_type == RESUME and not resumable:
@@ -136,9 +138,13 @@ class LoadTask:
 
         with ThreadPoolExecutor(self.concurrent_tables, thread_name_prefix="quayside") as pool:
             loads = [pool.submit(in_own_pool(spark, load), name) for name in run.in_state("queued")]
-            while wait(loads, STOP_CHECK_SECONDS).not_done:
-                if stopping():
-                    spark.sparkContext.cancelJobsWithTag(tag)
+            try:
+                while wait(loads, STOP_CHECK_SECONDS).not_done:
+                    if stopping():
+                        spark.sparkContext.cancelJobsWithTag(tag)
+            finally:
+                # After an interrupt, the pool must not go on to the queued tables.
+                stop.set()
         for finished in loads:
             finished.result()
 

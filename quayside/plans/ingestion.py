@@ -22,7 +22,6 @@ from quayside.redaction import describe_error
 from quayside.session import run_concurrently
 from quayside.settings import Seed, Settings
 from quayside.sources.base import Database
-from quayside.sources.jdbc import JdbcDatabase
 from quayside.storage.folders import Folder
 from quayside.storage.formats import FORMATS
 
@@ -41,7 +40,7 @@ class Ingestion:
         self.source = settings.open_source(spark)
         self.target = Target(Folder(spark, settings.target))
         self.state = DeploymentState(Folder(spark, settings.state))
-        self.warehouse = JdbcDatabase(spark, **settings.warehouse) if settings.warehouse else None
+        self.warehouse = settings.open_warehouse(spark)
         self.secrets = [*self.source.secrets, *(self.warehouse.secrets if self.warehouse else [])]
 
     def task(self) -> LoadTask:

@@ -14,6 +14,7 @@ from quayside.functions.names import TableName
 from quayside.session import CONCURRENT_JOBS
 from quayside.sources.base import DEFAULT_SCHEMA, Source
 from quayside.sources.catalog import CatalogDatabase
+from quayside.sources.endpoint import WAREHOUSE_CREDENTIALS
 from quayside.sources.jdbc import JdbcDatabase
 from quayside.sources.parquet_folder import ParquetFolder
 from quayside.storage.folders import Folder, read_text_file
@@ -88,3 +89,8 @@ class Settings:
             case {"kind": "catalog", "database": database, "path": path, **arguments}:
                 return CatalogDatabase(database, Folder(spark, path), **arguments)
         raise SettingsError("a source is of kind jdbc (with url), parquet (path) or catalog (database and path)")
+
+    def open_warehouse(self, spark: SparkSession) -> JdbcDatabase | None:
+        if self.warehouse is None:
+            return None
+        return JdbcDatabase(spark, **{"credentials": WAREHOUSE_CREDENTIALS, **self.warehouse})

@@ -1,3 +1,4 @@
+import threading
 from dataclasses import replace
 from datetime import datetime
 
@@ -69,6 +70,13 @@ def test_a_failed_reload_keeps_the_copy_and_can_be_repeated(spark, task_over):
     assert task.target.read(A).count() == 9
 
 
+def test_a_failed_run_starts_over_unless_asked_to_resume(spark, task_over):
+    task = task_over(a=breaking_off(spark.range(1)), b=spark.range(1))
+    assert [task.run().start_type for _ in range(2)] == [START, RELOAD]
+    assert task_over(a=spark.range(1), b=spark.range(1)).run(RESUME).succeeded
+    assert [task.target.table(name).version().notes["loaded_in_run"] for name in (A, B)] == [3, 2]
+
+
 def test_a_resumed_run_loads_only_what_is_missing_with_the_first_stamp(spark, task_over):
     began = datetime(2024, 3, 10, 2, 30)
     first = replace(task_over(a=spark.range(1), b=spark.range(1)), stamp_column="loaded_at")
@@ -99,6 +107,25 @@ def test_a_stop_cancels_the_write_under_way(spark, task_over):
     assert not task.target.table(A).exists()
 
 
+def test_an_interrupt_begins_no_further_table(spark, task_over):
+    interrupted = threading.Event()
+
+    def interrupt(_):
+        if threading.current_thread() is threading.main_thread():
+            interrupted.set()
+            raise KeyboardInterrupt
+        return False
+
+    def wait_for_interrupt(rows):
+        interrupted.wait()
+        return rows
+
+    task = replace(task_over(a=spark.range(1), b=spark.range(1)), transform=wait_for_interrupt)
+    with pytest.raises(KeyboardInterrupt):
+        task.run(stop_when=interrupt)
+    assert task.target.journal.last_run().in_state("queued") == [B]
+
+
 def test_the_run_of_a_killed_process_is_resumed(spark, task_over, restart_process):
     task = task_over(a=spark.range(1), b=spark.range(5))
     recorder = task.target.journal.begin(Run(1, START, "2024-01-01T00:00:00", task.settings), [A, B])
