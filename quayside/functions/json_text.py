@@ -41,21 +41,24 @@ def document_members(text: str, schema: str) -> Column:
     return members(f"IF({found} = {seal}, {text}, NULL)", schema)
 
 
-def non_object_elements(document: str, member: str) -> Column:
-    """For the list in a document's `member`, whether each element is something other than an object.
+def only_object_elements(texts: Column, document: str, member: str) -> Column:
+    """`texts`, the elements of the list in a document's `member`, with null for a string that spells an object.
 
-    `members` returns an object and a string that spells one as the same text. Such a string needs
-    escaped quotes, so a document without a backslash isn't parsed again, and gives null.
+    `members` returns such a string and a real object as the same text, so the document is parsed once
+    more to tell them apart.
     """
-    return F.expr(f"transform({_objects_in(document, member, f'array<{_OBJECT}>')}, part -> part IS NULL)")
+    flags = F.expr(f"transform({_objects_in(document, member, f'array<{_OBJECT}>')}, part -> part IS NULL)")
+    return F.zip_with(texts, F.coalesce(flags, F.array()), lambda text, other: F.when(other, None).otherwise(text))
 
 
-def non_object_values(document: str, member: str) -> Column:
-    """Like `non_object_elements`, for the values of the object in `member`."""
+def only_object_values(texts: str, document: str, member: str) -> Column:
+    """Like `only_object_elements`, for a map of the values of the object in `member`."""
     parts = _objects_in(document, member, f"map<string, {_OBJECT}>")
-    return F.expr(f"transform_values({parts}, (name, part) -> part IS NULL)")
+    checked = f"map_zip_with({texts}, {parts}, (name, text, part) -> IF(part IS NULL, NULL, text))"
+    return F.expr(f"coalesce({checked}, {texts})")
 
 
 def _objects_in(document: str, member: str, container: str) -> str:
+    """The parts of `member` that are objects. Spelling one takes escaped quotes; without these, this is null."""
     parts = f"try_variant_get(try_parse_json({document}), '$.{member}', '{container}')"
     return f"IF(contains({document}, chr(92)), {parts}, NULL)"

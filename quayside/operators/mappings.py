@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_text import document_members, members, non_object_elements
+from quayside.functions.json_text import document_members, members, only_object_elements
 from quayside.functions.patterns import matches, name_anchors, pattern_anchor
 from quayside.operators.scans import current_tables
 from quayside.operators.skew import HotKeys, greatest_per_key
@@ -27,8 +27,7 @@ RULE_MEMBERS = """
 def _rules(revisions: DataFrame) -> DataFrame:
     """The revisions with one row per rule in place of table_mappings."""
     texts = document_members("table_mappings", "rules array<string>")["rules"]
-    not_objects = F.coalesce(non_object_elements("table_mappings", "rules"), F.array())
-    objects = F.zip_with(texts, not_objects, lambda text, no_object: F.when(no_object, None).otherwise(text))
+    objects = only_object_elements(texts, "table_mappings", "rules")
     kept = [name for name in revisions.columns if name != "table_mappings"]
     return (
         revisions.select(*kept, F.posexplode_outer(objects).alias("position", "text"))

@@ -6,34 +6,36 @@ cut off or without a resources object counts as empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conversion import from_iso_stamp
-from quayside.functions.json_text import document_members, members, non_object_values
+from quayside.functions.json_text import document_members, members, only_object_values
 from quayside.operators.skew import HotKeys, fill_cores, greatest_per_key
 
 ENTRY = ["deployment_id", "resource_type", "entry_key"]
 
+# The keys and values that are saved under one resource type.
+SECTION_TYPE = "map<string, string>"
+
 
 def _documents(states: DataFrame) -> DataFrame:
     """The states with `readable`, `last_run`, and `resources` as a map from type to JSON text."""
     document = document_members("state_json", "last_run string, resources map<string, string>")
-    odd_types = non_object_values("state_json", "resources").alias("no_object")
     # Spark pushes no filter through a generator, so later filters don't parse the document again.
-    parsed = fill_cores(states, "deployment_id").select("deployment_id", odd_types, F.inline(F.array(document)))
+    parsed = fill_cores(states, "deployment_id").select("*", F.inline(F.array(document)))
     readable = F.col("resources").isNotNull()
-    return parsed.withColumns({"readable": readable, "last_run": F.when(readable, from_iso_stamp("last_run"))})
-
-
-def _section(resource_type: str, text: str) -> Column:
-    """The keys and values saved under one type; null unless they are an object."""
-    return members(f"IF(no_object[{resource_type}], NULL, {text})", "map<string, string>")
+    return parsed.select(
+        "deployment_id",
+        readable.alias("readable"),
+        F.when(readable, from_iso_stamp("last_run")).alias("last_run"),
+        only_object_values("resources", "state_json", "resources").alias("resources"),
+    )
 
 
 def reusable_resources(states: DataFrame) -> DataFrame:
     """The source database and bucket that each deployment can reuse at a restart."""
-    sections = {name: _section(f"'{name}'", f"resources.{name}") for name in ("database", "storage")}
+    sections = {name: members(f"resources.{name}", SECTION_TYPE) for name in ("database", "storage")}
     return (
         _documents(states)
         .withColumns(sections)
@@ -58,7 +60,7 @@ def saved_entries(states: DataFrame) -> DataFrame:
     sections = _documents(states).selectExpr(
         "*", "inline(array_append(map_entries(resources), NULL)) AS (resource_type, section)"
     )
-    keys = F.posexplode_outer(_section("resource_type", "section")).alias("position", "entry_key", "entry_value")
+    keys = F.posexplode_outer(members("section", SECTION_TYPE)).alias("position", "entry_key", "entry_value")
     return (
         sections.select("deployment_id", "resource_type", "last_run", keys)
         .where("resource_type IS NULL OR entry_key IS NOT NULL")

@@ -1,4 +1,4 @@
-from quayside.functions.json_text import document_members, non_object_elements, non_object_values
+from quayside.functions.json_text import document_members, members, only_object_elements, only_object_values
 from tests.helpers import frame
 
 
@@ -22,5 +22,7 @@ def test_other_values_than_strings_give_their_compact_text(spark):
 
 def test_a_string_that_spells_an_object_is_told_from_one(spark):
     in_list, in_map = '{"m": [{"k": 1}, "{\\"k\\": 1}"]}', '{"m": {"a": {"k": 1}, "b": "{\\"k\\": 1}"}}'
-    assert evaluate(spark, non_object_elements("text", "m"), [in_list]) == [[False, True]]
-    assert evaluate(spark, non_object_values("text", "m"), [in_map]) == [{"a": False, "b": True}]
+    elements = only_object_elements(members("text", "m array<string>")["m"], "text", "m")
+    values = only_object_values("from_json(text, 'm map<string, string>').m", "text", "m")
+    assert evaluate(spark, elements, [in_list]) == [['{"k":1}', None]]
+    assert evaluate(spark, values, [in_map]) == [{"a": '{"k":1}', "b": None}]
