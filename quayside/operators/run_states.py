@@ -2,6 +2,9 @@
 
 A state document is `{"last_run": STAMP, "resources": {TYPE: {KEY: VALUE}}}`. One that is missing,
 cut off or without a resources object counts as empty.
+
+For merging, documents and logged updates both become entries: one row per key that they set, plus one
+without type and key that holds the deployment's `last_run`. The newest entry of each key wins.
 """
 
 from __future__ import annotations
@@ -53,10 +56,7 @@ def reusable_resources(states: DataFrame) -> DataFrame:
 
 
 def saved_entries(states: DataFrame) -> DataFrame:
-    """The documents as entries that are older than every update.
-
-    An entry without type and key holds the deployment's `last_run`.
-    """
+    """The documents as entries that are older than every update."""
     sections = _documents(states).selectExpr(
         "*", "inline(array_append(map_entries(resources), NULL)) AS (resource_type, section)"
     )

@@ -116,10 +116,11 @@ def tables_to_resume(polls: DataFrame, events: DataFrame) -> DataFrame:
     return (
         HotKeys(events, RUN)
         .join(changes, stopped, RUN, "left_semi")
+        .distinct()
         .groupBy("task_id", "schema_name", "table_name", "run_no")
         .agg(
             F.expr("max_by(table_state, struct(event_at, event_id)) AS last_state"),
-            F.expr("count(DISTINCT IF(table_state = 'loading', event_id, NULL)) AS attempts"),
+            F.expr("count_if(table_state = 'loading') AS attempts"),
         )
         .where("last_state != 'loaded'")
     )

@@ -194,7 +194,7 @@ def bookmark_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy four tables to CSV, then prove by counts and checksums that the files hold exactly their rows."""
+    """Copy four tables to CSV, then check by counts and checksums that the files hold exactly their rows."""
     task = new_task(spark, source_of(spark, data_dir, "raw_src", "orders", "events", "customer"))
     run_to_success(task)
     return verify_copies(task)
