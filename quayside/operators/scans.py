@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.patterns import matches, name_anchors, pattern_anchor
 from quayside.operators.skew import HotKeys
 from quayside.operators.windows import SlicedWindow, earlier_max
+from quayside.storage.scratch import materialize
 
 SCAN = ["source_id", "scanned_at"]
 SOURCE_TABLE = ["source_id", "schema_name", "table_name"]
@@ -21,6 +22,8 @@ SIGHTING = [*SOURCE_TABLE, "scanned_at"]
 # The Spark type of each column type of the source databases.
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DATE": "date", "DATETIME": "timestamp_ntz"}
 
+MOST_CRAWLERS_TO_BROADCAST = 10_000
+
 
 def current_tables(scans: DataFrame, *details: str, large_sources: HotKeys | None = None) -> DataFrame:
     """The tables of each source's latest scan, each once, with more columns of that scan."""
@@ -32,8 +35,10 @@ def current_tables(scans: DataFrame, *details: str, large_sources: HotKeys | Non
 
 def scan_steps(scans: DataFrame) -> DataFrame:
     """One row for each scan that has a predecessor: source_id, earlier_scan, later_scan."""
-    in_time = SlicedWindow(scans, ["source_id"], ["scanned_at"])
-    steps = in_time.with_earlier(scans.select(*SCAN).distinct(), earlier_scan=earlier_max(F.col("scanned_at")))
+    # Stored, the far shorter list of scans can be sampled and joined without reading all rows again.
+    times = materialize(scans.select(*SCAN).distinct(), "scan-times")
+    in_time = SlicedWindow(times, ["source_id"], ["scanned_at"])
+    steps = in_time.with_earlier(times, earlier_scan=earlier_max(F.col("scanned_at")))
     return steps.where("earlier_scan IS NOT NULL").withColumnRenamed("scanned_at", "later_scan")
 
 
@@ -50,13 +55,15 @@ def published_columns(crawlers: DataFrame, scans: DataFrame) -> DataFrame:
     """
     tables = _under_anchors(current_tables(scans, "db_name", "table_columns"))
     anchored = crawlers.withColumn("anchor", pattern_anchor("include_path"))
+    if crawlers.count() <= MOST_CRAWLERS_TO_BROADCAST:
+        candidates = tables.join(F.broadcast(anchored), "anchor")
+    else:
+        candidates = HotKeys(_under_anchors(scans), ["anchor"]).join(tables, anchored, ["anchor"])
     path = F.col("path")
     excluded = F.coalesce(F.exists("exclusions", lambda pattern: matches(path, pattern)), F.lit(False))
     spark_type = " ".join(f"WHEN '{source}' THEN '{target}'" for source, target in SPARK_TYPES.items())
     return (
-        HotKeys(_under_anchors(scans), ["anchor"])
-        .join(tables, anchored, ["anchor"])
-        .where(matches(path, F.col("include_path")) & ~excluded)
+        candidates.where(matches(path, F.col("include_path")) & ~excluded)
         .selectExpr("crawler_name", *SOURCE_TABLE, "catalog_db", "posexplode(table_columns) AS (position, c)")
         .selectExpr(
             "crawler_name",
