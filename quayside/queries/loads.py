@@ -30,11 +30,11 @@ from quayside.queries.workspace import (
     run_to_success,
     source_of,
     union_by_table,
-    unique_name,
 )
 from quayside.session import run_concurrently, small_frame
 from quayside.settings import Seed, Settings
 from quayside.storage.formats import PARQUET
+from quayside.storage.scratch import scratch_database
 from quayside.storage.statistics import folder_statistics
 from quayside.vocabulary import BASE_FOLDER, START
 
@@ -42,8 +42,9 @@ from quayside.vocabulary import BASE_FOLDER, START
 def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole ingestion of the employee table twice; the second run must neither reseed nor double it."""
     home = new_deployment(spark, TableMapping.of(EMPLOYEES.table))
+    database, location = scratch_database(spark, "source")
     settings = Settings(
-        source={"kind": "catalog", "database": unique_name("source"), "path": (home / "source").path},
+        source={"kind": "catalog", "database": database, "path": location.path},
         seed=Seed(EMPLOYEES.table, table_path(data_dir, "raw_src"), stamp_column="src_dts"),
         mapping=(home / MAPPING_FILE).path,
         target=(home / BASE_FOLDER).path,

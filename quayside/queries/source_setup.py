@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from quayside.operators.staging import convert_rows
 from quayside.plans.seeding import BatchTable, set_up_from_text, set_up_table
 from quayside.queries.inputs import EMPLOYEE_DEFINITION, EMPLOYEES, FIRST_RUN_AT, SECOND_RUN_AT, read_table, read_tables
-from quayside.queries.workspace import unique_name
 from quayside.session import small_frame
 from quayside.sources.catalog import CatalogDatabase
-from quayside.storage.scratch import scratch_folder
+from quayside.storage.scratch import scratch_database, scratch_folder
 
 
 def _new_database(spark: SparkSession) -> CatalogDatabase:
-    return CatalogDatabase(unique_name("source"), scratch_folder(spark, "source"))
+    return CatalogDatabase(*scratch_database(spark, "source"))
 
 
 def source_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -26,11 +25,6 @@ def in_default_schema(table: str) -> TableName:
     return TableName(DEFAULT_SCHEMA, table)
 
 
-def unique_name(prefix: str) -> str:
-    """A name for a catalog database that no other job uses."""
-    return f"{prefix}_{uuid.uuid4().hex}"
-
-
 def source_of(spark: SparkSession, data_dir: str, *tables: str, **stored_as: str) -> ParquetFolder:
     """Tables of the data folder as a source; a keyword offers a file under another table's name."""
     return ParquetFolder(Folder(spark, data_dir), {**dict(zip(tables, tables)), **stored_as})

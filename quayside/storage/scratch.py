@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import QuaysideError
+from quayside.functions.names import quoted
 from quayside.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch: list[Folder] = []
+_scratch = ExitStack()
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
@@ -31,14 +34,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     Only a session on a single machine may leave that unset; it then gets a temporary folder.
     """
     folder = _shared_folder(spark).new_folder(f"{purpose}-")
-    _scratch.append(folder)
+    _scratch.callback(folder.discard)
     return folder
 
 
+def scratch_database(spark: SparkSession, purpose: str) -> tuple[str, Folder]:
+    """An unused name for a catalog database, and a scratch folder to create it in; both are released together."""
+    name, folder = f"{purpose}_{uuid.uuid4().hex}", scratch_folder(spark, purpose)
+
+    def drop() -> None:
+        # Dropping a database removes its location, so that has to lie inside the folder.
+        if spark.catalog.databaseExists(name) and folder.name in spark.catalog.getDatabase(name).locationUri.split("/"):
+            spark.sql(f"DROP DATABASE {quoted(name)} CASCADE")
+
+    _scratch.callback(drop)
+    return name, folder
+
+
 def release_scratch() -> None:
-    """Remove this process's scratch folders. DataFrames that read from them become invalid."""
-    while _scratch:
-        _scratch.pop().discard()
+    """Remove this process's scratch folders and databases. DataFrames that read from them become invalid."""
+    _scratch.close()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Building and comparing small tables."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -29,6 +30,10 @@ def breaking_off(rows):
     return rows.union(rows.sparkSession.range(1, numPartitions=1).select(*lost))
 
 
+def unique_name(prefix):
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
 def files_in(folder, pattern):
     return sorted(Path(folder.path).rglob(pattern))
 

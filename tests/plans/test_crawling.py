@@ -4,9 +4,8 @@ from quayside.errors import WriteConflict
 from quayside.functions.names import TableName
 from quayside.plans.crawling import Crawler, catalog_name
 from quayside.plans.target import Target
-from quayside.queries.workspace import unique_name
 from quayside.sources.base import FrameSource
-from tests.helpers import bag, files_in
+from tests.helpers import bag, files_in, unique_name
 
 
 @pytest.fixture

@@ -1,14 +1,21 @@
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
 
 from quayside.errors import QuaysideError
 from quayside.storage import scratch
-from quayside.storage.scratch import SHARED_FOLDER_SETTING, materialize, release_scratch, scratch_folder
+from quayside.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    release_scratch,
+    scratch_database,
+    scratch_folder,
+)
 
 
 def test_rows_are_stored_in_the_shared_folder_until_released(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "_scratch", [])
+    monkeypatch.setattr(scratch, "_scratch", ExitStack())
     stored = materialize(spark.range(10), "numbers")
     assert stored.count() == 10
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
@@ -17,6 +24,17 @@ def test_rows_are_stored_in_the_shared_folder_until_released(spark, monkeypatch)
     assert not other.exists()
 
 
+def test_a_database_is_released_only_if_it_lies_in_its_scratch_folder(spark, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "_scratch", ExitStack())
+    (inside, home), (elsewhere, _) = scratch_database(spark, "trial"), scratch_database(spark, "trial")
+    spark.sql(f"CREATE DATABASE {inside} LOCATION '{home.path}/catalog'")
+    spark.sql(f"CREATE DATABASE {elsewhere} LOCATION '{folder.path}'")
+    spark.range(3).write.saveAsTable(f"{inside}.numbers", path=(folder / "numbers").path)
+    release_scratch()
+    assert not spark.catalog.databaseExists(inside) and spark.catalog.databaseExists(elsewhere)
+    assert spark.read.parquet((folder / "numbers").path).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -9,10 +9,9 @@ from quayside.functions.names import TableName
 from quayside.plans.deployment_state import DeploymentState
 from quayside.plans.mapping import TableMapping
 from quayside.plans.target import Target
-from quayside.queries.workspace import unique_name
 from quayside.settings import Settings
 from quayside.sources.jdbc import JdbcDatabase
-from tests.helpers import bag, files_in, frame
+from tests.helpers import bag, files_in, frame, unique_name
 
 STAFF = TableName("dbo", "staff")
 
