@@ -54,6 +54,11 @@ class DocumentLog:
         return self.folder.spark.read.schema(schema).json(self.folder.path)
 
 
+def number_after(prefix: str, folder: Folder) -> int:
+    """For a folder named `<prefix><number>-<unique>`, the number of the document that was to name it."""
+    return int(folder.name.removeprefix(prefix).partition("-")[0])
+
+
 class RenewableFolder:
     """A working folder that can be exchanged for an empty one in a single step."""
 
@@ -71,14 +76,15 @@ class RenewableFolder:
         return self.find() or self.renew()
 
     def renew(self) -> Folder:
-        old, new = self.find(), self._home.new_folder(self.PREFIX)
-        self._generations.append({"folder": new.name})
+        old, number = self.find(), self._generations.last_number() + 1
+        new = self._home.new_folder(f"{self.PREFIX}{number}-")
+        self._generations.write(number, {"folder": new.name})
         if old:
             old.discard()
         return new
 
     def leftovers(self) -> list[Folder]:
         """Earlier generations that are still there because another process made them."""
-        current = self.find()
+        current = self._generations.last_number()
         generations = [folder for folder in self._home.subfolders() if folder.name.startswith(self.PREFIX)]
-        return [folder for folder in generations if current and folder.name != current.name]
+        return [folder for folder in generations if number_after(self.PREFIX, folder) < current]

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import NoCopy
 from quayside.functions.names import plain_schema, schema_from_json
-from quayside.storage.documents import DocumentLog
+from quayside.storage.documents import DocumentLog, number_after
 from quayside.storage.folders import Folder
 from quayside.storage.formats import FORMATS, PARQUET, FileFormat
 
@@ -64,11 +64,6 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _written_for(load_folder: Folder) -> int:
-    """The number of the version that was to make the folder live."""
-    return int(load_folder.name.removeprefix(LOAD_PREFIX).partition("-")[0])
-
-
 class StoredTable:
     """A table with any number of readers and one writer at a time.
 
@@ -151,8 +146,10 @@ class StoredTable:
 
     def clear(self) -> None:
         """Withdraw the copy from readers and forget the notes. A write that is under way can't commit after this."""
-        self.commit(self.version(), [])
-        self.discard_leftovers()
+        base = self.version()
+        if base.loads or base.notes or self._load_folders():
+            self.commit(base, [])
+            self.discard_leftovers()
 
     def has_files(self) -> bool:
         """Whether the storage holds any data of this table, live or not."""
@@ -165,7 +162,8 @@ class StoredTable:
         """
         current = self.version()
         live = {load.folder for load in current.loads}
-        return [f for f in self._load_folders() if f.name not in live and _written_for(f) <= current.number]
+        unused = [folder for folder in self._load_folders() if folder.name not in live]
+        return [folder for folder in unused if number_after(LOAD_PREFIX, folder) <= current.number]
 
     def discard_leftovers(self) -> None:
         """Remove those leftovers that this process wrote."""

@@ -5,6 +5,7 @@ import pytest
 from quayside.errors import WriteConflict
 from quayside.functions.names import TableName
 from quayside.plans.clearing import clear_target, list_leftovers
+from quayside.plans.target import Target
 from quayside.vocabulary import MARKER_FILE, START
 from tests.helpers import files_in
 
@@ -26,6 +27,13 @@ def test_clearing_keeps_the_base_folder_and_allows_a_first_start(spark, task_ove
     assert (run.run_no, run.start_type, task.target.read(A).count()) == (1, START, 20)
 
 
+def test_clearing_a_folder_that_is_no_target_changes_nothing(folder):
+    (folder / "photos" / "2024").write_text("kept.jpg", "")
+    before = files_in(folder, "*")
+    assert clear_target(Target(folder)) is None
+    assert files_in(folder, "*") == before
+
+
 def test_an_earlier_process_s_files_go_on_a_delete_list(spark, task_over, restart_process):
     task = task_over(a=spark.range(20))
     task.run()

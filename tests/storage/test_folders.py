@@ -56,4 +56,6 @@ def test_renewing_leaves_only_another_process_s_folders_behind(folder, restart_p
     own = working.renew()
     assert working.renew().is_empty()
     assert not own.exists()
+    # Another process is just making the next generation.
+    folder.new_folder(f"{RenewableFolder.PREFIX}4-")
     assert [leftover.path for leftover in working.leftovers()] == [foreign.path]
