@@ -102,8 +102,10 @@ class Ingestion:
         load_stamp = utc_now().isoformat()
 
         def load(name: TableName) -> IncrementalRun:
-            rows = task.stamped(self.source.read(name), load_stamp)
-            return IncrementalLoad(self.target.table(name, task.file_format), column).run(rows)
+            job = IncrementalLoad(self.target.table(name, task.file_format), column)
+            mark = job.bookmark()
+            rows = self.source.read(name) if mark is None else self.source.read_for_increment(name, column, mark)
+            return job.run(task.stamped(rows, load_stamp))
 
         selected = task.mapping.select(self.source.tables())
         return dict(zip(selected, run_concurrently(self._spark, load, selected, task.concurrent_tables)))

@@ -30,6 +30,10 @@ class Source(ABC):
     def read(self, name: TableName) -> DataFrame:
         """All rows of a table."""
 
+    def read_for_increment(self, name: TableName, column: str, bookmark: str) -> DataFrame:
+        """All rows too, but arranged for a reader who will keep only those with `column` after `bookmark`."""
+        return self.read(name)
+
     def schema(self, name: TableName) -> T.StructType:
         return self.read(name).schema
 

@@ -104,6 +104,15 @@ def test_a_database_run_is_recorded_without_its_credentials(quayside, settings,
     assert not any("made-up" in file.read_text() for file in records)
 
 
+def test_a_database_s_new_rows_are_added(spark, quayside, settings, seed):
+    url = f"jdbc:derby:memory:{unique_name('source')};create=true"
+    settings |= {"source": {"kind": "jdbc", "url": url}, "seed": seed, "bookmark_column": "stamp"}
+    quayside("ingest")
+    JdbcDatabase(spark, url).append(STAFF, frame(spark, "id int, stamp timestamp_ntz", [(3, datetime(2999, 1, 1))]))
+    assert [quayside("increment")[1][0]["rows_written"] for _ in range(2)] == [1, 0]
+    assert quayside("verify")[0] == 0
+
+
 def test_publish_creates_appends_and_replaces(spark, quayside, settings, tmp_path):
     names = [f"staff_{number}" for number in range(6)]
     settings["source"]["stored_as"] = dict.fromkeys(names, "staff")
