@@ -1,5 +1,5 @@
-from quayside.operators.listings import delete_batches
-from tests.helpers import frame
+from quayside.operators.listings import delete_batches, folder_totals
+from tests.helpers import bag, frame
 
 
 def test_delete_requests_hold_every_key_once_in_byte_order(spark, as_if_large):
@@ -9,3 +9,10 @@ def test_delete_requests_hold_every_key_once_in_byte_order(spark, as_if_large):
     requests = delete_batches(objects, batch_size=40).where("bucket_name = 'large'").orderBy("batch_no").collect()
     assert [request.object_keys for request in requests] == [keys[start : start + 40] for start in range(0, 280, 40)]
     assert [request.is_last for request in requests] == [False] * 6 + [True]
+
+
+def test_an_object_counts_once_in_its_own_folder(spark):
+    keys = ["landing/", "landing/two\nlines/", "landing/two\nlines/a", "landing/two\nlines/a", "landing-old/a"]
+    schema = "bucket_name string, object_key string, size_bytes long, modified_at timestamp_ntz"
+    totals = folder_totals(frame(spark, schema, [("b", key, 1, None) for key in keys]))
+    assert bag(totals.select("folder", "object_count")) == bag([("landing/", 1), ("landing/two\nlines/", 2)])
