@@ -31,7 +31,8 @@ ENTRIES_PER_REQUEST = 1000
 ARROW_SCHEMES = {"s3a": "s3"}
 
 
-def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a URI, and the path within it."""
     scheme, _, rest = uri.partition(":")
     return pyarrow.fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
@@ -66,7 +67,7 @@ def walk(uri: str, budget: int, batches: Batches) -> Batches:
 
     The subfolders that aren't reached are handed back as `unvisited`.
     """
-    store, root = _open(uri)
+    store, root = open_store(uri)
     assigned = [key for batch in batches for key in batch["object_key"].to_pylist()]
     deeper: list[str] = []
     while assigned or (deeper and budget > 0):
@@ -79,7 +80,7 @@ def walk(uri: str, budget: int, batches: Batches) -> Batches:
 
 def write_texts(uri: str, batches: Batches) -> Batches:
     """Store each `file_text` under its `object_key`. A retried task writes the same files again."""
-    store, root = _open(uri)
+    store, root = open_store(uri)
     for batch in batches:
         paths = [_inside(root, key) for key in batch["object_key"].to_pylist()]
         for folder in {path.rpartition("/")[0] for path in paths}:
@@ -92,7 +93,7 @@ def write_texts(uri: str, batches: Batches) -> Batches:
 
 def read_texts(uri: str, batches: Batches) -> Batches:
     """Add each file's bytes as `content`, one file at a time."""
-    store, root = _open(uri)
+    store, root = open_store(uri)
     for batch in batches:
         for index, key in enumerate(batch["object_key"].to_pylist()):
             with store.open_input_stream(_inside(root, key), compression=None) as stream:
@@ -101,7 +102,7 @@ def read_texts(uri: str, batches: Batches) -> Batches:
 
 def delete_files(uri: str, batches: Batches) -> Batches:
     """Delete each `object_key`. A file that is gone already was deleted by an earlier attempt."""
-    store, root = _open(uri)
+    store, root = open_store(uri)
     for batch in batches:
         for key in batch["object_key"].to_pylist():
             try:
@@ -113,7 +114,7 @@ def delete_files(uri: str, batches: Batches) -> Batches:
 
 def read_footers(uri: str, columns: Sequence[str], schema: pa.Schema, batches: Batches) -> Batches:
     """One row per row group of each Parquet file, with the statistics stored for the columns."""
-    store, root = _open(uri)
+    store, root = open_store(uri)
     for batch in batches:
         rows = []
         for key in batch["object_key"].to_pylist():
