@@ -23,11 +23,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)
 
 
-def slices(batches: Batches, column: str) -> Batches:
-    """Cut batches into pieces with at most `SLICE_BYTES` of a binary column, plus one more value."""
+def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches:
+    """Cut batches into pieces with at most `size` bytes of a binary column, plus one more value."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy()
-        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 

@@ -27,7 +27,7 @@ from quayside.llm import direct_codes
 from quayside.llm.batches import SLICE_BYTES, Batches, slices, utf8
 from quayside.llm.files import new_file, open_file, require_empty
 from quayside.llm.frames import broadcast_if_small, row_key, with_sums_before
-from quayside.llm.tokenizing import ID, TextEncoder, WordEncoder
+from quayside.llm.tokenizing import BLOCK_BYTES, ID, TextEncoder, WordEncoder
 from quayside.storage.folders import Folder
 
 MAGIC = b"QUAYDAC1"
@@ -120,13 +120,15 @@ def _file_name(number: int) -> str:
 
 def _segments(encoder: TextEncoder, end: bytes, batches: Batches) -> Iterator[tuple[list[int | None], list[bytes]]]:
     """The doc_ids and packed ids of enough documents to fill a segment at a time."""
-    doc_ids, encoded = [], []
-    for batch in slices(batches, "text"):
-        doc_ids += batch["doc_id"].to_pylist()
-        encoded += [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
-        if sum(map(len, encoded)) >= TOKENS_PER_SEGMENT * ID.itemsize:
-            yield doc_ids, encoded
-            doc_ids, encoded = [], []
+    doc_ids, encoded, n_bytes = [], [], 0
+    for batch in slices(batches, "text", BLOCK_BYTES):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].cast(pa.binary()))):
+            doc_ids.append(doc_id)
+            encoded.append(ids + end)
+            n_bytes += len(encoded[-1])
+            if n_bytes >= TOKENS_PER_SEGMENT * ID.itemsize:
+                yield doc_ids, encoded
+                doc_ids, encoded, n_bytes = [], [], 0
     if encoded:
         yield doc_ids, encoded
 

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-# What a task may spend on remembering words, and what Python needs for each besides its bytes and ids.
-MEMORY_BYTES = 192 << 20
-BYTES_PER_ENTRY = 130
-WORDS_AT_A_TIME = 200
+# How much text to pass to an encoder at a time, and how much a task may remember of words and their ids.
+BLOCK_BYTES = 12 << 20
+MEMORY_BYTES = 64 << 20
+WORDS_AT_A_TIME = 50
 # A character that texts hardly ever hold, put between words so that one call can encode many.
 SEPARATOR = "\x01"
 
@@ -33,9 +35,9 @@ class TextEncoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """Each UTF-8 text's ids, packed as `ID`."""
-        return [self._ids(text).tobytes() for text in texts]
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
 
 
 class WordEncoder(TextEncoder):
@@ -44,32 +46,35 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._separator = self._ids(SEPARATOR.encode())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self._known))
-        for start in range(0, len(new), WORDS_AT_A_TIME):
-            self._learn(new[start : start + WORDS_AT_A_TIME])
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        joined = f" {SEPARATOR} ".encode().join(words)
-        ids = self._ids(joined)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        if self._words.nbytes + self._word_ids.nbytes > MEMORY_BYTES:
+            self._forget()
+        words, n_known = pc.ascii_split_whitespace(texts.view(pa.string())), len(self._words)
+        # Words are numbered as they first appear, so those that are known keep their numbers.
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words.flatten().view(pa.binary())]))
+        self._words = numbered.dictionary
+        starts = range(n_known, len(self._words), WORDS_AT_A_TIME)
+        learnt = [self._encode_words(self._words.slice(start, WORDS_AT_A_TIME).to_pylist()) for start in starts]
+        self._word_ids = pa.concat_arrays([self._word_ids, *learnt])
+        encoded = pa.ListArray.from_arrays(words.offsets, self._word_ids.take(numbered.indices[n_known:]))
+        return pc.binary_join(encoded, b"").to_pylist()
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.BinaryArray:
+        ids = self._ids(f" {SEPARATOR} ".encode().join(words))
         cuts = np.flatnonzero(ids == self._separator).tolist() if len(self._separator) == 1 else []
-        if len(cuts) == len(words) - 1:
-            packed, size = ids.tobytes(), ID.itemsize
-            encoded = [packed[size * (cut + 1) : size * stop] for cut, stop in pairwise([-1, *cuts, len(ids)])]
-        else:
-            encoded = [self._ids(word).tobytes() for word in words]
-        self._known.update(zip(words, encoded))
-        self._known_bytes += len(joined) + ids.nbytes + BYTES_PER_ENTRY * len(words)
+        if len(cuts) != len(words) - 1:
+            return pa.array([self._ids(word).tobytes() for word in words], pa.binary())
+        packed, size = ids.tobytes(), ID.itemsize
+        bounds = pairwise([-1, *cuts, len(ids)])
+        return pa.array([packed[size * (cut + 1) : size * stop] for cut, stop in bounds], pa.binary())
 
     def require_fitting_tokenizer(self) -> None:
         """Refuse a tokenizer that evidently does encode white space or context."""
         probe = b" It's  one,\ttwo\r\n\nthree 4 5 . "
-        if self.encode([probe]) != [self._ids(probe).tobytes()]:
+        if self.encode(pa.array([probe])) != [self._ids(probe).tobytes()]:
             raise ValueError("this tokenizer's ids depend on white space, so it can't encode word by word")

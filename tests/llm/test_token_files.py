@@ -1,6 +1,7 @@
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -63,13 +64,13 @@ def test_a_tokenizer_that_encodes_white_space_is_not_used_word_by_word(spark, fo
 
 
 def test_encoding_by_word_changes_no_id_even_when_words_are_forgotten(tokenizers, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 2000)
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 500)
     definition = (tokenizers / "word_bpe_49k.json").read_text(encoding="utf-8")
     whole, by_word = tokenizing.TextEncoder(definition), tokenizing.WordEncoder(definition)
 
     @given(st.lists(st.text(st.sampled_from(" \t\n\x0b\x1c\x01'sΣa\u0301") | st.characters(codec="utf-8"))))
     def check(texts):
-        encoded = [text.encode() for text in texts]
+        encoded = pa.array([text.encode() for text in texts], pa.binary())
         assert by_word.encode(encoded) == whole.encode(encoded)
 
     check()
