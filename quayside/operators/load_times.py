@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml.feature import FeatureHasher
@@ -17,13 +19,14 @@ from quayside.operators.windows import SlicedWindow, as_of_join, earlier_max
 from quayside.storage.scratch import materialize
 
 # A load has a fixed cost plus one per byte, so on log scales its time bends upwards with its size.
+# Each bend is flat for smaller tables and straight for larger ones, so the curve goes on as a power law.
+_BENDS = {f"size_beyond_1e{power}": f"log1p(greatest(row_estimate, 0) / 1e{power})" for power in range(2, 8)}
 _ROWS = "ln(1D + greatest(row_estimate, 0))"
 _WIDTH = "ln(1D + greatest(column_count, 0))"
 _LONG_TEXTS = "ln(1D + greatest(unlimited_columns, 0))"
 FEATURES = {
     "size": _ROWS,
-    "size_squared": f"pow({_ROWS}, 2)",
-    "size_cubed": f"pow({_ROWS}, 3)",
+    **_BENDS,
     "width": _WIDTH,
     "size_by_width": f"{_ROWS} * {_WIDTH}",
     "size_by_long_texts": f"{_ROWS} * {_LONG_TEXTS}",
@@ -34,7 +37,8 @@ FEATURES = {
 }
 # Machine names are hashed, so the model's size doesn't depend on how many there are.
 FEATURE_SLOTS = 256
-RIDGE = 1e-4
+RIDGE = 1e-3
+LOG_OF_LARGEST_DOUBLE = math.floor(math.log(sys.float_info.max))
 
 
 def timed_loads(events: DataFrame) -> DataFrame:
@@ -86,25 +90,21 @@ class LoadTimeModel:
     regression: LinearRegressionModel | None
     training_loads: int
     median_seconds: float
-    longest_seconds: float
 
     @classmethod
     def train(cls, loads: DataFrame) -> LoadTimeModel:
-        """Fit to rows of `with_known_facts`; with too few of them the model is their median."""
-        count, median, longest = loads.selectExpr(
-            "count(1)", "percentile_approx(actual_seconds, 0.5)", "max(actual_seconds)"
-        ).first()
-        regression = None
-        if count > 3 * len(FEATURES):
-            labelled = _with_features(loads).withColumn("label", F.log1p("actual_seconds"))
-            regression = LinearRegression(solver="normal", regParam=RIDGE).fit(labelled)
-        return cls(regression, count, median or 0.0, longest or 0.0)
+        """Fit to any number of rows of `with_known_facts`; without a single one, all predictions are 0."""
+        count, median = loads.selectExpr("count(1)", "percentile_approx(actual_seconds, 0.5)").first()
+        labelled = _with_features(loads).withColumn("label", F.log1p("actual_seconds"))
+        # Unscaled, a bend that no load has come near gets next to no weight.
+        ridge = LinearRegression(solver="normal", regParam=RIDGE, standardization=False, maxIter=2000, tol=1e-9)
+        return cls(ridge.fit(labelled) if count else None, count, median or 0.0)
 
     def predict(self, loads: DataFrame) -> DataFrame:
-        """Add `predicted_seconds`, from 0 to twice the longest load seen, as the curve means little beyond."""
+        """Add `predicted_seconds`, which follow the trend also for tables larger than any seen."""
         if self.regression is None:
-            return loads.withColumn("predicted_seconds", F.lit(self.median_seconds))
-        seconds = f"least(greatest(expm1(prediction), 0), {2 * self.longest_seconds}D) AS predicted_seconds"
+            return loads.withColumn("predicted_seconds", F.lit(0.0))
+        seconds = f"greatest(expm1(least(prediction, {LOG_OF_LARGEST_DOUBLE})), 0) AS predicted_seconds"
         return self.regression.transform(_with_features(loads)).selectExpr(*loads.columns, seconds)
 
     def errors(self, predictions: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from statistics import fmean, median
 
 import pytest
 
-from quayside.operators.load_times import LoadTimeModel, with_known_facts
+from quayside.operators.load_times import LoadTimeModel, expected_load_times, with_known_facts
 from quayside.queries.inputs import SCHEMAS, read_table
 from quayside.queries.tasks import TRAINING_ENDS, load_time_model, queued_load_times
 from quayside.vocabulary import TABLE_STATES
@@ -70,4 +70,22 @@ def test_only_what_was_known_at_the_start_is_used(spark):
     scans = frame(spark, SCHEMAS["source_tables"], [(5, day(n), "db", "dbo", "a", n, None) for n in (2, 4)])
     loads = with_known_facts(frame(spark, LOADS, [(1, "dbo", "a", day(n), 6.0) for n in (1, 3)]), tasks, scans)
     assert bag(loads.select("instance_name", "row_estimate")) == bag([(None, None), ("machine 2", 2)])
-    assert bag(LoadTimeModel.train(loads).predict(loads).select("predicted_seconds")) == bag([(6.0,), (6.0,)])
+    predictions = LoadTimeModel.train(loads.limit(1)).predict(loads).collect()
+    assert [row.predicted_seconds for row in predictions] == pytest.approx([6.0, 6.0])
+
+
+@pytest.mark.parametrize("n_loads", [8, 30, 31])
+def test_queued_tables_follow_the_trend_far_beyond_the_largest_load(spark, n_loads):
+    start, began = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    loaded = {f"loaded {n}": 1000 * n for n in range(1, n_loads + 1)}
+    queued = {"small": 2000, "large": 1000 * n_loads, "huge": 100_000 * n_loads}
+    changes = [(table, began, "queued") for table in queued] + [(table, began, "loading") for table in loaded]
+    changes += [(table, began + timedelta(milliseconds=rows), "loaded") for table, rows in loaded.items()]
+    tables = {
+        "table_events": [(at, 1, 1, "dbo", *change, None, None) for at, change in enumerate(changes)],
+        "load_tasks": [(1, 1, start, 5, "bucket", "machine", None)],
+        "source_tables": [(5, start, "db", "dbo", table, rows, None) for table, rows in (loaded | queued).items()],
+    }
+    times = expected_load_times(*[frame(spark, SCHEMAS[name], rows) for name, rows in tables.items()])
+    expected = {table: rows / 1000 for table, rows in queued.items()}
+    assert dict(times.select("table_name", "predicted_seconds").collect()) == pytest.approx(expected, rel=0.35)
