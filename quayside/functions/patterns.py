@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WILDCARD = "%"
-ANCHOR_LENGTH = 3
 
 
 def name_matches(name: str, pattern: str) -> bool:
@@ -21,22 +20,31 @@ def matches(name: Column, pattern: Column) -> Column:
     return (name == pattern) | (pattern == WILDCARD) | like
 
 
-def pattern_anchor(pattern: str) -> Column:
-    """A join key for the column of patterns: every name that matches has it among its `name_anchors`.
+def _literal_parts(pattern: str) -> tuple[str, str, str]:
+    """SQL for the start, the longest inner part and the end of a pattern with wildcards."""
+    parts = f"split({pattern}, '%')"
+    inner = f"array_max(transform(slice({parts}, 2, size({parts}) - 2), part -> struct(length(part), part))).part"
+    return f"substring_index({pattern}, '%', 1)", f"coalesce({inner}, '')", f"substring_index({pattern}, '%', -1)"
 
-    It is the whole text of a literal pattern, else a literal start, else a literal end, else `*`.
-    """
-    return F.expr(
-        f"""CASE
-            WHEN NOT contains({pattern}, '%') THEN '=' || {pattern}
-            WHEN NOT contains(left({pattern}, {ANCHOR_LENGTH}), '%') THEN '^' || left({pattern}, {ANCHOR_LENGTH})
-            WHEN NOT contains(right({pattern}, {ANCHOR_LENGTH}), '%') THEN '$' || right({pattern}, {ANCHOR_LENGTH})
-            ELSE '*' END"""
-    )
+
+def pattern_shape(pattern: str) -> Column:
+    """For a column of patterns, the lengths of their three literal parts; none if there is no wildcard."""
+    lengths = ", ".join(f"length({part})" for part in _literal_parts(pattern))
+    return F.expr(f"IF(contains({pattern}, '%'), array({lengths}), array())")
+
+
+def pattern_anchor(pattern: str) -> Column:
+    """A join key: every name that matches has it among its `name_anchors` for the pattern's shape."""
+    return F.expr(f"IF(contains({pattern}, '%'), array({', '.join(_literal_parts(pattern))}), array({pattern}))")
 
 
-def name_anchors(name: str) -> Column:
-    """The four join keys under which a name can meet the patterns that match it."""
+def name_anchors(name: str, shape: str) -> Column:
+    """The join keys under which a name can meet the patterns of one `pattern_shape`."""
+    start, inner, end = (f"{shape}[{part}]" for part in range(3))
+    spare = f"length({name}) - {start} - {inner} - {end}"
+    anchor = f"array(left({name}, {start}), substring({name}, {start} + skip + 1, {inner}), right({name}, {end}))"
     return F.expr(
-        f"array('=' || {name}, '^' || left({name}, {ANCHOR_LENGTH}), '$' || right({name}, {ANCHOR_LENGTH}), '*')"
+        f"""CASE WHEN size({shape}) = 0 THEN array(array({name}))
+                 WHEN {spare} >= 0
+                 THEN array_distinct(transform(sequence(0, IF({inner} = 0, 0, {spare})), skip -> {anchor})) END"""
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_text import document_members, members, only_object_elements
-from quayside.functions.patterns import matches, name_anchors, pattern_anchor
+from quayside.functions.patterns import matches, name_anchors, pattern_anchor, pattern_shape
 from quayside.operators.scans import current_tables
 from quayside.operators.skew import HotKeys, greatest_per_key
 from quayside.storage.scratch import materialize
@@ -68,7 +68,9 @@ def selected_tables(tasks: DataFrame, scans: DataFrame) -> DataFrame:
     # The window holds the rules of one document. The rules are used three times and parsed once.
     rules = materialize(current.selectExpr("*", "count(problem) OVER (PARTITION BY task_id) = 0 AS usable"), "rules")
     selected = (
-        _matching_pairs(rules.where("usable AND task_id IS NOT NULL"), scans)
+        candidate_pairs(rules.where("usable AND task_id IS NOT NULL"), scans)
+        .where(matches(F.col("schema_name"), F.col("schema_pattern")))
+        .where(matches(F.col("table_name"), F.col("table_pattern")))
         .groupBy("task_id", "schema_name", "table_name", "row_estimate")
         .agg(F.expr(f"bool_and(rule_action = '{INCLUDE}') AS only_included"))
         .where("only_included")
@@ -79,29 +81,22 @@ def selected_tables(tasks: DataFrame, scans: DataFrame) -> DataFrame:
     return selected.unionByName(reasons, allowMissingColumns=True)
 
 
-def _matching_pairs(rules: DataFrame, scans: DataFrame) -> DataFrame:
-    """Each rule with the current tables of its source that it names.
+def candidate_pairs(rules: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each rule with the current tables of its source that have its literal parts in the right places.
 
-    A rule meets only the tables that share its literal parts. A source with very many tables, very
-    many rules or both is spread over a grid of Spark tasks.
+    Names are cut at just the lengths that their source's rules use, so unless a pattern has three or more
+    wildcards, every pair is a match. A source with very many tables, very many rules or both is spread
+    over a grid of Spark tasks.
     """
     many_tables, many_rules = HotKeys(scans, ["source_id"]), HotKeys(rules, ["source_id"])
-    tables = (
-        current_tables(scans, "row_estimate", large_sources=many_tables)
-        .withColumn("schema_anchor", F.expr("explode(array('=' || schema_name, '*'))"))
-        .withColumn("table_anchor", F.explode(name_anchors("table_name")))
-    )
-    rules = rules.select(
-        "task_id",
-        "source_id",
-        "rule_action",
-        "schema_pattern",
-        "table_pattern",
-        F.expr("IF(contains(schema_pattern, '%'), '*', '=' || schema_pattern) AS schema_anchor"),
-        pattern_anchor("table_pattern").alias("table_anchor"),
-    )
+    parts = ("schema", "table")
+    shapes = rules.select("source_id", *[pattern_shape(f"{part}_pattern").alias(f"{part}_shape") for part in parts])
+    tables = current_tables(scans, "row_estimate", large_sources=many_tables)
+    tables = many_tables.join(tables, shapes.distinct(), ["source_id"])
+    rules = rules.select("task_id", "source_id", "rule_action", "schema_pattern", "table_pattern")
+    for part in parts:
+        tables = tables.withColumn(f"{part}_anchor", F.explode(name_anchors(f"{part}_name", f"{part}_shape")))
+        rules = rules.withColumn(f"{part}_anchor", pattern_anchor(f"{part}_pattern"))
     tables, rules, on = many_tables.salt(tables, rules, ["source_id", "schema_anchor", "table_anchor"])
     rules, tables, on = many_rules.salt(rules, tables, on)
-    return tables.join(rules, on).where(
-        matches(F.col("schema_name"), F.col("schema_pattern")) & matches(F.col("table_name"), F.col("table_pattern"))
-    )
+    return tables.join(rules, on)

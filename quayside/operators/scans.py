@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.patterns import matches, name_anchors, pattern_anchor
+from quayside.functions.patterns import matches, name_anchors, pattern_anchor, pattern_shape
 from quayside.operators.skew import HotKeys
 from quayside.operators.windows import SlicedWindow, earlier_max
 from quayside.storage.scratch import materialize
@@ -42,9 +42,10 @@ def scan_steps(scans: DataFrame) -> DataFrame:
     return steps.where("earlier_scan IS NOT NULL").withColumnRenamed("scanned_at", "later_scan")
 
 
-def _under_anchors(tables: DataFrame) -> DataFrame:
+def _under_anchors(tables: DataFrame, shapes: list[list[int]]) -> DataFrame:
     with_path = tables.selectExpr("*", "db_name || '/' || table_name AS path")
-    return with_path.withColumn("anchor", F.explode(name_anchors("path")))
+    with_shape = with_path.withColumn("shape", F.explode(F.lit(shapes).cast("array<array<int>>")))
+    return with_shape.withColumn("anchor", F.explode(name_anchors("path", "shape")))
 
 
 def published_columns(crawlers: DataFrame, scans: DataFrame) -> DataFrame:
@@ -53,12 +54,13 @@ def published_columns(crawlers: DataFrame, scans: DataFrame) -> DataFrame:
     A crawler takes a table if `db_name/table_name` matches its include_path and none of its
     exclusions. Crawlers and tables meet in an equi-join on the patterns' literal parts.
     """
-    tables = _under_anchors(current_tables(scans, "db_name", "table_columns"))
+    shapes = crawlers.agg(F.collect_set(pattern_shape("include_path"))).first()[0]
+    tables = _under_anchors(current_tables(scans, "db_name", "table_columns"), shapes)
     anchored = crawlers.withColumn("anchor", pattern_anchor("include_path"))
     if crawlers.count() <= MOST_CRAWLERS_TO_BROADCAST:
         candidates = tables.join(F.broadcast(anchored), "anchor")
     else:
-        candidates = HotKeys(_under_anchors(scans), ["anchor"]).join(tables, anchored, ["anchor"])
+        candidates = HotKeys(_under_anchors(scans, shapes), ["anchor"]).join(tables, anchored, ["anchor"])
     path = F.col("path")
     excluded = F.coalesce(F.exists("exclusions", lambda pattern: matches(path, pattern)), F.lit(False))
     spark_type = " ".join(f"WHEN '{source}' THEN '{target}'" for source, target in SPARK_TYPES.items())

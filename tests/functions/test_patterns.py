@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.functions.patterns import matches, name_anchors, name_matches, pattern_anchor
+from quayside.functions.patterns import matches, name_anchors, name_matches, pattern_anchor, pattern_shape
 from tests.helpers import frame
 
 
@@ -30,7 +30,9 @@ def words(letters, longest):
 
 def test_spark_agrees_and_every_match_shares_an_anchor(spark):
     pairs = frame(spark, "name string, pattern string", product(words("a_\\", 4) + ["a\n_", "%"], words("a_\\%", 4)))
-    anchored = F.array_contains(name_anchors("name"), pattern_anchor("pattern"))
-    for name, pattern, matched, meets in pairs.select("*", matches(pairs.name, pairs.pattern), anchored).collect():
+    pairs = pairs.withColumn("shape", pattern_shape("pattern"))
+    anchored = F.array_contains(name_anchors("name", "shape"), pattern_anchor("pattern"))
+    for name, pattern, _, matched, meets in pairs.select("*", matches(pairs.name, pairs.pattern), anchored).collect():
         assert matched == name_matches(name, pattern), (name, pattern)
         assert meets or not matched, (name, pattern)
+        assert matched or not meets or pattern.count("%") > 2, (name, pattern)
