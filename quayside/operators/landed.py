@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from quayside.functions import csv_text
 from quayside.functions.conversion import from_text, kind_of
 from quayside.functions.names import quoted, sql_text
+from quayside.operators.prefilter import without_keys
 from quayside.operators.skew import HotKeys, fill_cores
 from quayside.storage.scratch import materialize
 
@@ -126,9 +127,8 @@ def without_repeated_files(files: DataFrame) -> DataFrame:
     csv_files = files.where(IS_CSV)
     digest = F.sha2("file_text", 256).alias("digest")
     originals = csv_files.groupBy(digest).agg(F.expr("min(object_key) AS object_key")).select("object_key")
-    # Once written, the list has a known size, and while it is small the texts need no shuffle.
     repeats = materialize(csv_files.select("object_key").join(originals, "object_key", "left_anti"), "repeated-files")
-    return csv_files.join(repeats, "object_key", "left_anti")
+    return without_keys(csv_files, repeats, "object_key")
 
 
 def infer_columns(files: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 from quayside.functions.names import quoted
 from quayside.functions.stamps import stamp
 from quayside.operators.landed import IS_CSV, REJECT_TYPE, checked_lines, sound_records, without_repeated_files
+from quayside.operators.prefilter import without_keys
 from quayside.storage.folders import Folder
-from quayside.storage.tables import StoredTable
+from quayside.storage.scratch import materialize
+from quayside.storage.tables import StoredTable, Version
 
 SECTION = "landed_section"
 
@@ -85,21 +87,29 @@ class WarehouseTable:
         files = files.where(IS_CSV)
         if modified_before:
             files = files.where(F.col("modified_at") < stamp(modified_before))
-        if stored.loads:
-            taken = self._stored.read_loads(stored.loads).where(f"{SECTION} = 'files'")
-            taken = taken.selectExpr("object_key AS taken_key", "IF(reject IS NULL, NULL, modified_at) AS cut_at")
-            same = F.expr("object_key = taken_key AND (cut_at IS NULL OR cut_at = modified_at)")
-            files = files.join(taken, same, "left_anti")
+        keys = self._with_is_new(files.select("object_key", "modified_at"), stored)
 
         # This reads no text, and the bound that it finds lets the real scan skip everything older.
-        new_files, oldest = files.selectExpr("count(1)", "string(min(modified_at))").first()
-        loads = list(stored.loads)
+        oldest_new, newest_old = "min(IF(is_new, modified_at, NULL))", "max(IF(is_new, NULL, modified_at))"
+        figures = ["count_if(is_new)", f"string({oldest_new})", f"{newest_old} >= {oldest_new}"]
+        new_files, oldest, overlapping = keys.selectExpr(*figures).first()
+        loads, recent = list(stored.loads), F.col("modified_at") >= stamp(oldest)
+        if overlapping:
+            taken = materialize(keys.where(recent & ~F.col("is_new")).select("object_key"), "taken-files")
+            files = without_keys(files, taken, "object_key")
         if new_files or not loads:
-            recent = files.where(F.col("modified_at") >= stamp(oldest))
-            loads.append(self._stored.stage(stored, self._numbered(recent, run_no)))
+            loads.append(self._stored.stage(stored, self._numbered(files.where(recent), run_no)))
         self._stored.commit(stored, loads, run_no=run_no)
         return new_files
 
+    def _with_is_new(self, keys: DataFrame, stored: Version) -> DataFrame:
+        if not stored.loads:
+            return keys.withColumn("is_new", F.lit(True))
+        taken = self._stored.read_loads(stored.loads).where(f"{SECTION} = 'files'")
+        taken = taken.selectExpr("object_key AS taken_key", "IF(reject IS NULL, NULL, modified_at) AS cut_at")
+        same = F.expr("object_key = taken_key AND (cut_at IS NULL OR cut_at = modified_at)")
+        return keys.join(taken, same, "left").withColumn("is_new", F.isnull("taken_key"))
+
     def _numbered(self, files: DataFrame, run_no: int) -> DataFrame:
         return in_sections(files, self._schema).selectExpr("*", f"{run_no} AS run_no")
 
