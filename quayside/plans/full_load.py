@@ -12,9 +12,10 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.errors import StartRefused
-from quayside.functions.names import TableName
+from quayside.functions.names import TableName, quoted
 from quayside.functions.stamps import stamp, utc_now
 from quayside.plans.journal import Run, RunRecorder, TableStatus
 from quayside.plans.mapping import TableMapping
@@ -37,7 +38,7 @@ class LoadTask:
     """Each table is one Spark job that streams rows from the source into files, without a shuffle.
 
     `transform` changes every table's rows on the way, `stamp_column` adds the load's start time to
-    them, and `partition_by` gives each value of these columns a folder.
+    them, and `partition_by` gives each value of these columns a folder, at the price of a shuffle.
     """
 
     source: Source
@@ -151,7 +152,11 @@ class LoadTask:
     def _copy(self, name: TableName, run: Run) -> int:
         table = self.target.table(name, self.file_format, self.partition_by)
         with self.source.opened(name) as rows:
-            copy = table.replace(self.stamped(self.transformed(rows), run.load_stamp), loaded_in_run=run.run_no)
+            rows = self.stamped(self.transformed(rows), run.load_stamp)
+            if self.partition_by:
+                # Otherwise every task would write a file to every folder. Spark splits a large folder's rows.
+                rows = rows.hint("rebalance", *[F.col(quoted(column)) for column in self.partition_by])
+            copy = table.replace(rows, loaded_in_run=run.run_no)
         table.discard_leftovers()
         return copy.row_count
 

@@ -23,7 +23,6 @@ from quayside.session import run_concurrently
 from quayside.settings import Seed, Settings
 from quayside.sources.base import Database
 from quayside.storage.folders import Folder
-from quayside.storage.formats import FORMATS
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ class Ingestion:
             self.source,
             TableMapping.read(self._spark, self.settings.mapping),
             self.target,
-            FORMATS[self.settings.file_format](self.settings.rows_per_file),
+            self.settings.open_format(),
             stamp_column=self.settings.stamp_column,
             concurrent_tables=self.settings.concurrent_tables,
         )

@@ -37,6 +37,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # JDBC passes zone-less stamps through the JVM's time zone.
     "spark.executorEnv.TZ": "UTC",
+    # A task that fills a few partition folders then needn't sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The default, INT96, carries no minimum and maximum.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

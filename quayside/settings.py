@@ -18,7 +18,7 @@ from quayside.sources.endpoint import WAREHOUSE_CREDENTIALS
 from quayside.sources.jdbc import JdbcDatabase
 from quayside.sources.parquet_folder import ParquetFolder
 from quayside.storage.folders import Folder, read_text_file
-from quayside.storage.formats import FORMATS
+from quayside.storage.formats import FORMATS, Csv, FileFormat
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,7 @@ class Settings:
     state: str
     file_format: str = "csv"
     rows_per_file: int | None = None
+    null_token: str | None = None
     stamp_column: str | None = None
     concurrent_tables: int = CONCURRENT_JOBS
     bookmark_column: str | None = None
@@ -80,6 +81,10 @@ class Settings:
         except (json.JSONDecodeError, TypeError) as error:
             raise SettingsError(f"{path} can't be used: {error}") from error
 
+    def open_format(self) -> FileFormat:
+        dialect = {"null_token": self.null_token} if self.file_format == Csv.name else {}
+        return FORMATS[self.file_format](self.rows_per_file, **dialect)
+
     def open_source(self, spark: SparkSession) -> Source:
         match self.source:
             case {"kind": "jdbc", "url": url, **arguments}:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,20 @@ def _with_text_keys(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
+def _to_folder_text(text: Column) -> Column:
+    """Spark files empty text under null. So it becomes `""`, and any text of quotes alone gets two more."""
+    return F.regexp_replace(text, r'^("*)\z', '""$1')
+
+
+def from_folder_text(text: Column) -> Column:
+    """The text that the name of a partition folder stands for."""
+    return F.regexp_replace(text, r'^""("*)\z', "$1")
+
+
+def _text_partitions(schema: T.StructType, partition_by: Sequence[str]) -> dict[str, Column]:
+    return {name: F.col(quoted(name)) for name in partition_by if plain_type(schema[name].dataType) == T.StringType()}
+
+
 class FileFormat:
     """A Spark file format with the options and column encodings that make it lossless."""
 
@@ -37,6 +51,11 @@ class FileFormat:
         """A task starts a new file after `rows_per_file` rows; lower it for tables with very long rows."""
         self.rows_per_file = rows_per_file or self.rows_per_file
 
+    @property
+    def dialect(self) -> dict[str, str]:
+        """The arguments that a reader has to share with the writer; they are stored with each load."""
+        return {}
+
     def write_options(self, schema: T.StructType) -> dict[str, str]:
         return {"maxRecordsPerFile": str(self.rows_per_file)}
 
@@ -56,16 +75,27 @@ class FileFormat:
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to a folder; nothing in it is replaced."""
         in_files = T.StructType([field for field in rows.schema if field.name not in partition_by])
+        for name, text in _text_partitions(rows.schema, partition_by).items():
+            rows = rows.withColumn(name, _to_folder_text(text))
         writer = self.encode(rows).write.format(self.name).options(**self.write_options(in_files))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.mode("append").save(path)
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        **options: str,
+    ) -> DataFrame:
         reader = spark.read.format(self.name).schema(self.file_schema(schema))
         rows = reader.options(**self.read_options(), **options).load(list(paths))
         if rows.columns != schema.names:
             rows = rows.selectExpr(*map(quoted, schema.names))
+        for name, text in _text_partitions(schema, partition_by).items():
+            rows = rows.withColumn(name, from_folder_text(text))
         return self.decode(rows, schema)
 
 
@@ -84,6 +114,9 @@ class Csv(FileFormat):
 
     An unquoted empty field is null and `""` is empty text, so no text is reserved for null.
     Nested columns are written as JSON and binary ones as base64.
+
+    The exception is a table of one column, where an empty field would be a blank line, which readers skip.
+    There null is written as `null_token`. No value of a table may equal that text.
     """
 
     name = "csv"
@@ -105,6 +138,14 @@ class Csv(FileFormat):
         "ignoreTrailingWhiteSpace": "false",
     }
 
+    def __init__(self, rows_per_file: int | None = None, null_token: str | None = None):
+        super().__init__(rows_per_file)
+        self.null_token = null_token or self.NULL_STAND_IN
+
+    @property
+    def dialect(self) -> dict[str, str]:
+        return {"null_token": self.null_token}
+
     def write_options(self, schema: T.StructType) -> dict[str, str]:
         return {
             **super().write_options(schema),
@@ -112,12 +153,11 @@ class Csv(FileFormat):
             "compression": "none",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-            # In a table of one column an empty field would be a blank line, which is skipped.
-            "nullValue": self.NULL_STAND_IN if len(schema) == 1 else "",
+            "nullValue": self.null_token if len(schema) == 1 else "",
         }
 
     def read_options(self) -> dict[str, str]:
-        return {**self.DIALECT, "multiLine": "true", "nullValue": self.NULL_STAND_IN, "mode": "FAILFAST"}
+        return {**self.DIALECT, "multiLine": "true", "nullValue": self.null_token, "mode": "FAILFAST"}
 
     def file_schema(self, schema: T.StructType) -> T.StructType:
         as_text = self._fields_as_text(schema)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.functions.names import quoted
 from quayside.storage import file_tasks
+from quayside.storage.formats import from_folder_text
 from quayside.storage.objects import key_below
 from quayside.storage.tables import StoredTable
 
@@ -50,4 +51,5 @@ def folder_statistics(table: StoredTable, columns: Sequence[str]) -> DataFrame:
 def _partition_value(depth: int) -> Column:
     """The value in the `name=value` folder at the given depth of `object_key`."""
     escaped = f"substring_index(split(object_key, '/')[{depth}], '=', -1)"
-    return F.expr(f"url_decode(replace(nullif({escaped}, '__HIVE_DEFAULT_PARTITION__'), '+', '%2B'))")
+    unescaped = f"url_decode(replace(nullif({escaped}, '__HIVE_DEFAULT_PARTITION__'), '+', '%2B'))"
+    return from_folder_text(F.expr(unescaped))

@@ -11,6 +11,7 @@ A job that dies leaves at worst a folder that no version names.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -40,6 +41,7 @@ class Load:
     file_format: str
     schema_json: str
     partition_by: tuple[str, ...]
+    dialect_json: str = "{}"
 
     def has_schema(self, schema: StructType) -> bool:
         """Whether the load has these columns and types, in this order."""
@@ -68,7 +70,6 @@ class StoredTable:
     """A table with any number of readers and one writer at a time.
 
     `file_format` and `partition_by` apply to what is written from now on; a load remembers its own.
-    As always in Spark, empty text in a partition column is read back as null.
     """
 
     def __init__(self, folder: Folder, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()):
@@ -96,15 +97,16 @@ class StoredTable:
         """The rows of the given loads, with one scan for all loads of the same shape."""
         if not loads:
             raise NoCopy(f"{self.folder.path} holds no complete copy")
-        paths = defaultdict(list)
+        alike = defaultdict(list)
         for load in loads:
-            paths[load.file_format, load.schema_json, load.partition_by].append(self.location(load).path)
-        return union_all(
-            [
-                FORMATS[name]().read(self.folder.spark, group, schema_from_json(schema), basePath=self.folder.path)
-                for (name, schema, _), group in paths.items()
-            ]
-        )
+            alike[load.file_format, load.dialect_json, load.schema_json, load.partition_by].append(load)
+        return union_all([self._scan(group) for group in alike.values()])
+
+    def _scan(self, alike: Sequence[Load]) -> DataFrame:
+        first, paths = alike[0], [self.location(load).path for load in alike]
+        reader = FORMATS[first.file_format](**json.loads(first.dialect_json))
+        schema = schema_from_json(first.schema_json)
+        return reader.read(self.folder.spark, paths, schema, first.partition_by, basePath=self.folder.path)
 
     def location(self, load: Load) -> Folder:
         return self.folder / load.folder
@@ -119,8 +121,8 @@ class StoredTable:
         except Exception:
             folder.discard()
             raise
-        schema_json = plain_schema(rows.schema).json()
-        return Load(folder.name, written.get["row_count"], self.file_format.name, schema_json, self.partition_by)
+        shape = plain_schema(rows.schema).json(), self.partition_by, json.dumps(self.file_format.dialect)
+        return Load(folder.name, written.get["row_count"], self.file_format.name, *shape)
 
     def commit(self, base: Version, loads: Sequence[Load], **notes: Any) -> Version:
         """Make `loads`, kept from `base` or staged on it, the table's contents. Fails if the table has moved on."""

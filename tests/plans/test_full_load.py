@@ -162,3 +162,10 @@ def test_the_journal_feeds_the_log_reports(spark, task_over):
     assert bag(progress_highs(polls).where("run_no = 2").select("progress_percent")) == bag([(33,), (66,), (100,)])
     assert bag(audit_run_statistics(events, polls).select("total_rows", "agrees")) == bag([(4, True), (2, True)])
     assert events.select("event_id").distinct().count() == events.count()
+
+
+def test_a_partitioned_load_s_files_follow_its_size_and_not_its_tasks(spark, task_over):
+    rows = spark.range(0, 700, numPartitions=4).selectExpr("id", "id % 7 AS month")
+    task = replace(task_over(a=rows), file_format=PARQUET, partition_by=["month"])
+    task.run().raise_unless_succeeded()
+    assert len(files_in(task.target.folder, "*.parquet")) == 7

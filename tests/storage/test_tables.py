@@ -3,7 +3,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from quayside.errors import NoCopy, WriteConflict
-from quayside.storage.formats import CSV
+from quayside.storage.formats import CSV, Csv
 from quayside.storage.tables import StoredTable
 from tests.helpers import bag, breaking_off, files_in, frame
 
@@ -77,3 +77,16 @@ def test_another_process_s_files_are_withdrawn_but_not_deleted(spark, folder, re
     StoredTable(folder).clear()
     assert not StoredTable(folder).exists()
     assert [leftover.name for leftover in StoredTable(folder).leftovers()] == [old.folder]
+
+
+def test_empty_text_in_a_partition_column_stays_apart_from_null(spark, folder):
+    rows = list(enumerate([None, "", '"', '""', '"\n', "a"]))
+    StoredTable(folder, partition_by=["part"]).replace(frame(spark, "id int, part string", rows))
+    assert bag(StoredTable(folder).read()) == bag(rows)
+
+
+def test_a_chosen_null_token_is_stored_with_the_load(spark, folder):
+    rows = [(None,), ("",), (Csv.NULL_STAND_IN,)]
+    StoredTable(folder, Csv(null_token="NULL")).replace(frame(spark, "a string", rows).coalesce(1))
+    assert files_in(folder, "*.csv")[0].read_text().startswith('a\nNULL\n""\n')
+    assert bag(StoredTable(folder).read()) == bag(rows)
