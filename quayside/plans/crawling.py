@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quayside.errors import WriteConflict
-from quayside.functions.names import TableName, quoted, schema_from_json, sql_text
+from quayside.functions.names import TableName, plain_schema, quoted, schema_from_json, sql_text
 from quayside.functions.patterns import name_matches
 from quayside.plans.target import Target
 from quayside.session import run_concurrently
 from quayside.sources.base import DEFAULT_SCHEMA, Source
+from quayside.storage.folders import Folder
 from quayside.storage.formats import PARQUET
+from quayside.storage.tables import Load
 
 # Table properties: the copy that a table is registered over, and the mark of a vanished table.
 LOAD = "quayside.load"
@@ -55,7 +58,8 @@ class Crawler:
     def crawl(self, database: str, source: Source, refresh: bool = False) -> dict[str, str]:
         """Returns what became of each catalog table: created, updated, unchanged or deprecated.
 
-        A table whose columns are the same as before is copied again only with `refresh`.
+        A table whose columns are the same as before is copied again only with `refresh`. New files are
+        written first and the old ones given up last, so after a failure a table has its old or its new rows.
         """
         home = sql_text((self.target.folder / "_catalog").uri)
         self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.catalog_db)} LOCATION {home}")
@@ -70,7 +74,10 @@ class Crawler:
         return {**dict(zip(found, outcomes)), **dict.fromkeys(vanished, "deprecated")}
 
     def is_deprecated(self, table: str) -> bool:
-        return DEPRECATED in dict(self._sql(f"SHOW TBLPROPERTIES {self.identifier(table)}").collect())
+        return DEPRECATED in self._properties(table)
+
+    def _properties(self, table: str) -> dict[str, str]:
+        return dict(self._sql(f"SHOW TBLPROPERTIES {self.identifier(table)}").collect())
 
     def _sql(self, statement: str) -> DataFrame:
         return self.target.folder.spark.sql(statement)
@@ -80,21 +87,52 @@ class Crawler:
 
     def _publish(self, source: Source, name: TableName, known: bool, refresh: bool) -> str:
         table, copy = catalog_name(name), self.target.table(name, PARQUET)
+        properties = self._properties(table) if known else {}
+        if known and LOAD not in properties:
+            raise WriteConflict(f"{self.identifier(table)} exists and wasn't registered by a crawler")
         version = copy.version()
         if refresh or not version.loads or not version.loads[0].has_schema(source.schema(name)):
             with source.opened(name) as rows:
-                version = copy.replace(rows)
-        [load] = version.loads
-        if known:
-            properties = dict(self._sql(f"SHOW TBLPROPERTIES {self.identifier(table)}").collect())
+                load = copy.stage(version, rows)
+        else:
+            [load] = version.loads
             if properties.get(LOAD) == load.folder and DEPRECATED not in properties:
                 return "unchanged"
-            if LOAD not in properties:
-                raise WriteConflict(f"{self.identifier(table)} exists and wasn't registered by a crawler")
-            # The table is external, so this drops its definition and no file.
-            self._sql(f"DROP TABLE {self.identifier(table)}")
+        if known:
+            self._update(table, load, copy.location(load))
+        else:
+            self._create(table, schema_from_json(load.schema_json), copy.location(load))
+        if load not in version.loads:
+            copy.commit(version, [load])
+            copy.discard_leftovers()
+        return "updated" if known else "created"
+
+    def _create(self, table: str, schema: StructType, files: Folder) -> None:
         self._sql(
-            f"""CREATE TABLE {self.identifier(table)} ({schema_from_json(load.schema_json).toDDL()}) USING parquet
-                LOCATION {sql_text(copy.location(load).uri)} TBLPROPERTIES ('{LOAD}' = '{load.folder}')"""
+            f"""CREATE TABLE {self.identifier(table)} ({schema.toDDL()}) USING parquet
+                LOCATION {sql_text(files.uri)} TBLPROPERTIES ('{LOAD}' = '{files.name}')"""
         )
-        return "updated" if known else "created"
+
+    def _update(self, table: str, load: Load, files: Folder) -> None:
+        identifier, new = self.identifier(table), schema_from_json(load.schema_json)
+        old = plain_schema(files.spark.table(identifier).schema)
+        if new[: len(old)] != old:
+            self._redefine(table, old, new, files)
+            return
+        # The mark comes first, so that an update which breaks off is never taken for the earlier state.
+        self._sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ('{LOAD}' = '')")
+        self._sql(f"ALTER TABLE {identifier} SET LOCATION {sql_text(files.uri)}")
+        if added := new[len(old) :]:
+            self._sql(f"ALTER TABLE {identifier} ADD COLUMNS ({added.toDDL()})")
+        self._sql(f"ALTER TABLE {identifier} UNSET TBLPROPERTIES IF EXISTS ('{DEPRECATED}')")
+        self._sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ('{LOAD}' = '{files.name}')")
+
+    def _redefine(self, table: str, old: StructType, new: StructType, files: Folder) -> None:
+        """Spark can't drop or retype a column in place. The table is external, so dropping it removes no file."""
+        details = {row[0]: row[1] for row in self._sql(f"DESCRIBE EXTENDED {self.identifier(table)}").collect()}
+        self._sql(f"DROP TABLE {self.identifier(table)}")
+        try:
+            self._create(table, new, files)
+        except Exception:
+            self._create(table, old, Folder(files.spark, details["Location"]))
+            raise

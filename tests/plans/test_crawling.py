@@ -1,3 +1,5 @@
+from itertools import count
+
 import pytest
 
 from quayside.errors import WriteConflict
@@ -54,3 +56,26 @@ def test_somebody_else_s_table_is_left_alone(spark, crawler):
     with pytest.raises(WriteConflict):
         crawl(crawler, a=spark.range(1))
     assert spark.table(crawler.identifier("a")).count() == 7
+
+
+@pytest.mark.parametrize("columns", [["id", "'x' AS more"], ["string(id) AS id"]], ids=["added", "retyped"])
+def test_a_table_stays_readable_whichever_statement_fails(spark, folder, monkeypatch, columns):
+    crawler = Crawler(unique_name("catalog"), Target(folder / "a %41 b"), "%")
+    crawl(crawler, a=spark.range(5))
+    changed, execute = spark.range(7).selectExpr(*columns), Crawler._sql
+
+    def unreliable(self, statement):
+        if statement.startswith(("ALTER", "DROP", "CREATE TABLE")) and next(statements) == failing:
+            raise ConnectionError("catalog lost")
+        return execute(self, statement)
+
+    monkeypatch.setattr(Crawler, "_sql", unreliable)
+    for failing in count():
+        statements = count()
+        try:
+            crawl(crawler, a=changed)
+            break
+        except ConnectionError:
+            assert len(spark.table(crawler.identifier("a")).collect()) in (5, 7)
+    assert failing >= 2 and bag(spark.table(crawler.identifier("a"))) == bag(changed)
+    assert len({file.parent for file in files_in(folder, "*.parquet")}) == 1
