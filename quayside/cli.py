@@ -33,7 +33,7 @@ def ingest(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
     stop = threading.Event()
     previous = signal.signal(signal.SIGTERM, lambda *_: stop.set())
     try:
-        exit_code = ingestion.run(arguments.start_type, stop_when=lambda _: stop.is_set())
+        exit_code = ingestion.run(arguments.start_type, None, lambda _: stop.is_set(), arguments.take_over)
     finally:
         signal.signal(signal.SIGTERM, previous)
     status(ingestion, arguments)
@@ -55,7 +55,7 @@ def status(ingestion: Ingestion, _: argparse.Namespace) -> int:
     if run is None:
         _report({"task_status": "ready"})
         return FAILURE
-    facts = {name: getattr(run, name) for name in ("run_no", "start_type", "task_status", "stop_reason")}
+    facts = {name: getattr(run, name) for name in ("run_no", "start_type", "task_status", "stop_reason", "is_alive")}
     errors = {str(name): run.tables[name].error_text for name in run.in_state("errored")}
     _report({**facts, **run.statistics, "errors": errors})
     return SUCCESS if run.succeeded else FAILURE
@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("settings", help="the path of the deployment's JSON settings")
         commands[command].set_defaults(command=command)
     commands[ingest].add_argument("--start-type", choices=START_TYPES, help="by default it follows from the last run")
+    commands[ingest].add_argument("--take-over", action="store_true", help="don't wait for a run that seems alive")
     commands[crawl].add_argument("--refresh", action="store_true", help="copy unchanged tables again too")
     commands[publish].add_argument("--append", action="store_true", help="keep the rows that the tables have")
     commands[clear].add_argument("--source", action="store_true", help="empty the seeded source table too")

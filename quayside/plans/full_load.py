@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import StartRefused
+from quayside.errors import StartRefused, WriteConflict
 from quayside.functions.names import TableName, quoted
 from quayside.functions.stamps import stamp, utc_now
 from quayside.plans.journal import Run, RunRecorder, TableStatus
@@ -29,6 +29,7 @@ from quayside.vocabulary import FINISHED_MARK, RELOAD, RESUME, START, START_TYPE
 log = logging.getLogger(__name__)
 
 STOP_CHECK_SECONDS = 0.5
+HEARTBEAT_SECONDS = 30.0
 
 StopCondition = Callable[[Run], bool]
 
@@ -39,6 +40,10 @@ class LoadTask:
 
     `transform` changes every table's rows on the way, `stamp_column` adds the load's start time to
     them, and `partition_by` gives each value of these columns a folder, at the price of a shuffle.
+
+    Code can't be compared, so a transformed load is resumed only under an unchanged `transform_version`.
+    A table that the mapping stops selecting loses its copy; one that is missing from the source keeps
+    it, unless `withdraw_vanished` is set.
     """
 
     source: Source
@@ -49,6 +54,9 @@ class LoadTask:
     stamp_column: str | None = None
     partition_by: Sequence[str] = ()
     concurrent_tables: int = CONCURRENT_JOBS
+    transform_version: str | None = None
+    withdraw_vanished: bool = False
+    heartbeat_seconds: float = HEARTBEAT_SECONDS
 
     @property
     def settings(self) -> dict[str, Any]:
@@ -58,41 +66,77 @@ class LoadTask:
             "source": self.source.identity,
             "target": self.target.folder.uri,
             "file_format": self.file_format.name,
-            "transform": getattr(self.transform, "__qualname__", None),
+            "transform": {"version": self.transform_version} if self.transform else None,
             "stamp_column": self.stamp_column,
             "partition_by": list(self.partition_by),
         }
 
     def run(
-        self, start_type: str | None = None, started_at: datetime | None = None, stop_when: StopCondition | None = None
+        self,
+        start_type: str | None = None,
+        started_at: datetime | None = None,
+        stop_when: StopCondition | None = None,
+        take_over: bool = False,
     ) -> Run:
         """Load the tables. One that fails is recorded as errored, and the others go on.
 
         Without a `start_type`, a new task makes a first start, one that was stopped or killed resumes, and
         one that has finished, failed or changed its settings reloads. Once `stop_when` holds, running
         writes are cancelled and no further table begins.
+
+        While another run is alive, nothing is started unless `take_over` is set. That run is watched, and
+        returned once it has ended or `stop_when` holds; only if it dies does this one begin.
         """
-        selected = self.mapping.select(self.source.tables())
         last = self.target.journal.last_run()
-        start_type = self._start_type(start_type, last, selected)
-        run = Run(last.run_no + 1 if last else 1, start_type, (started_at or utc_now()).isoformat(), self.settings)
-        if start_type == RESUME:
-            run.load_stamp = last.load_stamp
-            run.update({name: last.tables[name] for name in set(last.in_state("loaded")) & set(selected)})
-
+        if last and last.is_alive and not take_over:
+            log.info("run %d is under way; waiting for it", last.run_no)
+            for last in self.target.journal.watch():
+                if last and (last.has_ended or (stop_when and stop_when(last))):
+                    last.watched = True
+                    return last
+
+        offered = self.source.tables()
+        selected = self.mapping.select(offered)
+        run = self._next_run(last, self._start_type(start_type, last, selected), started_at)
+        if run.start_type == RESUME:
+            _take_over_tables(run, last, selected)
+        try:
+            recorder = self._begin(run, selected)
+        except WriteConflict:
+            return self.run(start_type, started_at, stop_when)
+        return self._carry_out(recorder, offered, stop_when)
+
+    def reload_tables(self, names: Collection[TableName]) -> Run:
+        """After a finished run, load just these tables again, in a run that takes over all the others."""
+        last, offered = self.target.journal.last_run(), self.source.tables()
+        if last is None or not last.succeeded or last.settings != self.settings:
+            raise StartRefused("single tables can be reloaded only after a finished run with these settings")
+        run, selected = self._next_run(last, RELOAD), self.mapping.select(offered)
+        _take_over_tables(run, last, set(selected) - set(names))
+        return self._carry_out(self._begin(run, selected), offered, None)
+
+    def _next_run(self, last: Run | None, start_type: str, started_at: datetime | None = None) -> Run:
+        return Run(last.run_no + 1 if last else 1, start_type, (started_at or utc_now()).isoformat(), self.settings)
+
+    def _begin(self, run: Run, selected: list[TableName]) -> RunRecorder:
         self.target.prepare()
-        recorder = self.target.journal.begin(run, [name for name in selected if name not in run.tables])
-        self._load_queued(recorder, stop_when)
+        queued = [name for name in selected if name not in run.tables]
+        return self.target.journal.begin(run, queued, self.heartbeat_seconds)
+
+    def _carry_out(self, recorder: RunRecorder, offered: list[TableName], stop_when: StopCondition | None) -> Run:
+        run = recorder.run
+        with recorder.heartbeat():
+            self._load_queued(recorder, stop_when)
+            if run.run_no > 1 and run.counts["loaded"] == len(run.tables):
+                self._withdraw_all_but(list(run.tables), offered)
 
         if run.in_state("queued", "loading"):
             recorder.ended("stopped", "stopped on request")
         elif errored := run.in_state("errored"):
-            recorder.ended("failed", f"{len(errored)} of {len(selected)} tables errored")
+            recorder.ended("failed", f"{len(errored)} of {len(run.tables)} tables errored")
         else:
-            if last:
-                self._withdraw_all_but(selected)
             recorder.ended("stopped", FINISHED_MARK)
-        log.info("run %d (%s) ended at %d%%: %s", run.run_no, start_type, run.progress_percent, run.stop_reason)
+        log.info("run %d (%s) ended at %d%%: %s", run.run_no, run.start_type, run.progress_percent, run.stop_reason)
         return run
 
     def transformed(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +146,8 @@ class LoadTask:
         return rows.withColumn(self.stamp_column, stamp(load_stamp)) if self.stamp_column else rows
 
     def _start_type(self, wanted: str | None, last: Run | None, selected: list[TableName]) -> str:
-        resumable = last is not None and not last.succeeded and last.settings == self.settings
+        comparable = self.transform is None or self.transform_version is not None
+        resumable = comparable and last is not None and not last.succeeded and last.settings == self.settings
         # If failed runs resumed by themselves, one table that keeps failing would leave all others stale.
         interrupted = resumable and last.task_status != "failed"
         start_type = wanted or (START if last is None else RESUME if interrupted else RELOAD)
@@ -160,7 +205,7 @@ class LoadTask:
         table.discard_leftovers()
         return copy.row_count
 
-    def _withdraw_all_but(self, selected: list[TableName]) -> None:
+    def _withdraw_all_but(self, selected: list[TableName], offered: list[TableName]) -> None:
         """Take away the copies that earlier runs made of tables which are no longer selected."""
 
         def withdraw(name: TableName) -> None:
@@ -168,4 +213,12 @@ class LoadTask:
             if "loaded_in_run" in table.version().notes:
                 table.clear()
 
-        run_concurrently(self.target.folder.spark, withdraw, set(self.target.tables()) - set(selected))
+        unselected = set(self.target.tables()) - set(selected)
+        unwanted = unselected if self.withdraw_vanished else unselected & set(offered)
+        run_concurrently(self.target.folder.spark, withdraw, unwanted)
+
+
+def _take_over_tables(run: Run, last: Run, wanted: Collection[TableName]) -> None:
+    """Count the wanted tables that `last` has loaded as loaded in `run`, which then shares their stamp."""
+    run.load_stamp = last.load_stamp
+    run.update({name: last.tables[name] for name in set(last.in_state("loaded")) & set(wanted)})

@@ -50,10 +50,15 @@ class Ingestion:
             self.settings.open_format(),
             stamp_column=self.settings.stamp_column,
             concurrent_tables=self.settings.concurrent_tables,
+            withdraw_vanished=self.settings.withdraw_vanished,
         )
 
     def run(
-        self, start_type: str | None = None, started_at: datetime | None = None, stop_when: StopCondition | None = None
+        self,
+        start_type: str | None = None,
+        started_at: datetime | None = None,
+        stop_when: StopCondition | None = None,
+        take_over: bool = False,
     ) -> int:
         """Go through the stages until one fails, recording each in the state; returns the exit code."""
         now = started_at or utc_now()
@@ -63,8 +68,9 @@ class Ingestion:
             self.state.merge(now, "database", endpoint=self.source.identity)
             self.target.prepare()
             self.state.merge(now, "storage", folder=self.target.folder.path)
-            run = self.task().run(start_type, now, stop_when)
-            self.state.merge(now, "replication", run_no=str(run.run_no), stop_reason=run.stop_reason)
+            run = self.task().run(start_type, now, stop_when, take_over)
+            if not run.watched:
+                self.state.merge(now, "replication", run_no=str(run.run_no), stop_reason=run.stop_reason)
             run.raise_unless_succeeded()
         except Exception as error:
             log.error("the ingestion failed: %s", describe_error(error, self.secrets))

@@ -2,19 +2,26 @@
 
 Every change of a table's state is one small numbered record. The first and the last record of a run
 list all its tables, so only the run of a killed process has to be pieced together from its records.
+
+A running task also writes a record at regular intervals. Each says until when the run is to be taken
+for alive, so that other processes can tell a long run from a dead one.
 """
 
 from __future__ import annotations
 
 import threading
+import time
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quayside.errors import LoadFailed
+from quayside.errors import LoadFailed, WriteConflict
 from quayside.functions.names import TableName
 from quayside.functions.stamps import utc_now
 from quayside.storage.documents import DocumentLog, RenewableFolder
@@ -28,6 +35,10 @@ RECORD_SCHEMA = """
     changes array<struct<schema_name: string, table_name: string, table_state: string,
                          rows_loaded: bigint, error_text: string>>"""
 
+# A run counts as dead after so many heartbeats are missing. This has to cover differences between clocks.
+MISSED_HEARTBEATS = 5
+LONGEST_WATCH_PAUSE_SECONDS = 15
+
 
 class TableStatus(NamedTuple):
     table_state: str
@@ -37,7 +48,10 @@ class TableStatus(NamedTuple):
 
 @dataclass
 class Run:
-    """One run of a task. A resumed run also lists the tables that it took over as loaded."""
+    """One run of a task. A resumed run also lists the tables that it took over as loaded.
+
+    `watched` marks a run that the caller didn't start but found under way.
+    """
 
     run_no: int
     start_type: str
@@ -45,6 +59,8 @@ class Run:
     settings: dict[str, Any]
     task_status: str = "running"
     stop_reason: str | None = None
+    alive_until: datetime = field(default=datetime.min, compare=False)
+    watched: bool = field(default=False, compare=False)
     tables: dict[TableName, TableStatus] = field(default_factory=dict, init=False)
     counts: Counter[str] = field(default_factory=Counter, init=False)
 
@@ -69,6 +85,14 @@ class Run:
         counters = {f"tables_{state}": self.counts[state] for state in TABLE_STATES}
         return {**counters, "progress_percent": self.progress_percent}
 
+    @property
+    def has_ended(self) -> bool:
+        return self.task_status != "running"
+
+    @property
+    def is_alive(self) -> bool:
+        return not self.has_ended and utc_now() < self.alive_until
+
     @property
     def succeeded(self) -> bool:
         return self.task_status == "stopped" and FINISHED_MARK in (self.stop_reason or "")
@@ -96,13 +120,33 @@ class RunRecorder:
     If another process begins a run of the same task, this one's next record fails with `WriteConflict`.
     """
 
-    def __init__(self, records: DocumentLog, run: Run, queued: Iterable[TableName]):
+    def __init__(self, records: DocumentLog, run: Run, queued: Iterable[TableName], heartbeat_seconds: float):
         self.run = run
+        self._heartbeat_seconds = heartbeat_seconds
         self._records = records
         self._lock = threading.Lock()
         self._next = records.last_number() + 1
+        if self._next > 1 and records.read(self._next - 1)["run_no"] >= run.run_no:
+            raise WriteConflict(f"run {run.run_no} was begun by another process")
         self._store(dict.fromkeys(queued, TableStatus("queued")), whole=True)
 
+    @contextmanager
+    def heartbeat(self) -> Iterator[None]:
+        """Within the block, keep telling other processes that the run is alive."""
+        over = threading.Event()
+
+        def beat() -> None:
+            while not over.wait(self._heartbeat_seconds):
+                self._store({})
+
+        with ThreadPoolExecutor(1, thread_name_prefix="quayside-heartbeat") as pool:
+            beating = pool.submit(beat)
+            try:
+                yield
+            finally:
+                over.set()
+        beating.result()
+
     def table_changed(self, name: TableName, status: TableStatus) -> None:
         self._store({name: status})
 
@@ -114,10 +158,12 @@ class RunRecorder:
         run = self.run
         with self._lock:
             run.update(changes)
+            run.alive_until = utc_now() + timedelta(seconds=MISSED_HEARTBEATS * self._heartbeat_seconds)
             record = {
                 "position": self._next,
                 "run_no": run.run_no,
                 "recorded_at": utc_now().isoformat(),
+                "alive_until": run.alive_until.isoformat(),
                 "task_status": run.task_status,
                 "stop_reason": run.stop_reason,
                 "task_stats": run.statistics,
@@ -152,10 +198,21 @@ class TaskJournal:
         whole, *later = reversed(records)
         run = Run(last["run_no"], **whole["start"], task_status=last["task_status"], stop_reason=last["stop_reason"])
         run.update(_from_entries([*whole["tables"], *(change for record in later for change in record["changes"])]))
+        run.alive_until = datetime.fromisoformat(last.get("alive_until", last["recorded_at"]))
         return run
 
-    def begin(self, run: Run, queued: Iterable[TableName]) -> RunRecorder:
-        return RunRecorder(DocumentLog(self._current.find_or_create()), run, queued)
+    def watch(self) -> Iterator[Run | None]:
+        """The latest run, again and again at growing intervals, until it isn't alive any more."""
+        pause = 0.1
+        while (run := self.last_run()) and run.is_alive:
+            yield run
+            time.sleep(pause)
+            pause = min(1.5 * pause, LONGEST_WATCH_PAUSE_SECONDS)
+        yield run
+
+    def begin(self, run: Run, queued: Iterable[TableName], heartbeat_seconds: float) -> RunRecorder:
+        """Raises `WriteConflict` if another process has begun a run of that number first."""
+        return RunRecorder(DocumentLog(self._current.find_or_create()), run, queued, heartbeat_seconds)
 
     def forget(self) -> None:
         """Drop the task, so that its next run is a first one."""

@@ -62,6 +62,7 @@ class Settings:
     null_token: str | None = None
     stamp_column: str | None = None
     concurrent_tables: int = CONCURRENT_JOBS
+    withdraw_vanished: bool = False
     bookmark_column: str | None = None
     seed: Seed | None = None
     crawl: Crawl | None = None

@@ -1,4 +1,6 @@
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -42,7 +44,7 @@ def test_a_finished_task_can_only_be_reloaded(spark, task_over, start_type):
 
 def test_a_reload_replaces_copies_and_withdraws_tables_that_are_gone(spark, task_over):
     task_over(a=spark.range(3), b=spark.range(3)).run()
-    task = task_over(a=spark.range(2).selectExpr("id", "'new' AS note"))
+    task = replace(task_over(a=spark.range(2).selectExpr("id", "'new' AS note")), withdraw_vanished=True)
     old_files = files_in(task.target.folder, "*.csv")
     assert task.run().start_type == RELOAD
     assert bag(task.target.read(A)) == bag([(0, "new"), (1, "new")])
@@ -128,7 +130,7 @@ def test_an_interrupt_begins_no_further_table(spark, task_over):
 
 def test_the_run_of_a_killed_process_is_resumed(spark, task_over, restart_process):
     task = task_over(a=spark.range(1), b=spark.range(5))
-    recorder = task.target.journal.begin(Run(1, START, "2024-01-01T00:00:00", task.settings), [A, B])
+    recorder = task.target.journal.begin(Run(1, START, "2024-01-01T00:00:00", task.settings), [A, B], 0.5)
     task.target.table(A).replace(spark.range(1), loaded_in_run=1)
     recorder.table_changed(A, TableStatus("loaded", 1))
     recorder.table_changed(B, TableStatus("loading"))
@@ -169,3 +171,39 @@ def test_a_partitioned_load_s_files_follow_its_size_and_not_its_tasks(spark, tas
     task = replace(task_over(a=rows), file_format=PARQUET, partition_by=["month"])
     task.run().raise_unless_succeeded()
     assert len(files_in(task.target.folder, "*.parquet")) == 7
+
+
+def test_a_table_that_is_missing_from_the_source_keeps_its_copy(spark, task_over):
+    task_over(a=spark.range(3), b=spark.range(3)).run()
+    task = task_over(a=spark.range(2))
+    assert task.run().succeeded and task.target.read(B).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "start_type"), [(None, None, RELOAD), ("1", "2", RELOAD), ("1", "1", RESUME)]
+)
+def test_a_transformed_load_resumes_only_under_the_same_version(spark, task_over, before, after, start_type):
+    task = replace(task_over(a=spark.range(1), b=spark.range(1)), transform=lambda rows: rows)
+    replace(task, transform_version=before).run(stop_when=after_one_table)
+    assert replace(task, transform_version=after).run().start_type == start_type
+
+
+def test_starts_that_overlap_a_slow_run_watch_it(spark, task_over):
+    def slowly(rows):
+        time.sleep(3)
+        return rows
+
+    def start(_):
+        return replace(task_over(a=spark.range(3)), transform=slowly, heartbeat_seconds=0.4).run()
+
+    with ThreadPoolExecutor(3) as pool:
+        runs = list(pool.map(start, range(3)))
+    assert sorted(run.watched for run in runs) == [False, True, True]
+    assert all(run.run_no == 1 and run.succeeded for run in runs)
+
+
+def test_a_run_that_seems_alive_is_taken_over_only_on_request(spark, task_over):
+    task = task_over(a=spark.range(1))
+    task.target.journal.begin(Run(1, START, "2024-01-01T00:00:00", task.settings), [A], 3600)
+    assert task.run(stop_when=lambda _: True).watched
+    assert task.run(take_over=True).start_type == RESUME
