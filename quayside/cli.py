@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.operators.listings import folder_totals
 from quayside.plans.clearing import DELETE_LIST, clear_target, list_leftovers
 from quayside.plans.ingestion import FAILURE, SUCCESS, Ingestion
-from quayside.plans.verification import verify_copies
+from quayside.plans.verification import repair_copies, verify_copies
 from quayside.redaction import describe_error
 from quayside.session import build_session, log_to_console
 from quayside.settings import Settings
@@ -69,6 +69,13 @@ def verify(ingestion: Ingestion, _: argparse.Namespace) -> int:
     return SUCCESS if report.where("verdict != 'matches'").isEmpty() else FAILURE
 
 
+def repair(ingestion: Ingestion, _: argparse.Namespace) -> int:
+    """Compare every copy with its source table, and load those again that differ."""
+    ingestion.declare_source()
+    _report_rows(repair_copies(ingestion.task()))
+    return SUCCESS
+
+
 def files(ingestion: Ingestion, _: argparse.Namespace) -> int:
     """Show the files and bytes in each folder of the target."""
     base = ingestion.target.folder
@@ -126,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Copy database tables to files with Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (ingest, increment, status, verify, files, crawl, publish, clear, leftovers):
+    for command in (ingest, increment, status, verify, repair, files, crawl, publish, clear, leftovers):
         commands[command] = choices.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("settings", help="the path of the deployment's JSON settings")
         commands[command].set_defaults(command=command)

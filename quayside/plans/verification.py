@@ -1,9 +1,11 @@
-"""Checking a task's copies against its source."""
+"""Checking a task's copies against its source, and loading the damaged ones again."""
 
 from __future__ import annotations
 
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from quayside.functions.names import TableName, plain_schema
@@ -15,7 +17,7 @@ REPORT_SCHEMA = "schema_name string, table_name string, source_rows bigint, targ
 
 
 def verify_copies(task: LoadTask) -> DataFrame:
-    """One row per selected table, with the `verdict` matches, rows_differ, columns_differ or no_copy.
+    """One row per selected table, with the `verdict` matches, rows_differ, columns_differ, unreadable or no_copy.
 
     Each side is read once. Only counts and order-free checksums leave the tasks that read it.
     """
@@ -28,12 +30,27 @@ def verify_copies(task: LoadTask) -> DataFrame:
     return small_frame(spark, run_concurrently(spark, verify, selected, task.concurrent_tables), REPORT_SCHEMA)
 
 
+def repair_copies(task: LoadTask) -> DataFrame:
+    """Verify a finished load and reload just the tables that differ. Returns the findings with `reloaded`."""
+    findings = verify_copies(task).selectExpr("*", "verdict != 'matches' AS reloaded")
+    if damaged := [TableName(row.schema_name, row.table_name) for row in findings.collect() if row.reloaded]:
+        task.reload_tables(damaged).raise_unless_succeeded()
+    return findings
+
+
 def _compare(task: LoadTask, name: TableName) -> dict[str, Any]:
     stamps = [task.stamp_column] if task.stamp_column else []
     source = task.transformed(task.source.read(name)).drop(*stamps)
     if not task.target.table(name).exists():
         return {"source_rows": source.count(), "target_rows": 0, "verdict": "no_copy"}
-    copy = task.target.read(name).drop(*stamps)
+    try:
+        return _compare_rows(source, task.target.read(name).drop(*stamps))
+    except (PySparkException, Py4JJavaError):
+        # If the source is what can't be read, counting it fails too.
+        return {"source_rows": compare_totals(source, source.limit(0)).first().source_rows, "verdict": "unreadable"}
+
+
+def _compare_rows(source: DataFrame, copy: DataFrame) -> dict[str, Any]:
     if plain_schema(source.schema) != plain_schema(copy.schema):
         return {"source_rows": source.count(), "target_rows": copy.count(), "verdict": "columns_differ"}
     totals = compare_totals(source, copy).first()

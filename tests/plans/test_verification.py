@@ -1,7 +1,7 @@
 from dataclasses import replace
 
-from quayside.plans.verification import verify_copies
-from tests.helpers import bag
+from quayside.plans.verification import repair_copies, verify_copies
+from tests.helpers import bag, files_in
 
 
 def test_each_kind_of_difference_gets_its_verdict(spark, task_over):
@@ -22,3 +22,18 @@ def test_the_task_s_own_transformation_and_stamp_are_no_difference(spark, task_o
     task = replace(task_over(a=spark.range(3)), transform=lambda rows: rows.selectExpr("-id AS n"), stamp_column="at")
     task.run()
     assert verify_copies(task).first().verdict == "matches"
+
+
+def test_a_repair_reloads_just_the_damaged_tables(spark, task_over):
+    task = task_over(**dict.fromkeys(["sound", "doubled", "garbled"], spark.range(0, 3, numPartitions=1)))
+    task.run()
+    files = {file.parents[1].name: file for file in files_in(task.target.folder, "*.csv")}
+    # The damage is made up for the test.
+    files["doubled"].with_name("again.csv").write_text(files["doubled"].read_text())
+    files["garbled"].write_text("id\nno number\n")
+
+    found = repair_copies(task).select("table_name", "verdict", "reloaded")
+    expected = [("sound", "matches", False), ("doubled", "rows_differ", True), ("garbled", "unreadable", True)]
+    assert bag(found) == bag(expected)
+    assert [table for table, file in files.items() if file.exists()] == ["sound"]
+    assert repair_copies(task).where("reloaded").isEmpty() and task.target.journal.last_run().run_no == 2
