@@ -13,13 +13,12 @@ from quayside.functions.stamps import stamp, utc_now
 from quayside.plans.crawling import Crawler
 from quayside.plans.deployment_state import DeploymentState
 from quayside.plans.full_load import LoadTask, StopCondition
-from quayside.plans.incremental import IncrementalLoad, IncrementalRun
+from quayside.plans.incremental import IncrementalRun, load_new_rows
 from quayside.plans.mapping import TableMapping
 from quayside.plans.publishing import publish_copies
 from quayside.plans.seeding import set_up_table
 from quayside.plans.target import Target
 from quayside.redaction import describe_error
-from quayside.session import run_concurrently
 from quayside.settings import Seed, Settings
 from quayside.sources.base import Database
 from quayside.storage.folders import Folder
@@ -100,20 +99,7 @@ class Ingestion:
 
     def load_new_rows(self) -> dict[TableName, IncrementalRun]:
         """Add to each selected table's copy the rows that are stamped after its bookmark."""
-        column, task = self.settings.bookmark_column, self.task()
-        if column is None:
-            raise SettingsError("an incremental load needs a bookmark_column")
-        self.target.prepare()
-        load_stamp = utc_now().isoformat()
-
-        def load(name: TableName) -> IncrementalRun:
-            job = IncrementalLoad(self.target.table(name, task.file_format), column)
-            mark = job.bookmark()
-            rows = self.source.read(name) if mark is None else self.source.read_for_increment(name, column, mark)
-            return job.run(task.stamped(rows, load_stamp))
-
-        selected = task.mapping.select(self.source.tables())
-        return dict(zip(selected, run_concurrently(self._spark, load, selected, task.concurrent_tables)))
+        return load_new_rows(self.task(), self.settings.bookmark_column or {})
 
     def crawl(self, refresh: bool = False) -> dict[str, str]:
         """Publish the source's tables in the catalog; see `Crawler.crawl`."""

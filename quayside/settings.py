@@ -63,7 +63,7 @@ class Settings:
     stamp_column: str | None = None
     concurrent_tables: int = CONCURRENT_JOBS
     withdraw_vanished: bool = False
-    bookmark_column: str | None = None
+    bookmark_column: str | dict[str, str] | None = None
     seed: Seed | None = None
     crawl: Crawl | None = None
     warehouse: dict[str, Any] | None = field(default=None, repr=False)

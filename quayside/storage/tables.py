@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -42,6 +42,12 @@ class Load:
     schema_json: str
     partition_by: tuple[str, ...]
     dialect_json: str = "{}"
+    compacted_up_to: str | None = None
+
+    @property
+    def last_write(self) -> str:
+        """Names the newest write whose rows the load holds; compacting doesn't change that."""
+        return self.compacted_up_to or self.folder
 
     def has_schema(self, schema: StructType) -> bool:
         """Whether the load has these columns and types, in this order."""
@@ -141,10 +147,13 @@ class StoredTable:
         base = self.version()
         return self.commit(base, [self.stage(base, rows)], **notes)
 
-    def compact(self) -> Version:
-        """Rewrite the loads that appends have piled up as one; rows and notes stay the same."""
+    def compact(self, start: int = 0, stop: int | None = None) -> Version:
+        """Rewrite a range of the loads that appends have piled up as one; rows and notes stay the same."""
         base = self.version()
-        return self.commit(base, [self.stage(base, self.read_loads(base.loads))], **base.notes)
+        loads = list(base.loads)
+        merged = self.stage(base, self.read_loads(loads[start:stop]))
+        loads[start:stop] = [replace(merged, compacted_up_to=loads[start:stop][-1].last_write)]
+        return self.commit(base, loads, **base.notes)
 
     def clear(self) -> None:
         """Withdraw the copy from readers and forget the notes. A write that is under way can't commit after this."""
