@@ -92,7 +92,7 @@ def crawl(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
 
 
 def publish(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
-    """Load the copies into a SQL warehouse, replacing the rows of its tables."""
+    """Send a SQL warehouse the loads that it lacks, so that its tables equal the copies."""
     for name, row_count in ingestion.publish(arguments.append).items():
         _report({"table": str(name), "rows_inserted": row_count})
     return SUCCESS

@@ -113,16 +113,17 @@ def test_a_database_s_new_rows_are_added(spark, quayside, settings, seed):
     assert quayside("verify")[0] == 0
 
 
-def test_publish_creates_appends_and_replaces(spark, quayside, settings, tmp_path):
+def test_publish_creates_tables_and_sends_each_load_once(spark, quayside, settings, tmp_path):
     names = [f"staff_{number}" for number in range(6)]
     settings["source"]["stored_as"] = dict.fromkeys(names, "staff")
     settings["warehouse"] = {"url": f"jdbc:derby:memory:{unique_name('warehouse')};create=true"}
     (tmp_path / "mapping.json").write_text(TableMapping.of("%").text)
     warehouse = JdbcDatabase(spark, **settings["warehouse"])
     quayside("ingest")
-    for options, row_count in (([], 2), (["--append"], 4), ([], 2)):
-        assert quayside("publish", *options) == (0, [{"table": f"dbo.{name}", "rows_inserted": 2} for name in names])
-        assert [warehouse.count(name) for name in warehouse.tables()] == [row_count] * len(names)
+    for options, sent in (([], 2), (["--append"], 0), ([], 0)):
+        reports = [{"table": f"dbo.{name}", "rows_inserted": sent} for name in names]
+        assert quayside("publish", *options) == (0, reports)
+        assert [warehouse.count(name) for name in warehouse.tables()] == [2] * len(names)
 
 
 def test_the_examples_are_usable(spark):
