@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.listings import folder_totals
-from quayside.plans.clearing import DELETE_LIST, clear_target, list_leftovers
+from quayside.plans.clearing import DELETE_LIST, clear_target, list_for_deletion, list_leftovers
 from quayside.plans.ingestion import FAILURE, SUCCESS, Ingestion
 from quayside.plans.verification import repair_copies, verify_copies
 from quayside.redaction import describe_error
 from quayside.session import build_session, log_to_console
 from quayside.settings import Settings
+from quayside.sources.catalog import CatalogDatabase
+from quayside.storage.folders import Folder
 from quayside.storage.objects import list_files
 from quayside.storage.scratch import release_scratch
 from quayside.vocabulary import START_TYPES
@@ -102,13 +104,16 @@ def clear(ingestion: Ingestion, arguments: argparse.Namespace) -> int:
     """Forget the task and take away all copies, so that the next run is a first start."""
     if arguments.source:
         ingestion.clear_source()
-    _report_delete_list(ingestion, clear_target(ingestion.target))
+        if isinstance(source := ingestion.source, CatalogDatabase):
+            cleared = source.leftovers(ingestion.settings.seed.name)
+            _report_delete_list(source.location, list_for_deletion(source.location, cleared))
+    _report_delete_list(ingestion.target.folder, clear_target(ingestion.target))
     return SUCCESS
 
 
 def leftovers(ingestion: Ingestion, _: argparse.Namespace) -> int:
     """Write a delete list of the files that replaced, broken or cleared loads have left."""
-    _report_delete_list(ingestion, list_leftovers(ingestion.target))
+    _report_delete_list(ingestion.target.folder, list_leftovers(ingestion.target))
     return SUCCESS
 
 
@@ -121,12 +126,12 @@ def _report_rows(rows: DataFrame) -> None:
         _report(row.asDict())
 
 
-def _report_delete_list(ingestion: Ingestion, requests: DataFrame | None) -> None:
+def _report_delete_list(base: Folder, requests: DataFrame | None) -> None:
     if requests is None:
         _report({"files_to_delete": 0})
         return
     totals = requests.selectExpr("sum(object_count) AS files_to_delete", "sum(total_bytes) AS bytes_to_delete")
-    _report({**totals.fillna(0).first().asDict(), "delete_list": (ingestion.target.folder / DELETE_LIST).path})
+    _report({**totals.fillna(0).first().asDict(), "delete_list": (base / DELETE_LIST).path})
 
 
 def _parser() -> argparse.ArgumentParser:

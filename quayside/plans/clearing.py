@@ -6,6 +6,8 @@ readers at once and then named in a delete list, for the storage's own bulk dele
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,13 @@ def list_leftovers(target: Target) -> DataFrame | None:
     """
     per_table = run_concurrently(target.folder.spark, lambda name: target.table(name).leftovers(), target.tables())
     folders = [*target.journal.leftovers(), *(folder for found in per_table for folder in found)]
+    return list_for_deletion(target.folder, folders)
+
+
+def list_for_deletion(base: Folder, folders: Sequence[Folder]) -> DataFrame | None:
+    """Store in `base` a delete list of all files in some of its folders; None if there are no folders."""
     if not folders:
-        StoredTable(target.folder / DELETE_LIST).clear()
+        StoredTable(base / DELETE_LIST).clear()
         return None
-    files = list_files(target.folder, [folder.path.removeprefix(f"{target.folder.path}/") for folder in folders])
-    return write_delete_list(files.withColumn("bucket_name", F.lit(target.folder.uri)), target.folder / DELETE_LIST)
+    files = list_files(base, [folder.path.removeprefix(f"{base.path}/") for folder in folders])
+    return write_delete_list(files.withColumn("bucket_name", F.lit(base.uri)), base / DELETE_LIST)

@@ -21,18 +21,18 @@ class CatalogDatabase(Database):
     def __init__(self, database: str, location: Folder, schema_name: str = DEFAULT_SCHEMA):
         self._spark = location.spark
         self._database = quoted(database)
-        self._location = location
+        self.location = location
         self._schema_name = schema_name
 
     @property
     def identity(self) -> str:
-        return self._location.path
+        return self.location.path
 
     def _identifier(self, name: TableName) -> str:
         return f"{self._database}.{quoted(name.table)}"
 
     def _files(self, name: TableName) -> RenewableFolder:
-        return RenewableFolder(self._location / folder_name(name.table))
+        return RenewableFolder(self.location / folder_name(name.table))
 
     def tables(self) -> list[TableName]:
         listed = self._spark.sql(f"SHOW TABLES IN {self._database}").collect()
@@ -45,7 +45,7 @@ class CatalogDatabase(Database):
         return self._spark.table(self._identifier(name))
 
     def create_if_missing(self, name: TableName, schema: T.StructType) -> None:
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {sql_text(self._location.uri)}")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {sql_text(self.location.uri)}")
         if not self.has_table(name):
             table, location = self._identifier(name), sql_text(self._files(name).find_or_create().uri)
             self._spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")

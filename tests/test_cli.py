@@ -89,7 +89,9 @@ def test_a_seeded_source_is_filled_again_only_after_clearing(quayside, settings,
     add_rows(3)
     quayside("ingest")
     assert bag(Target(folder / "landing").read(STAFF)) == first_copy
-    assert quayside("clear", "--source")[0] == quayside("ingest")[0] == 0
+    exit_code, [of_source, _] = quayside("clear", "--source")
+    assert of_source["files_to_delete"] > 0 and of_source["delete_list"].startswith(source["path"])
+    assert exit_code == quayside("ingest")[0] == 0
     assert Target(folder / "landing").read(STAFF).count() == 3
 
 
