@@ -20,7 +20,7 @@ from quayside.storage.scratch import materialize
 
 # A load has a fixed cost plus one per byte, so on log scales its time bends upwards with its size.
 # Each bend is flat for smaller tables and straight for larger ones, so the curve goes on as a power law.
-_BENDS = {f"size_beyond_1e{power}": f"log1p(greatest(row_estimate, 0) / 1e{power})" for power in range(2, 8)}
+_BENDS = {f"beyond_1e{power}": f"log1p(pow(greatest(row_estimate, 0) / 1e{power}, 3)) / 3" for power in range(2, 8)}
 _ROWS = "ln(1D + greatest(row_estimate, 0))"
 _WIDTH = "ln(1D + greatest(column_count, 0))"
 _LONG_TEXTS = "ln(1D + greatest(unlimited_columns, 0))"
