@@ -18,10 +18,10 @@ from quayside.operators.task_logs import EVENT_ORDER, RUN, RUN_TABLE, table_stat
 from quayside.operators.windows import SlicedWindow, as_of_join, earlier_max
 from quayside.storage.scratch import materialize
 
+_ROWS = "ln(1D + greatest(row_estimate, 0))"
 # A load has a fixed cost plus one per byte, so on log scales its time bends upwards with its size.
 # Each bend is flat for smaller tables and straight for larger ones, so the curve goes on as a power law.
-_BENDS = {f"beyond_1e{power}": f"log1p(pow(greatest(row_estimate, 0) / 1e{power}, 3)) / 3" for power in range(2, 8)}
-_ROWS = "ln(1D + greatest(row_estimate, 0))"
+_BENDS = {f"beyond_1e{power}": f"greatest({_ROWS} - log1p(1e{power}), 0)" for power in range(2, 8)}
 _WIDTH = "ln(1D + greatest(column_count, 0))"
 _LONG_TEXTS = "ln(1D + greatest(unlimited_columns, 0))"
 FEATURES = {
@@ -38,6 +38,8 @@ FEATURES = {
 # Machine names are hashed, so the model's size doesn't depend on how many there are.
 FEATURE_SLOTS = 256
 RIDGE = 1e-3
+# Added to every time so that zero has a logarithm. More would flatten the trend of short loads.
+OFFSET_SECONDS = 0.1
 LOG_OF_LARGEST_DOUBLE = math.floor(math.log(sys.float_info.max))
 
 
@@ -85,7 +87,7 @@ def _with_features(loads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadTimeModel:
-    """A ridge regression of ln(1 + seconds), fitted by the normal equations in one pass."""
+    """A ridge regression of the logarithm of the time, fitted by the normal equations in one pass."""
 
     regression: LinearRegressionModel | None
     training_loads: int
@@ -95,7 +97,7 @@ class LoadTimeModel:
     def train(cls, loads: DataFrame) -> LoadTimeModel:
         """Fit to any number of rows of `with_known_facts`; without a single one, all predictions are 0."""
         count, median = loads.selectExpr("count(1)", "percentile_approx(actual_seconds, 0.5)").first()
-        labelled = _with_features(loads).withColumn("label", F.log1p("actual_seconds"))
+        labelled = _with_features(loads).withColumn("label", F.log(F.col("actual_seconds") + OFFSET_SECONDS))
         # Unscaled, a bend that no load has come near gets next to no weight.
         ridge = LinearRegression(solver="normal", regParam=RIDGE, standardization=False, maxIter=2000, tol=1e-9)
         return cls(ridge.fit(labelled) if count else None, count, median or 0.0)
@@ -104,7 +106,8 @@ class LoadTimeModel:
         """Add `predicted_seconds`, which follow the trend also for tables larger than any seen."""
         if self.regression is None:
             return loads.withColumn("predicted_seconds", F.lit(0.0))
-        seconds = f"greatest(expm1(least(prediction, {LOG_OF_LARGEST_DOUBLE})), 0) AS predicted_seconds"
+        finite = f"exp(least(prediction, {LOG_OF_LARGEST_DOUBLE}))"
+        seconds = f"greatest({finite} - {OFFSET_SECONDS}, 0) AS predicted_seconds"
         return self.regression.transform(_with_features(loads)).selectExpr(*loads.columns, seconds)
 
     def errors(self, predictions: DataFrame) -> DataFrame:
