@@ -38,7 +38,10 @@ STOP_WORDS = frozenset(
 )
 
 # The labels. Short blocks say too little to judge; near-good ones look like prose but are not sure.
-GOOD, BAD, NEAR_GOOD, SHORT = "GBNS"
+# A continuation is a short paragraph that follows another of the same element.
+GOOD, BAD, NEAR_GOOD, SHORT, CONTINUATION = "GBNSC"
+
+BLOCK = "text: string, link_chars: int, zone: int, heading: int, continues: boolean, n_chars: int, stop_density: double"
 
 
 @dataclass(frozen=True)
@@ -65,9 +68,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     whole. Null ids and urls and repeated rows pass through, other columns are ignored, and an empty
     table gives no rows.
     """
-    block = "text: string, link_chars: int, zone: int, heading: int, n_chars: int, stop_density: double"
     rows = fill_cores(pages, "page_id").selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "html")
-    rows = map_texts(rows, "html", partial(_measured_blocks, rules.stop_words), f"blocks array<struct<{block}>>")
+    rows = map_texts(rows, "html", partial(_measured_blocks, rules.stop_words), f"blocks array<struct<{BLOCK}>>")
 
     blocks, zone = F.col("blocks"), F.col("zone")
     own_labels = F.array_join(F.transform(blocks, lambda block: _own_label(block, zone, rules)), "")
@@ -107,13 +109,14 @@ def _own_label(block: Column, content_zone: Column, rules: BlockRules) -> Column
     marked, length, stop_density = content_zone > PAGE, block["n_chars"], block["stop_density"]
     most_links = F.when(marked, rules.max_link_density_in_content).otherwise(rules.max_link_density) * length
     inside, is_title = block["zone"] >= content_zone, block["heading"] == 1
+    short = F.when(block["continues"], CONTINUATION).otherwise(SHORT)
     return (
         F.when(is_title & ((marked & inside) | (block["link_chars"] == 0)), NEAR_GOOD)
         .when(~inside | (block["link_chars"] > most_links), BAD)
-        .when(length < rules.short_below, SHORT)
+        .when(length < rules.short_below, short)
         .when((length >= rules.long_from) & (stop_density >= rules.high_stop_density), GOOD)
         .when(marked | (stop_density >= rules.low_stop_density), NEAR_GOOD)
-        .when(length < rules.long_from, SHORT)
+        .when(length < rules.long_from, short)
         .otherwise(BAD)
     )
 
@@ -123,13 +126,13 @@ def _inherited_labels(labels: Column, marked: Column) -> Column:
 
     def settle(run: Column, before: Column, after: Column) -> Column:
         good_before, good_after = marked | before.eqNullSafe(GOOD), marked | after.eqNullSafe(GOOD)
-        # Goodness spreads from a good neighbour as far as the last near-good block. A run without such
-        # a neighbour needs two near-good blocks to vouch for each other.
+        # Goodness spreads from a good neighbour as far as the last near-good block and its continuations.
+        # A run without such a neighbour needs two near-good blocks to vouch for each other.
         reach = (
             F.when(good_before & good_after, "^()(.*)")
-            .when(good_before, f"^()(.*{NEAR_GOOD})")
-            .when(good_after, f"^({SHORT}*+)(.*)")
-            .otherwise(f"^({SHORT}*+)({NEAR_GOOD}.*{NEAR_GOOD})")
+            .when(good_before, f"^()((?:.*{NEAR_GOOD})?{CONTINUATION}*)")
+            .when(good_after, f"^([^{NEAR_GOOD}]*+)(.*)")
+            .otherwise(f"^([^{NEAR_GOOD}]*+)({NEAR_GOOD}.*{NEAR_GOOD}{CONTINUATION}*)")
         )
         n_bad, n_good = (F.length(F.array_join(F.regexp_extract_all(run, reach, group), "")) for group in (1, 2))
         settled = F.concat(F.repeat(F.lit(BAD), n_bad), F.repeat(F.lit(GOOD), n_good))
@@ -138,5 +141,5 @@ def _inherited_labels(labels: Column, marked: Column) -> Column:
     def settle_all(runs: Column) -> Column:
         return F.transform(runs, lambda run, at: settle(run, F.get(runs, at - 1), F.get(runs, at + 1)))
 
-    runs = F.regexp_extract_all(labels, F.lit(f"[{GOOD}{BAD}]|[{NEAR_GOOD}{SHORT}]+"), 0)
+    runs = F.regexp_extract_all(labels, F.lit(f"[{GOOD}{BAD}]|[^{GOOD}{BAD}]+"), 0)
     return F.array_join(let(runs, settle_all), "")

@@ -33,6 +33,7 @@ CLOSED_BY = {
 CHROME_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
+SIDE_TAGS = ("aside", "dialog", "footer", "nav", "template")
 CHROME_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar
@@ -59,27 +60,39 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
+    """`continues` says that the block and the one before are paragraphs of the same element."""
+
     text: str
     link_chars: int
     zone: int
     heading: int
+    continues: bool
 
 
 class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    zone: int
-    heading: int
-    in_link: bool
-    in_header: bool
-
-
-def _open(parent: _Element, tag: str, attribute_text: str) -> _Element:
+    """An open element with what it inherits. `position` is its place in the page, and `depth` in the stack."""
+
+    tag: str = ""
+    position: int = 0
+    depth: int = 0
+    block_tag: str = ""
+    block_parent: int = 0
+    zone: int = PAGE
+    # The depth of an enclosing article that so far counts as chrome because of a class or a form.
+    buried_article: int = 0
+    heading: int = 0
+    in_link: bool = False
+    in_header: bool = False
+
+
+def _open(parent: _Element, tag: str, attribute_text: str, position: int) -> _Element:
     attributes = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text.lower())}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    if tag in ("html", "body") or tag in HEADINGS or parent.block_tag == "pre":
+    is_root, is_block = tag in ("html", "body"), tag in BLOCK_TAGS
+    if is_root or tag in HEADINGS or parent.block_tag == "pre":
         names = []
     words = {word for name in names for word in re.findall("[a-z]+", QUALIFIER.sub("", name))}
+    is_article, buried_article = tag == "article" or any(map(ARTICLE_NAME.fullmatch, names)), 0
     if tag in CHROME_TAGS or "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
         zone = CHROME
     elif tag == "main" or attributes.get("role") == "main":
@@ -87,24 +100,29 @@ def _open(parent: _Element, tag: str, attribute_text: str) -> _Element:
         zone = max(parent.zone, MAIN)
     elif parent.zone == CHROME or words & CHROME_WORDS:
         zone = CHROME
-    elif tag == "article" or any(map(ARTICLE_NAME.fullmatch, names)):
+        buried_article = parent.depth + 1 if is_article else 0 if words & CHROME_WORDS else parent.buried_article
+    elif is_article:
         zone = ARTICLE
     else:
         zone = max(parent.zone, MAIN if any(map(MAIN_NAME.fullmatch, names)) else PAGE)
     is_header = tag == "header" or "header" in words
     return _Element(
         tag=tag,
-        block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
+        position=0 if is_root else position,
+        depth=parent.depth + 1,
+        block_tag=tag if is_block else parent.block_tag,
+        block_parent=parent.position if is_block else parent.block_parent,
         zone=CHROME if is_header and zone == PAGE else zone,
-        heading=HEADINGS.get(tag, 0 if tag in BLOCK_TAGS else parent.heading),
+        buried_article=buried_article,
+        heading=HEADINGS.get(tag, 0 if is_block else parent.heading),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        in_header=parent.in_header or is_header,
+        in_header=(parent.in_header or is_header) and not (is_article or tag == "main"),
     )
 
 
 def _text_runs(page: str) -> Iterator[tuple[str, _Element, bool]]:
     """Each text between two tags, the element around it, and whether its block ends after it."""
-    stack, open_tags, position = [_Element("", "", PAGE, 0, False, False)], Counter(), 0
+    stack, open_tags, position = [_Element()], Counter(), 0
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -122,8 +140,11 @@ def _text_runs(page: str) -> Iterator[tuple[str, _Element, bool]]:
         elif tag and tag not in VOID_TAGS and (tag == "a" or not markup["attributes"].endswith("/")):
             while tag in CLOSED_BY.get(stack[-1].block_tag, ()):
                 close(stack[-1].block_tag)
-            stack.append(_open(stack[-1], tag, markup["attributes"]))
+            stack.append(_open(stack[-1], tag, markup["attributes"], position))
             open_tags[tag] += 1
+            # The article with the title is the page's own, so what wraps it is only layout too.
+            if tag == "h1" and (depth := stack[-1].buried_article) and not any(map(open_tags.get, SIDE_TAGS)):
+                stack[depth:] = [element._replace(zone=ARTICLE, buried_article=0) for element in stack[depth:]]
     yield page[position:], stack[-1], True
 
 
@@ -137,7 +158,7 @@ def split_blocks(page: str) -> Iterator[Block]:
     Character references are decoded, and white space is trimmed and collapsed. Of a header inside the
     content, only the headings count.
     """
-    runs, links, first = [], [], None
+    runs, links, first, last_parent = [], [], None, 0
     for text, element, ends_block in _text_runs(page):
         if text and element.zone != CHROME and (element.heading or not element.in_header):
             runs.append(html.unescape(LONG_REFERENCE.sub(r"&#\1", text)))
@@ -147,5 +168,7 @@ def split_blocks(page: str) -> Iterator[Block]:
                 first = element
         if ends_block:
             if first is not None:
-                yield Block(_plain(runs), len(_plain(links)), first.zone, first.heading)
+                parent = first.block_parent if first.block_tag == "p" else 0
+                yield Block(_plain(runs), len(_plain(links)), first.zone, first.heading, 0 < parent == last_parent)
+                last_parent = parent
             runs, links, first = [], [], None

@@ -39,6 +39,12 @@ CASES = {
     "near-good blocks vouch for each other": (f"<p>No<p>{MEDIUM}<p>{SECOND_MEDIUM}", f"{MEDIUM} {SECOND_MEDIUM}"),
     "a teaser is not the article": (f"<div>{LONG}</div>{LINKS}<article>Read on</article>", LONG),
     "a form around the page": (f"<form><main><p>{LONG}</main><p>{OTHER}</form>", LONG),
+    "layout classes around the titled article": (
+        f"""<div class="content-sidebar-wrap"><article><header><h1>Title</h1></header><p>Text</article>
+        <div class="sidebar"><article><h2>Teaser</h2><p>{OTHER}</article></div><aside><article><h1>More</h1>""",
+        "Title Text",
+    ),
+    "short paragraphs continue a good one": (f"<div><p>{LONG}<p>One.<p>Two.</div><div><p>No<p>No", f"{LONG} One. Two."),
     "references, inline tags and blanks": (
         '<article><P title="a>b">\n A&amp;B &lt;b&gt; <B>bo</B>ld<br>x\t\t&#x1F600;<!-- <p>no --> 1 < 2 </article>',
         "A&B <b> bold x \N{GRINNING FACE} 1 < 2",
