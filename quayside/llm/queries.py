@@ -26,6 +26,7 @@ from quayside.llm.token_files import write_token_files
 from quayside.llm.url_filter import ALLOW, BLOCK, judge_urls
 from quayside.queries.inputs import read_table, read_tables
 from quayside.session import small_frame
+from quayside.storage.folders import Folder
 from quayside.storage.scratch import scratch_folder
 
 URL_RULES = (
@@ -88,13 +89,16 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.withColumns(ends).drop("positions").orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
-def encode_and_read_back(docs: DataFrame, order: Sequence[Column] = (), tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to a scratch folder, and return each document's place and checksum as read from them.
+def encode_and_read_back(
+    docs: DataFrame, order: Sequence[Column] = (), output: Folder | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, and return each document's place and checksum as read back from them.
 
-    The tokenizer's folder is by default the one that the environment variable TOKENIZER_DIR names.
+    By default they go to a scratch folder, and the environment variable TOKENIZER_DIR names the tokenizer's.
     """
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    files = write_token_files(docs, scratch_folder(docs.sparkSession, "tokens"), tokenizer, END_ID, order, by_word=True)
+    folder = output or scratch_folder(docs.sparkSession, "tokens")
+    files = write_token_files(docs, folder, tokenizer, END_ID, order, by_word=True)
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

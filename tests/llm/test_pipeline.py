@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from quayside.llm.token_files import TokenFiles
 from quayside.storage.scratch import materialize
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose
@@ -42,10 +43,11 @@ def test_every_stage_s_decisions_reach_the_token_files(spark, tmp_path):
     assert [row.doc_id for row in docs.orderBy("start").collect()] == mixed
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty(spark, tmp_path, folder):
     write_benchmark(spark, tmp_path)
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    result = corpus_pipeline.run(spark, str(tmp_path), folder / "tokens")
+    assert TokenFiles(folder / "tokens").index().isEmpty()
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
 
 
