@@ -16,6 +16,7 @@ from quayside.llm.quality import drop_low_quality
 from quayside.llm.queries import SCHEDULES, encode_and_read_back
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.queries.inputs import read_table
+from quayside.storage.folders import Folder
 from quayside.storage.scratch import materialize
 
 
@@ -39,13 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, rotating_schedules(docs, *SCHEDULES))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: Folder | None = None) -> DataFrame:
     """Write token files, and return doc_id, start, n_tokens and ids_crc32 for each row, repeats included.
 
     Rows keep the order in which they are stored, which is the curriculum; if they don't come straight from
     Parquet files, they go by doc_id. Null and empty texts give just the end id.
     """
-    return encode_and_read_back(docs, _stored_order(docs))
+    return encode_and_read_back(docs, _stored_order(docs), output)
 
 
 def _stored_order(docs: DataFrame) -> list[Column]:
@@ -68,9 +69,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each one's result in the shared scratch folder."""
+def run(spark: SparkSession, sf_dir: str, output: Folder | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, storing each one's result in the shared scratch folder.
+
+    To keep the token files, name an empty folder as `output`.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"output": output} if stage is encode else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
