@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from quayside.operators.skew import HotKeys
 from quayside.storage.folders import Folder
 from quayside.storage.merged import MergedTable
 from quayside.storage.scratch import materialize
-from quayside.storage.tables import StoredTable, union_all
+from quayside.storage.tables import Load, StoredTable, union_all
 
 
 class ScanCatalog:
     """One row for every table that the scans have ever found.
 
-    A narrow record of every sighting is kept too, because a scan that arrives late changes its
-    source's history in the middle. A merge recomputes only the sources that it brings scans of.
+    Scans that come in order are folded into the stored rows. A narrow record of every sighting is kept
+    too, but read only for a source whose scan arrives late and so changes its history in the middle.
     For `deferred` see `MergedTable`.
     """
 
@@ -35,20 +37,48 @@ class ScanCatalog:
     def merge(self, scans: DataFrame) -> None:
         """Apply scans in any order; applying one again changes nothing in the catalog."""
         stored = self._sightings.append(sightings_of(scans))
-        sightings = self._sightings.read_loads(stored.loads[-1:])
-        if len(stored.loads) > 1:
-            earlier, sources = self._sightings.read_loads(stored.loads[:-1]), sightings.select("source_id").distinct()
-            affected = HotKeys(earlier, ["source_id"]).join(earlier, sources, ["source_id"], "left_semi")
-            sightings = sightings.unionByName(materialize(affected, "sightings"))
+        if self._tables.stored.exists():
+            histories = self._continued_histories(stored.loads[:-1], stored.loads[-1])
+        else:
+            histories = table_histories(self._sightings.read_loads(stored.loads))
 
         history = f"struct({stored.number} AS merge_no, first_seen, last_seen, deprecated_at, versions) AS history"
         described = "struct(scanned_at, table_columns) AS described"
         parts = [
-            table_histories(sightings).selectExpr(*SOURCE_TABLE, history),
+            histories.selectExpr(*SOURCE_TABLE, history),
             scans.where("table_columns IS NOT NULL").selectExpr(*SOURCE_TABLE, described),
         ]
         self._tables.upsert(union_all(parts))
 
+    def _continued_histories(self, earlier: Sequence[Load], new: Load) -> DataFrame:
+        """The histories of all tables of the sources that the new sightings belong to."""
+        sightings, tables = [self._sightings.read_loads([new])], self.tables()
+        large_sources = HotKeys(self._tables.stored.read(), ["source_id"])
+        arrivals = sightings[0].groupBy("source_id").agg(F.expr("min(scanned_at) AS first_new"))
+        touched = materialize(large_sources.join(tables, arrivals, ["source_id"]), "touched-tables")
+        late = touched.where("first_new <= last_seen").select("source_id")
+        if not late.isEmpty():
+            replayed = large_sources.join(self._sightings.read_loads(earlier), late.distinct(), ["source_id"])
+            sightings.append(materialize(replayed, "sightings"))
+            in_order = large_sources.join(touched, late.distinct(), ["source_id"], "left_anti")
+            touched = materialize(in_order, "touched-tables")
+
+        # One sighting with the last known columns stands in for a table's past. It has been counted already.
+        sightings.append(sightings_of(touched.withColumn("scanned_at", F.col("last_seen"))))
+        past = "struct(first_seen, last_seen, deprecated_at, versions - int(table_columns IS NOT NULL) AS versions)"
+        gone_before = "IF(last_seen = past.last_seen, past.deprecated_at, NULL)"
+        return (
+            table_histories(union_all(sightings))
+            .join(touched.selectExpr(*SOURCE_TABLE, f"{past} AS past"), SOURCE_TABLE, "left")
+            .selectExpr(
+                *SOURCE_TABLE,
+                "coalesce(past.first_seen, first_seen) AS first_seen",
+                "last_seen",
+                f"coalesce({gone_before}, deprecated_at) AS deprecated_at",
+                "versions + coalesce(past.versions, 0) AS versions",
+            )
+        )
+
     def tables(self) -> DataFrame:
         """Each table's first and last scan, since when it is gone, and its last known columns."""
         return self._tables.read().selectExpr(

@@ -4,7 +4,7 @@ import pytest
 
 from quayside.plans.scan_catalog import ScanCatalog
 from quayside.queries.inputs import SCHEMAS
-from tests.helpers import bag, frame
+from tests.helpers import bag, files_in, frame
 
 NARROW, WIDE = [("id", "INTEGER", None, True)], [("id", "INTEGER", None, True), ("name", "VARCHAR", 9, True)]
 # What each day's scan found, by source and table.
@@ -16,12 +16,26 @@ SCANS = {
 }
 
 
+def scans_of(spark, day):
+    found = SCANS[day].items()
+    rows = [(source, datetime(2024, 1, day), "db", "dbo", table, 0, columns) for (source, table), columns in found]
+    return frame(spark, SCHEMAS["source_tables"], rows)
+
+
 @pytest.mark.parametrize("days", [[1, 2, 3, 4], [4, 1, 3, 2, 1]], ids=["in order", "late and repeated"])
 def test_the_catalog_reflects_the_scans_in_time_order(spark, folder, days):
     for day in days:
-        found = SCANS[day].items()
-        rows = [(source, datetime(2024, 1, day), "db", "dbo", table, 0, columns) for (source, table), columns in found]
-        ScanCatalog(folder, deferred=2).merge(frame(spark, SCHEMAS["source_tables"], rows))
+        ScanCatalog(folder, deferred=2).merge(scans_of(spark, day))
     facts = ["table_name", "day(first_seen)", "day(last_seen)", "day(deprecated_at)", "versions", "size(table_columns)"]
     expected = [("returns", 1, 4, None, 2, 2), ("vanishes", 1, 3, 4, 3, 1), ("untouched", 1, 1, None, 0, None)]
     assert bag(ScanCatalog(folder).tables().selectExpr(*facts)) == bag(expected)
+
+
+def test_scans_in_order_read_no_old_sightings(spark, folder):
+    ScanCatalog(folder).merge(scans_of(spark, 1))
+    # The files are spoilt on purpose, so that reading one would fail.
+    for file in files_in(folder / "sightings", "*.parquet"):
+        file.write_bytes(b"spoilt")
+    ScanCatalog(folder).merge(scans_of(spark, 2))
+    found = ScanCatalog(folder).tables().select("table_name", "deprecated", "versions")
+    assert bag(found) == bag([("returns", True, 1), ("vanishes", False, 2), ("untouched", False, 0)])
