@@ -5,10 +5,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from quayside.errors import WriteConflict
 from quayside.llm import warc
-from tests.helpers import bag
+from tests.helpers import bag, files_in
 from tests.llm.corpus import PAGES, prose, table
 
 FETCHED_AT = datetime(2024, 1, 2)
@@ -48,6 +49,21 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, folder, as_if
     assert {row.fields["warc-payload-digest"] for row in rows} == {f"sha1:{row[2]}" for row in expected}
 
 
+def test_a_task_that_dies_while_writing_leaves_no_second_copy(spark, folder, monkeypatch):
+    write = warc._write
+
+    def die_at_first(*arguments):
+        for batch in write(*arguments):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield batch
+
+    monkeypatch.setattr(warc, "_write", die_at_first)
+    pages = spark.range(0, 50, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    assert bag(round_trip(pages, folder).selectExpr("bigint(string(payload))")) == bag(spark.range(50))
+    assert len(files_in(folder, ".draft-*")) == 2
+
+
 def test_an_empty_table_gives_no_records(spark, folder):
     assert warc.resolve_revisits(round_trip(table(spark, PAGES, []), folder)).isEmpty()
 
