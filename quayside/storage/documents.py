@@ -73,16 +73,20 @@ class RenewableFolder:
         return self._home / latest["folder"] if latest else None
 
     def find_or_create(self) -> Folder:
-        return self.find() or self.renew()
+        """Raises `WriteConflict` if another writer creates the first generation at the same time."""
+        return self.find() or self._create(1)
 
     def renew(self) -> Folder:
-        old, number = self.find(), self._generations.last_number() + 1
-        new = self._home.new_folder(f"{self.PREFIX}{number}-")
-        self._generations.write(number, {"folder": new.name})
+        old, new = self.find(), self._create(self._generations.last_number() + 1)
         if old:
             old.discard()
         return new
 
+    def _create(self, number: int) -> Folder:
+        new = self._home.new_folder(f"{self.PREFIX}{number}-")
+        self._generations.write(number, {"folder": new.name})
+        return new
+
     def leftovers(self) -> list[Folder]:
         """Earlier generations that are still there because another process made them."""
         current = self._generations.last_number()

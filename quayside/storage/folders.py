@@ -6,8 +6,9 @@ can be removed. A wrong path in a setting or a stored document can therefore nev
 
 from __future__ import annotations
 
+import os
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 from functools import cached_property
 from urllib.parse import quote
 
@@ -81,10 +82,19 @@ class Folder:
         final, draft = (self / name)._location, (self / f".draft-{uuid.uuid4().hex}")._location
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            self._fs.delete(draft, False)
+        claimed = self._claim(draft, final)
+        self._fs.delete(draft, False)
+        if not claimed:
             raise WriteConflict(f"{self.path}/{name} was created by another writer")
 
+    def _claim(self, draft: JavaObject, final: JavaObject) -> bool:
+        """Give the draft its final name unless that is taken. A local rename would replace a file; a link can't."""
+        if self._fs.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(*[self._fs.makeQualified(path).toUri().getPath() for path in (draft, final)])
+                return True
+        return not self._fs.exists(final) and self._fs.rename(draft, final)
+
     def new_folder(self, prefix: str) -> Folder:
         """Create an empty subfolder with a unique name; only such folders can be discarded."""
         folder = self / f"{prefix}{uuid.uuid4().hex}"

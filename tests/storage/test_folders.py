@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pytest
@@ -59,3 +60,10 @@ def test_renewing_leaves_only_another_process_s_folders_behind(folder, restart_p
     # Another process is just making the next generation.
     folder.new_folder(f"{RenewableFolder.PREFIX}4-")
     assert [leftover.path for leftover in working.leftovers()] == [foreign.path]
+
+
+def test_of_simultaneous_writers_exactly_one_creates_the_file(folder):
+    for number in range(30):
+        with ThreadPoolExecutor(6) as pool:
+            writes = {text: pool.submit(folder.write_text, f"{number}.txt", text) for text in "abcdef"}
+        assert [text for text, write in writes.items() if not write.exception()] == [folder.read_text(f"{number}.txt")]
