@@ -2,19 +2,21 @@
 
 Calls and results are linked by hash joins on their conversation and identifier. Each call becomes a
 message of its own, followed at once by its result, and stands behind all calls that it depends on.
+
+Linking and ordering work on identifiers alone. Texts are shuffled once, to gather their conversation;
+only those of conversations too long for one row are sorted across tasks as well.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import broadcast_if_small, with_sums_before
 from quayside.llm.json_schema import parse_whole, violations
 from quayside.operators.skew import fill_cores
 from quayside.storage.scratch import materialize
+from quayside.storage.tables import union_all
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 TOOL_ROLE = "tool"
@@ -46,23 +48,14 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_chars: int =
     calls = calls.withColumn("link", _link(F.col("call.id")))
     spoken = log.where(~is_result & (F.col("text").isNotNull() | (F.size("tool_calls") == 0)))
 
-    entries = _spoken_entries(spoken).unionByName(_tool_entries(calls, results, tools))
-    entries = entries.withColumn("tie", F.xxhash64("json"))
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tie", "json")))["json"]
-    return (
-        _in_parts(entries, log, max_chars)
-        .groupBy("conv", "part")
-        .agg(
-            F.min("position").alias("first_message"),
-            F.count("*").alias("n_messages"),
-            F.count_if("is_call").alias("n_calls"),
-            problems.alias("problems"),
-            (F.size(problems) == 0).alias("valid"),
-            F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
-        )
-        .select("conv.conv_id", "first_message", "n_messages", "n_calls", "problems", "valid", "json")
-    )
+    entries = _spoken_entries(spoken).unionByName(_checked_calls(calls, tools)).unionByName(_result_entries(results))
+    links, long = _links(calls, results), _long_conversations(log, max_chars)
+    if long.isEmpty():
+        return _serialised(_in_one_part(entries, links))
+    long = broadcast_if_small(long)
+    whole = _in_one_part(entries.join(long, "conv", "left_anti"), links.join(long, "conv", "left_anti"))
+    parts = _in_parts(entries.join(long, "conv", "left_semi"), links.join(long, "conv", "left_semi"), max_chars)
+    return _serialised(whole).unionByName(_serialised(parts))
 
 
 def _log(messages: DataFrame) -> DataFrame:
@@ -89,21 +82,20 @@ def _problems(checks: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(found, problem) for problem, found in checks.items()]))
 
 
-def _place(anchor: Column, depth: Column, issued: Column, slot: Column, call_id: Column, is_result: Column) -> Column:
-    """What a conversation is sorted by. A call and its results agree in all but the last two fields."""
-    fields = dict(anchor=anchor, depth=depth, issued=issued, slot=slot, call_id=call_id, is_result=is_result)
-    return F.struct(*[value.alias(name) for name, value in fields.items()], "turn").alias("place")
+def _entries(rows: DataFrame, message: Column, problems: Column, is_call: bool = False) -> DataFrame:
+    """The messages of the output, not yet in order. Those that are neither call nor result have no link."""
+    own = {"json": F.to_json(message), "is_call": F.lit(is_call), "problems": problems}
+    return rows.select("conv", "link", "turn", *[value.alias(name) for name, value in own.items()])
 
 
 def _spoken_entries(spoken: DataFrame) -> DataFrame:
-    turn = F.col("turn")
-    return spoken.select(
-        "conv",
-        _place(turn, F.lit(0), turn, F.lit(-1), F.lit(""), F.lit(False)),
-        F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"),
-        F.lit(False).alias("is_call"),
-        _problems({"missing role": F.isnull("role")}).alias("problems"),
-    )
+    message = F.struct(F.col("text").alias("content"), "role")
+    return _entries(spoken.withColumn("link", F.lit(None)), message, _problems({"missing role": F.isnull("role")}))
+
+
+def _result_entries(results: DataFrame) -> DataFrame:
+    message = F.struct(F.col("text").alias("content"), F.lit(TOOL_ROLE).alias("role"), "tool_call_id")
+    return _entries(results, message, F.array())
 
 
 def _checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -121,48 +113,21 @@ def _checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
         "call.id",
         "call.name",
     )
-    return parsed.select(
-        "link",
-        "turn",
-        F.to_json(F.struct("role", F.array(call).alias("tool_calls"))).alias("json"),
-        F.lit(True).alias("is_call"),
-        F.concat(_problems(checks), F.when(~malformed, invalid).otherwise(F.array())).alias("problems"),
-    )
-
-
-def _tool_entries(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    answer = F.to_json(F.struct(F.col("text").alias("content"), F.lit(TOOL_ROLE).alias("role"), "tool_call_id"))
-    answers = results.select(
-        "link", "turn", answer.alias("json"), F.lit(False).alias("is_call"), F.array().alias("problems")
-    )
-    links = _links(calls, results).hint("shuffle_hash")
-    linked = _checked_calls(calls, tools).unionByName(answers).join(links, "link", "left")
-    checks = {
-        "missing call id": F.isnull("link.id"),
-        "repeated call id": F.col("n_calls") > 1,
-        "result without call": F.isnull("n_calls"),
-        "call without result": F.col("is_call") & F.isnull("n_results"),
-        "repeated result": F.col("n_results") > 1,
-        "unknown dependency": F.col("dangling"),
-        "cyclic dependency": F.col("cyclic"),
-    }
-    issued = F.coalesce("issued", "turn")
-    anchor, depth = F.coalesce("moved.anchor", issued), F.coalesce("moved.depth", F.lit(0))
-    place = _place(anchor, depth, issued, F.coalesce("slot", F.lit(0)), F.col("link.id"), ~F.col("is_call"))
-    problems = F.concat("problems", _problems(checks)).alias("problems")
-    return linked.select("link.conv", place, "json", "is_call", problems)
+    problems = F.concat(_problems(checks), F.when(~malformed, invalid).otherwise(F.array()))
+    return _entries(parsed, F.struct("role", F.array(call).alias("tool_calls")), problems, is_call=True)
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """A stored table with one row per identifier that a call has: its counts, and where its first call goes.
+    """One row per identifier that a call has. `linked` holds its counts, and where its first call goes.
 
     Both sides are reduced to one row per identifier first, so reused identifiers multiply nothing.
     """
     first = F.min(F.struct(F.col("turn").alias("issued"), "slot", "call.depends_on")).alias("first")
     issued = calls.groupBy("link").agg(first, F.count("*").alias("n_calls")).select("link", "first.*", "n_calls")
+    issued = materialize(issued, "calls")
     answered = results.groupBy("link").agg(F.count("*").alias("n_results"))
-    links = materialize(issued.join(answered.hint("shuffle_hash"), "link", "left"), "links")
-    return materialize(links.drop("depends_on").join(_topological_moves(links), "link", "left"), "places")
+    links = issued.join(answered.hint("shuffle_hash"), "link", "left").join(_topological_moves(issued), "link", "left")
+    return links.select("link.conv", "link", F.struct(*links.drop("link", "depends_on").columns).alias("linked"))
 
 
 def _topological_moves(links: DataFrame) -> DataFrame:
@@ -175,30 +140,91 @@ def _topological_moves(links: DataFrame) -> DataFrame:
     edges = links.select("link.conv", "link", "issued", F.explode(F.array_compact("depends_on")).alias("needed"))
     edges = edges.select("link", "issued", _link(F.col("needed")).alias("needed"))
     chains = links.selectExpr("link AS needed", "issued AS anchor", "array(link.id) AS path")
-    steps = [edges.join(chains, "needed", "left_anti").select("link", F.lit(True).alias("dangling"))]
 
     closes_cycle = F.array_contains("path", F.col("link.id")).eqNullSafe(True)
-    chain = F.when(~closes_cycle, F.struct("anchor", F.size("path").alias("depth"), "path"))
+    dangles = F.isnull("path")
+    findings = [
+        F.max(F.when(~dangles & ~closes_cycle, F.expr("struct(anchor, size(path) AS depth, path)"))).alias("moved"),
+        F.bool_or(dangles).alias("dangling"),
+        F.bool_or(closes_cycle).alias("cyclic"),
+    ]
+    steps = []
     while True:
-        reached = edges.join(chains, "needed").where("anchor >= issued").groupBy("link")
-        step = materialize(reached.agg(F.max(chain).alias("moved"), F.bool_or(closes_cycle).alias("cyclic")), "chains")
-        steps.append(step.withColumn("moved", F.col("moved").dropFields("path")))
-        if step.isEmpty():
+        # In the first pass every call starts a chain, so an edge that meets none dangles.
+        reached = edges.join(chains, "needed", "inner" if steps else "left").where(dangles | F.expr("anchor >= issued"))
+        steps.append(materialize(reached.groupBy("link").agg(*findings), "chains"))
+        moved = steps[-1].where("moved IS NOT NULL")
+        if moved.isEmpty():
             break
-        chains = step.selectExpr("link AS needed", "moved.anchor", "array_append(moved.path, link.id) AS path")
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), steps)
+        chains = moved.selectExpr("link AS needed", "moved.anchor", "array_append(moved.path, link.id) AS path")
+    together = union_all(steps).withColumn("moved", F.col("moved").dropFields("path"))
     return together.groupBy("link").agg(*[F.max(name).alias(name) for name in ("moved", "dangling", "cyclic")])
 
 
-def _in_parts(entries: DataFrame, log: DataFrame, max_chars: int) -> DataFrame:
-    """Add part and position; both are 0 except in the long conversations, which alone need sorting for it."""
+def _placed(entries: DataFrame) -> DataFrame:
+    """From `linked`, each entry's problems and what it is sorted by: its place, and then a hash of its content."""
+    linked, spoken = F.col("linked"), F.isnull("link")
+    checks = {
+        "missing call id": ~spoken & F.isnull("link.id"),
+        "repeated call id": linked["n_calls"] > 1,
+        "result without call": ~spoken & linked.isNull(),
+        "call without result": F.col("is_call") & linked["n_results"].isNull(),
+        "repeated result": linked["n_results"] > 1,
+        "unknown dependency": linked["dangling"],
+        "cyclic dependency": linked["cyclic"],
+    }
+    issued = F.coalesce(linked["issued"], "turn")
+    # A call and its results agree in all but the last two fields.
+    place = F.struct(
+        F.coalesce(linked["moved"]["anchor"], issued).alias("anchor"),
+        F.coalesce(linked["moved"]["depth"], F.lit(0)).alias("depth"),
+        issued.alias("issued"),
+        F.when(spoken, -1).otherwise(F.coalesce(linked["slot"], F.lit(0))).alias("slot"),
+        "link.id",
+        (~F.col("is_call")).alias("is_result"),
+        "turn",
+    )
+    added = {"place": place, "tie": F.xxhash64("json"), "problems": F.concat("problems", _problems(checks))}
+    return entries.withColumns(added).select("conv", "json", "is_call", *added)
+
+
+def _long_conversations(log: DataFrame, max_chars: int) -> DataFrame:
     sizes = log.groupBy("conv").agg(F.sum(F.length(F.to_json(F.struct("*")))).alias("n_chars"))
-    long = materialize(sizes.where(F.col("n_chars") > max_chars).select("conv"), "long-conversations")
-    whole = entries.withColumns({"part": F.lit(0).cast("long"), "position": F.lit(0).cast("long")})
-    if long.isEmpty():
-        return whole
-    long = broadcast_if_small(long)
-    stored = materialize(entries.join(long, "conv", "left_semi"), "messages")
+    return materialize(sizes.where(F.col("n_chars") > max_chars).select("conv"), "long-conversations")
+
+
+def _in_one_part(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Place the entries of conversations of bounded size. They meet their links in the shuffle that gathers them."""
+    gathered = entries.unionByName(links, allowMissingColumns=True).repartition("conv")
+    linked = F.first("linked", ignorenulls=True).over(Window.partitionBy("conv", "link"))
+    zero = F.lit(0).cast("long")
+    placed = _placed(gathered.withColumn("linked", linked).where("json IS NOT NULL"))
+    return placed.withColumns({"part": zero, "position": zero})
+
+
+def _in_parts(entries: DataFrame, links: DataFrame, max_chars: int) -> DataFrame:
+    """Place the entries of conversations of any size, number them, and cut them into parts."""
+    # Once the links are stored, adaptive execution can split the join for a much reused identifier.
+    links = materialize(links.drop("conv"), "links").hint("shuffle_hash")
+    linked = entries.where("link IS NOT NULL").join(links, "link", "left")
+    placed = _placed(linked.unionByName(entries.where("link IS NULL"), allowMissingColumns=True))
+    stored = materialize(placed, "messages")
     numbered = with_sums_before(stored, ["place", "tie"], by=["conv"], position=F.lit(1), offset=F.length("json"))
-    parts = numbered.withColumn("part", F.expr(f"offset DIV {max_chars}")).select(*whole.columns)
-    return whole.join(long, "conv", "left_anti").unionByName(parts)
+    return numbered.withColumn("part", F.expr(f"offset DIV {max_chars}"))
+
+
+def _serialised(entries: DataFrame) -> DataFrame:
+    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "tie", "json")))["json"]
+    return (
+        entries.groupBy("conv", "part")
+        .agg(
+            F.min("position").alias("first_message"),
+            F.count("*").alias("n_messages"),
+            F.count_if("is_call").alias("n_calls"),
+            problems.alias("problems"),
+            (F.size(problems) == 0).alias("valid"),
+            F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+        )
+        .select("conv.conv_id", "first_message", "n_messages", "n_calls", "problems", "valid", "json")
+    )
