@@ -1,7 +1,12 @@
 """Validating JSON against a JSON Schema that comes in a column, with built-in functions only.
 
-These keywords count, at any depth: type, enum, required, properties, additionalProperties, items,
-minimum, maximum, minLength, maxLength, minItems and maxItems. Others are ignored.
+The `KEYWORDS` count at any depth; others are ignored. References may point anywhere within the schema,
+also recursively, and one that leads nowhere is a violation. Patterns are Java's, and one that doesn't
+compile fails the job.
+
+Value and schema are walked down together, level by level. A violation is written as the branches of
+anyOf, oneOf and not that it lies in, one per line, and then its text. On the way back up, each such
+choice is decided by which of its branches have none.
 """
 
 from __future__ import annotations
@@ -13,14 +18,22 @@ from quayside.llm.frames import let
 
 # Read as strings, nested schemas and lists of types stay JSON text.
 KEYWORDS = """
-    type string, enum array<variant>, required array<string>, properties map<string, string>,
-    additionalProperties string, items string, minimum double, maximum double,
-    minLength bigint, maxLength bigint, minItems bigint, maxItems bigint"""
-
-NODES = "array<struct<path: string, json: string, schema: string>>"
+    type string, enum array<variant>, const variant,
+    minimum double, maximum double, exclusiveMinimum double, exclusiveMaximum double, multipleOf decimal(38, 18),
+    minLength bigint, maxLength bigint, pattern string,
+    items string, prefixItems array<string>, minItems bigint, maxItems bigint, uniqueItems boolean,
+    properties map<string, string>, additionalProperties string, required array<string>,
+    minProperties bigint, maxProperties bigint,
+    `$ref` string, allOf array<string>, anyOf array<string>, oneOf array<string>, `not` string"""
+
+# `followed` holds the references that led to the node without descending into its value.
+NODES = "array<struct<branch: string, path: string, json: string, schema: string, followed: array<string>>>"
+TEXTS = "array<string>"
 
 # A JSON value's type by its first character; what remains are numbers.
 TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# Spark parses no JSON that is nested deeper.
+DEEPEST_VALUE = 1000
 
 
 def parse_whole(text: Column) -> Column:
@@ -37,75 +50,166 @@ def parse_whole(text: Column) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """What a variant breaks of a schema in JSON text, as an array of texts such as `$.limit: maximum`."""
 
+    def walk(nodes: Column, found: Column, branches: Column) -> Column:
+        return F.struct(nodes.alias("nodes"), found.alias("found"), branches.alias("branches"))
+
     def descend(state: Column, _: Column) -> Column:
         def gather(visits: Column) -> Column:
             found = F.concat(state["found"], F.flatten(visits["found"]))
-            return F.struct(F.flatten(visits["children"]).alias("nodes"), found.alias("found"))
+            deepest_first = F.concat(F.array(F.flatten(visits["branches"])), state["branches"])
+            return walk(F.flatten(visits["children"]), found, deepest_first)
+
+        visits = F.transform(state["nodes"], lambda node: _visit(node, schema))
+        return F.when(F.size(state["nodes"]) > 0, let(visits, gather)).otherwise(state)
 
-        return let(F.transform(state["nodes"], _visit), gather)
+    def ascend(state: Column) -> Column:
+        found = F.aggregate(state["branches"], state["found"], _with_failed_choices)
+        return F.transform(F.filter(found, lambda own: _parent(own) == ""), lambda own: F.substring_index(own, "\t", -1))
 
-    root = _with_schema(F.array(_node(F.lit("$"), value, schema)))
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    # A schema can't be nested deeper than it has objects.
-    levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(schema, F.lit(r"\{")), F.lit(0)))
-    return F.aggregate(levels, start, descend, lambda state: state["found"])
+    nothing, text = F.array().cast(TEXTS), _json(value)
+    root = _with_schema(F.array(_node(F.lit(""), F.lit("$"), text, schema, nothing)))
+    # No path through a schema has more steps than the schema has objects, unless references start it anew.
+    n_steps = F.coalesce(F.regexp_count(schema, F.lit(r"\{")), F.lit(0)) + 1
+    depth = F.least(F.regexp_count(text, F.lit(r"[{\[]")), F.lit(DEEPEST_VALUE))
+    levels = F.sequence(F.lit(1), F.when(schema.contains("$ref"), n_steps * (depth + 2)).otherwise(n_steps))
+    return F.aggregate(levels, walk(root, nothing, F.array().cast(f"array<{TEXTS}>")), descend, ascend)
 
 
 def _json(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), _json(value).alias("json"), schema.alias("schema"))
+def _node(branch: Column, path: Column, json: Column, schema: Column, followed: Column) -> Column:
+    fields = dict(branch=branch, path=path, json=json, schema=schema, followed=followed)
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _with_schema(nodes: Column) -> Column:
     return F.filter(F.coalesce(nodes, F.array()).cast(NODES), lambda node: node["schema"].isNotNull())
 
 
-def _visit(node: Column) -> Column:
-    """The violations of one value, and its members or elements with their schemas."""
+def _violation(node: Column, keyword: str) -> Column:
+    """The schema's hash tells apart the choices that several schemas make about one value."""
+    return F.format_string(f"%s\n%d\t%s: {keyword}", node["branch"], F.xxhash64(node["schema"]), node["path"])
+
+
+def _parent(lines: Column) -> Column:
+    """The branch that a violation lies in, or the violation that a branch is a choice of."""
+    return F.left(lines, F.length(lines) - F.length(F.substring_index(lines, "\n", -1)) - 1)
+
+
+def _visit(node: Column, root_schema: Column) -> Column:
+    """One value's violations of one schema, the nodes to visit next, and the branches that these open."""
     value = F.parse_json(node["json"])
     types = F.create_map(*[F.lit(text) for entry in TYPES.items() for text in entry])
     parsed = F.struct(
         F.from_json(node["schema"], KEYWORDS).alias("rule"),
         F.coalesce(types[F.substring(node["json"], 1, 1)], F.lit("number")).alias("type"),
-        value.try_cast("map<string, variant>").alias("members"),
-        value.try_cast("array<variant>").alias("elements"),
-        F.when(node["json"].startswith('"'), F.length(value.cast("string"))).alias("length"),
-        node["json"].try_cast("double").alias("number"),
+        F.when(node["json"].startswith("{"), value.try_cast("map<string, variant>")).alias("members"),
+        F.when(node["json"].startswith("["), F.transform(value.try_cast("array<variant>"), _json)).alias("elements"),
+        F.when(node["json"].startswith('"'), value.cast("string")).alias("text"),
+        F.when(F.substring(node["json"], 1, 1).between("-", "9"), node["json"].try_cast("double")).alias("number"),
     )
-    return let(parsed, lambda own: F.struct(_found(node, own).alias("found"), _children(node, own).alias("children")))
+
+    def visited(own: Column) -> Column:
+        options = _options(node, own["rule"])
+        children = F.concat(_contents(node, own), _further_schemas(node, own["rule"], root_schema), options)
+        return F.struct(_found(node, own).alias("found"), children.alias("children"), options.branch.alias("branches"))
+
+    return let(parsed, visited)
 
 
 def _found(node: Column, own: Column) -> Column:
-    rule, number = own["rule"], own["number"]
+    rule, number, text, elements = own["rule"], own["number"], own["text"], own["elements"]
+    keys, exact = F.map_keys(own["members"]), F.when(number.isNotNull(), node["json"].try_cast("decimal(38, 18)"))
     fits_integer = rule["type"].contains("integer") & (number % 1).eqNullSafe(0)
     broken = {
         "not allowed": node["schema"] == "false",
         "type": ~(rule["type"].contains(own["type"]) | fits_integer),
         "enum": ~F.array_contains(F.transform(rule["enum"], _json), node["json"]),
-        "required": F.array_size(F.array_except(rule["required"], F.map_keys(own["members"]))) > 0,
+        "const": F.to_json(rule["const"]) != node["json"],
         "minimum": number < rule["minimum"],
         "maximum": number > rule["maximum"],
-        "minLength": own["length"] < rule["minLength"],
-        "maxLength": own["length"] > rule["maxLength"],
-        "minItems": F.array_size(own["elements"]) < rule["minItems"],
-        "maxItems": F.array_size(own["elements"]) > rule["maxItems"],
+        "exclusiveMinimum": number <= rule["exclusiveMinimum"],
+        "exclusiveMaximum": number >= rule["exclusiveMaximum"],
+        "multipleOf": F.try_mod(exact, rule["multipleOf"]) != 0,
+        "minLength": rule["minLength"] > F.length(text),
+        "maxLength": rule["maxLength"] < F.length(text),
+        "pattern": ~F.regexp_like(text, rule["pattern"]),
+        "minItems": F.array_size(elements) < rule["minItems"],
+        "maxItems": F.array_size(elements) > rule["maxItems"],
+        "uniqueItems": rule["uniqueItems"] & (F.array_size(F.array_distinct(elements)) < F.array_size(elements)),
+        "required": F.array_size(F.array_except(rule["required"], keys)) > 0,
+        "minProperties": F.array_size(keys) < rule["minProperties"],
+        "maxProperties": F.array_size(keys) > rule["maxProperties"],
     }
-    texts = [F.when(fails, F.concat(node["path"], F.lit(f": {keyword}"))) for keyword, fails in broken.items()]
-    return F.array_compact(F.array(*texts))
+    return F.array_compact(F.array(*[F.when(fails, _violation(node, keyword)) for keyword, fails in broken.items()]))
 
 
-def _children(node: Column, own: Column) -> Column:
-    rule = own["rule"]
+def _contents(node: Column, own: Column) -> Column:
+    """The value's members or elements with their schemas."""
+    rule, none_followed = own["rule"], F.array().cast(TEXTS)
 
     def member(entry: Column) -> Column:
         schema = F.coalesce(rule["properties"][entry["key"]], rule["additionalProperties"])
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+        path = F.concat(node["path"], F.lit("."), F.url_encode(entry["key"]))
+        return _node(node["branch"], path, _json(entry["value"]), schema, none_followed)
 
-    def element(value: Column, at: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], at), value, rule["items"])
+    def element(json: Column, at: Column) -> Column:
+        schema = F.coalesce(F.get(rule["prefixItems"], at), rule["items"])
+        return _node(node["branch"], F.format_string("%s[%d]", node["path"], at), json, schema, none_followed)
 
     members, elements = F.transform(F.map_entries(own["members"]), member), F.transform(own["elements"], element)
     return _with_schema(F.coalesce(members, elements))
+
+
+def _further_schemas(node: Column, rule: Column, root_schema: Column) -> Column:
+    """The same value with each other schema that it must fit. A reference that closes a loop adds none."""
+    reference = rule["$ref"]
+    followed = F.array_append(node["followed"], reference)
+    referred = node.withField("schema", _referred(reference, root_schema)).withField("followed", followed)
+    return F.concat(
+        _with_schema(F.transform(rule["allOf"], lambda schema: node.withField("schema", schema))),
+        _with_schema(F.when(~F.array_contains(node["followed"], reference), F.array(referred))),
+    )
+
+
+def _referred(reference: Column, root_schema: Column) -> Column:
+    """The schema at a pointer such as `#/$defs/point`, or else the one that allows nothing."""
+
+    def enter(schema: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        listed = F.get(F.from_json(schema, TEXTS), name.try_cast("int"))
+        return F.when(schema.startswith("["), listed).otherwise(F.from_json(schema, "map<string, string>")[name])
+
+    steps = F.split(reference, "/")
+    found = F.aggregate(F.slice(steps, 2, F.size(steps)), F.when(steps[0] == "#", root_schema), enter)
+    return F.coalesce(found, F.lit("false"))
+
+
+def _options(node: Column, rule: Column) -> Column:
+    """The same value with each schema of its choices, each in a new branch."""
+
+    def branches(keyword: str, schemas: Column) -> Column:
+        def branch(schema: Column, at: Column) -> Column:
+            return node.withField("branch", F.concat_ws("\n", _violation(node, keyword), at)).withField("schema", schema)
+
+        return _with_schema(F.transform(schemas, branch))
+
+    forbidden = F.when(rule["not"].isNotNull(), F.array(rule["not"]))
+    return F.concat(branches("anyOf", rule["anyOf"]), branches("oneOf", rule["oneOf"]), branches("not", forbidden))
+
+
+def _with_failed_choices(found: Column, branches: Column) -> Column:
+    """Add the violations of one level's choices, once those of all deeper levels are in `found`."""
+
+    def failed(met: Column) -> Column:
+        def too_often(choice: Column, at: Column) -> Column:
+            return choice.endswith(": not") | (choice.endswith(": oneOf") & (choice == F.get(met, at - 1)))
+
+        unmet = F.array_except(F.transform(branches, _parent), met)
+        return F.array_union(F.filter(unmet, lambda choice: ~choice.endswith(": not")), F.filter(met, too_often))
+
+    fitting = F.array_except(branches, F.transform(found, _parent))
+    decided = let(F.sort_array(F.transform(fitting, _parent)), failed)
+    return F.when(F.size(branches) > 0, F.concat(found, decided)).otherwise(found)
