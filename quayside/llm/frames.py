@@ -12,16 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import quoted
+from quayside.operators.prefilter import FILTER_WORDS, without_keys
 from quayside.operators.windows import SlicedWindow, earlier_sum
 
 MAX_BROADCAST_ROWS_SETTING = "spark.quayside.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 500_000
+# With this many keys, the Bloom filter would pass over half of the other rows.
+MAX_FILTERED_KEYS = 32 * FILTER_WORDS
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows and mark it for broadcast if they are few; else joins shuffle it."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    return F.broadcast(table) if table.count() <= limit else table
+    return F.broadcast(table) if table.count() <= _broadcast_limit(table) else table
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,13 +50,22 @@ def first_key(key: str) -> Column:
     return F.min(F.struct(F.isnull(f"{key}.id"), F.col(key).alias("key")))["key"]
 
 
+def _keyed(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key.alias("key"), F.struct(*map(quoted, rows.columns)).alias("row"))
+
+
 def _having(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     name = f"key_{uuid.uuid4().hex}"
     return rows.join(broadcast_if_small(keys.select(F.col("key").alias(name))), key == F.col(name), how)
 
 
 def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `key` is not in the column `key` of the stored table `unwanted`."""
+    """The rows whose `key` is not in the column `key` of the stored table `unwanted`.
+
+    If the keys are too many to broadcast, but not for a Bloom filter, only the rows that pass it are shuffled.
+    """
+    if _broadcast_limit(unwanted) < unwanted.count() <= MAX_FILTERED_KEYS:
+        return without_keys(_keyed(rows, key), unwanted.select("key"), "key").select("row.*")
     return _having(rows, key, unwanted, "left_anti")
 
 
@@ -60,9 +75,7 @@ def keep_once(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     repeated = verdicts.where("stays AND repeats > 1")
     if repeated.isEmpty():
         return single
-    copies = _having(rows, key, repeated, "left_semi").select(
-        key.alias("key"), F.struct(*map(quoted, rows.columns)).alias("row")
-    )
+    copies = _keyed(_having(rows, key, repeated, "left_semi"), key)
     return single.union(copies.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
