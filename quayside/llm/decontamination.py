@@ -8,8 +8,9 @@ them, however scattered, each MinHash value of the item meets that of some windo
 over `t / 3`. That fixes how many values it takes to miss a pair only at a given rate.
 
 The corpus is read once and never shuffled: only values and shingles that pass a Bloom filter of the
-benchmark leave the scan. An equi-join on the values gives candidate pairs, and one on the shingles'
-text gives their exact containment.
+benchmark leave the scan. Documents that are left with the same shingles are merged, so a million copies of
+a leak or a template are searched as one. An equi-join on the values gives candidate pairs, and one on the
+shingles' text gives their exact containment.
 """
 
 from __future__ import annotations
@@ -89,30 +90,43 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold:
     items = materialize(map_texts(items, "text", sketch, schema).where("width > 0"), "items")
     suspects = materialize(_suspects(docs, items, permutations), "suspects")
 
-    candidates = (
-        suspects.select("doc", F.explode("minhashes").alias("minhash"))
-        .join(items.select("item", F.explode("minhashes").alias("minhash")), "minhash")
-        .select("doc", "item")
-        .distinct()
-    )
     wanted = items.select("item", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    return (
-        candidates.join(wanted, "item")
-        .join(suspects.select("doc", F.explode("shingles").alias("shingle")), ["doc", "shingle"], "left_semi")
-        .groupBy("doc", "item")
+    held = suspects.select("evidence", F.explode("shingles").alias("shingle")).distinct()
+    verified = (
+        candidate_pairs(suspects, items, threshold)
+        .join(wanted, "item")
+        .join(held, ["evidence", "shingle"], "left_semi")
+        .groupBy("evidence", "item")
         .agg((F.count("*") / F.max("n_shingles")).alias("containment"))
         .where(F.col("containment") >= threshold)
     )
+    return suspects.select("doc", "evidence").join(materialize(verified, "verified"), "evidence")
+
+
+def candidate_pairs(suspects: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (evidence, item) that share a MinHash value, unless the evidence is too small to hold the item."""
+
+    def values(sketches: DataFrame, key: str, size: str) -> DataFrame:
+        return sketches.select(key, F.size("shingles").alias(size), F.explode("minhashes").alias("minhash"))
+
+    # Both sides are stored tables, so adaptive execution can split the join for a frequent value.
+    held = materialize(values(suspects, "evidence", "n_held").distinct(), "values")
+    pairs = held.join(values(items, "item", "n_shingles"), "minhash")
+    return pairs.where(F.col("n_held") / F.col("n_shingles") >= threshold).select("evidence", "item").distinct()
 
 
 def _suspects(docs: DataFrame, items: DataFrame, permutations: np.ndarray) -> DataFrame:
-    """The documents that may share a MinHash value with an item, and the values and shingles they may share."""
+    """The documents that may share a MinHash value with an item, and the values and shingles they may share.
+
+    evidence is a digest of those shingles. Documents that agree in it hold the same share of every item.
+    """
     # There is at most one partition per shingle width and power of two.
     partitions = dict(items.groupBy("width").agg(F.sort_array(F.collect_set("window"))).collect())
     known = BloomFilter.of(items.select(F.explode(F.concat("minhashes", "hashes")).alias("key")))
     scan = partial(_scan, partitions, permutations, docs.sparkSession.sparkContext.broadcast(known.words))
     texts = fill_cores(docs, "doc_id").select(row_key("doc_id", "text").alias("doc"), utf8("text"))
-    return texts.mapInArrow(scan, "doc struct<id: long, content: long>, minhashes array<long>, shingles array<string>")
+    found = texts.mapInArrow(scan, "doc struct<id: long, content: long>, minhashes array<long>, shingles array<string>")
+    return found.withColumn("evidence", F.unhex(F.sha2(F.array_join(F.sort_array("shingles"), ","), 256)))
 
 
 def _words(text: bytes) -> list[str]:

@@ -3,8 +3,9 @@ import re
 import numpy as np
 import pytest
 
+from quayside.llm import decontamination
 from quayside.llm.bloom import BloomFilter
-from quayside.llm.decontamination import drop_contaminated, find_leaks
+from quayside.llm.decontamination import candidate_pairs, drop_contaminated, find_leaks
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose, table
 
@@ -41,6 +42,23 @@ def test_leaks_equal_those_of_comparing_all_pairs(spark, as_if_huge):
     assert bag(find_leaks(documents(spark, docs), table(spark, BENCHMARK, items))) == bag(expected)
 
 
+def test_a_template_that_all_items_and_documents_share_pairs_only_the_leak(spark, monkeypatch):
+    template, n_candidates = prose("template", 20), []
+    items = [(at, f"{template} {prose(f'item {at}', 20)}") for at in range(100)]
+    clean = [(at, f"{prose(at, 10 + at)} {template}") for at in range(200)]
+    leaked = [(at, f"{prose(at, at)} {items[7][1]}") for at in range(200, 400)]
+
+    def counted(*arguments):
+        pairs = candidate_pairs(*arguments)
+        n_candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "candidate_pairs", counted)
+    leaks = find_leaks(documents(spark, clean + leaked), table(spark, BENCHMARK, items))
+    assert bag(leaks) == bag([(doc_id, 7, 1.0) for doc_id, _ in leaked])
+    assert 0 < n_candidates[0] <= len(items)
+
+
 def test_dropping_judges_each_row_by_its_own_text(spark):
     item, clean = prose("item", 30), prose("clean", 100)
     kept = [(1, clean), (2, clean), (2, clean), (None, clean), (3, None)]
