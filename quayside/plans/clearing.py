@@ -42,9 +42,14 @@ def clear_target(target: Target) -> DataFrame | None:
 def list_leftovers(target: Target) -> DataFrame | None:
     """Write a delete list of the files of replaced, broken and cleared loads; None if there are none.
 
-    No file of a live copy or of a running write is ever on it. The list's bucket_name is the target's
-    base folder, and its keys are relative to that.
+    No file of a live copy, or of a write that can still commit, is ever on it. The unfinished writes of
+    a killed run are barred from committing first, in case it was only slow. The list's bucket_name is the
+    target's base folder, and its keys are relative to that.
     """
+    last = target.journal.last_run()
+    if last and not (last.has_ended or last.is_alive):
+        for name in last.in_state("loading"):
+            target.table(name).abandon_pending()
     per_table = run_concurrently(target.folder.spark, lambda name: target.table(name).leftovers(), target.tables())
     folders = [*target.journal.leftovers(), *(folder for found in per_table for folder in found)]
     return list_for_deletion(target.folder, folders)

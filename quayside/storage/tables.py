@@ -162,6 +162,12 @@ class StoredTable:
             self.commit(base, [])
             self.discard_leftovers()
 
+    def abandon_pending(self) -> None:
+        """Keep the copy as it is, but turn uncommitted writes into leftovers; none of them can commit after this."""
+        base = self.version()
+        if any(number_after(LOAD_PREFIX, folder) > base.number for folder in self._load_folders()):
+            self.commit(base, base.loads, **base.notes)
+
     def has_files(self) -> bool:
         """Whether the storage holds any data of this table, live or not."""
         return not all(folder.is_empty() for folder in self._load_folders())

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -5,8 +6,9 @@ import pytest
 from quayside.errors import WriteConflict
 from quayside.functions.names import TableName
 from quayside.plans.clearing import clear_target, list_leftovers
+from quayside.plans.journal import TableStatus
 from quayside.plans.target import Target
-from quayside.vocabulary import MARKER_FILE, START
+from quayside.vocabulary import MARKER_FILE, RESUME, START
 from tests.helpers import files_in
 
 A = TableName("dbo", "a")
@@ -64,3 +66,32 @@ def test_a_write_is_no_leftover_while_it_can_still_commit(spark, task_over, rest
     assert set(files_in(table.location(staged), "*.csv")) <= listed_files(task.target, clear_target(task.target))
     with pytest.raises(WriteConflict):
         table.commit(base, [staged])
+
+
+def reload_under_way(task, rows, heartbeat_seconds):
+    """After a finished run, begin another and write its files; returns the table, its version and the write."""
+    recorder = task.target.journal.begin(replace(task.run(), run_no=2, task_status="running"), [A], heartbeat_seconds)
+    recorder.run.stop_reason = None
+    recorder.table_changed(A, TableStatus("loading"))
+    table = task.target.table(A)
+    return table, table.version(), table.stage(table.version(), rows)
+
+
+def test_a_killed_reload_s_files_are_listed_and_can_never_go_live(spark, task_over, restart_process):
+    task = task_over(a=spark.range(20))
+    table, base, staged = reload_under_way(task, spark.range(5), heartbeat_seconds=0)
+    restart_process()
+    listed = listed_files(task.target, list_leftovers(task.target))
+    assert {file for file in listed if file.suffix == ".csv"} == set(files_in(table.location(staged), "*.csv"))
+    assert (table.read().count(), table.version().notes) == (20, base.notes)
+    with pytest.raises(WriteConflict):
+        table.commit(base, [staged])
+    resumed = task.run()
+    assert (resumed.start_type, resumed.succeeded, table.version().notes["loaded_in_run"]) == (RESUME, True, 3)
+
+
+def test_a_live_reload_is_left_to_finish(spark, task_over):
+    task = task_over(a=spark.range(20))
+    table, base, staged = reload_under_way(task, spark.range(5), heartbeat_seconds=600)
+    assert list_leftovers(task.target) is None
+    assert table.commit(base, [staged]).row_count == 5
