@@ -35,13 +35,16 @@ CHROME_TAGS = frozenset(
 )
 SIDE_TAGS = ("aside", "dialog", "footer", "nav", "template")
 CHROME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr mainmenu
+    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply respond search share sharing sidebar sidenav signup social sponsor sponsored submenu subscribe toolbar
+    topbar topnav widget""".split()
 )
 ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?")
 MAIN_NAME = re.compile(r"main|(?:main[-_]*|page[-_]*)?content")
+# Where a name such as cookieBanner starts a new word. Generated names change case more often than that.
+NEW_WORD = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 # A class such as has-sidebar or tag-cookies says something about an element, not what it is.
 QUALIFIER = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_].*")
 
@@ -54,7 +57,7 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -86,8 +89,9 @@ class _Element(NamedTuple):
 
 
 def _open(parent: _Element, tag: str, attribute_text: str, position: int) -> _Element:
-    attributes = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text.lower())}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
+    naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = f"{naming} {NEW_WORD.sub('-', naming)}".lower().split()
     is_root, is_block = tag in ("html", "body"), tag in BLOCK_TAGS
     if is_root or tag in HEADINGS or parent.block_tag == "pre":
         names = []
@@ -95,7 +99,7 @@ def _open(parent: _Element, tag: str, attribute_text: str, position: int) -> _El
     is_article, buried_article = tag == "article" or any(map(ARTICLE_NAME.fullmatch, names)), 0
     if tag in CHROME_TAGS or "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
         zone = CHROME
-    elif tag == "main" or attributes.get("role") == "main":
+    elif tag == "main" or attributes.get("role", "").lower() == "main":
         # Whatever wraps the main element, such as a form around the whole page, is only layout.
         zone = max(parent.zone, MAIN)
     elif parent.zone == CHROME or words & CHROME_WORDS:
