@@ -64,7 +64,8 @@ def violations(value: Column, schema: Column) -> Column:
 
     def ascend(state: Column) -> Column:
         found = F.aggregate(state["branches"], state["found"], _with_failed_choices)
-        return F.transform(F.filter(found, lambda own: _parent(own) == ""), lambda own: F.substring_index(own, "\t", -1))
+        outside_choices = F.filter(found, lambda own: _parent(own) == "")
+        return F.transform(outside_choices, lambda own: F.substring_index(own, "\t", -1))
 
     nothing, text = F.array().cast(TEXTS), _json(value)
     root = _with_schema(F.array(_node(F.lit(""), F.lit("$"), text, schema, nothing)))
@@ -192,7 +193,8 @@ def _options(node: Column, rule: Column) -> Column:
 
     def branches(keyword: str, schemas: Column) -> Column:
         def branch(schema: Column, at: Column) -> Column:
-            return node.withField("branch", F.concat_ws("\n", _violation(node, keyword), at)).withField("schema", schema)
+            lines = F.concat_ws("\n", _violation(node, keyword), at)
+            return node.withField("branch", lines).withField("schema", schema)
 
         return _with_schema(F.transform(schemas, branch))
 
