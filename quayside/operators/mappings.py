@@ -76,6 +76,7 @@ def selected_tables(tasks: DataFrame, scans: DataFrame) -> DataFrame:
         .where("only_included")
         .selectExpr("task_id", "schema_name", "table_name", "'selected' AS outcome", "row_estimate")
     )
+    selected = materialize(selected, "selected")
     idle = rules.where("rule_no <= 1").join(selected.select("task_id").distinct(), "task_id", "left_anti")
     reasons = idle.selectExpr("task_id", "IF(usable, 'no_match', 'bad_mapping') AS outcome")
     return selected.unionByName(reasons, allowMissingColumns=True)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from quayside.operators.mappings import candidate_pairs
 from quayside.queries import buckets, catalogs, comparisons, source_setup, tasks, warehouse
-from tests.helpers import plan_of, session_settings
+from quayside.queries.inputs import read_table
+from tests.helpers import frame, plan_of, session_settings
 
 MOST_SHUFFLES = {
     buckets.live_copies: 7,
@@ -46,6 +48,13 @@ def test_filters_reach_the_scan(plan):
     assert "In(table_state" in plan(tasks.load_statistics_audit)
 
 
+def rules_with_tables(spark, data_dir):
+    """The step of `select_tables` that reads the scans; the job's final plan only reads what it has stored."""
+    columns = "task_id long, source_id long, rule_action string, schema_pattern string, table_pattern string"
+    rules = frame(spark, columns, [(1, 1, "include", "%", "%")])
+    return candidate_pairs(rules, read_table(spark, data_dir, "source_tables"))
+
+
 @pytest.mark.parametrize(
     ("job", "long_column"),
     [
@@ -53,7 +62,7 @@ def test_filters_reach_the_scan(plan):
         (tasks.load_statistics_audit, "error_text"),
         (buckets.live_copies, "error_text"),
         (tasks.start_types, "table_mappings"),
-        (tasks.select_tables, "table_columns"),
+        (rules_with_tables, "table_columns"),
     ],
 )
 def test_long_columns_are_not_read_without_need(plan, job, long_column):
