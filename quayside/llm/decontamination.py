@@ -10,7 +10,8 @@ over `t / 3`. That fixes how many values it takes to miss a pair only at a given
 The corpus is read once and never shuffled: only values and shingles that pass a Bloom filter of the
 benchmark leave the scan. Documents that are left with the same shingles are merged, so a million copies of
 a leak or a template are searched as one. An equi-join on the values gives candidate pairs, and one on the
-shingles' text gives their exact containment.
+shingles' text gives their exact containment. Values that many items share, as those of a common template
+do, stay out of that join, where they would pair each leak with all of these items.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import Batches, cut_lists, map_texts, owners_and_ranks, slices, utf8
@@ -41,6 +42,8 @@ MISS_RATE = 1e-6
 WORD = re.compile(r"\w+")
 # Longer windows are sketched by merging the minima of shorter ones.
 LONGEST_DIRECT_WINDOW = 16
+# A MinHash value that more items share is crowded.
+MAX_ITEMS_PER_VALUE = 16
 
 
 def find_leaks(
@@ -90,11 +93,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold:
     items = materialize(map_texts(items, "text", sketch, schema).where("width > 0"), "items")
     suspects = materialize(_suspects(docs, items, permutations), "suspects")
 
-    wanted = items.select("item", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     held = suspects.select("evidence", F.explode("shingles").alias("shingle")).distinct()
     verified = (
         candidate_pairs(suspects, items, threshold)
-        .join(wanted, "item")
+        .join(_wanted(items, "shingles", "shingle"), "item")
         .join(held, ["evidence", "shingle"], "left_semi")
         .groupBy("evidence", "item")
         .agg((F.count("*") / F.max("n_shingles")).alias("containment"))
@@ -104,15 +106,39 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold:
 
 
 def candidate_pairs(suspects: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (evidence, item) that share a MinHash value, unless the evidence is too small to hold the item."""
+    """The pairs (evidence, item) that share a MinHash value, unless the evidence is too small to hold the item.
 
-    def values(sketches: DataFrame, key: str, size: str) -> DataFrame:
-        return sketches.select(key, F.size("shingles").alias(size), F.explode("minhashes").alias("minhash"))
+    An item with a crowded value meets the suspects through its rarest shingles instead, which misses none.
+    """
 
-    # Both sides are stored tables, so adaptive execution can split the join for a frequent value.
-    held = materialize(values(suspects, "evidence", "n_held").distinct(), "values")
-    pairs = held.join(values(items, "item", "n_shingles"), "minhash")
-    return pairs.where(F.col("n_held") / F.col("n_shingles") >= threshold).select("evidence", "item").distinct()
+    def sharing(column: str, wanted: DataFrame) -> DataFrame:
+        held = suspects.select("evidence", F.size("shingles").alias("n_held"), F.explode(column).alias("value"))
+        # Both sides are stored tables, so adaptive execution can split the join for a frequent value.
+        pairs = materialize(held.distinct(), "values").join(wanted, "value")
+        return pairs.where(F.col("n_held") / F.col("n_shingles") >= threshold).select("evidence", "item")
+
+    values = _wanted(items, "minhashes")
+    crowded = values.groupBy("value").count().where(F.col("count") > MAX_ITEMS_PER_VALUE)
+    if crowded.isEmpty():
+        return sharing("minhashes", values).distinct()
+    templated = values.join(materialize(crowded, "crowded"), "value", "left_semi").select("item").distinct()
+    templated = materialize(templated, "templated")
+    ordinary = _wanted(items.join(templated, "item", "left_anti"), "minhashes")
+    rarest = _rarest_shingles(items.join(templated, "item", "left_semi"), threshold)
+    return sharing("minhashes", ordinary).union(sharing("shingles", rarest)).distinct()
+
+
+def _wanted(items: DataFrame, column: str, name: str = "value") -> DataFrame:
+    return items.select("item", F.size("shingles").alias("n_shingles"), F.explode(column).alias(name))
+
+
+def _rarest_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """For each item, just so many of its rarest shingles that no document reaches `threshold` without one of them."""
+    shingles = _wanted(items, "shingles")
+    counted = shingles.join(materialize(shingles.groupBy("value").count(), "frequencies"), "value")
+    rarest_first = Window.partitionBy("item").orderBy("count", "value")
+    ranked = counted.withColumn("n_rarer", F.row_number().over(rarest_first) - 1)
+    return ranked.where((F.col("n_shingles") - F.col("n_rarer")) / F.col("n_shingles") >= threshold)
 
 
 def _suspects(docs: DataFrame, items: DataFrame, permutations: np.ndarray) -> DataFrame:

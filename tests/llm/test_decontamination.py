@@ -42,23 +42,44 @@ def test_leaks_equal_those_of_comparing_all_pairs(spark, as_if_huge):
     assert bag(find_leaks(documents(spark, docs), table(spark, BENCHMARK, items))) == bag(expected)
 
 
-def test_a_template_that_all_items_and_documents_share_pairs_only_the_leak(spark, monkeypatch):
-    template, n_candidates = prose("template", 20), []
-    items = [(at, f"{template} {prose(f'item {at}', 20)}") for at in range(100)]
-    clean = [(at, f"{prose(at, 10 + at)} {template}") for at in range(200)]
-    leaked = [(at, f"{prose(at, at)} {items[7][1]}") for at in range(200, 400)]
+@pytest.fixture
+def n_candidates(monkeypatch):
+    """Receives the number of candidate pairs of each search."""
+    counts = []
 
     def counted(*arguments):
         pairs = candidate_pairs(*arguments)
-        n_candidates.append(pairs.count())
+        counts.append(pairs.count())
         return pairs
 
     monkeypatch.setattr(decontamination, "candidate_pairs", counted)
+    return counts
+
+
+def test_a_template_that_all_items_and_documents_share_pairs_only_the_leak(spark, n_candidates):
+    template = prose("template", 20)
+    items = [(at, f"{template} {prose(f'item {at}', 20)}") for at in range(100)]
+    clean = [(at, f"{prose(at, 10 + at)} {template}") for at in range(200)]
+    leaked = [(at, f"{prose(at, at)} {items[7][1]}") for at in range(200, 400)]
+
     leaks = find_leaks(documents(spark, clean + leaked), table(spark, BENCHMARK, items))
     assert bag(leaks) == bag([(doc_id, 7, 1.0) for doc_id, _ in leaked])
     assert 0 < n_candidates[0] <= len(items)
 
 
+def test_leaks_of_all_of_a_template_s_items_are_not_paired_crosswise(spark, as_if_huge, n_candidates):
+    template = prose("template", 24)
+    items = [(at, f"{template} q{at} {prose(f'item {at}', 19)}") for at in range(90)] + [(90, prose("plain", 44))]
+    # Of an item's 40 shingles, cutting off eight words leaves exactly the threshold, and nine too few.
+    docs = [(at, " ".join([prose(at, 30), *item.split()[: 44 - (0, 8, 9)[at % 3]]])) for at, item in items]
+
+    pairs = [(doc_id, item_id, containment(doc, item)) for doc_id, doc in docs for item_id, item in items]
+    expected = [pair for pair in pairs if pair[2] >= 0.8]
+    assert {share for *_, share in expected} == {0.8, 1.0}
+    assert bag(find_leaks(documents(spark, docs), table(spark, BENCHMARK, items))) == bag(expected)
+    assert n_candidates[0] <= len(docs)
+
+
 def test_dropping_judges_each_row_by_its_own_text(spark):
     item, clean = prose("item", 30), prose("clean", 100)
     kept = [(1, clean), (2, clean), (2, clean), (None, clean), (3, None)]
