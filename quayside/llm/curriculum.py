@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import quoted
-from quayside.llm.frames import broadcast_if_small, let, row_key, text_hash, with_sums_before
+from quayside.llm.frames import broadcast_if_small, let, row_key, text_hash, with_copy_numbers, with_sums_before
 from quayside.llm.quality import WORD
 from quayside.operators.skew import fill_cores
 from quayside.storage.scratch import materialize
@@ -48,21 +48,23 @@ def plan_curriculum(docs: DataFrame, schedules: DataFrame, budget: Budget = Budg
 
     Null and empty texts have size 0 and are never taken; long ones count whole. A null source is a
     source like any other. Missing schedules and null or negative weights count as 0, and of a source's
-    several schedules the greatest holds. Rows with null or equal ids are documents of their own, but
-    rows equal in id, text and source are taken together. Other columns are ignored, and an empty
-    table gives no rows.
+    several schedules the greatest holds. Rows with null or equal ids are documents of their own, and
+    so is each repeat of a row. Other columns are ignored, and an empty table gives no rows.
     """
     sizes = _sizes(docs)
-    return sizes.join(_placed(sizes, schedules, budget), "key").selectExpr(
+    return _placed(with_copy_numbers(sizes, _repeated(sizes)), schedules, budget).selectExpr(
         "key.id AS doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "source", "positions"
     )
 
 
 def mix_sources(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """The copies that `plan_curriculum` takes, with the documents' columns, range-sorted into training order."""
-    taken = _placed(_sizes(docs), schedules, budget).where("size(positions) > 0").select("key", "positions")
-    rows = docs.select(_key(), F.struct(*map(quoted, docs.columns)).alias("row"))
-    copies = rows.join(broadcast_if_small(taken), "key").select(F.explode("positions").alias("position"), "key", "row")
+    sizes = _sizes(docs)
+    repeated = _repeated(sizes)
+    placed = _placed(with_copy_numbers(sizes, repeated), schedules, budget)
+    taken = broadcast_if_small(placed.where("size(positions) > 0").select("key", "copy", "positions"))
+    rows = with_copy_numbers(docs.select(_key(), F.struct(*map(quoted, docs.columns)).alias("row")), repeated)
+    copies = rows.join(taken, ["key", "copy"]).select(F.explode("positions").alias("position"), "key", "row")
     return copies.orderBy("position", "key").select("row.*")
 
 
@@ -84,22 +86,26 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return materialize(fill_cores(docs, "doc_id").select(_key(), source, size.alias("size")), "sizes")
 
 
+def _repeated(sizes: DataFrame) -> DataFrame:
+    return materialize(sizes.groupBy("key").agg(F.count("*").alias("repeats")).where("repeats > 1"), "repeated")
+
+
 def _placed(sizes: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
-    """A stored table with source_size, target and positions for each key."""
-    units = sizes.groupBy(text_hash("source").alias("stream"), "key").agg(F.sum("size").alias("words"))
-    units = materialize(units.withColumn("draw", F.xxhash64(F.lit(budget.seed), "key")), "units")
+    """A stored table of the numbered `sizes`, with source_size, target and positions."""
+    units = sizes.withColumns({"stream": text_hash("source"), "draw": F.xxhash64(F.lit(budget.seed), "key", "copy")})
+    units = materialize(units, "units")
     targets = materialize(_targets(units, schedules, budget), "targets")
-    lined_up = with_sums_before(units, ["draw", "key"], by=["stream"], offset=F.col("words"))
+    lined_up = with_sums_before(units, ["draw", "key", "copy"], by=["stream"], offset=F.col("size"))
 
     target = F.col("target")
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(math.ceil(budget.max_epochs) - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("offset") + F.col("words") / 2,
+        lambda epoch: epoch * F.col("source_size") + F.col("offset") + F.col("size") / 2,
     )
-    due = F.filter(middles, lambda middle: (middle < target) & (F.col("words") > 0))
+    due = F.filter(middles, lambda middle: (middle < target) & (F.col("size") > 0))
     positions = F.transform(due, lambda middle: _position(middle / target * F.col("weight"))).alias("positions")
-    placed = lined_up.join(broadcast_if_small(targets), "stream").select("key", "source_size", "target", positions)
-    return materialize(placed, "positions")
+    placed = lined_up.join(broadcast_if_small(targets), "stream")
+    return materialize(placed.select(*sizes.columns, "source_size", "target", positions), "positions")
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
@@ -120,7 +126,7 @@ def _targets(units: DataFrame, schedules: DataFrame, budget: Budget) -> DataFram
     """Each source's schedule and target: its weight times one level for all, or its limit if that is less."""
     sources = (
         units.groupBy("stream")
-        .agg(F.sum("words").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"))
         .join(_integrated(schedules), "stream", "left")
         .withColumn("weight", F.coalesce(F.element_at("demand", -1), F.lit(0.0)))
         .withColumn("limit", F.when(F.col("weight") > 0, budget.max_epochs * F.col("source_size")).otherwise(0.0))

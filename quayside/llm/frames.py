@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.names import quoted
 from quayside.operators.prefilter import FILTER_WORDS, without_keys
 from quayside.operators.windows import SlicedWindow, earlier_sum
+from quayside.storage.scratch import materialize
 
 MAX_BROADCAST_ROWS_SETTING = "spark.quayside.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 500_000
@@ -88,3 +89,19 @@ def with_sums_before(table: DataFrame, order: Sequence[str], by: Sequence[str] =
     window = SlicedWindow(rows, by or ["_whole"], ["_order"])
     summed = window.with_earlier(rows, **{name: earlier_sum(value) for name, value in values.items()})
     return summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in values}).drop("_whole", "_order")
+
+
+def with_copy_numbers(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `copy`, which numbers the rows of each `key` from 0 in an order fixed by their contents.
+
+    `counts` is a stored table (key, repeats) of at least the repeated keys. Only their rows are sorted, in slices.
+    """
+    repeated, firsts = counts.where("repeats > 1").select("key"), rows.withColumn("copy", F.lit(0).cast("long"))
+    if repeated.isEmpty():
+        return firsts
+    repeated = broadcast_if_small(repeated)
+    # The serial number lets a slice end between equal rows. Once stored, it is the same for every retry.
+    order = {"_content": F.xxhash64(F.to_json(F.struct("*"))), "_serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.join(repeated, "key", "left_semi").withColumns(order), "repeats")
+    numbered = with_sums_before(stored, list(order), by=["key"], copy=F.lit(1)).drop(*order)
+    return firsts.join(repeated, "key", "left_anti").unionByName(numbered)

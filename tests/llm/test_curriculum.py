@@ -83,6 +83,18 @@ def test_odd_rows_and_a_budget_beyond_all_epochs(spark):
     assert bag(plan.select("doc_id", "size", "taken")) == bag(expected)
 
 
+def test_a_much_repeated_row_is_taken_only_as_often_as_its_source_needs(spark, as_if_huge):
+    rows = [(None, "same words", f"variant {at % 2}", "hot") for at in range(300)]
+    docs = documents(spark, rows + [(at, "other words", None, "rest") for at in range(300)])
+    schedules = frame(spark, SCHEDULE, [("hot", [1.0]), ("rest", [5.0])])
+
+    taken = plan_curriculum(docs, schedules).where("source = 'hot'").select("taken")
+    assert bag(taken) == {(2,): 100, (0,): 200}
+    mixed = mix_sources(docs, schedules).collect()
+    assert [sum(row.source == "hot" for row in mixed[at : at + 60]) for at in range(0, len(mixed), 60)] == [10] * 10
+    assert {row.lang for row in mixed} == {"variant 0", "variant 1", None}
+
+
 def test_an_empty_table_gives_no_rows(spark, schedules):
     assert plan_curriculum(documents(spark, []), schedules).isEmpty()
 

@@ -1,7 +1,7 @@
 import pytest
 
 from quayside.llm import frames
-from quayside.llm.frames import row_key, without
+from quayside.llm.frames import row_key, with_copy_numbers, without
 from quayside.storage.scratch import materialize
 from tests.helpers import bag, frame, plan_of
 
@@ -23,3 +23,12 @@ def test_keys_that_are_too_many_to_broadcast_remove_just_their_rows(spark, as_if
     left = without(rows, key, unwanted)
     assert ("bit_or" in plan_of(left)) == filtered
     assert left.dtypes == rows.dtypes and bag(left) == bag(widened(KEPT))
+
+
+def test_the_copies_of_a_hot_row_are_numbered_in_slices(spark, as_if_huge):
+    rows = frame(spark, "key long, text string", [(1, "hot")] * 400 + [(2, "a"), (2, None), (3, "single")])
+    numbered = with_copy_numbers(rows, frame(spark, "key long, repeats long", [(1, 400), (2, 2), (3, 1)]))
+    assert "_slice" in plan_of(numbered)
+    found = numbered.collect()
+    assert bag([(row.key, row.text) for row in found]) == bag(rows)
+    assert sorted((row.key, row["copy"]) for row in found) == [*[(1, at) for at in range(400)], (2, 0), (2, 1), (3, 0)]
