@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.batches import SLICE_BYTES, Batches, slices, utf8
 from quayside.llm.files import new_file, open_file, require_empty
-from quayside.llm.frames import first_key, keep_once, row_key
+from quayside.llm.frames import first_key, keep_once, row_key, with_copy_numbers
 from quayside.llm.warc_records import format_record, parse_records
 from quayside.operators.skew import fill_cores
 from quayside.storage.folders import Folder
@@ -77,15 +77,16 @@ def write_archives(pages: DataFrame, folder: Folder, fetched_at: datetime, level
         payload.alias("payload"),
         digest.alias("digest"),
     )
-    digests = materialize(rows.groupBy("key", "url", "digest").agg(F.count("*").alias("repeats")), "digests")
-    shared = digests.groupBy("digest").agg(first_key("key").alias("first"), F.sum("repeats").alias("n")).where("n > 1")
+    digests = materialize(rows.drop("payload"), "digests")
+    shared = digests.groupBy("digest").agg(first_key("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(materialize(shared, "payloads"), "digest").withColumn("stays", F.expr("key = first"))
     copies = materialize(copies, "copies")
+    verdicts = materialize(copies.groupBy("key", "stays").agg(F.count("*").alias("repeats")), "verdicts")
 
-    responses = keep_once(rows, F.col("key"), copies).withColumn("record_id", _record_id("key", F.lit(0)))
+    responses = keep_once(rows, F.col("key"), verdicts).withColumn("record_id", _record_id("key", F.lit(0)))
     revisits = (
-        copies.where("repeats > int(stays)")
-        .withColumn("copy", F.expr("explode(sequence(1, repeats - int(stays)))"))
+        with_copy_numbers(copies, verdicts)
+        .where("copy > 0 OR NOT stays")
         .withColumns({"record_id": _record_id("key", F.col("copy")), "refers_to": _record_id("first", F.lit(0))})
         .select("key", "url", F.lit(b"").alias("payload"), "digest", "record_id", "refers_to")
     )
