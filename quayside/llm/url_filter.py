@@ -53,7 +53,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.max(precedence).alias("best"))
     )
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    judged = urls.join(decided, "key", "left")
+    # Once the decisions are stored, adaptive execution can split this join for a much repeated row.
+    judged = urls.join(materialize(decided, "decisions"), "key", "left")
     return judged.select(F.col("key.id").alias("page_id"), "host", "path", "best.rule", verdict, "url")
 
 
