@@ -7,8 +7,11 @@ installed copy.
 from __future__ import annotations
 
 import os
+import posixpath
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,23 +46,31 @@ def _inside(root: str, key: str) -> str:
     return f"{root}/{key}"
 
 
-def _list_folder(store: pyarrow.fs.FileSystem, root: str, folder: str) -> tuple[list[dict], list[str]]:
-    """The files directly in a folder as `ENTRY` rows, and the keys of its subfolders.
+def _local_entries(folder: str) -> Iterator[tuple[str, int, int, bool]]:
+    """Streams the folder, without Hadoop's checksum files. A link counts as a file, so that it isn't followed."""
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            name = entry.name
+            if name.startswith(".") and name.endswith(".crc") and os.path.isfile(f"{folder}/{name[1:-4]}"):
+                continue
+            # A running load may have renamed the file since it was listed.
+            with suppress(FileNotFoundError):
+                status = entry.stat(follow_symlinks=entry.is_file())
+                yield name, status.st_size, status.st_mtime_ns, entry.is_dir(follow_symlinks=False)
 
-    On a local disk, Hadoop's checksum files are left out, and a link counts as a file so that it isn't followed.
-    """
-    local = store.type_name == "local"
-    entries = store.get_file_info(pyarrow.fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-    checksum_files = {f".{entry.base_name}.crc" for entry in entries} if local else set()
-    files, subfolders = [], []
-    for entry in entries:
-        key = entry.path[len(root) :].lstrip("/")
-        if entry.type == pyarrow.fs.FileType.Directory and not (local and os.path.islink(entry.path)):
-            subfolders.append(key)
-        elif entry.base_name not in checksum_files:
-            modified_at = (entry.mtime_ns or 0) // 1000
-            files.append({"object_key": key, "size_bytes": entry.size or 0, "modified_at": modified_at})
-    return files, subfolders
+
+def _remote_entries(store: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, int, int, bool]]:
+    for entry in store.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True)):
+        yield entry.base_name, entry.size or 0, entry.mtime_ns or 0, entry.type == pyarrow.fs.FileType.Directory
+
+
+def _list_folder(store: pyarrow.fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
+    """What lies directly in a folder, as `ENTRY` rows in which subfolders are unvisited."""
+    path = f"{root}/{folder}"
+    entries = _local_entries(path) if store.type_name == "local" else _remote_entries(store, path)
+    for name, size, modified_ns, is_folder in entries:
+        found = {"unvisited": True} if is_folder else {"size_bytes": size, "modified_at": modified_ns // 1000}
+        yield {"object_key": posixpath.join(folder, name), **found}
 
 
 def walk(uri: str, budget: int, batches: Batches) -> Batches:
@@ -71,10 +82,12 @@ def walk(uri: str, budget: int, batches: Batches) -> Batches:
     assigned = [key for batch in batches for key in batch["object_key"].to_pylist()]
     deeper: list[str] = []
     while assigned or (deeper and budget > 0):
-        files, subfolders = _list_folder(store, root, (assigned or deeper).pop())
-        deeper += subfolders
-        budget -= 1 + len(files) // ENTRIES_PER_REQUEST
-        yield pa.RecordBatch.from_pylist(files, ENTRY)
+        entries = _list_folder(store, root, (assigned or deeper).pop())
+        budget -= 1
+        while page := list(islice(entries, ENTRIES_PER_REQUEST)):
+            budget -= len(page) // ENTRIES_PER_REQUEST
+            deeper += [entry["object_key"] for entry in page if "unvisited" in entry]
+            yield pa.RecordBatch.from_pylist([entry for entry in page if "unvisited" not in entry], ENTRY)
     yield pa.RecordBatch.from_pylist([{"object_key": key, "unvisited": True} for key in deeper], ENTRY)
 
 

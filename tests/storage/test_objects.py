@@ -1,9 +1,12 @@
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.fs
 import pytest
 from pyspark.errors import PySparkException
 
 from quayside.errors import ForeignFolder
+from quayside.storage import file_tasks
 from quayside.storage.objects import clear_folder, list_files, read_objects, write_objects
 from tests.helpers import bag, frame
 
@@ -22,6 +25,24 @@ def test_every_file_is_listed_however_the_walk_is_shared_out(stored):
     assert bag(list_files(stored, requests_per_task=2).select("object_key", "size_bytes")) == expected
 
 
+@pytest.mark.parametrize("local", [True, False])
+def test_a_flat_folder_is_handed_on_in_pages(tmp_path, monkeypatch, local):
+    keys = [f"flat/{number}" for number in range(25)]
+    (tmp_path / "bucket" / "flat").mkdir(parents=True)
+    for key in keys:
+        (tmp_path / "bucket" / key).write_text(key)
+    monkeypatch.setattr(file_tasks, "ENTRIES_PER_REQUEST", 10)
+    if not local:
+        store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+        monkeypatch.setattr(file_tasks, "open_store", lambda uri: (store, "bucket"))
+
+    starts = pa.record_batch({"object_key": ["", "missing"]})
+    pages = list(file_tasks.walk(f"file:{tmp_path}/bucket", 5, iter([starts])))
+    assert max(map(len, pages)) == 10
+    listed = [(row["object_key"], row["size_bytes"]) for page in pages for row in page.to_pylist()]
+    assert bag(listed) == bag([(key, len(key)) for key in keys])
+
+
 def test_objects_read_back_unchanged(stored):
     assert bag(read_objects(stored).select("object_key", "file_text")) == bag(OBJECTS)
 
