@@ -25,10 +25,10 @@ def all_jobs() -> list[Job]:
     ]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quayside.queries", description="Run a job over a folder of Parquet tables.")
+def _parser(program: str, jobs: Sequence[Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job over a folder of Parquet tables.")
     choices = parser.add_subparsers(required=True, metavar="JOB")
-    for job in all_jobs():
+    for job in jobs:
         choice = choices.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         choice.add_argument("data_dir", help="the folder with one NAME.parquet per table")
         choice.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
@@ -37,7 +37,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    run_named_job("quayside.queries", all_jobs(), argv, spark)
+
+
+def run_named_job(
+    program: str, jobs: Sequence[Job], argv: Sequence[str] | None = None, spark: SparkSession | None = None
+) -> None:
+    """Run the one of `jobs` that the command line names, and show or store its result."""
+    arguments = _parser(program, jobs).parse_args(argv)
     log_to_console()
     try:
         result = arguments.job(spark or build_session(), arguments.data_dir)
