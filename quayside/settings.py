@@ -60,6 +60,7 @@ class Settings:
     file_format: str = "csv"
     rows_per_file: int | None = None
     null_token: str | None = None
+    compression: str = "none"
     stamp_column: str | None = None
     concurrent_tables: int = CONCURRENT_JOBS
     withdraw_vanished: bool = False
@@ -71,6 +72,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
             raise SettingsError(f"file_format must be one of {', '.join(FORMATS)}")
+        if self.compression not in Csv.COMPRESSIONS:
+            raise SettingsError(f"compression must be one of {', '.join(Csv.COMPRESSIONS)}")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Settings:
@@ -83,8 +86,9 @@ class Settings:
             raise SettingsError(f"{path} can't be used: {error}") from error
 
     def open_format(self) -> FileFormat:
-        dialect = {"null_token": self.null_token} if self.file_format == Csv.name else {}
-        return FORMATS[self.file_format](self.rows_per_file, **dialect)
+        if self.file_format == Csv.name:
+            return Csv(self.rows_per_file, self.null_token, self.compression)
+        return FORMATS[self.file_format](self.rows_per_file)
 
     def open_source(self, spark: SparkSession) -> Source:
         match self.source:

@@ -110,7 +110,7 @@ class Parquet(FileFormat):
 
 
 class Csv(FileFormat):
-    """RFC 4180 text: commas, line feeds, a header in every file, no compression.
+    """RFC 4180 text: commas, line feeds, a header in every file, by default no compression.
 
     An unquoted empty field is null and `""` is empty text, so no text is reserved for null.
     Nested columns are written as JSON and binary ones as base64.
@@ -138,9 +138,16 @@ class Csv(FileFormat):
         "ignoreTrailingWhiteSpace": "false",
     }
 
-    def __init__(self, rows_per_file: int | None = None, null_token: str | None = None):
+    COMPRESSIONS = {
+        "none": {"compression": "none"},
+        "gzip": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+    }
+
+    def __init__(self, rows_per_file: int | None = None, null_token: str | None = None, compression: str = "none"):
+        """With `compression` gzip, the same text is stored as `.csv.gz`. Readers tell that from a file's name."""
         super().__init__(rows_per_file)
         self.null_token = null_token or self.NULL_STAND_IN
+        self._compression_options = self.COMPRESSIONS[compression]
 
     @property
     def dialect(self) -> dict[str, str]:
@@ -150,7 +157,7 @@ class Csv(FileFormat):
         return {
             **super().write_options(schema),
             **self.DIALECT,
-            "compression": "none",
+            **self._compression_options,
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
             "nullValue": self.null_token if len(schema) == 1 else "",

@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 from quayside.plans.verification import repair_copies, verify_copies
+from quayside.storage.formats import Csv
 from tests.helpers import bag, files_in
 
 
@@ -37,3 +38,19 @@ def test_a_repair_reloads_just_the_damaged_tables(spark, task_over):
     assert bag(found) == bag(expected)
     assert [table for table, file in files.items() if file.exists()] == ["sound"]
     assert repair_copies(task).where("reloaded").isEmpty() and task.target.journal.last_run().run_no == 2
+
+
+def test_compressed_copies_are_repaired_and_stay_compressed(spark, task_over):
+    tables = dict.fromkeys(["sound", "doubled", "cut_off"], spark.range(0, 1000, numPartitions=1))
+    task = replace(task_over(**tables), file_format=Csv(compression="gzip"))
+    task.run()
+    files = {file.parents[1].name: file for file in files_in(task.target.folder, "*.csv.gz")}
+    # The damage is made up for the test.
+    files["doubled"].with_name("again.csv.gz").write_bytes(files["doubled"].read_bytes())
+    files["cut_off"].with_name("partial.csv.gz").write_bytes(files["cut_off"].read_bytes()[:500])
+
+    found = repair_copies(task).select("table_name", "verdict", "reloaded")
+    expected = [("sound", "matches", False), ("doubled", "rows_differ", True), ("cut_off", "unreadable", True)]
+    assert bag(found) == bag(expected)
+    assert [table for table, file in files.items() if file.exists()] == ["sound"]
+    assert len(files_in(task.target.folder, "*.csv.gz")) == 3 and repair_copies(task).where("reloaded").isEmpty()

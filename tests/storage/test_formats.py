@@ -1,4 +1,5 @@
 import csv
+import gzip
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from itertools import product
@@ -39,6 +40,16 @@ def test_csv_files_are_plain_text_with_a_header(spark, folder):
     assert file.read_bytes() == b'id,name,at\n1,"a ""b""",2024-03-10 02:30:00.000000\n,"",\n'
 
 
+def test_gzip_files_hold_the_same_text_in_less_space(spark, folder):
+    texts = [(text, None, "") for text in TRICKY_TEXTS]
+    rows = frame(spark, "a string, b string, c string", texts).coalesce(1)
+    CSV.write(rows, (folder / "plain").path)
+    assert bag(read_back(rows, folder / "packed", Csv(compression="gzip"))) == bag(texts)
+    [plain], [packed] = files_in(folder, "*.csv"), files_in(folder, "*.csv.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 2
+
+
 def test_no_file_gets_more_rows_than_asked_for(spark, folder):
     assert read_back(spark.range(0, 25, numPartitions=1), folder, Csv(rows_per_file=10)).count() == 25
     assert [file.read_text().count("\n") for file in files_in(folder, "*.csv")] == [11, 11, 6]

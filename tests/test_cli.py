@@ -71,6 +71,14 @@ def test_load_verify_and_catch_up(quayside, settings, add_rows):
     assert quayside("verify")[0] == 0
 
 
+def test_a_deployment_can_compress_its_csv_files(quayside, settings, folder):
+    settings["compression"] = "zip"
+    assert quayside("ingest")[0] == 1 and not folder.holds("landing")
+    settings["compression"] = "gzip"
+    assert quayside("ingest")[0] == 0 and quayside("verify")[0] == 0
+    assert files_in(folder / "landing", "*.csv.gz") and not files_in(folder / "landing", "*.csv")
+
+
 def test_list_reload_and_clear(quayside):
     quayside("ingest")
     assert quayside("leftovers") == (0, [{"files_to_delete": 0}])
